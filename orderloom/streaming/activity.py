@@ -1,0 +1,168 @@
+"""How customers' orders cluster in time: shopping sessions and bursts.
+
+Time is cut into short slots and messages are combined per slot before any shuffle. What one task
+sees of a customer is therefore bounded by the length of time, not by how much they order.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from orderloom.functions.timestamps import MICROS_PER_SECOND, MINUTE, period_number
+from orderloom.operators.orders import with_order_fields
+from orderloom.scratch import materialize, temporary_folder
+from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_day
+from orderloom.sources.tables import Table
+from orderloom.sources.topics import Topic
+from orderloom.streaming.history import History
+from orderloom.streaming.settings import StreamSettings
+
+SESSION_GAP = 30 * MINUTE
+BURST_STEP = 15 * MINUTE
+BURST_STEPS_PER_WINDOW = 4
+
+
+def start_sessions(
+    topic: Topic,
+    table: Table,
+    history_table: Table,
+    settings: StreamSettings,
+    buckets: int = DEFAULT_BUCKETS,
+) -> StreamingQuery:
+    """Keep one row per session: a customer's messages with pauses of at most 30 minutes.
+
+    For each customer in a micro-batch, the sessions from their earliest new message on are formed
+    anew, so a late message can extend a session or join two.
+    """
+    messages = (
+        with_order_fields(topic.stream(), "customer_id", "order_id")
+        .dropna(subset="customer_id")
+        .select("customer_id", "order_id", "timestamp")
+    )
+    history = History(history_table, _visits(messages).schema, settings)
+    schema = _sessions(history.read(), _slot_sessions(history.read())).schema
+    key = ["customer_id", "session_start"]
+    sessions = KeyedTable(table, schema, key, by_day("session_start", buckets))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fresh = history.add(_visits(batch), batch_id)
+        visits, outdated = history.read(), None
+        with temporary_folder(table.spark) as folder:
+            if not sessions.is_new():
+                visits, outdated = _reopened(visits, fresh, sessions.read(), folder)
+            slots = materialize(_slot_sessions(visits), folder)
+            sessions.upsert(_sessions(visits, slots), removed_keys=outdated)
+
+    return settings.for_each_batch(messages, update)
+
+
+def start_burst_alerts(
+    topic: Topic,
+    table: Table,
+    history_table: Table,
+    settings: StreamSettings,
+    min_orders: int = 3,
+    buckets: int = DEFAULT_BUCKETS,
+) -> StreamingQuery:
+    """Keep one row per customer and sliding hour with at least ``min_orders`` distinct orders.
+
+    An hour starts at every UTC quarter. Only the hours that a micro-batch falls in are recounted.
+    """
+    placed = (
+        with_order_fields(topic.stream(), "customer_id", "order_id")
+        .select("customer_id", "order_id", period_number("timestamp", BURST_STEP).alias("step"))
+        .dropna()
+    )
+    history = History(history_table, placed.schema, settings)
+    schema = _bursts(_in_windows(history.read()), min_orders).schema
+    key = ["customer_id", "window_start"]
+    alerts = KeyedTable(table, schema, key, by_day("window_start", buckets))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fresh = history.add(batch.distinct(), batch_id)
+        if alerts.is_new():
+            alerts.upsert(_bursts(_in_windows(history.read()), min_orders))
+            return
+        earliest = F.lit(fresh.agg(F.min("step")).first()[0])
+        recent = history.read().where(F.col("step") > earliest - BURST_STEPS_PER_WINDOW)
+        with temporary_folder(table.spark) as folder:
+            touched = materialize(_in_windows(fresh).select(key).distinct(), folder)
+            alerts.upsert(_bursts(_in_windows(recent).join(touched, key, "left_semi"), min_orders))
+
+    return settings.for_each_batch(placed, update)
+
+
+def _visits(messages: DataFrame) -> DataFrame:
+    """Messages per customer, order and slot. A slot is one gap long, so it is never split."""
+    slot = period_number("timestamp", SESSION_GAP).alias("slot")
+    return messages.groupBy("customer_id", slot, "order_id").agg(
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        F.count("*").alias("messages"),
+    )
+
+
+def _slot_sessions(visits: DataFrame) -> DataFrame:
+    """The number of the session that each of a customer's slots belongs to."""
+    in_time = Window.partitionBy("customer_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    return (
+        visits.groupBy("customer_id", "slot")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("opens", pause > SESSION_GAP * MICROS_PER_SECOND)
+        .select("customer_id", "slot", F.count_if("opens").over(in_time).alias("session"))
+    )
+
+
+def _sessions(visits: DataFrame, slot_sessions: DataFrame) -> DataFrame:
+    return (
+        visits.join(slot_sessions, ["customer_id", "slot"])
+        .groupBy("customer_id", "session")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("messages").alias("messages"),
+            F.count_distinct("order_id").alias("orders"),
+        )
+        .drop("session")
+    )
+
+
+def _reopened(
+    visits: DataFrame, fresh: DataFrame, sessions: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The visits to form into sessions again, and the stored sessions that those replace."""
+    arrivals = materialize(fresh.groupBy("customer_id").agg(F.min("first").alias("since")), folder)
+    pause = F.unix_micros("since") - F.unix_micros("session_end")
+    outdated = materialize(
+        sessions.join(arrivals, "customer_id").where(pause <= SESSION_GAP * MICROS_PER_SECOND), folder
+    )
+    horizons = materialize(
+        arrivals.union(outdated.select("customer_id", "session_start"))
+        .groupBy("customer_id")
+        .agg(period_number(F.min("since"), SESSION_GAP).alias("horizon")),
+        folder,
+    )
+    earliest = F.lit(horizons.agg(F.min("horizon")).first()[0])
+    reopened = (
+        visits.where(F.col("slot") >= earliest)
+        .join(horizons, "customer_id")
+        .where(F.col("slot") >= F.col("horizon"))
+        .drop("horizon")
+    )
+    return reopened, outdated
+
+
+def _in_windows(placed: DataFrame) -> DataFrame:
+    first_steps = F.sequence(F.col("step") - (BURST_STEPS_PER_WINDOW - 1), F.col("step"))
+    return placed.withColumn("step", F.explode(first_steps)).select(
+        "customer_id", F.timestamp_seconds(F.col("step") * BURST_STEP).alias("window_start"), "order_id"
+    )
+
+
+def _bursts(windowed: DataFrame, min_orders: int) -> DataFrame:
+    return (
+        windowed.groupBy("customer_id", "window_start")
+        .agg(F.count_distinct("order_id").alias("orders"))
+        .where(F.col("orders") >= min_orders)
+    )
