@@ -1,5 +1,6 @@
 """Customer segments by how often, how widely and how much they buy."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.customers import purchase_profiles
-from orderloom.scratch import cached, materialize
+from orderloom.scratch import materialize
 
 _MEASURES = ["orders", "products", "revenue"]
 
@@ -25,36 +26,38 @@ def spending_segments(lines: DataFrame, segments: int = 5, starts: int = 4) -> D
     customers, so several random starts are cheap. Each customer then goes to the nearest centre.
     """
     profiles = materialize(purchase_profiles(lines).select("customer_id", *_MEASURES))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     point = _standardized(profiles)
-    cells = profiles.groupBy(*[F.floor(axis / _CELL) for axis in point]).agg(
-        F.array(*[F.avg(axis) for axis in point]).alias("mean"), F.count("*").alias("weight")
-    )
-    with cached(materialize(cells.select(array_to_vector(F.col("mean")).alias("features"), "weight"))) as grid:
-        model = _best_of(grid, segments, starts)
-
-    centres = model.clusterCenters()
-    by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
-    segment_of_cluster = F.lit([by_spend.index(cluster) for cluster in range(len(centres))])
-    return model.transform(profiles.withColumn("features", array_to_vector(F.array(*point)))).select(
-        *profiles.columns, segment_of_cluster[F.col("prediction")].alias("segment")
+    cells = materialize(
+        profiles.groupBy(F.array(*[F.floor(axis / _CELL) for axis in point]).alias("cell")).agg(
+            array_to_vector(F.array(*map(F.avg, point))).alias("features"),
+            F.count("*").alias("weight"),
+        )
     )
+    if cells.count() < 2:
+        return profiles.withColumn("segment", F.lit(0))
+    centres = sorted(_best_of(cells, segments, starts).clusterCenters(), key=lambda c: c[-1])
+    distances = F.array(*[_squared_distance(point, centre) for centre in centres])
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return profiles.withColumn("segment", nearest.cast("int"))
+
+
+def _squared_distance(point: Sequence[Column], centre: Sequence[float]) -> Column:
+    return sum((axis - float(at)) ** 2 for axis, at in zip(point, centre, strict=True))
 
 
 def _standardized(profiles: DataFrame) -> list[Column]:
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
     moments = profiles.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     return [
-        (log - mean) / spread if spread > 1e-12 else log * 0
+        (log - mean) / spread if spread and spread > 1e-12 else log * 0
         for log, (mean, spread) in zip(logs, moments, strict=True)
     ]
 
 
-def _best_of(grid: DataFrame, segments: int, starts: int) -> KMeansModel:
-    @inheritable_thread_target(grid.sparkSession)
+def _best_of(cells: DataFrame, segments: int, starts: int) -> KMeansModel:
+    @inheritable_thread_target(cells.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", maxIter=100, tol=2e-3, seed=seed).fit(grid)
+        return KMeans(k=segments, weightCol="weight", maxIter=100, tol=2e-3, seed=seed).fit(cells)
 
     with ThreadPoolExecutor(starts) as pool:
         return min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)

@@ -74,7 +74,11 @@ def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
     )
     with cached(tastes):
         vectors = hashing.transform(tastes)
-        assigned = clustering.fit(vectors).transform(vectors)
+        # k-means fails outright when there is only one distinct point.
+        if vectors.agg(F.min(F.hash("features")) == F.max(F.hash("features"))).first()[0]:
+            assigned = vectors.withColumn("group", F.lit(0))
+        else:
+            assigned = clustering.fit(vectors).transform(vectors)
         return materialize(assigned.select("customer_id", "owned", "group"))
 
 

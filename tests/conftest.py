@@ -4,6 +4,8 @@ import pytest
 
 from orderloom.plans.workspace import Workspace
 from orderloom.session import build_session
+from tests.builders import Log, write_dataset
+from tests.odd_data import write_odd_dataset
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,26 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def log(spark, tmp_path):
+    return Log(spark, tmp_path / "topic")
+
+
 @pytest.fixture
 def work(spark):
     yield Workspace(spark)

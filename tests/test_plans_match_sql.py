@@ -1,11 +1,11 @@
+"""Plans with an exact result, against their SQL: on sample data, edge cases and no rows at all."""
+
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.plan_definitions import DEFINITIONS
 
-every_plan = pytest.mark.parametrize("plan", DEFINITIONS, ids=lambda plan: plan.__name__)
-
 
-@every_plan
-def test_on_sample_data(spark, sample_dir, plan):
-    assert_matches_sql(plan(spark, sample_dir), sample_dir, DEFINITIONS[plan])
+@pytest.mark.parametrize("plan", DEFINITIONS, ids=lambda plan: plan.__name__)
+def test_plan_equals_its_definition(spark, data_dir, plan):
+    assert_matches_sql(plan(spark, data_dir), data_dir, DEFINITIONS[plan])
