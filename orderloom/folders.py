@@ -29,7 +29,7 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
-    """A folder's entries, without the markers and checksums that Spark hides; [] if it's missing."""
+    """A folder's entries, without the markers and checksums that Spark hides; [] if missing."""
     system, entry = _resolve(spark, folder)
     if not system.exists(entry):
         return []
@@ -51,6 +51,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of a finished write into another folder, keeping ``column=value`` levels."""
+    for name in names(spark, source):
+        if "=" in name:
+            create(spark, join(target, name))
+            move_files(spark, join(source, name), join(target, name))
+        else:
+            move(spark, join(source, name), join(target, name))
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for folders that the caller itself made earlier in the same run."""
     system, entry = _resolve(spark, folder)

@@ -9,6 +9,11 @@ def finite(amount: Column) -> Column:
     return F.when(F.abs(amount) < float("inf"), amount)
 
 
+def canonical_float(amount: Column) -> Column:
+    """The float with a single bit pattern for zero and one for NaN, since sets compare bits."""
+    return F.nanvl(amount + F.lit(0).cast("float"), F.lit(float("nan")).cast("float"))
+
+
 def sum_or_zero(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0))

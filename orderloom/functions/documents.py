@@ -23,11 +23,17 @@ def is_flawless(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[FLAWED_TEXT].isNull()
 
 
-def unless_malformed(parsed: Column) -> Column:
-    """A result of ``parse_marking_flaws`` if its text is a well-formed JSON object, else null."""
-    flawed_text = parsed[FLAWED_TEXT]
-    syntax_only = parse_marking_flaws(flawed_text, T.StructType())
-    return F.when(flawed_text.isNull() | syntax_only[FLAWED_TEXT].isNull(), parsed)
+def well_formed(text: Column, schema: T.StructType) -> Column:
+    """An array with the result of ``parse_marking_flaws``; empty unless the text is a JSON object.
+
+    Exploding it has the effect of ``computed_once``.
+    """
+
+    def is_object(parsed: Column) -> Column:
+        syntax_only = parse_marking_flaws(parsed[FLAWED_TEXT], T.StructType())
+        return is_flawless(parsed) | is_flawless(syntax_only)
+
+    return F.filter(F.array(parse_marking_flaws(text, schema)), is_object)
 
 
 def computed_once(expression: Column) -> Column:

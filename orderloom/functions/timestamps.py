@@ -3,9 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lengths of time, in seconds.
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
+
 MICROS_PER_SECOND = 1_000_000
 
 

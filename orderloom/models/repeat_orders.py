@@ -61,6 +61,7 @@ def predict_week(active_days: DataFrame, first_day: int, week_start: int) -> Dat
 def _habits(active_days: DataFrame, first_day: int, week_start: int) -> DataFrame:
     """Features as of ``week_start``. They are rates, so they suit histories of any length."""
     age = F.when(F.col("day") < week_start, week_start - 1 - F.col("day"))
+    in_week = F.col("day").between(week_start, week_start + WEEK - 1)
     all_days_weight = (1 - _DECAY ** max(week_start - first_day, 1)) / (1 - _DECAY)
     rate, idle_days = F.col("daily_rate"), F.col("idle_days")
     return (
@@ -68,7 +69,7 @@ def _habits(active_days: DataFrame, first_day: int, week_start: int) -> DataFram
         .agg(
             (F.sum(F.pow(_DECAY, age)) / all_days_weight).alias("daily_rate"),
             F.min(age).alias("idle_days"),
-            F.bool_or(F.col("day").between(week_start, week_start + WEEK - 1)).alias("ordered_again"),
+            F.bool_or(in_week).alias("ordered_again"),
         )
         .where(idle_days.isNotNull())
         .withColumn("inputs", F.array(F.sqrt(rate), F.pow(_DECAY, idle_days)))

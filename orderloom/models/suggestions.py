@@ -41,7 +41,7 @@ def suggest_products(
     popularity = materialize(owned.groupBy("product_id").agg(F.count("*").alias("all_buyers")))
     catalogue = popularity.count()
     if not catalogue:
-        return owned.select("customer_id", F.lit(1).alias("rank"), "product_id", F.lit(0.0).alias("score"))
+        return owned.selectExpr("customer_id", "1 AS rank", "product_id", "0d AS score")
 
     members = _taste_groups(owned, groups, seed)
     # Every group ranks the whole catalogue, so group g holds the places from g * catalogue on.
@@ -52,7 +52,8 @@ def suggest_products(
         ["group", F.desc("score"), "product_id"],
     )
     first_place = F.col("group").cast("bigint") * catalogue
-    places = F.sequence(first_place, first_place + F.least(F.col("owned") + top, F.lit(catalogue)) - 1)
+    needed = F.least(F.col("owned") + top, F.lit(catalogue))
+    places = F.sequence(first_place, first_place + needed - 1)
     return (
         members.select("customer_id", F.explode(places).alias("place"))
         .join(materialize(ranking), "place")
@@ -68,7 +69,9 @@ def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
         F.count("*").alias("owned"),
         F.collect_set(F.pmod(F.xxhash64("product_id"), _TOKENS)).alias("tokens"),
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_DIMENSIONS, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=_DIMENSIONS, binary=True
+    )
     clustering = KMeans(
         k=groups, distanceMeasure="cosine", maxIter=12, seed=seed, predictionCol="group"
     )

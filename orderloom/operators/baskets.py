@@ -129,7 +129,9 @@ def _count_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     )
     return (
         within.unionByName(across)
-        .groupBy(F.least("one", "other").alias(_PAIR[0]), F.greatest("one", "other").alias(_PAIR[1]))
+        .select(F.least("one", "other"), F.greatest("one", "other"))
+        .toDF(*_PAIR)
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("counted"))
     )
 

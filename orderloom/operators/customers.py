@@ -147,7 +147,7 @@ def _runs_within_chunks(sightings: DataFrame) -> DataFrame:
 
 
 def _chunk_borders(runs: DataFrame) -> DataFrame:
-    """Per customer and chunk: the runs that were complete before it, and when the next one starts."""
+    """Per customer and chunk: the runs completed before it, and when the next chunk starts."""
     by_chunk = Window.partitionBy("customer_id").orderBy(CHUNK)
     continues = F.col("first_address").eqNullSafe(F.lag("last_address").over(by_chunk))
     runs_so_far = F.sum(F.col("runs") - F.col("continues").cast("int")).over(by_chunk)

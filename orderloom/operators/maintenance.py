@@ -75,12 +75,13 @@ def erase_customers(table: Table, customers: DataFrame) -> int:
 def rule_violations(lines: DataFrame) -> DataFrame:
     """For each of six quality rules, how many lines break it; all from one scan."""
     quantity, price, subtotal = F.col("quantity"), finite(F.col("price")), finite(F.col("subtotal"))
+    discrepancy = quantity * price.cast("double") - subtotal.cast("double")
     row_rules = {
         "missing_id": _any_null("order_id", "customer_id", "item_id", "product_id"),
         "missing_address": _any_null("city", "state", "pincode"),
         "missing_amount": _any_null(quantity, price, subtotal),
         "quantity_not_positive": quantity <= 0,
-        "subtotal_mismatch": F.abs(quantity * price.cast("double") - subtotal.cast("double")) > 0.01,
+        "subtotal_mismatch": F.abs(discrepancy) > 0.01,
     }
     per_item = lines.groupBy("order_id", "item_id").agg(
         F.count("*").alias("rows"),

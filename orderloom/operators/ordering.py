@@ -40,5 +40,6 @@ def with_total_before(
         .agg(F.sum(amount).alias("_total"))
         .select(CHUNK, F.sum("_total").over(earlier_chunks).alias("_carried"))
     )
-    total = F.coalesce("_carried", F.lit(0)) + F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0))
+    total = F.zeroifnull("_carried") + F.zeroifnull(F.sum(amount).over(earlier_rows))
+    # The broadcast has one row per shuffle partition, however large the data is.
     return chunked.join(F.broadcast(carried), CHUNK).withColumn(name, total).drop(CHUNK, "_carried")

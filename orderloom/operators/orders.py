@@ -10,12 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.functions.documents import (
-    FLAWED_TEXT,
-    computed_once,
-    parse_marking_flaws,
-    unless_malformed,
-)
+from orderloom.functions.amounts import canonical_float
+from orderloom.functions.documents import FLAWED_TEXT, well_formed
 from orderloom.functions.messages import utf8_text
 from orderloom.schemas import (
     ITEM_COLUMNS,
@@ -38,12 +34,9 @@ def with_document(messages: DataFrame, schema: T.StructType | str = ORDER_SCHEMA
 
     A missing or mistyped field is null and the rest is kept; undeclared fields are ignored.
     """
-    parsed = parse_marking_flaws(F.col("value").cast("string"), as_struct(schema))
-    document = unless_malformed(F.col("_parsed")).dropFields(FLAWED_TEXT)
-    return (
-        messages.withColumn("_parsed", computed_once(parsed))
-        .withColumn("document", computed_once(document))
-        .drop("_parsed")
+    parsed = well_formed(F.col("value").cast("string"), as_struct(schema))
+    return messages.withColumn("document", F.explode_outer(parsed)).withColumn(
+        "document", F.col("document").dropFields(FLAWED_TEXT)
     )
 
 
@@ -63,7 +56,7 @@ def parse_messages(messages: DataFrame, schema: T.StructType | str = ORDER_SCHEM
 
 
 def explode_items(parsed: DataFrame) -> DataFrame:
-    """From ``parse_messages``, one row per item: key, the order's fields and the item, ``lines``."""
+    """From ``parse_messages``, one row per item (``lines``) with its key and order fields."""
     orders = parsed.select("key", "value.*")
     return orders.withColumn("lines", F.explode("line_items")).drop("line_items")
 
@@ -100,15 +93,15 @@ def nest_orders(lines: DataFrame) -> DataFrame:
     """
     item = F.struct(*[F.col(column).alias(field) for field, column in ITEM_COLUMNS.items()])
     orders = (
-        lines.where(F.col("order_id").isNotNull())
-        .distinct()
+        lines.dropna(subset="order_id")
+        .withColumns({name: canonical_float(F.col(name)) for name in ("price", "subtotal")})
         .groupBy(ORDER_COLUMNS)
-        .agg(F.sort_array(F.collect_list(item)).alias("line_items"))
+        .agg(F.sort_array(F.collect_set(item)).alias("line_items"))
+        .withColumn("text", F.to_json(F.struct(*ORDER_SCHEMA.names)))
     )
     # to_json quotes infinities, which other readers would take for text; 1e999 stays a number.
-    value = F.regexp_replace(
-        F.to_json(F.struct(*ORDER_SCHEMA.names)),
-        '(?<field>"order_item_(?:product_price|subtotal)":)"(?<sign>-?)Infinity"',
-        "${field}${sign}1e999",
-    )
+    text = F.col("text")
+    infinite_amount = '(?<field>"order_item_(?:product_price|subtotal)":)"(?<sign>-?)Infinity"'
+    unquoted = F.regexp_replace(text, infinite_amount, "${field}${sign}1e999")
+    value = F.when(text.contains("Infinity"), unquoted).otherwise(text)
     return orders.select(F.col("customer_id").cast("string").alias("key"), value.alias("value"))

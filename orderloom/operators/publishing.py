@@ -67,7 +67,7 @@ def publish_lines(lines: DataFrame, topic: Topic, strict: bool = False) -> Publi
     )
     topic.publish(observed.where(has_key).select("key", F.col("line").alias("value")))
     outcome = PublishCounts(**counts.get)
-    _log.info("%s: %d lines published, %d rejected", topic.name, outcome.published, outcome.rejected)
+    _log.info("%s: %d published, %d rejected", topic.name, outcome.published, outcome.rejected)
     return outcome
 
 

@@ -104,12 +104,16 @@ def revenue_by_day(messages: DataFrame) -> DataFrame:
         .dropna(subset=["order_id", "line_items"])
         .select("order_id", "timestamp", amount.alias("amount"), send_order().alias("sent"))
         .groupBy("order_id")
-        .agg(utc_day(F.min("timestamp")).alias("sales_day"), F.max_by("amount", "sent").alias("amount"))
+        .agg(
+            utc_day(F.min("timestamp")).alias("sales_day"),
+            F.max_by("amount", "sent").alias("amount"),
+        )
     )
+    next_sales_day = F.lead("sales_day").over(Window.orderBy("sales_day"))
     sales_days = (
         orders.groupBy("sales_day")
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
-        .withColumn("quiet_until", F.date_sub(F.lead("sales_day").over(Window.orderBy("sales_day")), 1))
+        .withColumn("quiet_until", F.date_sub(next_sales_day, 1))
     )
     calendar = F.sequence("sales_day", F.coalesce("quiet_until", "sales_day"))
     has_sales = F.col("day") == F.col("sales_day")

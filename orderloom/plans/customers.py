@@ -6,7 +6,7 @@ from orderloom.models import repeat_orders, segments, suggestions
 from orderloom.operators import customers
 from orderloom.plans.workspace import Dataset, Workspace
 from orderloom.sources.keyed_tables import BUCKET
-from orderloom.streaming import activity, upserts
+from orderloom.streaming import bursts, sessions, upserts
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,29 +42,17 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the order topic into a table of shopping sessions, and read it."""
-    data, work = Dataset(spark, data_dir), Workspace(spark)
+    topic, work = Dataset(spark, data_dir).order_topic(), Workspace(spark)
     table = work.table("sessions")
-    activity.start_sessions(
-        data.order_topic(),
-        table,
-        work.table("visits"),
-        work.stream_settings("sessions"),
-        buckets=data.buckets_for("order_messages"),
-    ).awaitTermination()
+    sessions.start_sessions(topic, table, work.stream_settings("sessions")).awaitTermination()
     return table.read().drop(BUCKET)
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the order topic into a table of customers with many orders in an hour, and read it."""
-    data, work = Dataset(spark, data_dir), Workspace(spark)
+    topic, work = Dataset(spark, data_dir).order_topic(), Workspace(spark)
     table = work.table("bursts")
-    activity.start_burst_alerts(
-        data.order_topic(),
-        table,
-        work.table("placed_orders"),
-        work.stream_settings("bursts"),
-        buckets=data.buckets_for("order_messages"),
-    ).awaitTermination()
+    bursts.start_burst_alerts(topic, table, work.stream_settings("bursts")).awaitTermination()
     return table.read().drop(BUCKET)
 
 

@@ -29,10 +29,10 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark)
     table, settings = work.table("order_lines"), work.stream_settings("ingest")
-    topic = Dataset(spark, data_dir).order_topic()
+    topic = Dataset(spark, data_dir).order_topic(spread=False)
     most_messages = max(1, topic.read().count() * 2 // 3)
     for max_batches in (1, None, None):
-        backlog.work_off_backlog(
+        backlog.run_rate_limited(
             lambda paced, running: ingest.start_ingest(paced, table, running),
             topic,
             settings,
@@ -46,9 +46,9 @@ def ingest_rate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest at most a tenth of the topic per micro-batch, and list what each batch took."""
     work = Workspace(spark)
     table, ledger = work.table("order_lines"), work.table("batch_ledger")
-    topic = Dataset(spark, data_dir).order_topic()
-    backlog.work_off_backlog(
-        lambda paced, running: backlog.start_logged_ingest(paced, table, ledger, running),
+    topic = Dataset(spark, data_dir).order_topic(spread=False)
+    backlog.run_rate_limited(
+        lambda paced, running: ingest.start_logged_ingest(paced, table, ledger, running),
         topic,
         work.stream_settings("ingest"),
         max(backlog.DEFAULT_MAX_MESSAGES, math.ceil(topic.read().count() / 10)),
@@ -87,20 +87,19 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_added_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the stored table by ``channel`` and ``coupon_code``, and ingest the topic into it."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    table = work.table("order_lines")
+    table, settings = work.table("order_lines"), work.stream_settings("ingest")
     table.create(data.stored_lines())
-    ingest.start_widened_ingest(
-        data.order_topic(), table, work.stream_settings("ingest"), "channel string, coupon_code string"
-    ).awaitTermination()
+    added = "channel string, coupon_code string"
+    ingest.start_widened_ingest(data.order_topic(), table, settings, added).awaitTermination()
     return table.read()
 
 
 def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the order topic so that a message sent again unchanged is stored only once."""
     work = Workspace(spark)
-    table = work.table("order_lines")
-    topic = Dataset(spark, data_dir).order_topic()
-    ingest.start_deduplicated_ingest(topic, table, work.stream_settings("ingest")).awaitTermination()
+    table, settings = work.table("order_lines"), work.stream_settings("ingest")
+    topic = Dataset(spark, data_dir).order_topic(spread=False)
+    ingest.start_deduplicated_ingest(topic, table, settings).awaitTermination()
     return table.read()
 
 
@@ -124,7 +123,7 @@ def query_order_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all that the topic still holds to the stored table in one batch, and read the table."""
+    """Append all that the topic still holds to the stored table in one batch, and read it."""
     data = Dataset(spark, data_dir)
     table = Workspace(spark).table("order_lines")
     table.create(data.stored_lines())
@@ -163,7 +162,8 @@ def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item, still nested, with its order's fields and its message key."""
-    return orders.explode_items(orders.parse_messages(Dataset(spark, data_dir).order_topic().read()))
+    messages = Dataset(spark, data_dir).order_topic().read()
+    return orders.explode_items(orders.parse_messages(messages))
 
 
 def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from orderloom.schemas import ITEM_SCHEMA, ORDER_SCHEMA
 PARTITION_LOAD = f"""
 WITH loads AS (
     SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
-           max("offset") AS last_offset, coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
+           max("offset") AS last_offset,
+           coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
            count(*) - count(key) AS null_keys, count(DISTINCT key) AS distinct_keys
     FROM order_messages GROUP BY ALL
 ), heaviest AS (

@@ -11,19 +11,29 @@ from orderloom.sources.keyed_tables import BUCKET
 from orderloom.sources.order_files import read_order_files
 from orderloom.streaming.confirmations import start_confirmations
 from orderloom.streaming.ingest import start_ingest
+from orderloom.streaming.publisher import start_publisher
 
 _GROWTH = "round_no int, messages bigint, table_rows bigint, numFiles bigint, sizeInBytes bigint"
 
 
 def publish_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the exported lines as text files, publish those, and read the topic back."""
+    """Publish the order files as messages keyed by customer, and read the topic back."""
     work = Workspace(spark)
     files, topic = work.folder("order_files"), work.empty_topic()
-    Dataset(spark, data_dir).read("order_file_lines").select("line").write.text(files)
+    Dataset(spark, data_dir).restore_order_files(files)
     publishing.publish_lines(read_order_files(spark, files), topic)
     return orders.decode_messages(topic.read()).select("topic", "key", "value")
 
 
+def stream_publish_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same through the publisher that watches its folder and remembers the files it sent."""
+    work = Workspace(spark)
+    files, topic = work.folder("order_files"), work.empty_topic()
+    Dataset(spark, data_dir).restore_order_files(files)
+    start_publisher(files, topic, work.stream_settings("publisher")).awaitTermination()
+    return orders.decode_messages(topic.read()).select("topic", "key", "value")
+
+
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all lines, and report per file how many went out and why the others didn't."""
     lines = Dataset(spark, data_dir).read("order_file_lines")
@@ -34,8 +44,7 @@ def publish_and_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each drop of files into one running ingest, and record how the table grows."""
     work = Workspace(spark)
     files, topic, table = work.folder("order_files"), work.empty_topic(), work.table("order_lines")
-    lines = Dataset(spark, data_dir).read("order_file_lines")
-    lines.select("round_no", "line").write.partitionBy("round_no").text(files)
+    Dataset(spark, data_dir).restore_order_files(files, "round_no")
     drops = {int(name.removeprefix("round_no=")): name for name in folders.names(spark, files)}
 
     def table_state() -> tuple[int, int, int]:
@@ -74,7 +83,7 @@ def retry_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_published_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order file: the lines that are missing from the topic, in it once, or in it repeatedly."""
+    """Per order file: the lines that are in the topic never, once or repeatedly."""
     data = Dataset(spark, data_dir)
     return deliveries.audit_files(data.read("order_file_lines"), data.order_topic().read())
 
@@ -87,13 +96,7 @@ def delivery_outcomes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_confirm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow reports and messages as two streams, and say which successes the log confirms."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    table = work.table("confirmations")
-    start_confirmations(
-        data.stream("delivery_reports"),
-        data.log(),
-        table,
-        work.table("arrivals"),
-        work.stream_settings("confirmations"),
-        data.buckets_for("delivery_reports"),
-    ).awaitTermination()
+    table, settings = work.table("confirmations"), work.stream_settings("confirmations")
+    reports = data.stream("delivery_reports")
+    start_confirmations(reports, data.log(), table, settings).awaitTermination()
     return table.read().drop(BUCKET)

@@ -59,7 +59,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     table, settings = work.table("hourly_revenue"), work.stream_settings("hourly_revenue")
     topic = Dataset(spark, data_dir).order_topic()
-    totals.start_hourly_revenue(topic, table, settings, buckets=1).awaitTermination()
+    totals.start_hourly_revenue(topic, table, settings).awaitTermination()
     return table.read().drop(BUCKET)
 
 

@@ -70,12 +70,13 @@ def erase_tombstoned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lines in small files, as a stream would, compact them, and compare the two states."""
+    """Store the lines in small files, as streams do, and measure before and after compacting."""
     data, table = Dataset(spark, data_dir), Workspace(spark).table("order_lines")
     lines = data.stored_lines()
     stored_bytes = folders.size(spark, data.path("stored_order_lines"))
     small_files = max(8, math.ceil(stored_bytes / (2 * maintenance.MEGABYTE)))
-    lines.write.option("maxRecordsPerFile", max(1, lines.count() // small_files)).parquet(table.folder)
+    rows_per_file = max(1, lines.count() // small_files)
+    lines.write.option("maxRecordsPerFile", rows_per_file).parquet(table.folder)
     table.attach(table.folder)
 
     def measure(stage: str) -> tuple:
@@ -91,11 +92,11 @@ def compact_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored lines to the latest version of every order in the topic, and read them."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    table, stored = work.table("current_orders"), data.stored_lines()
+    table, versions = work.table("current_orders"), work.table("versions")
     buckets = data.buckets_for("order_messages")
-    upserts.current_orders_table(table, stored.schema, buckets).upsert(stored)
+    upserts.seed_current_orders(table, data.stored_lines(), buckets)
     upserts.start_order_upserts(
-        data.order_topic(), table, work.table("versions"), work.stream_settings("upserts"), buckets
+        data.order_topic(), table, versions, work.stream_settings("upserts"), buckets
     ).awaitTermination()
     return table.read().drop(BUCKET)
 

@@ -11,7 +11,8 @@ LINES_WITH_COPIES = f"SELECT {LINE}, count(*) AS copies FROM stored_order_lines
 RULE_VIOLATIONS = """
 WITH checked AS (
     SELECT *, count(*) OVER (PARTITION BY order_id, item_id) AS item_rows,
-           coalesce(quantity IS NOT NULL AND isfinite(price) AND isfinite(subtotal), false) AS priced
+           coalesce(quantity IS NOT NULL AND isfinite(price) AND isfinite(subtotal), false)
+               AS priced
     FROM stored_order_lines
 ), totals AS (
     SELECT count(*) AS checked_rows,

@@ -53,6 +53,11 @@ class Dataset:
         """The flat order-line table."""
         return self.read("stored_order_lines")
 
+    def restore_order_files(self, folder: str, *subfolders: str) -> None:
+        """Write the exported lines back as text files, in subfolders by the given columns."""
+        lines = self.read("order_file_lines").select(*subfolders, "line")
+        lines.write.partitionBy(*subfolders).text(folder)
+
     def log(self) -> FolderTopic:
         """The messages of all topics."""
         return FolderTopic(self._spark, None, self.path("order_messages"))

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom import folders
+from orderloom.functions.timestamps import HOUR, WEEK
 from orderloom.scratch import cached
 from orderloom.sources.tables import Table
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 1024
 
-_WRITERS_PER_BUCKET = 8
-_SECONDS_FOR_RUNNING_READERS = 3600
+_WRITERS_PER_BUCKET = 16
+_SECONDS_FOR_RUNNING_READERS = HOUR
 
 
 def by_id_range(column: str, buckets: int) -> str:
@@ -30,9 +31,9 @@ def by_id_range(column: str, buckets: int) -> str:
     return f"pmod(shiftright({column}, 16), {buckets})"
 
 
-def by_day(column: str, buckets: int) -> str:
-    """A bucket rule that keeps each UTC day together, so recent events touch few buckets."""
-    return f"pmod(unix_seconds({column}) div 86400, {buckets})"
+def by_week(column: str) -> str:
+    """A bucket rule with one bucket per week of a timestamp, so old weeks are left alone."""
+    return f"floor(unix_seconds({column}) / {WEEK})"
 
 
 class KeyedTable:
@@ -62,12 +63,26 @@ class KeyedTable:
         """The current rows of only those buckets that the given keys fall in."""
         return self._stored(self._buckets_of(keys))
 
+    def read_from(self, keys: DataFrame) -> DataFrame:
+        """In a table by week: the current rows from the week of the earliest given key on."""
+        weeks = self._buckets_of(keys)
+        return self._stored([week for week in self._buckets() if weeks and week >= min(weeks)])
+
     def is_new(self) -> bool:
-        """Whether nothing was ever written; answered by the catalog alone."""
+        """Whether no row was ever written; answered by the catalog alone."""
         return not self._buckets()
 
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Drop all stored rows of the keys, and add ``rows``, whose keys must be among them."""
+        if self.is_new():
+            self._rewrite(set(), rows)
+        elif touched := self._buckets_of(keys):
+            old, new = self._stored(touched).alias("old"), keys.select(self._key).alias("new")
+            same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key]
+            self._rewrite(touched, old.join(new, same, "left_anti").unionByName(rows))
+
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
-        """Replace all stored rows of the keys in ``rows``, and drop those of ``removed_keys``."""
+        """Store one row per key in place of its old one, and drop the rows of ``removed_keys``."""
         if self.is_new():
             self._rewrite(set(), rows)
             return
@@ -75,11 +90,7 @@ class KeyedTable:
             keys = rows.select(self._key)
             if removed_keys is not None:
                 keys = keys.unionByName(removed_keys.select(self._key))
-            with cached(keys.distinct()) as keys:
-                touched = self._buckets_of(keys)
-                same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key]
-                kept = self._stored(touched).alias("old").join(keys.alias("new"), same, "left_anti")
-                self._rewrite(touched, kept.unionByName(rows))
+            self.replace(keys, rows)
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Fold rows into the stored ones.
@@ -91,8 +102,8 @@ class KeyedTable:
             self._rewrite(set(), reduce(rows))
             return
         with cached(reduce(rows)) as changes:
-            touched = self._buckets_of(changes)
-            self._rewrite(touched, reduce(self._stored(touched).unionByName(changes)))
+            if touched := self._buckets_of(changes):
+                self._rewrite(touched, reduce(self._stored(touched).unionByName(changes)))
 
     def _bucket(self) -> Column:
         return F.coalesce(F.expr(self._rule), F.lit(0)).cast("int").alias(BUCKET)
@@ -109,7 +120,6 @@ class KeyedTable:
 
     def _rewrite(self, touched: set[int], rows: DataFrame) -> None:
         """Make the rows the whole content of their buckets; other touched buckets become empty."""
-        spark = self._table.spark
         # A stateful stream's own session has adaptive execution off. Starting from the stored
         # rows plans the write in the table's session, where rebalancing splits a hot bucket.
         balanced = (
@@ -121,19 +131,21 @@ class KeyedTable:
             .drop("_writer")
         )
         version = self._table.write_version(balanced)
-        written = {_bucket_number(name) for name in folders.names(spark, version)}
+        written = {_bucket_number(name) for name in folders.names(self._table.spark, version)}
         existing = self._buckets()
         for bucket in sorted(written | (touched & existing)):
-            folder = folders.join(version, f"{BUCKET}={bucket}")
-            folders.create(spark, folder)
-            partition = f"PARTITION ({BUCKET} = {bucket})"
-            change = f"{partition} SET" if bucket in existing else f"ADD {partition}"
-            self._table.sql(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :to", to=folder)
-            if bucket in self._own_folders:
-                self._superseded.append((time.monotonic(), self._own_folders[bucket]))
-            self._own_folders[bucket] = folder
+            self._point(bucket, folders.join(version, f"{BUCKET}={bucket}"), bucket in existing)
         self._drop_superseded()
 
+    def _point(self, bucket: int, folder: str, exists: bool) -> None:
+        folders.create(self._table.spark, folder)
+        partition = f"PARTITION ({BUCKET} = {bucket})"
+        change = f"{partition} SET" if exists else f"ADD {partition}"
+        self._table.sql(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :to", to=folder)
+        if bucket in self._own_folders:
+            self._superseded.append((time.monotonic(), self._own_folders[bucket]))
+        self._own_folders[bucket] = folder
+
     def _drop_superseded(self) -> None:
         """Remove the folders that this very run wrote and replaced a good while ago."""
         cutoff = time.monotonic() - _SECONDS_FOR_RUNNING_READERS

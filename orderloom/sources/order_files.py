@@ -1,15 +1,24 @@
-"""JSON-lines order files: one order document on each line."""
+"""JSON-lines order files: one order document on each line.
+
+Lines stay text, so what is published is byte for byte what was written. Large files are split
+between tasks.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files in a folder, as ``file_name`` and ``line`` (without its line end).
-
-    Lines stay text, so what is published is byte for byte what was written. Large files are split
-    between tasks.
-    """
-    return spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
+    """Every line of the files in a folder, as ``file_name`` and ``line`` (without its line end)."""
+    return _named_lines(spark.read.text(folder))
+
+
+def stream_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The same as a stream: the files that are there, then each one that is moved in."""
+    return _named_lines(spark.readStream.text(folder))
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    # Spark percent-encodes the name as in a URI path, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))

@@ -70,7 +70,7 @@ class Table:
 
     def storage(self) -> Storage:
         """Look up the table's full name, format, current folder and partitioning."""
-        rows = [tuple(row[:2]) for row in self.sql("DESCRIBE EXTENDED IDENTIFIER(:table)").collect()]
+        rows = [row[:2] for row in self.sql("DESCRIBE EXTENDED IDENTIFIER(:table)").collect()]
         about = _section(rows, "# Detailed Table Information")
         name_parts = [about[part] for part in ("Catalog", "Database", "Table") if part in about]
         return Storage(
@@ -140,7 +140,7 @@ class Table:
         partition_by: Sequence[str] = (),
         properties: dict[str, str] | None = None,
     ) -> None:
-        """Create the table without rows, unless it exists."""
+        """Create the table unless it exists. It takes over any files already in its folder."""
         if self.exists():
             return
         clauses = [f"({schema.toNullable().toDDL()}) USING {_quoted(self.format)}"]
@@ -148,8 +148,7 @@ class Table:
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})")
         if self.folder:
-            if folders.exists(self.spark, folders.join(self.folder, _VERSIONS)):
-                raise ValueError(f"{self.folder} belongs to a table that this catalog doesn't know")
+            self._check_never_rewritten(self.folder)
             folders.create(self.spark, self.folder)
             clauses.append("LOCATION :folder")
             values["folder"] = self.folder
@@ -157,9 +156,12 @@ class Table:
             clauses.append(f"TBLPROPERTIES ({', '.join(f'{key} = :{key}' for key in properties)})")
             values.update(properties)
         self.sql(f"CREATE TABLE IDENTIFIER(:table) {' '.join(clauses)}", **values)
+        if partition_by and self.folder and folders.names(self.spark, self.folder):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def attach(self, path: str) -> None:
         """Create the table over files that are already there, without copying them."""
+        self._check_never_rewritten(path)
         self.spark.catalog.createTable(self.name, path=path, source=self.format)
 
     def add_columns(self, columns: T.StructType | str) -> None:
@@ -185,7 +187,7 @@ class Table:
         """Write rows to a new folder that no reader sees yet, and return its path."""
         storage = self.storage()
         if storage.format not in FILE_FORMATS:
-            raise ValueError(f"rewrite {self.name} with the commands of its format, {storage.format}")
+            raise ValueError(f"{self.name} is rewritten with the commands of {storage.format}")
         version = folders.join(self.home(), _VERSIONS, uuid.uuid4().hex)
         rows.write.format(storage.format).partitionBy(*storage.partition_columns).save(version)
         return version
@@ -209,6 +211,11 @@ class Table:
         with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             self.conform(rows).write.insertInto(self.name, overwrite=True)
 
+    def _check_never_rewritten(self, folder: str) -> None:
+        """After a rewrite, only the catalog that made it knows which of the files are current."""
+        if folders.exists(self.spark, folders.join(folder, _VERSIONS)):
+            raise ValueError(f"{folder} holds a rewritten table that this catalog doesn't know")
+
     def _frame(self, rows: DataFrame | Sequence, columns: Sequence[str] | None) -> DataFrame:
         return rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, columns)
 

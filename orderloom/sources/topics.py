@@ -15,7 +15,8 @@ from orderloom.schemas import MESSAGE_SCHEMA, check_message_schema
 Offsets = Mapping[int, int]
 """An offset for each partition. A partition that isn't named is read without that bound."""
 
-# The Kafka connector's codes for the two ends of a partition.
+_CONNECTOR = "kafka"
+# The connector's codes for the two ends of a partition.
 _EARLIEST, _LATEST = -2, -1
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
@@ -32,7 +33,7 @@ class KafkaTopic:
 
     ``options`` go to the connector unchanged: ``kafka.bootstrap.servers``, SASL and TLS settings,
     ``minPartitions`` and so on. They may hold secrets, so they are left out of the repr.
-    ``partitions`` is the topic's partition count; the connector needs it to read from given offsets.
+    ``partitions`` is the topic's partition count; reading from given offsets needs it.
     """
 
     spark: SparkSession
@@ -47,16 +48,16 @@ class KafkaTopic:
         options = self.read_options(start)
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return self.spark.readStream.format("kafka").options(**options).load()
+        return self.spark.readStream.format(_CONNECTOR).options(**options).load()
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         """The messages from ``start`` up to, not including, ``end``, as one batch."""
-        return self.spark.read.format("kafka").options(**self.read_options(start, end)).load()
+        return self.spark.read.format(_CONNECTOR).options(**self.read_options(start, end)).load()
 
     def publish(self, messages: DataFrame) -> None:
         """Send key and value from all executors; returns once the brokers have confirmed them."""
         options = {"kafka.acks": "all", **self.options, "topic": self.name}
-        _as_bytes(messages).write.format("kafka").options(**options).save()
+        _as_bytes(messages).write.format(_CONNECTOR).options(**options).mode("append").save()
 
     def check_retained(self, start: Offsets) -> None:
         """Nothing to check ahead: the connector raises when it meets a lost offset."""
@@ -129,6 +130,7 @@ class FolderTopic:
             }
         )
         if folders.names(self.spark, self.folder):
+            # One row per partition, however many messages there are, so it can be broadcast.
             ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end"))
             numbered = numbered.join(F.broadcast(ends), "partition", "left").withColumn(
                 "offset", F.col("offset") + F.coalesce("end", F.lit(0))
@@ -162,9 +164,11 @@ class FolderTopic:
         if self.name is not None:
             messages = messages.where(F.col("topic") == self.name)
         if start:
-            messages = messages.where(F.coalesce(offset >= _offset_of_partition(start), F.lit(True)))
+            first = _offset_of_partition(start)
+            messages = messages.where(first.isNull() | (offset >= first))
         if end:
-            messages = messages.where(F.coalesce(offset < _offset_of_partition(end), F.lit(True)))
+            stop = _offset_of_partition(end)
+            messages = messages.where(stop.isNull() | (offset < stop))
         if self.spread_over:
             messages = messages.repartition(self.spread_over, "partition", "offset")
         return messages.select(MESSAGE_SCHEMA.names)

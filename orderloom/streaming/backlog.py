@@ -5,41 +5,43 @@ backlog is first cut into slices by offset, in one parallel pass. The slices wai
 folder and are handed to the running query one at a time.
 """
 
+import posixpath
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import folders
-from orderloom.functions.amounts import sum_or_zero
 from orderloom.operators.ordering import with_total_before
-from orderloom.operators.orders import flatten_documents, with_document
-from orderloom.scratch import cached, temporary_folder
-from orderloom.sources.tables import Table
+from orderloom.scratch import materialize, temporary_folder
 from orderloom.sources.topics import FolderTopic, KafkaTopic, Topic
+from orderloom.streaming.replays import finished_attempt, write_once
 from orderloom.streaming.settings import StreamSettings
-from orderloom.streaming.sinks import BatchAppender, finished_attempt, write_once
 
 DEFAULT_MAX_MESSAGES = 50
 
 # Slices are packed from blocks of consecutive offsets; smaller blocks fill them more evenly.
 _BLOCKS_PER_SLICE = 32
+_BLOCK_SCHEMA = "partition int, block bigint, last_offset bigint, slice bigint"
+# A file with fewer messages than this costs more to open than a further task saves.
+_SMALLEST_FILE = 4_000
 
 
-def work_off_backlog(
+def run_rate_limited(
     start_query: Callable[[Topic, StreamSettings], StreamingQuery],
     topic: Topic,
     settings: StreamSettings,
     max_messages: int = DEFAULT_MAX_MESSAGES,
     max_batches: int | None = None,
 ) -> None:
-    """Run a streaming job until it has caught up, at most ``max_messages`` per micro-batch.
+    """Run a streaming job with at most ``max_messages`` per micro-batch, and wait for its end.
 
-    Each partition is read in offset order, and all partitions advance together. For a folder,
-    ``max_batches`` ends the run early; the next run with the same checkpoint goes on from there.
+    Each partition is read in offset order, and all partitions advance together. On a folder the run
+    ends when it has caught up, or after ``max_batches``; the same checkpoint goes on from there.
     """
     if max_messages < 1:
         raise ValueError("max_messages must be at least 1")
@@ -47,9 +49,10 @@ def work_off_backlog(
         if max_batches is not None:
             raise ValueError("max_batches applies only to topics kept in folders")
         limited = replace(topic, max_messages_per_batch=max_messages)
-        catch_up = replace(settings, until_caught_up=True, interval=None)
-        start_query(limited, catch_up).awaitTermination()
+        start_query(limited, settings).awaitTermination()
         return
+    if not settings.until_caught_up:
+        raise ValueError("to follow a folder for good, bound its batches with maxBytesPerTrigger")
 
     backlog = _SlicedBacklog(topic, folders.join(settings.checkpoint, "backlog"), max_messages)
     query = start_query(backlog.released, replace(settings, until_caught_up=False))
@@ -63,33 +66,13 @@ def work_off_backlog(
     backlog.remove_own_copies()
 
 
-def start_logged_ingest(
-    topic: Topic, table: Table, ledger: Table, settings: StreamSettings
-) -> StreamingQuery:
-    """Ingest, and record in ``ledger`` what each micro-batch took from each partition."""
-    documents = with_document(topic.stream()).select("partition", "offset", "document")
-    lines = BatchAppender(table, flatten_documents(documents).schema, settings)
-    entries = BatchAppender(ledger, _ledger_entries(documents, 0).schema, settings)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            lines.append(flatten_documents(batch), batch_id)
-            entries.append(_ledger_entries(batch, batch_id), batch_id)
-
-    return settings.for_each_batch(documents, store)
-
-
-def _ledger_entries(documents: DataFrame, batch_id: int) -> DataFrame:
-    return documents.groupBy(F.lit(batch_id).cast("bigint").alias("batch_no"), "partition").agg(
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.count("*").alias("messages"),
-        sum_or_zero(F.array_size("document.line_items")).alias("order_lines"),
-    )
+class _Slice(NamedTuple):
+    cut: str
+    number: int
 
 
 class _SlicedBacklog:
-    """The slices of a folder topic. Each run cuts the messages that earlier runs haven't."""
+    """The slices of a folder topic. Each run makes one cut, of what earlier runs haven't cut."""
 
     def __init__(self, topic: FolderTopic, folder: str, max_messages: int):
         if topic.name is None:
@@ -102,13 +85,13 @@ class _SlicedBacklog:
         self._quota = max_messages - self._block_width + 1
         self._own_cut: str | None = None
         self._own_copies: list[str] = []
-        self.released = FolderTopic(
-            topic.spark, topic.name, folders.join(folder, "released"), {"recursiveFileLookup": "true"}
-        )
-        folders.create(topic.spark, self.released.folder)
+        released = folders.join(folder, "released")
+        folders.create(self._spark, released)
+        in_subfolders = {"recursiveFileLookup": "true"}
+        self.released = FolderTopic(self._spark, topic.name, released, in_subfolders)
 
-    def waiting_slices(self) -> Iterator[tuple[str, int]]:
-        """(cut, slice) in reading order: what an earlier run left over, then the new messages."""
+    def waiting_slices(self) -> Iterator[_Slice]:
+        """The slices in reading order: what an earlier run left over, then the new messages."""
         cuts = []
         while cut := finished_attempt(self._spark, folders.join(self._cuts, len(cuts))):
             cuts.append(cut)
@@ -120,10 +103,10 @@ class _SlicedBacklog:
             self._own_cut = write_once(self._spark, holder, lambda cut: self._cut(uncut, cut))
             yield from self._slices_of(self._own_cut)
 
-    def release(self, waiting: tuple[str, int]) -> None:
+    def release(self, waiting: _Slice) -> None:
         """Move a slice to where the query sees it, all of its files in one rename."""
         cut, number = waiting
-        target = folders.join(self.released.folder, f"{cut.rpartition('/')[2]}-{number}")
+        target = folders.join(self.released.folder, f"{posixpath.basename(cut)}-{number}")
         folders.move(self._spark, folders.join(cut, "slices", f"slice={number}"), target)
         if cut == self._own_cut:
             self._own_copies.append(target)
@@ -133,39 +116,47 @@ class _SlicedBacklog:
         for folder in self._own_copies:
             folders.remove(self._spark, folder)
 
-    def _slices_of(self, cut: str) -> list[tuple[str, int]]:
+    def _slices_of(self, cut: str) -> list[_Slice]:
         names = folders.names(self._spark, folders.join(cut, "slices"))
-        return sorted((cut, int(name.removeprefix("slice="))) for name in names)
+        return sorted(_Slice(cut, int(name.removeprefix("slice="))) for name in names)
+
+    def _blocks_of(self, *cuts: str) -> DataFrame:
+        paths = [folders.join(cut, "blocks") for cut in cuts]
+        return self._spark.read.schema(_BLOCK_SCHEMA).parquet(*paths)
 
     def _ends_of(self, cuts: list[str]) -> dict[int, int]:
         if not cuts:
             return {}
-        blocks = self._spark.read.parquet(*[folders.join(cut, "blocks") for cut in cuts])
-        return dict(blocks.groupBy("partition").agg(F.max("last_offset") + 1).collect())
+        ends = self._blocks_of(*cuts).groupBy("partition").agg(F.max("last_offset") + 1)
+        return dict(ends.collect())
 
     def _block(self) -> Column:
         return (F.col("offset") - F.pmod("offset", self._block_width)).alias("block")
 
     def _cut(self, messages: DataFrame, cut: str) -> None:
-        blocks = messages.groupBy("partition", self._block()).agg(
-            F.count("*").alias("messages"), F.max("offset").alias("last_offset")
-        )
-        spans = blocks.groupBy("partition").agg(
-            F.min("block").alias("lowest"), F.max("block").alias("highest")
-        )
-        progress = (F.col("block") - F.col("lowest")) / (F.col("highest") - F.col("lowest") + 1)
-        queue = blocks.join(F.broadcast(spans), "partition").withColumn("progress", progress)
         with temporary_folder(self._spark) as folder:
-            order = ["progress", "partition", "block"]
-            packed = with_total_before(queue, "ahead", F.col("messages"), order, folder).select(
-                "partition", "block", "last_offset", F.expr(f"ahead div {self._quota} AS slice")
-            )
-            packed.write.parquet(folders.join(cut, "blocks"))
-        packed = self._spark.read.schema(packed.schema).parquet(folders.join(cut, "blocks"))
+            self._packed_blocks(messages, folder).write.parquet(folders.join(cut, "blocks"))
+        # One task may hold a whole slice; several files let all cores share its micro-batch.
+        per_core = self._quota // self._spark.sparkContext.defaultParallelism
         (
             messages.select("*", self._block())
-            .join(packed, ["partition", "block"])
+            .join(self._blocks_of(cut), ["partition", "block"])
             .select(*messages.columns, "slice")
-            .write.partitionBy("slice")
+            .write.option("maxRecordsPerFile", max(per_core, _SMALLEST_FILE))
+            .partitionBy("slice")
             .parquet(folders.join(cut, "slices"))
         )
+
+    def _packed_blocks(self, messages: DataFrame, folder: str) -> DataFrame:
+        """Queue the blocks by how far into its partition each lies, and fill slices in turn."""
+        sizes = [F.count("*").alias("messages"), F.max("offset").alias("last_offset")]
+        blocks = materialize(messages.groupBy("partition", self._block()).agg(*sizes), folder)
+        spans = blocks.groupBy("partition").agg(
+            F.min("block").alias("lowest"), F.max("block").alias("highest")
+        )
+        progress = (F.col("block") - F.col("lowest")) / (F.col("highest") - F.col("lowest") + 1)
+        queue = blocks.join(spans, "partition").withColumn("progress", progress)
+        order = ["progress", "partition", "block"]
+        return with_total_before(queue, "ahead", F.col("messages"), order, folder).select(
+            "partition", "block", "last_offset", F.expr(f"ahead div {self._quota} AS slice")
+        )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.timestamps import HOUR, MICROS_PER_SECOND
+from orderloom.functions.timestamps import HOUR, MICROS_PER_SECOND, period_number
 from orderloom.scratch import cached
-from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_day
+from orderloom.sources.keyed_tables import KeyedTable, by_week
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
 from orderloom.streaming.history import History
@@ -15,50 +15,49 @@ from orderloom.streaming.settings import StreamSettings
 _POSITION = ["topic", "partition", "offset"]
 _REPORT = ["file_name", "line_no", *_POSITION, "reported_at"]
 
-# A message confirms a report if it was sent at most this long before it.
-_MAX_REPORT_DELAY = HOUR * MICROS_PER_SECOND
+# A message confirms a report if it was sent at most this many seconds before it.
+_MAX_DELAY = HOUR
 
 
 def start_confirmations(
-    reports: DataFrame,
-    topic: Topic,
-    table: Table,
-    history_table: Table,
-    settings: StreamSettings,
-    buckets: int = DEFAULT_BUCKETS,
+    reports: DataFrame, topic: Topic, table: Table, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep one row per success in the stream ``reports``, saying whether its message was seen.
 
-    A report is listed at once and turns ``confirmed`` whenever its message shows up. Both sides wait
-    in tables, so either may come first, be days late, or span a restart.
+    A report is listed at once and turns ``confirmed`` whenever its message shows up. Both sides
+    wait in files, so either may come first, be days late, or span a restart.
     """
     successes = reports.where(F.col("error").isNull()).select(_REPORT)
-    arrivals = topic.stream().select(*_POSITION, F.unix_micros("timestamp").alias("sent_micros"))
-    history = History(history_table, arrivals.schema, settings)
-    schema = _matched(successes, history.read()).schema
-    results = KeyedTable(table, schema, _REPORT, by_day("reported_at", buckets))
-    is_report = F.col("sent_micros").isNull()
+    arrivals = topic.stream().select(
+        *_POSITION, "timestamp", period_number("timestamp", _MAX_DELAY).alias("period")
+    )
+    history = History(table.spark, settings, arrivals.schema, "period", _MAX_DELAY)
+    results = KeyedTable(
+        table, _matched(successes, arrivals).schema, _REPORT, by_week("reported_at")
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new_arrivals = history.add(batch.where(~is_report).select(arrivals.columns), batch_id)
-        new_reports = batch.where(is_report).select(_REPORT).distinct()
-        if results.is_new():
-            results.upsert(_matched(new_reports, history.read()))
-            return
-        with cached(new_reports):
-            earliest = F.lit(new_reports.agg(F.min(F.unix_micros("reported_at"))).first()[0])
-            in_reach = history.read().where(F.col("sent_micros") >= earliest - _MAX_REPORT_DELAY)
-            waiting = results.read().where(~F.col("confirmed")).select(_REPORT)
-            settled = _matched(waiting, new_arrivals).where("confirmed")
-            results.upsert(settled.unionByName(_matched(new_reports, in_reach)).distinct())
-
-    return settings.for_each_batch(successes.unionByName(arrivals, allowMissingColumns=True), update)
+        with cached(batch):
+            new_arrivals = batch.dropna(subset="timestamp").select(arrivals.columns)
+            new_reports = batch.dropna(subset="reported_at").select(_REPORT)
+            history.add(new_arrivals, batch_id)
+            earliest = new_reports.agg(F.min(period_number("reported_at", _MAX_DELAY))).first()[0]
+            in_reach = new_arrivals if earliest is None else history.read(since=earliest - 1)
+            changed = _matched(new_reports.distinct(), in_reach)
+            if not results.is_new():
+                near = results.read_from(new_arrivals.withColumnRenamed("timestamp", "reported_at"))
+                settled = _matched(near.where(~F.col("confirmed")), new_arrivals).where("confirmed")
+                changed = changed.unionByName(settled).distinct()
+            results.upsert(changed)
+
+    both = successes.unionByName(arrivals, allowMissingColumns=True)
+    return settings.for_each_batch(both, update)
 
 
 def _matched(reports: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each report with its message's time. A log position holds at most one message."""
-    delay = F.unix_micros("reported_at") - F.col("sent_micros")
-    message_time = F.when(delay.between(0, _MAX_REPORT_DELAY), F.timestamp_micros("sent_micros"))
+    delay = F.unix_micros("reported_at") - F.unix_micros("timestamp")
+    message_time = F.when(delay.between(0, _MAX_DELAY * MICROS_PER_SECOND), F.col("timestamp"))
     return reports.join(arrivals, _POSITION, "left").select(
         *_REPORT, message_time.alias("message_time"), message_time.isNotNull().alias("confirmed")
     )

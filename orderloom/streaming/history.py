@@ -1,35 +1,53 @@
 """Per-message memory for jobs that must honour a message however late it is.
 
-Spark's stream joins and session windows need a watermark, which drops late rows. These jobs instead
-append a few narrow facts per message to a table, and work out again only the results that a
-micro-batch can change. Facts are appended roughly in time order, so a bound on a numeric time
-column lets Parquet skip nearly all old files.
+Spark's outer stream joins and appended sessions need a watermark, which drops late rows. These jobs
+instead keep a few narrow facts per message beside their checkpoint, and work out again only the
+results that a micro-batch can change.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.sources.tables import Table
+from orderloom import folders
+from orderloom.functions.timestamps import WEEK
+from orderloom.streaming.replays import Inbox
 from orderloom.streaming.settings import StreamSettings
-from orderloom.streaming.sinks import BatchAppender
-
-_BATCH = "batch_no"
 
 
 class History:
-    """An append-only table of facts, each marked with the micro-batch that brought it."""
-
-    def __init__(self, table: Table, schema: T.StructType, settings: StreamSettings):
-        self._table = table
-        marked = T.StructType([*schema, T.StructField(_BATCH, T.LongType())])
-        self._appender = BatchAppender(table, marked, settings)
-
-    def add(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        """Store a micro-batch's facts, once, and return them as read from the table."""
-        self._appender.append(facts.withColumn(_BATCH, F.lit(batch_id)), batch_id)
-        return self._table.read().where(F.col(_BATCH) == batch_id).drop(_BATCH)
-
-    def read(self) -> DataFrame:
-        """All facts so far."""
-        return self._table.read().drop(_BATCH)
+    """Facts that are only ever added, in one folder per week.
+
+    A fact's time is the whole number in its ``clock`` column, which counts periods of
+    ``tick_seconds`` since the epoch. Reading recent facts neither lists nor opens older weeks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: StreamSettings,
+        schema: T.StructType,
+        clock: str,
+        tick_seconds: int,
+    ):
+        self._spark = spark
+        self._schema = schema
+        self._clock = F.col(clock)
+        self._ticks_per_week = WEEK // tick_seconds
+        self._folder = folders.join(settings.checkpoint, "history")
+        self._inbox = Inbox(spark, folders.join(self._folder, "_incoming"))
+
+    def add(self, facts: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's facts, unless an interrupted run has."""
+        by_week = facts.withColumn("week", F.floor(self._clock / self._ticks_per_week))
+        self._inbox.deliver(batch_id, by_week.write.partitionBy("week").parquet, self._folder)
+
+    def read(self, since: int | None = None) -> DataFrame:
+        """The facts from the tick ``since`` on, or all of them."""
+        weeks = [
+            folders.join(self._folder, name)
+            for name in folders.names(self._spark, self._folder)
+            if since is None or int(name.removeprefix("week=")) >= since // self._ticks_per_week
+        ]
+        facts = self._spark.read.schema(self._schema).parquet(*weeks)
+        return facts if since is None else facts.where(self._clock >= since)

@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import folders
+from orderloom.functions.amounts import sum_or_zero
+from orderloom.functions.documents import computed_once
 from orderloom.functions.messages import digest
 from orderloom.operators.log_health import saved_positions
 from orderloom.operators.orders import flatten_documents, order_lines, with_document
@@ -14,11 +16,9 @@ from orderloom.schemas import MESSAGE_SCHEMA, ORDER_SCHEMA, as_struct
 from orderloom.scratch import cached
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
+from orderloom.streaming.replays import finished_attempt, write_once
 from orderloom.streaming.settings import StreamSettings, state_on_disk
-from orderloom.streaming.sinks import BatchAppender, append_stream, finished_attempt, write_once
-
-# The copies of one value are dealt into this many groups before they meet in one.
-_COPY_GROUPS = 1024
+from orderloom.streaming.sinks import append_stream, batch_appender
 
 
 def start_ingest(
@@ -83,31 +83,57 @@ def start_quarantined_ingest(
     def set_aside(batch: DataFrame) -> DataFrame:
         return batch.where(reason.isNotNull()).select(*MESSAGE_SCHEMA.names, reason)
 
-    lines = BatchAppender(table, flatten_documents(sorted_out).schema, settings)
-    rejects = BatchAppender(quarantine, set_aside(sorted_out).schema, settings)
+    append_lines = batch_appender(table, flatten_documents(sorted_out).schema, settings)
+    append_rejects = batch_appender(quarantine, set_aside(sorted_out).schema, settings)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            lines.append(flatten_documents(batch), batch_id)
-            rejects.append(set_aside(batch), batch_id)
+            append_lines(flatten_documents(batch), batch_id)
+            append_rejects(set_aside(batch), batch_id)
 
     return settings.for_each_batch(sorted_out, store)
 
 
+def start_logged_ingest(
+    topic: Topic, table: Table, ledger: Table, settings: StreamSettings
+) -> StreamingQuery:
+    """Ingest, and record in ``ledger`` what each micro-batch took from each partition."""
+
+    def entries(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy(F.lit(batch_id).cast("bigint").alias("batch_no"), "partition").agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count("*").alias("messages"),
+            sum_or_zero(F.array_size("document.line_items")).alias("order_lines"),
+        )
+
+    documents = with_document(topic.stream()).select("partition", "offset", "document")
+    append_lines = batch_appender(table, flatten_documents(documents).schema, settings)
+    append_entries = batch_appender(ledger, entries(documents, 0).schema, settings)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            append_lines(flatten_documents(batch), batch_id)
+            append_entries(entries(batch, batch_id), batch_id)
+
+    return settings.for_each_batch(documents, store)
+
+
 def start_deduplicated_ingest(
     topic: Topic, table: Table, settings: StreamSettings
 ) -> StreamingQuery:
     """Ingest each distinct value once, however far apart its copies arrive.
 
     The state holds only digests. Spark's streaming deduplication doesn't combine rows before its
-    shuffle, so a salted pass goes first: a value sent a billion times is thinned by many tasks.
+    shuffle, so each task first drops the copies within each of its Arrow batches (10,000 rows). A
+    value that makes up much of the topic then doesn't swamp the task that keeps its digest.
     """
-    group = F.pmod(F.xxhash64("partition", "offset"), _COPY_GROUPS).cast("int")
+    is_first_nearby = F.pandas_udf(lambda digests: ~digests.duplicated(), T.BooleanType())
     first_copies = (
         topic.stream()
         .where(F.col("value").isNotNull())
-        .select("value", digest("value").alias("digest"), group.alias("group"))
-        .dropDuplicates(["digest", "group"])
+        .select("value", computed_once(digest("value")).alias("digest"))
+        .where(is_first_nearby.asNondeterministic()("digest"))
         .dropDuplicates(["digest"])
     )
     with state_on_disk(topic.spark):

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderloom import folders
 from orderloom.session import session_setting
 
+BatchStep = Callable[[DataFrame, int], None]
+"""What a job does with the rows and the number of one micro-batch."""
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,7 +51,7 @@ class StreamSettings:
         return writer.trigger(processingTime=self.interval) if self.interval else writer
 
     def for_each_batch(
-        self, rows: DataFrame, step: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self, rows: DataFrame, step: BatchStep, output_mode: str = "append"
     ) -> StreamingQuery:
         """Start a query that hands each micro-batch to ``step``, again if it was interrupted."""
         return self.writer(rows, output_mode).foreachBatch(step).start()

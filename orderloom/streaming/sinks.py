@@ -1,19 +1,18 @@
 """Append a stream to a table so that no restart loses or doubles a row."""
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import folders
 from orderloom.sources.tables import FILE_FORMATS, Table, stream_log
-from orderloom.streaming.settings import StreamSettings
+from orderloom.streaming.replays import Inbox
+from orderloom.streaming.settings import BatchStep, StreamSettings
 
 # Marks the checkpoint whose batch numbers are in a table's stream log.
 _OWNS_LOG = "_owns_log"
-_COMPLETE = "_complete"
 
 
 class ForeignCheckpoint(ValueError):
@@ -26,85 +25,71 @@ def append_stream(
     """Start appending a stream to a table, which is created first if it is missing.
 
     Spark's own table sink is used wherever it is safe. For file formats it has two traps. It hides
-    rows that it didn't write, so a table with such rows gets a ``BatchAppender`` instead. And it
+    rows that it didn't write, so a table with such rows gets a ``batch_appender`` instead. And it
     silently skips batch numbers that it has seen, so a second checkpoint is refused.
     """
     table.ensure(rows.schema, partition_by)
     rows = table.conform(rows)
     storage = table.storage()
     if storage.format in FILE_FORMATS and not _claim_stream_log(table, storage.location, settings):
-        return settings.for_each_batch(rows, BatchAppender(table, rows.schema, settings).append)
+        return settings.for_each_batch(rows, batch_appender(table, rows.schema, settings))
     writer = settings.writer(rows).format(storage.format).partitionBy(*storage.partition_columns)
     return writer.toTable(table.name)
 
 
-class BatchAppender:
-    """Adds micro-batches to an unpartitioned file table, each once however often it is replayed.
+def batch_appender(table: Table, schema: T.StructType, settings: StreamSettings) -> BatchStep:
+    """A step that adds each micro-batch to a table once, however often it is replayed.
 
-    A batch is written in full to a hidden folder and its files are then moved into the table. A
-    replay finds the folder and moves only what is still there.
+    It is for queries that write to several tables, or to one that already has rows.
     """
+    table.ensure(schema)
+    storage = table.storage()
+    if storage.format == "delta":
+        return _delta_appender(table, settings)
+    if storage.format not in FILE_FORMATS or storage.partition_columns:
+        raise ValueError(f"{table.name} is neither Delta nor an unpartitioned table of plain files")
+    if table.has_stream_log():
+        raise ForeignCheckpoint(f"{table.name} belongs to another stream; compact it first")
+    return _file_appender(table, settings)
+
+
+def _delta_appender(table: Table, settings: StreamSettings) -> BatchStep:
+    """Delta itself ignores a write whose application id and version it has seen."""
+    identity = settings.identity(table.spark)
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        writer = table.conform(rows).write.format("delta").mode("append")
+        writer.options(txnAppId=identity, txnVersion=batch_id).saveAsTable(table.name)
+
+    return append
+
+
+def _file_appender(table: Table, settings: StreamSettings) -> BatchStep:
+    spark, inbox_folder = table.spark, _inbox_folder(table, settings)
+    inbox = Inbox(spark, inbox_folder)
+    # Spark's own sink may have stored the first batches, before the table was rewritten.
+    last_logged = -1
+    if folders.exists(spark, folders.join(inbox_folder, _OWNS_LOG)):
+        entries = folders.names(spark, stream_log(table.home()))
+        last_logged = max((int(name.removesuffix(".compact")) for name in entries), default=-1)
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        if batch_id > last_logged:
+            storage = table.storage()
+            writer = table.conform(rows).write.format(storage.format)
+            inbox.deliver(batch_id, writer.save, storage.location)
+
+    return append
+
 
-    def __init__(self, table: Table, schema: T.StructType, settings: StreamSettings):
-        table.ensure(schema)
-        storage = table.storage()
-        if storage.format not in FILE_FORMATS or storage.partition_columns:
-            raise ValueError(f"{table.name} is not an unpartitioned table of plain files")
-        if table.has_stream_log():
-            raise ForeignCheckpoint(f"{table.name} belongs to another stream; compact it first")
-        self._table = table
-        self._inbox = _inbox(table, settings)
-        self._own_marker: str | None = None
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Make the batch's rows part of the table, unless they already are."""
-        spark, storage = self._table.spark, self._table.storage()
-        if self._was_logged(batch_id):
-            return
-        batch_folder = folders.join(self._inbox, batch_id)
-        is_replay = folders.exists(spark, batch_folder)
-        writer = self._table.conform(rows).write.format(storage.format)
-        written = write_once(spark, batch_folder, writer.save)
-        for name in folders.names(spark, written):
-            folders.move(spark, folders.join(written, name), folders.join(storage.location, name))
-        # Spark has checkpointed the batch before this one, so its emptied folder has served.
-        if self._own_marker not in (None, batch_folder):
-            folders.remove(spark, self._own_marker)
-        self._own_marker = None if is_replay else batch_folder
-
-    def _was_logged(self, batch_id: int) -> bool:
-        """Whether Spark's sink stored this batch, before a rewrite took the table off its log."""
-        spark = self._table.spark
-        if not folders.exists(spark, folders.join(self._inbox, _OWNS_LOG)):
-            return False
-        entry = folders.join(stream_log(self._table.home()), batch_id)
-        return folders.exists(spark, entry) or folders.exists(spark, f"{entry}.compact")
-
-
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """Write to a new subfolder unless an earlier attempt finished; return the finished one."""
-    finished = finished_attempt(spark, folder)
-    if finished is None:
-        finished = folders.join(folder, uuid.uuid4().hex)
-        write(finished)
-        folders.create(spark, folders.join(finished, _COMPLETE))
-    return finished
-
-
-def finished_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The subfolder in which ``write_once`` completed its write, if it has."""
-    attempts = (folders.join(folder, name) for name in folders.names(spark, folder))
-    return next((a for a in attempts if folders.exists(spark, folders.join(a, _COMPLETE))), None)
-
-
-def _inbox(table: Table, settings: StreamSettings) -> str:
+def _inbox_folder(table: Table, settings: StreamSettings) -> str:
     return folders.join(table.home(), "_incoming", settings.identity(table.spark))
 
 
 def _claim_stream_log(table: Table, location: str, settings: StreamSettings) -> bool:
     """Whether this checkpoint owns the table's stream log, or can as both are still unused."""
     spark = table.spark
-    claim = folders.join(_inbox(table, settings), _OWNS_LOG)
+    claim = folders.join(_inbox_folder(table, settings), _OWNS_LOG)
     resuming = settings.has_progress(spark)
     if folders.exists(spark, stream_log(location)):
         starts_over = not resuming and folders.names(spark, stream_log(location))

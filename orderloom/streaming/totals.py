@@ -16,15 +16,13 @@ from orderloom.functions.messages import utf8_text
 from orderloom.functions.timestamps import utc_hour
 from orderloom.operators.orders import order_lines
 from orderloom.schemas import order_subset
-from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_day, by_id_range
+from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_id_range, by_week
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
 from orderloom.streaming.settings import StreamSettings
 
 
-def start_hourly_revenue(
-    topic: Topic, table: Table, settings: StreamSettings, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def start_hourly_revenue(topic: Topic, table: Table, settings: StreamSettings) -> StreamingQuery:
     """Keep lines, units and revenue per UTC hour and state."""
     schema = order_subset("state", "order_item_quantity", "order_item_subtotal")
     totals = (
@@ -32,7 +30,7 @@ def start_hourly_revenue(
         .groupBy(utc_hour("timestamp").alias("hour_start"), "state")
         .agg(F.count("*").alias("lines"), units(), revenue())
     )
-    stored = KeyedTable(table, totals.schema, ["hour_start", "state"], by_day("hour_start", buckets))
+    stored = KeyedTable(table, totals.schema, ["hour_start", "state"], by_week("hour_start"))
     return _mirror(totals, stored, settings)
 
 

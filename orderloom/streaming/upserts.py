@@ -37,14 +37,12 @@ def start_customer_upserts(
     )
     rule = by_id_range("customer_id", buckets)
     customers = KeyedTable(table, sightings.schema, ["customer_id"], rule)
-    return settings.for_each_batch(sightings, lambda batch, _: customers.merge(batch, _per_customer))
+    return settings.for_each_batch(sightings, lambda rows, _: customers.merge(rows, _per_customer))
 
 
-def current_orders_table(
-    table: Table, schema: T.StructType, buckets: int = DEFAULT_BUCKETS
-) -> KeyedTable:
-    """The order-line table in the layout that order upserts need. Load old lines with ``upsert``."""
-    return KeyedTable(table, schema, ["order_id"], by_id_range("order_id", buckets))
+def seed_current_orders(table: Table, lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Load existing order lines into the table that ``start_order_upserts`` is to keep."""
+    _keyed_by_order(table, lines.schema, buckets).replace(lines, lines)
 
 
 def start_order_upserts(
@@ -65,8 +63,8 @@ def start_order_upserts(
         .where(F.isnotnull("document.order_id") & F.isnotnull("document.line_items"))
         .select("document.order_id", send_order().alias("sent"), "document")
     )
-    lines = current_orders_table(table, flatten_documents(messages).schema, buckets)
-    versions = current_orders_table(versions_table, messages.drop("document").schema, buckets)
+    lines = _keyed_by_order(table, flatten_documents(messages).schema, buckets)
+    versions = _keyed_by_order(versions_table, messages.drop("document").schema, buckets)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         newest = batch.groupBy("order_id").agg(
@@ -78,11 +76,15 @@ def start_order_upserts(
             if not all_are_new:
                 known = versions.read_near(newest)
                 newest = newest.join(known, ["order_id", "sent"], "left_semi")
-            lines.upsert(flatten_documents(newest), removed_keys=newest)
+            lines.replace(newest, flatten_documents(newest))
 
     return settings.for_each_batch(messages, apply)
 
 
+def _keyed_by_order(table: Table, schema: T.StructType, buckets: int) -> KeyedTable:
+    return KeyedTable(table, schema, ["order_id"], by_id_range("order_id", buckets))
+
+
 def _per_customer(sightings: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*CUSTOMER_DETAILS), "sent")
     return sightings.groupBy("customer_id").agg(
