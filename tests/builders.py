@@ -194,9 +194,13 @@ class Log:
         self._next_offset += len(messages)
 
 
+def local_path(folder: str) -> Path:
+    return Path(folder.removeprefix("file:"))
+
+
 def forget_last_commit(settings) -> None:
     """Leave a checkpoint as if its job had died after writing its last micro-batch."""
-    commits = Path(settings.checkpoint.removeprefix("file:")) / "commits"
+    commits = local_path(settings.checkpoint) / "commits"
     last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
     for entry in list(commits.iterdir()):
         if entry.name.lstrip(".").split(".")[0] == str(last):

@@ -27,6 +27,11 @@ def rows_of(result) -> list[tuple]:
     return sorted(map(_comparable, result), key=_sort_key)
 
 
+def order_ids(table) -> list[int]:
+    """The order id of each row of a catalog table, ascending."""
+    return sorted(row.order_id for row in table.read().collect())
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal multisets; doubles may differ by the order in which they were summed."""
     actual, expected = rows_of(actual), rows_of(expected)

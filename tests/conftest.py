@@ -1,18 +1,26 @@
+import itertools
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from orderloom.plans.workspace import Workspace
-from orderloom.session import build_session
+from orderloom.session import build_session, session_setting
 from tests.builders import Log, write_dataset
 from tests.odd_data import write_odd_dataset
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shared_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_dir):
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(shared_dir),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -46,6 +54,16 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Plan a few rows like many: nothing is broadcast by size and no partitions are merged."""
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
+
+
 @pytest.fixture
 def log(spark, tmp_path):
     return Log(spark, tmp_path / "topic")
@@ -56,3 +74,33 @@ def work(spark):
     yield Workspace(spark)
     for query in spark.streams.active:
         query.stop()
+
+
+@pytest.fixture
+def table(work):
+    return work.table("result")
+
+
+@pytest.fixture
+def settings(work):
+    return work.stream_settings("job")
+
+
+@pytest.fixture
+def fail_at(monkeypatch):
+    """A block that must die of a failure planted in the given call of a function."""
+
+    @contextmanager
+    def block(owner, name, call=1):
+        real, calls = getattr(owner, name), itertools.count(1)
+
+        def unreliable(*args):
+            if next(calls) == call:
+                raise OSError("planted failure")
+            return real(*args)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="planted failure"):
+            patch.setattr(owner, name, unreliable)
+            yield
+
+    return block

@@ -40,7 +40,7 @@ def messages() -> list[dict]:
     texts = [*UNREADABLE, *WITHOUT_ITEMS, *MISTYPED]
     return numbered(
         [
-            # One order: sent, repeated, changed at the same instant elsewhere, then a late old copy.
+            # One order: sent, repeated, changed elsewhere at the same instant, then a late copy.
             message(order(1), 0),
             message(order(1) + "\n", 1800),
             message(order(1, items=[item(), item(), item(2, 11)], city="elm"), 1800, partition=1),

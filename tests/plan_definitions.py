@@ -33,6 +33,7 @@ DEFINITIONS = {
     ingest.flatten_orders: ingest_sql.ORDER_LINES,
     ingest.flatten_orders_with_sql: ingest_sql.ORDER_LINES,
     publishing.publish_order_files: publishing_sql.PUBLISHED_MESSAGES,
+    publishing.stream_publish_order_files: publishing_sql.PUBLISHED_MESSAGES,
     publishing.publish_report: publishing_sql.OUTCOMES_BY_FILE,
     publishing.retry_failed_deliveries: publishing_sql.RETRIED_LINES,
     publishing.audit_published_files: publishing_sql.FILE_AUDIT,
