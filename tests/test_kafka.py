@@ -60,7 +60,7 @@ def topic(spark, monkeypatch):
             return Reader(self.options)
 
         def streamReader(self, schema):
-            return Reader(self.options)
+            return StreamReader(self.options)
 
         def writer(self, schema, overwrite):
             return Writer(self.options)
