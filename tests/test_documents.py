@@ -42,7 +42,7 @@ READINGS = {
     "single quotes": (order().replace('"', "'"), [line()]),
     "two documents": (order(1) + order(2), [line(1)]),
     "white space around": (f"\t {order()}\n", [line()]),
-    "escapes": (order().replace("Elm", r" é\n\""), [line(city=' é\n"')]),
+    "escapes": (order().replace("Elm", r" \u00e9\n\""), [line(city=' é\n"')]),
 }
 
 
