@@ -43,7 +43,7 @@ def register(add_command: options.AddCommand) -> None:
 
     parser = add_command("tidy", help="merge a table's small files, or drop its repeated rows")
     parser.add_argument("action", choices=_REWRITES)
-    parser.add_argument("--table", required=True, help="a table in a lasting catalog")
+    options.add_table_options(parser)
     parser.set_defaults(run=_tidy)
 
     parser = add_command("run", help="run a report or a whole job on a folder of exports")
@@ -73,7 +73,7 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _tidy(spark: SparkSession, args: Namespace) -> None:
-    _REWRITES[args.action](Table(spark, args.table))
+    _REWRITES[args.action](_existing_table(spark, args))
 
 
 def _run_plan(spark: SparkSession, args: Namespace) -> None:

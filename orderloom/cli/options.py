@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from orderloom.sources.tables import Table
-from orderloom.sources.topics import FolderTopic, KafkaTopic, Topic
+from orderloom.sources.topics import FolderTopic, KafkaTopic, Topic, steady_batches
 from orderloom.streaming.settings import StreamSettings
 
 AddCommand = Callable[..., ArgumentParser]
@@ -35,7 +35,7 @@ def topic_of(spark: SparkSession, args: Namespace) -> Topic:
     """The topic that the options describe."""
     strict = not args.tolerate_data_loss
     if args.messages:
-        return FolderTopic(spark, args.topic, args.messages, fail_on_data_loss=strict)
+        return FolderTopic(spark, args.topic, args.messages, steady_batches(spark), strict)
     connection = json.loads(args.kafka.read_text())
     return KafkaTopic(spark, args.topic, connection, strict, partitions=args.partitions)
 

@@ -61,7 +61,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         if args.drop_resent:
             return ingest.start_deduplicated_ingest(topic, table, settings)
         if args.latest_only:
-            versions = options.table_of(spark, args, "_versions")
+            versions = options.table_of(spark, args, "_latest")
             return upserts.start_order_upserts(topic, table, versions, settings)
         if args.ledger:
             ledger = options.table_of(spark, args, "_ledger")

@@ -44,6 +44,13 @@ def create(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def lasting_name(spark: SparkSession, holder: str, proposal: str) -> str:
+    """A short text that is kept as the name of a folder's only entry; the first proposal stays."""
+    if not names(spark, holder):
+        create(spark, join(holder, proposal))
+    return names(spark, holder)[0]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     system, entry = _resolve(spark, source)

@@ -22,26 +22,25 @@ MEGABYTE = 1 << 20
 def compact(table: Table, file_bytes: int = 128 * MEGABYTE) -> None:
     """Merge small files into files of about ``file_bytes``, without a shuffle.
 
-    Merged files compress better than small ones. If they come out at under half the target, they
-    are merged once more.
+    A table whose files average half that size is left alone. Merged files compress better than
+    small ones, so a second pass may be needed to get there.
     """
     if file_bytes < 1:
         raise ValueError("file_bytes must be positive")
-    tolerance = 1
     while True:
         detail = table.detail().first()
         wanted = max(1, math.ceil(detail.sizeInBytes / file_bytes))
-        if detail.numFiles <= tolerance * wanted and not table.has_stream_log():
+        if detail.numFiles <= 2 * wanted and not table.has_stream_log():
             return
         table.replace(table.read().coalesce(wanted))
-        tolerance = 2
 
 
 def remove_repeats(table: Table) -> DataFrame:
     """Keep each distinct row once. Returns the kept rows with the ``copies`` that each had."""
     rows = table.read()
     counted = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
-    table.replace(counted.drop("copies"))
+    if not counted.where(F.col("copies") > 1).isEmpty():
+        table.replace(counted.drop("copies"))
     return counted
 
 

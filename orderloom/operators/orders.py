@@ -67,15 +67,9 @@ def flatten_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFra
     ``keep`` names input columns to put first, or ``position`` for the item's place in its list.
     Fields beyond the standard schema become columns under their own names.
     """
-    document = documents.schema["document"].dataType
-    order_fields = [name for name in document.names if name != "line_items"]
-    item_fields = document["line_items"].dataType.elementType.names
     items = documents.select("*", F.posexplode("document.line_items").alias("position", "item"))
-    return items.select(
-        *keep,
-        *[items["document"][name].alias(name) for name in order_fields],
-        *[items["item"][name].alias(ITEM_COLUMNS.get(name, name)) for name in item_fields],
-    )
+    flat = items.select(*keep, "document.*", "item.*").drop("line_items")
+    return flat.withColumnsRenamed(ITEM_COLUMNS)
 
 
 def order_lines(

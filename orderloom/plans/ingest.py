@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import loading, orders
-from orderloom.plans.workspace import Dataset, Workspace
+from orderloom.plans.workspace import ORDER_TOPIC, Dataset, Workspace
 from orderloom.schemas import LINE_COLUMNS
 from orderloom.streaming import archive, backlog, ingest, views
 from orderloom.streaming.sinks import append_stream
@@ -112,6 +112,20 @@ def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.decode_messages(archive.archived_messages(table))
 
 
+def ingest_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the log, then build the order-line table from the archive alone, and read it.
+
+    This is how a lost table is restored after the topic has expired its messages.
+    """
+    work = Workspace(spark)
+    archived, table = work.table("archive"), work.table("order_lines")
+    log = Dataset(spark, data_dir).log()
+    archive.start_archive(log, archived, work.stream_settings("archive")).awaitTermination()
+    topic = archive.archived_topic(archived, ORDER_TOPIC)
+    ingest.start_ingest(topic, table, work.stream_settings("ingest")).awaitTermination()
+    return table.read()
+
+
 def query_order_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each item with its message key, through SQL views over the live order stream."""
     work = Workspace(spark)

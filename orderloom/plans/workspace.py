@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from orderloom.schemas import as_struct
 from orderloom.scratch import fresh_folder
 from orderloom.sources.keyed_tables import DEFAULT_BUCKETS
 from orderloom.sources.tables import Table
-from orderloom.sources.topics import FolderTopic, streamable
+from orderloom.sources.topics import FolderTopic, steady_batches, streamable
 from orderloom.streaming.settings import StreamSettings
 
 ORDER_TOPIC = "shop_orders"
@@ -46,8 +47,9 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """An export as a stream of files."""
-        reader = self._spark.readStream.schema(self.read(name).schema)
-        return reader.parquet(streamable(self._spark, self.path(name)))
+        files = streamable(self._spark, self.path(name))
+        reader = self._spark.readStream.options(**steady_batches(self._spark))
+        return reader.schema(self.read(name).schema).parquet(files)
 
     def stored_lines(self) -> DataFrame:
         """The flat order-line table."""
@@ -60,14 +62,16 @@ class Dataset:
 
     def log(self) -> FolderTopic:
         """The messages of all topics."""
-        return FolderTopic(self._spark, None, self.path("order_messages"))
+        options = steady_batches(self._spark)
+        return FolderTopic(self._spark, None, self.path("order_messages"), options)
 
     def order_topic(self, spread: bool = True) -> FolderTopic:
         """The order topic. ``spread`` lets all cores parse it even if it is too small to split."""
-        path = self.path("order_messages")
+        topic = replace(self.log(), name=ORDER_TOPIC)
         cores = self._spark.sparkContext.defaultParallelism
-        spread = spread and folders.size(self._spark, path) < cores * _SMALLEST_SPLIT // 2
-        return FolderTopic(self._spark, ORDER_TOPIC, path, spread_over=cores if spread else None)
+        if spread and folders.size(self._spark, topic.folder) < cores * _SMALLEST_SPLIT // 2:
+            return replace(topic, spread_over=cores)
+        return topic
 
     def buckets_for(self, name: str) -> int:
         """How many buckets suit a keyed table that is derived from an export."""

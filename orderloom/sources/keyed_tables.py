@@ -6,24 +6,23 @@ partitions at the new files. All rows of a key share a bucket, so readers see a
 or after a change, and repeating an interrupted change completes it. One job writes at a time.
 """
 
-import time
-from collections import deque
 from collections.abc import Callable, Collection, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom import folders
-from orderloom.functions.timestamps import HOUR, WEEK
+from orderloom.functions.timestamps import WEEK
 from orderloom.scratch import cached
+from orderloom.sources import versions
 from orderloom.sources.tables import Table
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 1024
 
 _WRITERS_PER_BUCKET = 16
-_SECONDS_FOR_RUNNING_READERS = HOUR
 
 
 def by_id_range(column: str, buckets: int) -> str:
@@ -45,15 +44,14 @@ class KeyedTable:
 
     def __init__(self, table: Table, schema: T.StructType, key: Sequence[str], bucket_rule: str):
         with_bucket = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
-        table.ensure(with_bucket, [BUCKET], {"bucket_rule": bucket_rule})
-        properties = dict(table.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)").collect())
-        if "bucket_rule" not in properties:
+        table.ensure(with_bucket, [BUCKET])
+        if table.storage().partition_columns != (BUCKET,):
             raise ValueError(f"{table.name} is not a keyed table; load its rows into a new one")
+        holder = folders.join(table.home(), "_bucket_rule")
+        self._rule = unquote(folders.lasting_name(table.spark, holder, quote(bucket_rule, safe="")))
         self._table = table
         self._key = list(key)
-        self._rule = properties["bucket_rule"]
-        self._own_folders: dict[int, str] = {}
-        self._superseded: deque[tuple[float, str]] = deque()
+        self._own_folders = versions.OwnFolders(table.spark)
 
     def read(self) -> DataFrame:
         """The current rows, without the bucket column."""
@@ -130,27 +128,21 @@ class KeyedTable:
             .hint("rebalance", BUCKET, "_writer")
             .drop("_writer")
         )
-        version = self._table.write_version(balanced)
-        written = {_bucket_number(name) for name in folders.names(self._table.spark, version)}
-        existing = self._buckets()
-        for bucket in sorted(written | (touched & existing)):
-            self._point(bucket, folders.join(version, f"{BUCKET}={bucket}"), bucket in existing)
-        self._drop_superseded()
-
-    def _point(self, bucket: int, folder: str, exists: bool) -> None:
-        folders.create(self._table.spark, folder)
-        partition = f"PARTITION ({BUCKET} = {bucket})"
-        change = f"{partition} SET" if exists else f"ADD {partition}"
-        self._table.sql(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :to", to=folder)
-        if bucket in self._own_folders:
-            self._superseded.append((time.monotonic(), self._own_folders[bucket]))
-        self._own_folders[bucket] = folder
-
-    def _drop_superseded(self) -> None:
-        """Remove the folders that this very run wrote and replaced a good while ago."""
-        cutoff = time.monotonic() - _SECONDS_FOR_RUNNING_READERS
-        while self._superseded and self._superseded[0][0] <= cutoff:
-            folders.remove(self._table.spark, self._superseded.popleft()[1])
+        self._switch_to(self._table.write_version(balanced), touched)
+
+    def _switch_to(self, version: str, touched: set[int]) -> None:
+        spark, existing = self._table.spark, self._buckets()
+        written = {_bucket_number(name) for name in folders.names(spark, version)}
+        changed = {
+            bucket: folders.join(version, f"{BUCKET}={bucket}")
+            for bucket in sorted(written | (touched & existing))
+        }
+        for emptied in changed.keys() - written:
+            folders.create(spark, changed[emptied])
+        versions.commit(spark, version)
+        for bucket, folder in changed.items():
+            self._table.point_partition(folder, is_new=bucket not in existing)
+            self._own_folders.note(bucket, folder)
 
 
 def _bucket_number(partition: str) -> int:

@@ -1,7 +1,7 @@
 """Catalog tables: create, append, read, describe, and replace in one step."""
 
 import itertools
-import uuid
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,13 +12,11 @@ from pyspark.sql import types as T
 from orderloom import folders
 from orderloom.schemas import SchemaMismatch, as_struct, check_storable
 from orderloom.session import session_setting
+from orderloom.sources import versions
 
 # Formats whose tables are plain folders of files. Others (Delta, Iceberg) keep their own log.
 FILE_FORMATS = frozenset({"parquet", "orc", "avro", "json", "csv"})
 
-# Rewritten data goes below this subfolder, which scans of the table's first folder don't enter.
-_VERSIONS = "_versions"
-
 
 @dataclass(frozen=True)
 class Storage:
@@ -132,37 +130,32 @@ class Table:
         """The rows in the table's column order and types; raises if they don't fit."""
         stored = self.spark.table(self.name).schema
         check_storable(rows.schema, stored)
-        return rows.select(*[rows[_quoted(field.name)].cast(field.dataType) for field in stored])
-
-    def ensure(
-        self,
-        schema: T.StructType,
-        partition_by: Sequence[str] = (),
-        properties: dict[str, str] | None = None,
-    ) -> None:
+        return rows.to(stored)
+
+    def ensure(self, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table unless it exists. It takes over any files already in its folder."""
         if self.exists():
             return
-        clauses = [f"({schema.toNullable().toDDL()}) USING {_quoted(self.format)}"]
-        values = {}
+        definition = f"({schema.toNullable().toDDL()}) USING {_quoted(self.format)}"
         if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})")
-        if self.folder:
-            self._check_never_rewritten(self.folder)
-            folders.create(self.spark, self.folder)
-            clauses.append("LOCATION :folder")
-            values["folder"] = self.folder
-        if properties:
-            clauses.append(f"TBLPROPERTIES ({', '.join(f'{key} = :{key}' for key in properties)})")
-            values.update(properties)
-        self.sql(f"CREATE TABLE IDENTIFIER(:table) {' '.join(clauses)}", **values)
-        if partition_by and self.folder and folders.names(self.spark, self.folder):
-            self.spark.catalog.recoverPartitions(self.name)
+            definition += f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})"
+        if not self.folder:
+            self.sql(f"CREATE TABLE IDENTIFIER(:table) {definition}")
+            return
+        folders.create(self.spark, self.folder)
+        rewrites = versions.committed(self.spark, self.folder)
+        location = rewrites[-1] if rewrites else self.folder
+        self.sql(f"CREATE TABLE IDENTIFIER(:table) {definition} LOCATION :at", at=location)
+        if partition_by:
+            self._find_partitions(location, rewrites)
 
     def attach(self, path: str) -> None:
-        """Create the table over files that are already there, without copying them."""
-        self._check_never_rewritten(path)
-        self.spark.catalog.createTable(self.name, path=path, source=self.format)
+        """Create the table over files that are already there, taking its columns from them."""
+        rewrites = versions.committed(self.spark, path)
+        location = rewrites[-1] if rewrites else path
+        self.spark.catalog.createTable(self.name, path=location, source=self.format)
+        if self.storage().partition_columns:
+            self._find_partitions(location, rewrites)
 
     def add_columns(self, columns: T.StructType | str) -> None:
         """Add the columns that the table lacks. No file is rewritten; old rows read as null."""
@@ -181,28 +174,36 @@ class Table:
 
     def home(self) -> str:
         """The folder that stays the same however often the table is rewritten."""
-        return self.folder or self.storage().location.rsplit(f"/{_VERSIONS}/", 1)[0]
+        return self.folder or versions.home_of(self.storage().location)
 
     def write_version(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees yet, and return its path."""
         storage = self.storage()
         if storage.format not in FILE_FORMATS:
             raise ValueError(f"{self.name} is rewritten with the commands of {storage.format}")
-        version = folders.join(self.home(), _VERSIONS, uuid.uuid4().hex)
+        version = versions.next_version(self.spark, self.home())
         rows.write.format(storage.format).partitionBy(*storage.partition_columns).save(version)
         return version
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> str:
         """Replace all rows of an unpartitioned table; the new ones may derive from the old.
 
-        They are written to a new folder, and one catalog update points the table at it, so a
-        failure changes nothing and running queries keep their files. The old folder stays where it
-        is, for the owner of the storage to expire.
+        They go to a new folder, whose path is returned, and one catalog update points the table at
+        it. The old folder stays where it is, for the owner of the storage to expire.
         """
         if self.storage().partition_columns:
             raise ValueError(f"{self.name} is partitioned; replace its partitions instead")
         version = self.write_version(self.conform(rows))
         self.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :version", version=version)
+        versions.commit(self.spark, version)
+        return version
+
+    def point_partition(self, folder: str, is_new: bool) -> None:
+        """Make a folder named like ``column=7`` the content of that numbered partition."""
+        column, number = posixpath.basename(folder).split("=")
+        partition = f"PARTITION ({_quoted(column)} = {int(number)})"
+        change = f"ADD {partition}" if is_new else f"{partition} SET"
+        self.sql(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :folder", folder=folder)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that the rows fall in, and leave all others alone."""
@@ -211,10 +212,12 @@ class Table:
         with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             self.conform(rows).write.insertInto(self.name, overwrite=True)
 
-    def _check_never_rewritten(self, folder: str) -> None:
-        """After a rewrite, only the catalog that made it knows which of the files are current."""
-        if folders.exists(self.spark, folders.join(folder, _VERSIONS)):
-            raise ValueError(f"{folder} holds a rewritten table that this catalog doesn't know")
+    def _find_partitions(self, location: str, rewrites: list[str]) -> None:
+        newest = {name: path for path in rewrites for name in folders.names(self.spark, path)}
+        for name, version in newest.items():
+            self.point_partition(folders.join(version, name), is_new=True)
+        if not rewrites and folders.names(self.spark, location):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _frame(self, rows: DataFrame | Sequence, columns: Sequence[str] | None) -> DataFrame:
         return rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, columns)

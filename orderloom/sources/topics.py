@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from orderloom import folders
 from orderloom.schemas import MESSAGE_SCHEMA, check_message_schema
+from orderloom.session import session_setting
 
 Offsets = Mapping[int, int]
 """An offset for each partition. A partition that isn't named is read without that bound."""
 
 _CONNECTOR = "kafka"
+_OLDER_SOURCES = "spark.sql.sources.useV1SourceList"
+# Without such a bound, the connector reads a whole partition in one task, however hot it is.
+_MESSAGES_PER_TASK = 250_000
 # The connector's codes for the two ends of a partition.
 _EARLIEST, _LATEST = -2, -1
 
@@ -57,7 +61,13 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send key and value from all executors; returns once the brokers have confirmed them."""
         options = {"kafka.acks": "all", **self.options, "topic": self.name}
-        _as_bytes(messages).write.format(_CONNECTOR).options(**options).mode("append").save()
+        writer = _as_bytes(messages).write.format(_CONNECTOR).options(**options).mode("append")
+        # The connector's older batch writer runs the rows outside their query, so metrics that a
+        # caller observes on them would never arrive.
+        spark = messages.sparkSession
+        others = [name for name in spark.conf.get(_OLDER_SOURCES).split(",") if name != _CONNECTOR]
+        with session_setting(spark, _OLDER_SOURCES, ",".join(others)):
+            writer.save()
 
     def check_retained(self, start: Offsets) -> None:
         """Nothing to check ahead: the connector raises when it meets a lost offset."""
@@ -69,6 +79,7 @@ class KafkaTopic:
         options = {
             "startingOffsets": "earliest",
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **self.options,
             "subscribe": self.name,
         }
@@ -89,8 +100,8 @@ class FolderTopic:
     """A topic kept as Parquet files of messages: an export, an archive or a test bed.
 
     With ``name`` None, all topics in the folder are read. ``options`` go to Spark's file source,
-    for example ``maxBytesPerTrigger``. ``spread_over`` deals the messages out to that many tasks,
-    which pays off only for a folder with fewer file splits than there are cores.
+    for example ``steady_batches``. ``spread_over`` deals the messages out to that many tasks, which
+    pays off only for a folder with fewer file splits than there are cores.
     """
 
     spark: SparkSession
@@ -177,6 +188,14 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def steady_batches(spark: SparkSession) -> dict[str, str]:
+    """Options for the streaming file source that give each core about a gigabyte per micro-batch.
+
+    A long backlog is then checkpointed step by step, and a failure repeats only the last step.
+    """
+    return {"maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism << 30)}
+
+
 def streamable(spark: SparkSession, path: str) -> str:
     """A path that the streaming file source accepts: it takes a single file only as a pattern."""
     if not folders.is_file(spark, path):

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.timestamps import utc_day
 from orderloom.schemas import MESSAGE_SCHEMA
 from orderloom.sources.tables import Table
-from orderloom.sources.topics import Topic
+from orderloom.sources.topics import FolderTopic, Topic, steady_batches
 from orderloom.streaming.settings import StreamSettings
 from orderloom.streaming.sinks import append_stream
 
@@ -26,3 +26,8 @@ def archived_messages(table: Table) -> DataFrame:
     # An empty text doesn't survive as a folder name; it comes back as null.
     topic = F.coalesce("topic", F.lit(""))
     return table.read().withColumn("topic", topic).select(MESSAGE_SCHEMA.names)
+
+
+def archived_topic(table: Table, name: str) -> FolderTopic:
+    """One topic of the archive, which any job can read or follow in place of the live one."""
+    return FolderTopic(table.spark, name, table.storage().location, steady_batches(table.spark))

@@ -53,9 +53,12 @@ def run_rate_limited(
         return
     if not settings.until_caught_up:
         raise ValueError("to follow a folder for good, bound its batches with maxBytesPerTrigger")
+    if settings.has_progress(topic.spark):
+        raise ValueError(f"{settings.checkpoint} isn't rate-limited; this run would repeat rows")
 
-    backlog = _SlicedBacklog(topic, folders.join(settings.checkpoint, "backlog"), max_messages)
-    query = start_query(backlog.released, replace(settings, until_caught_up=False))
+    backlog = _SlicedBacklog(topic, settings.backlog_folder(), max_messages)
+    checkpoint = folders.join(settings.backlog_folder(), "checkpoint")
+    query = start_query(backlog.released, StreamSettings(settings.name, checkpoint))
     try:
         query.processAllAvailable()
         for waiting in islice(backlog.waiting_slices(), max_batches):

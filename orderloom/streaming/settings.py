@@ -41,6 +41,8 @@ class StreamSettings:
 
     def writer(self, rows: DataFrame, output_mode: str = "append") -> DataStreamWriter:
         """A writer for the stream with everything set but the destination."""
+        if folders.exists(rows.sparkSession, self.backlog_folder()):
+            raise ValueError(f"{self.checkpoint} is rate-limited; another run would repeat rows")
         writer = (
             rows.writeStream.queryName(self.name)
             .outputMode(output_mode)
@@ -63,9 +65,11 @@ class StreamSettings:
     def identity(self, spark: SparkSession) -> str:
         """A token that lasts exactly as long as the checkpoint, and so as its batch numbers."""
         holder = folders.join(self.checkpoint, "identity")
-        if not folders.names(spark, holder):
-            folders.create(spark, folders.join(holder, uuid.uuid4().hex))
-        return folders.names(spark, holder)[0]
+        return folders.lasting_name(spark, holder, uuid.uuid4().hex)
+
+    def backlog_folder(self) -> str:
+        """Where a rate-limited run over a folder topic keeps its slices and its own checkpoint."""
+        return folders.join(self.checkpoint, "backlog")
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:

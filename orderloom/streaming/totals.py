@@ -19,6 +19,7 @@ from orderloom.schemas import order_subset
 from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_id_range, by_week
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
+from orderloom.sources.versions import OwnFolders
 from orderloom.streaming.settings import StreamSettings
 
 
@@ -76,7 +77,12 @@ def start_hot_keys(
         .withColumn("key", utf8_text("key"))
     )
     table.ensure(hot_keys.schema)
-    return settings.for_each_batch(hot_keys, lambda batch, _: table.replace(batch), "complete")
+    own_folders = OwnFolders(table.spark)
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        own_folders.note(table.name, table.replace(batch))
+
+    return settings.for_each_batch(hot_keys, store, "complete")
 
 
 def _mirror(totals: DataFrame, stored: KeyedTable, settings: StreamSettings) -> StreamingQuery:

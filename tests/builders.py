@@ -198,9 +198,14 @@ def local_path(folder: str) -> Path:
     return Path(folder.removeprefix("file:"))
 
 
+def forget_table(table) -> None:
+    """Leave a table as a new process with Spark's default catalog finds it: only as files."""
+    table.sql("DROP TABLE IDENTIFIER(:table)")
+
+
 def forget_last_commit(settings) -> None:
     """Leave a checkpoint as if its job had died after writing its last micro-batch."""
-    commits = local_path(settings.checkpoint) / "commits"
+    [commits] = local_path(settings.checkpoint).rglob("commits")
     last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
     for entry in list(commits.iterdir()):
         if entry.name.lstrip(".").split(".")[0] == str(last):

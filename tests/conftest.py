@@ -94,10 +94,10 @@ def fail_at(monkeypatch):
     def block(owner, name, call=1):
         real, calls = getattr(owner, name), itertools.count(1)
 
-        def unreliable(*args):
+        def unreliable(*args, **named):
             if next(calls) == call:
                 raise OSError("planted failure")
-            return real(*args)
+            return real(*args, **named)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="planted failure"):
             patch.setattr(owner, name, unreliable)

@@ -23,6 +23,7 @@ DEFINITIONS = {
     ingest.ingest_added_fields: ingest_sql.WIDENED_LINES,
     ingest.stream_drop_resent_messages: ingest_sql.LINES_OF_DISTINCT_VALUES,
     ingest.archive_raw_messages: ingest_sql.DECODED_MESSAGES,
+    ingest.ingest_from_archive: ingest_sql.ORDER_LINES,
     ingest.query_order_stream_views: ingest_sql.KEYED_ITEMS,
     ingest.backfill_order_lines: ingest_sql.STORED_AND_NEW_LINES,
     ingest.merge_new_order_lines: ingest_sql.LINES_NOT_YET_STORED,

@@ -6,8 +6,8 @@ from dataclasses import replace
 import pytest
 
 from orderloom.streaming.backlog import run_rate_limited
-from orderloom.streaming.ingest import start_logged_ingest
-from tests.builders import forget_last_commit, message, order
+from orderloom.streaming.ingest import start_ingest, start_logged_ingest
+from tests.builders import forget_last_commit, line, lines_frame, message, order
 from tests.comparing import order_ids
 
 
@@ -58,6 +58,22 @@ def test_a_slice_that_was_written_but_not_checkpointed_counts_once(
     assert order_ids(table) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("limited_first", [True, False])
+def test_a_checkpoint_stays_with_or_without_its_limit(spark, log, table, settings, limited_first):
+    def run(limited):
+        if limited:
+            run_rate_limited(lambda t, s: start_ingest(t, table, s), log.topic, settings)
+        else:
+            start_ingest(log.topic, table, settings).awaitTermination()
+
+    table.create(lines_frame(spark, [line(0)]))
+    log.send(message(order(1)))
+    run(limited_first)
+    with pytest.raises(ValueError, match="would repeat rows"):
+        run(not limited_first)
+    assert order_ids(table) == [0, 1]
+
+
 def test_limits_that_cannot_be_kept_are_refused(log, settings):
     with pytest.raises(ValueError, match="at least 1"):
         run_rate_limited(pytest.fail, log.topic, settings, max_messages=0)

@@ -1,7 +1,8 @@
 """Stateful jobs give the same table whatever the arrival order, batch borders and crashes.
 
 The input is shuffled and delivered in parts. The job is restarted for each part, and every run ends
-as if it had died just before its checkpoint, so each micro-batch is also replayed.
+as if it had died just before its checkpoint, so each micro-batch is also replayed. Before the last
+run, the catalog forgets the table too.
 """
 
 import os
@@ -13,9 +14,19 @@ import pytest
 from orderloom.plans import customers_sql, publishing_sql, sales_sql, tables_sql
 from orderloom.plans.workspace import Dataset
 from orderloom.sources.keyed_tables import BUCKET, KeyedTable
+from orderloom.sources.tables import Table
 from orderloom.streaming import bursts, confirmations, sessions, totals, upserts
 from tests import odd_data
-from tests.builders import add_file, arrow, at, forget_last_commit, frame, message, order
+from tests.builders import (
+    add_file,
+    arrow,
+    at,
+    forget_last_commit,
+    forget_table,
+    frame,
+    message,
+    order,
+)
 from tests.comparing import assert_matches_sql, order_ids, rows_of
 
 PARTS = 3
@@ -43,11 +54,13 @@ def data(spark, tmp_path):
 
 
 @pytest.fixture
-def deliver(tmp_path, settings):
+def deliver(tmp_path, table, settings):
     def run(start, **exports):
         for part in range(PARTS):
             for export, rows in exports.items():
                 add_file(tmp_path / f"{export}.parquet", arrow(export, shuffled_parts(rows)[part]))
+            if part == PARTS - 1:
+                forget_table(table)
             start().awaitTermination()
             forget_last_commit(settings)
 
@@ -131,7 +144,7 @@ def test_joining_two_weeks_sessions_survives_a_crash_between_the_weeks(
     assert table.read().select(BUCKET).distinct().count() == 2
 
     log.send(message(order(2), new_week))
-    with fail_at(KeyedTable, "_point", call=2):
+    with fail_at(Table, "point_partition", call=2):
         sessions.start_sessions(log.topic, table, settings).awaitTermination()
     log.send(message(None))
     sessions.start_sessions(log.topic, table, settings).awaitTermination()

@@ -56,7 +56,7 @@ def test_from_files_to_a_tidy_table(run, files, table):
     [
         ("--add-fields 'channel string'", [1, 1], ""),
         ("--drop-resent", [1], ""),
-        ("--latest-only", [1], "_versions"),
+        ("--latest-only", [1], "_latest"),
         ("--ledger --max-messages 2", [1, 1], "_ledger"),
         ("--quarantine", [1, 1], "_quarantine"),
         ("--take-over saved order_ingest", [1], ""),

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import datasource
 
+from orderloom.operators.publishing import PublishCounts, publish_lines
 from orderloom.schemas import MESSAGE_SCHEMA
 from orderloom.sources import topics
 from orderloom.sources.topics import KafkaTopic
 from orderloom.streaming.backlog import run_rate_limited
 from orderloom.streaming.sinks import append_stream
+from tests.builders import file_lines, frame, order
 
 # The address and the password are made up for the tests.
 CONNECTION = {
@@ -80,6 +82,7 @@ def test_a_stream_starts_at_the_earliest_offsets_with_its_rate_limit(topic, tabl
         "startingoffsets": "earliest",
         "failondataloss": "false",
         "maxoffsetspertrigger": "50",
+        "maxrecordsperpartition": "250000",
     }
 
 
@@ -95,11 +98,13 @@ def test_a_range_names_every_partition(topic):
 
 def test_publishing_sends_bytes_and_waits_for_all_replicas(spark, topic, tmp_path):
     connection = CONNECTION | {"outbox": str(tmp_path / "sent")}
-    replace(topic, options=connection).publish(spark.sql("SELECT '7' key, 'é' value, 0 other"))
+    text = order(customer=7, city="Zoë")
+    lines = frame(spark, "order_file_lines", file_lines("a.json", 1, [text, ""])).coalesce(1)
+    assert publish_lines(lines, replace(topic, options=connection)) == PublishCounts(1, 1)
 
     options, sent = (tmp_path / "sent").read_text(encoding="utf-8").splitlines()
     assert json.loads(options) == connection | {"topic": "orders", "kafka.acks": "all"}
-    assert sent == "7=é"
+    assert sent == f"7={text}"
 
 
 def test_secrets_stay_out_of_logs(spark):

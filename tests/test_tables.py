@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import loading, maintenance
 from orderloom.schemas import SchemaMismatch
-from orderloom.sources import keyed_tables
+from orderloom.sources import versions
 from orderloom.sources.keyed_tables import KeyedTable
 from orderloom.sources.tables import Table
-from tests.builders import item, line, lines_frame, local_path, message, messages_frame, order
+from tests.builders import (
+    forget_table,
+    item,
+    line,
+    lines_frame,
+    local_path,
+    message,
+    messages_frame,
+    order,
+)
 from tests.comparing import order_ids, rows_of
 
 DAY = 86400
@@ -94,14 +103,16 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(labels):
     assert rows_of(labels.read()) == FIRST_ROWS and labels.detail().first() == detail
 
 
-def test_another_catalog_does_not_mistake_outdated_files_for_the_table(spark, work, labels):
-    labels.replace(labels.read().limit(1))
-    stranger = Table(spark, work.unique("stranger"), labels.folder)
+def test_a_new_catalog_finds_the_last_finished_rewrite(spark, labels):
+    schema = labels.read().schema
+    for _ in range(2):
+        labels.replace(labels.read().withColumn("id", F.col("id") * 10))
+    labels.write_version(labels.read().limit(1))
 
-    with pytest.raises(ValueError, match="doesn't know"):
-        stranger.attach(labels.folder)
-    with pytest.raises(ValueError, match="doesn't know"):
-        stranger.ensure(labels.read().schema)
+    for reopen in (lambda: labels.ensure(schema), lambda: labels.attach(labels.folder)):
+        forget_table(labels)
+        reopen()
+        assert rows_of(labels.read()) == [(100, "A"), (200, "B")]
 
 
 def test_compaction_aims_at_the_given_file_size_and_then_rests(spark, table):
@@ -119,8 +130,10 @@ def test_removing_repeats_changes_the_table_once(spark, table):
     table.create(lines_frame(spark, [line(1), line(1), line(1, city="elm"), line(2)]))
 
     assert sorted(row.copies for row in maintenance.remove_repeats(table).collect()) == [1, 1, 2]
+    files = files_of(table)
     assert sorted(row.copies for row in maintenance.remove_repeats(table).collect()) == [1, 1, 1]
     assert order_ids(table) == [1, 1, 2] and "copies" not in table.read().columns
+    assert files_of(table) == files
 
 
 def test_erasing_again_rewrites_nothing(spark, table):
@@ -151,7 +164,7 @@ def test_inserting_new_lines_twice_inserts_them_once(spark, table):
     assert order_ids(table) == [1, 1]
 
 
-def test_reloading_a_day_leaves_the_other_days_files(spark, work, table):
+def test_reloading_a_day_leaves_the_other_days_files(spark, table):
     loading.load_days(messages_frame(spark, [message(order(1), -1), message(order(2), 0)]), table)
     older_files = {file for file in files_of(table) if "order_day=2025-03-02" in file}
 
@@ -159,9 +172,9 @@ def test_reloading_a_day_leaves_the_other_days_files(spark, work, table):
     loading.load_days(messages_frame(spark, corrected), table, datetime.date(2025, 3, 3))
     assert order_ids(table) == [1, 4] and older_files and older_files < files_of(table)
 
-    reopened = Table(spark, work.unique("reopened"), table.folder)
-    reopened.ensure(table.read().schema, ["order_day"])
-    assert order_ids(reopened) == [1, 4]
+    forget_table(table)
+    table.attach(table.folder)
+    assert order_ids(table) == [1, 4]
 
 
 def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
@@ -174,12 +187,17 @@ def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
 
     reopened = KeyedTable(table, first.schema, ["id"], "id % 100")
     reopened.upsert(rows("(NULL, 'b'), (6, 'b')"), removed_keys=rows("(1, ''), (4, '')"))
-    assert rows_of(reopened.read()) == rows_of([(None, "b"), (2, "a"), (3, "a"), (6, "b")])
+    expected = rows_of([(None, "b"), (2, "a"), (3, "a"), (6, "b")])
+    assert rows_of(reopened.read()) == expected
     assert untouched and untouched < files_of(table)
 
+    forget_table(table)
+    table.attach(table.folder)
+    assert rows_of(reopened.read()) == expected
+
 
 def test_upserts_clear_away_only_what_the_same_run_wrote(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "_SECONDS_FOR_RUNNING_READERS", 0)
+    monkeypatch.setattr(versions, "_SECONDS_FOR_RUNNING_READERS", 0)
     rows = spark.range(1)
     KeyedTable(table, rows.schema, ["id"], "0").upsert(rows)
     earlier_run = files_of(table)
