@@ -7,6 +7,7 @@ or after a change, and repeating an interrupted change completes it. One job wri
 """
 
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
@@ -22,33 +23,43 @@ from orderloom.sources.tables import Table
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 1024
 
+# Up to this many buckets, every task writes its own file to each; beyond, rows are shuffled first.
+_FEW_BUCKETS = 8
 _WRITERS_PER_BUCKET = 16
 
 
-def by_id_range(column: str, buckets: int) -> str:
-    """A bucket rule that keeps runs of 65,536 ids together, so new ids touch few buckets."""
-    return f"pmod(shiftright({column}, 16), {buckets})"
+class BucketRule(NamedTuple):
+    """A SQL expression over the key columns, and whether one write may reach many buckets."""
 
+    expression: str
+    scatters: bool = False
 
-def by_week(column: str) -> str:
-    """A bucket rule with one bucket per week of a timestamp, so old weeks are left alone."""
-    return f"floor(unix_seconds({column}) / {WEEK})"
+
+def by_id_range(column: str, buckets: int) -> BucketRule:
+    """Keep runs of 65,536 ids together, so that new ids touch few buckets."""
+    return BucketRule(f"pmod(shiftright({column}, 16), {buckets})", buckets > _FEW_BUCKETS)
+
+
+def by_week(column: str) -> BucketRule:
+    """One bucket per week of a timestamp, so that old weeks are left alone."""
+    return BucketRule(f"floor(unix_seconds({column}) / {WEEK})")
 
 
 class KeyedTable:
     """A table whose rows are replaced by key. It is created on first use.
 
-    ``bucket_rule`` is a SQL expression over the key columns. It is saved with the table, and the
-    saved rule wins later on, because another rule would look for rows in the wrong buckets.
+    The rule's expression is saved with the table, and the saved one wins later on, because another
+    would look for rows in the wrong buckets.
     """
 
-    def __init__(self, table: Table, schema: T.StructType, key: Sequence[str], bucket_rule: str):
+    def __init__(self, table: Table, schema: T.StructType, key: Sequence[str], rule: BucketRule):
         with_bucket = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
         table.ensure(with_bucket, [BUCKET])
         if table.storage().partition_columns != (BUCKET,):
             raise ValueError(f"{table.name} is not a keyed table; load its rows into a new one")
         holder = folders.join(table.home(), "_bucket_rule")
-        self._rule = unquote(folders.lasting_name(table.spark, holder, quote(bucket_rule, safe="")))
+        saved = folders.lasting_name(table.spark, holder, quote(rule.expression, safe=""))
+        self._rule = rule._replace(expression=unquote(saved))
         self._table = table
         self._key = list(key)
         self._own_folders = versions.OwnFolders(table.spark)
@@ -104,7 +115,7 @@ class KeyedTable:
                 self._rewrite(touched, reduce(self._stored(touched).unionByName(changes)))
 
     def _bucket(self) -> Column:
-        return F.coalesce(F.expr(self._rule), F.lit(0)).cast("int").alias(BUCKET)
+        return F.coalesce(F.expr(self._rule.expression), F.lit(0)).cast("int").alias(BUCKET)
 
     def _buckets(self) -> set[int]:
         partitions = self._table.sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
@@ -120,15 +131,11 @@ class KeyedTable:
         """Make the rows the whole content of their buckets; other touched buckets become empty."""
         # A stateful stream's own session has adaptive execution off. Starting from the stored
         # rows plans the write in the table's session, where rebalancing splits a hot bucket.
-        balanced = (
-            self._stored(())
-            .unionByName(rows)
-            .select("*", self._bucket())
-            .withColumn("_writer", F.pmod(F.xxhash64(*self._key), _WRITERS_PER_BUCKET))
-            .hint("rebalance", BUCKET, "_writer")
-            .drop("_writer")
-        )
-        self._switch_to(self._table.write_version(balanced), touched)
+        rows = self._stored(()).unionByName(rows).select("*", self._bucket())
+        if self._rule.scatters:
+            rows = rows.withColumn("_writer", F.pmod(F.xxhash64(*self._key), _WRITERS_PER_BUCKET))
+            rows = rows.hint("rebalance", BUCKET, "_writer").drop("_writer")
+        self._switch_to(self._table.write_version(rows), touched)
 
     def _switch_to(self, version: str, touched: set[int]) -> None:
         spark, existing = self._table.spark, self._buckets()

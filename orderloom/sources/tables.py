@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from orderloom import folders
 from orderloom.schemas import SchemaMismatch, as_struct, check_storable
-from orderloom.session import session_setting
 from orderloom.sources import versions
 
 # Formats whose tables are plain folders of files. Others (Delta, Iceberg) keep their own log.
@@ -207,10 +206,14 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that the rows fall in, and leave all others alone."""
-        if not self.storage().partition_columns:
+        storage = self.storage()
+        if not storage.partition_columns:
             raise ValueError(f"{self.name} has no partitions")
-        with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            self.conform(rows).write.insertInto(self.name, overwrite=True)
+        # Writing by name would take the mode from the session, which other jobs share.
+        writer = self.conform(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(storage.location, storage.format, "overwrite", list(storage.partition_columns))
+        if storage.format in FILE_FORMATS:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _find_partitions(self, location: str, rewrites: list[str]) -> None:
         newest = {name: path for path in rewrites for name in folders.names(self.spark, path)}

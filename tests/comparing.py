@@ -42,8 +42,9 @@ def assert_same_rows(actual, expected) -> None:
             assert list(found) == close, f"{found} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir, sql: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected), f"{actual.schema}\ninstead of\n{expected.schema}"
     assert_same_rows(actual, expected)
 

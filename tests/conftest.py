@@ -49,7 +49,7 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 

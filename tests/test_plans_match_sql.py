@@ -1,11 +1,27 @@
 """Plans with an exact result, against their SQL: on sample data, edge cases and no rows at all."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.plan_definitions import DEFINITIONS
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Runs the selected plans side by side, which saves time and shows that they don't collide."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    plans = dict.fromkeys(test.callspec.params["plan"] for test in tests)
+
+    def run(plan):
+        return plan(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    yield {plan: pool.submit(run, plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", DEFINITIONS, ids=lambda plan: plan.__name__)
-def test_plan_equals_its_definition(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), data_dir, DEFINITIONS[plan])
+def test_plan_equals_its_definition(results, data_dir, plan):
+    assert_matches_sql(results[plan].result(), data_dir, DEFINITIONS[plan])

@@ -35,7 +35,9 @@ def test_only_a_local_session_falls_back_to_a_local_folder():
         scratch.shared_folder(session_without_shared_folder("yarn"))
 
 
-@pytest.mark.parametrize("name", ["spark.sql.shuffle.partitions", "spark.sql.caseSensitive"])
+@pytest.mark.parametrize(
+    "name", ["spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"]
+)
 def test_a_setting_is_restored_after_a_failure(spark, name):
     before = spark.conf.get(name, None)
     with pytest.raises(KeyError), session_setting(spark, name, "3"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import loading, maintenance
 from orderloom.schemas import SchemaMismatch
 from orderloom.sources import versions
-from orderloom.sources.keyed_tables import KeyedTable
+from orderloom.sources.keyed_tables import BucketRule, KeyedTable
 from orderloom.sources.tables import Table
 from tests.builders import (
     forget_table,
@@ -182,10 +182,10 @@ def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
         return spark.sql(f"SELECT bigint(id) id, value FROM VALUES {values} AS rows(id, value)")
 
     first = rows("(NULL, 'a'), (1, 'a'), (2, 'a'), (3, 'a')")
-    KeyedTable(table, first.schema, ["id"], "id % 3").upsert(first)
+    KeyedTable(table, first.schema, ["id"], BucketRule("id % 3")).upsert(first)
     untouched = {file for file in files_of(table) if "bucket=2" in file}
 
-    reopened = KeyedTable(table, first.schema, ["id"], "id % 100")
+    reopened = KeyedTable(table, first.schema, ["id"], BucketRule("id % 100", scatters=True))
     reopened.upsert(rows("(NULL, 'b'), (6, 'b')"), removed_keys=rows("(1, ''), (4, '')"))
     expected = rows_of([(None, "b"), (2, "a"), (3, "a"), (6, "b")])
     assert rows_of(reopened.read()) == expected
@@ -199,10 +199,10 @@ def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
 def test_upserts_clear_away_only_what_the_same_run_wrote(spark, table, monkeypatch):
     monkeypatch.setattr(versions, "_SECONDS_FOR_RUNNING_READERS", 0)
     rows = spark.range(1)
-    KeyedTable(table, rows.schema, ["id"], "0").upsert(rows)
+    KeyedTable(table, rows.schema, ["id"], BucketRule("0")).upsert(rows)
     earlier_run = files_of(table)
 
-    keyed = KeyedTable(table, rows.schema, ["id"], "0")
+    keyed = KeyedTable(table, rows.schema, ["id"], BucketRule("0"))
     for _ in range(2):
         keyed.upsert(rows)
     on_disk = {file.as_uri() for file in local_path(table.folder).rglob("part*")}
@@ -211,4 +211,4 @@ def test_upserts_clear_away_only_what_the_same_run_wrote(spark, table, monkeypat
 
 def test_a_plain_table_is_not_taken_for_a_keyed_one(labels):
     with pytest.raises(ValueError, match="not a keyed table"):
-        KeyedTable(labels, labels.read().schema, ["id"], "0")
+        KeyedTable(labels, labels.read().schema, ["id"], BucketRule("0"))
