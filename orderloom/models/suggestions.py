@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import with_total_before
-from orderloom.scratch import cached, materialize
+from orderloom.scratch import materialize
 
 # Products are hashed to tokens and tokens to dimensions, which bounds the size of a taste vector.
 _TOKENS = 1 << 16
@@ -75,14 +75,13 @@ def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
     clustering = KMeans(
         k=groups, distanceMeasure="cosine", maxIter=12, seed=seed, predictionCol="group"
     )
-    with cached(tastes):
-        vectors = hashing.transform(tastes)
-        # k-means fails outright when there is only one distinct point.
-        if vectors.agg(F.min(F.hash("features")) == F.max(F.hash("features"))).first()[0]:
-            assigned = vectors.withColumn("group", F.lit(0))
-        else:
-            assigned = clustering.fit(vectors).transform(vectors)
-        return materialize(assigned.select("customer_id", "owned", "group"))
+    vectors = hashing.transform(materialize(tastes))
+    # k-means fails outright when there is only one distinct point.
+    if vectors.agg(F.min(F.hash("features")) == F.max(F.hash("features"))).first()[0]:
+        assigned = vectors.withColumn("group", F.lit(0))
+    else:
+        assigned = clustering.fit(vectors).transform(vectors)
+    return materialize(assigned.select("customer_id", "owned", "group"))
 
 
 def _scores(owned: DataFrame, members: DataFrame, popularity: DataFrame, groups: int) -> DataFrame:

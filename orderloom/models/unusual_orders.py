@@ -32,7 +32,7 @@ def score_orders(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     scored = orders.join(habits, "customer_id").select(
         "customer_id",
         "order_id",
-        "products",
+        "lines",
         "units",
         "total",
         *[_z_score(trait, *shop[trait]).alias(f"{trait}_z") for trait in _TRAITS],
@@ -65,7 +65,7 @@ def _order_traits(lines: DataFrame) -> DataFrame:
     return (
         bought.groupBy(order)
         .agg(
-            F.count_distinct("product_id").alias("products"),
+            F.count("*").alias("lines"),
             sum_or_zero(F.abs("quantity")).alias("units"),
             revenue().alias("total"),
             F.avg(F.log1p(F.abs(price))).alias("price"),

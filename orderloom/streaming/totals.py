@@ -3,6 +3,9 @@
 There is no watermark, so a message counts however late it is. That is affordable because the state
 grows with hours and products, not with messages. Each micro-batch emits complete totals rather
 than increments, so writing them twice does no harm.
+
+Tasks send only their subtotals, so a few state partitions suffice however large the input is. Each
+one costs a commit in every micro-batch, and a checkpoint keeps the number that it started with.
 """
 
 import math
@@ -16,12 +19,15 @@ from orderloom.functions.messages import utf8_text
 from orderloom.functions.timestamps import utc_hour
 from orderloom.operators.orders import order_lines
 from orderloom.schemas import order_subset
+from orderloom.session import session_setting
 from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_id_range, by_week
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
 from orderloom.sources.versions import OwnFolders
 from orderloom.streaming.settings import StreamSettings
 
+_STATE_PARTITIONS = 8
+
 
 def start_hourly_revenue(topic: Topic, table: Table, settings: StreamSettings) -> StreamingQuery:
     """Keep lines, units and revenue per UTC hour and state."""
@@ -32,11 +38,15 @@ def start_hourly_revenue(topic: Topic, table: Table, settings: StreamSettings) -
         .agg(F.count("*").alias("lines"), units(), revenue())
     )
     stored = KeyedTable(table, totals.schema, ["hour_start", "state"], by_week("hour_start"))
-    return _mirror(totals, stored, settings)
+    return _mirror(totals, stored, settings, _STATE_PARTITIONS)
 
 
 def start_product_totals(
-    lines: DataFrame, table: Table, settings: StreamSettings, buckets: int = DEFAULT_BUCKETS
+    lines: DataFrame,
+    table: Table,
+    settings: StreamSettings,
+    buckets: int = DEFAULT_BUCKETS,
+    state_partitions: int = _STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep totals and the price range per product, from a stream of lines (``Table.stream``)."""
     price = finite(F.col("price"))
@@ -48,7 +58,7 @@ def start_product_totals(
         F.max(price).alias("max_price"),
     )
     stored = KeyedTable(table, totals.schema, ["product_id"], by_id_range("product_id", buckets))
-    return _mirror(totals, stored, settings)
+    return _mirror(totals, stored, settings, state_partitions)
 
 
 def start_hot_keys(
@@ -85,5 +95,9 @@ def start_hot_keys(
     return settings.for_each_batch(hot_keys, store, "complete")
 
 
-def _mirror(totals: DataFrame, stored: KeyedTable, settings: StreamSettings) -> StreamingQuery:
-    return settings.for_each_batch(totals, lambda changed, _: stored.upsert(changed), "update")
+def _mirror(
+    totals: DataFrame, stored: KeyedTable, settings: StreamSettings, state_partitions: int
+) -> StreamingQuery:
+    spark = totals.sparkSession
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+        return settings.for_each_batch(totals, lambda changed, _: stored.upsert(changed), "update")

@@ -18,7 +18,8 @@ def shared_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, shared_dir):
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(shared_dir),
             "spark.driver.memory": "6g",
