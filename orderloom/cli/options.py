@@ -7,8 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from orderloom.sources.file_streams import steady_batches
 from orderloom.sources.tables import Table
-from orderloom.sources.topics import FolderTopic, KafkaTopic, Topic, steady_batches
+from orderloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from orderloom.streaming.settings import StreamSettings
 
 AddCommand = Callable[..., ArgumentParser]

@@ -10,6 +10,12 @@ def join(folder: str, *names: object) -> str:
     return posixpath.join(folder, *map(str, names))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full. The catalog needs that, or it would look inside its warehouse folder."""
+    system, entry = _resolve(spark, path)
+    return system.makeQualified(entry).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, entry = _resolve(spark, path)

@@ -77,7 +77,7 @@ def compact_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     small_files = max(8, math.ceil(stored_bytes / (2 * maintenance.MEGABYTE)))
     rows_per_file = max(1, lines.count() // small_files)
     lines.write.option("maxRecordsPerFile", rows_per_file).parquet(table.folder)
-    table.attach(table.folder)
+    table.attach(table.folder, lines.schema)
 
     def measure(stage: str) -> tuple:
         detail = table.detail().first()

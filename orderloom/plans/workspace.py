@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from orderloom import folders
 from orderloom.schemas import as_struct
 from orderloom.scratch import fresh_folder
+from orderloom.sources.file_streams import steady_batches, stream_files
 from orderloom.sources.keyed_tables import DEFAULT_BUCKETS
 from orderloom.sources.tables import Table
-from orderloom.sources.topics import FolderTopic, steady_batches, streamable
+from orderloom.sources.topics import FolderTopic
 from orderloom.streaming.settings import StreamSettings
 
 ORDER_TOPIC = "shop_orders"
@@ -47,9 +48,8 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """An export as a stream of files."""
-        files = streamable(self._spark, self.path(name))
-        reader = self._spark.readStream.options(**steady_batches(self._spark))
-        return reader.schema(self.read(name).schema).parquet(files)
+        schema, options = self.read(name).schema, steady_batches(self._spark)
+        return stream_files(self._spark, self.path(name), "parquet", schema, **options)
 
     def stored_lines(self) -> DataFrame:
         """The flat order-line table."""
@@ -101,7 +101,7 @@ class Workspace:
     def table_over(self, name: str, path: str) -> Table:
         """A table over existing files. Rewriting it leaves them alone; don't append to it."""
         table = self.table(name)
-        table.attach(path)
+        table.attach(path, self._spark.read.parquet(path).schema)
         return table
 
     def empty_topic(self) -> FolderTopic:

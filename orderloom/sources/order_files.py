@@ -7,6 +7,8 @@ between tasks.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.sources.file_streams import stream_files
+
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files in a folder, as ``file_name`` and ``line`` (without its line end)."""
@@ -15,7 +17,7 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same as a stream: the files that are there, then each one that is moved in."""
-    return _named_lines(spark.readStream.text(folder))
+    return _named_lines(stream_files(spark, folder, "text", "value string"))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ class Table:
         """
         writer = self._frame(rows, columns).write.format(self.format)
         if self.folder:
-            writer = writer.option("path", self.folder)
+            writer = writer.option("path", folders.qualified(self.spark, self.folder))
         writer.saveAsTable(self.name)
 
     def append(self, rows: DataFrame | Sequence, columns: Sequence[str] | None = None) -> None:
@@ -143,16 +143,16 @@ class Table:
             return
         folders.create(self.spark, self.folder)
         rewrites = versions.committed(self.spark, self.folder)
-        location = rewrites[-1] if rewrites else self.folder
+        location = folders.qualified(self.spark, rewrites[-1] if rewrites else self.folder)
         self.sql(f"CREATE TABLE IDENTIFIER(:table) {definition} LOCATION :at", at=location)
         if partition_by:
             self._find_partitions(location, rewrites)
 
-    def attach(self, path: str) -> None:
-        """Create the table over files that are already there, taking its columns from them."""
+    def attach(self, path: str, schema: T.StructType | None = None) -> None:
+        """Create the table over existing files; by default with the columns that any file has."""
         rewrites = versions.committed(self.spark, path)
-        location = rewrites[-1] if rewrites else path
-        self.spark.catalog.createTable(self.name, path=location, source=self.format)
+        location = folders.qualified(self.spark, rewrites[-1] if rewrites else path)
+        self.spark.catalog.createTable(self.name, location, self.format, schema, mergeSchema="true")
         if self.storage().partition_columns:
             self._find_partitions(location, rewrites)
 

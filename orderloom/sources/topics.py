@@ -1,7 +1,6 @@
 """Topics of a keyed message log: on Kafka, or as Parquet files with the same seven columns."""
 
 import json
-import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom import folders
 from orderloom.schemas import MESSAGE_SCHEMA, check_message_schema
 from orderloom.session import session_setting
+from orderloom.sources.file_streams import stream_files
 
 Offsets = Mapping[int, int]
 """An offset for each partition. A partition that isn't named is read without that bound."""
@@ -49,14 +49,14 @@ class KafkaTopic:
 
     def stream(self, start: Offsets | None = None) -> DataFrame:
         """The messages as a stream. ``start`` applies until the query has a checkpoint."""
-        options = self.read_options(start)
+        options = self._read_options(start)
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
         return self.spark.readStream.format(_CONNECTOR).options(**options).load()
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         """The messages from ``start`` up to, not including, ``end``, as one batch."""
-        return self.spark.read.format(_CONNECTOR).options(**self.read_options(start, end)).load()
+        return self.spark.read.format(_CONNECTOR).options(**self._read_options(start, end)).load()
 
     def publish(self, messages: DataFrame) -> None:
         """Send key and value from all executors; returns once the brokers have confirmed them."""
@@ -72,10 +72,7 @@ class KafkaTopic:
     def check_retained(self, start: Offsets) -> None:
         """Nothing to check ahead: the connector raises when it meets a lost offset."""
 
-    def read_options(
-        self, start: Offsets | None = None, end: Offsets | None = None
-    ) -> dict[str, str]:
-        """The connector settings for reading this topic, from its earliest messages by default."""
+    def _read_options(self, start: Offsets | None, end: Offsets | None = None) -> dict[str, str]:
         options = {
             "startingOffsets": "earliest",
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
@@ -114,8 +111,9 @@ class FolderTopic:
     def stream(self, start: Offsets | None = None) -> DataFrame:
         """The messages as a stream: the files that are there, then each new one."""
         self._check_files()
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self._read_options())
-        return self._select(reader.parquet(streamable(self.spark, self.folder)), start, None)
+        options = self._read_options()
+        files = stream_files(self.spark, self.folder, "parquet", MESSAGE_SCHEMA, **options)
+        return self._select(files, start, None)
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         """The messages from ``start`` up to, not including, ``end``, as one batch."""
@@ -188,22 +186,6 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def steady_batches(spark: SparkSession) -> dict[str, str]:
-    """Options for the streaming file source that give each core about a gigabyte per micro-batch.
-
-    A long backlog is then checkpointed step by step, and a failure repeats only the last step.
-    """
-    return {"maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism << 30)}
-
-
-def streamable(spark: SparkSession, path: str) -> str:
-    """A path that the streaming file source accepts: it takes a single file only as a pattern."""
-    if not folders.is_file(spark, path):
-        return path
-    parent, name = posixpath.split(path)
-    return folders.join(parent, "{" + name + "}")
-
-
 def _as_bytes(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
 

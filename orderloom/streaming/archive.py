@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.timestamps import utc_day
 from orderloom.schemas import MESSAGE_SCHEMA
+from orderloom.sources.file_streams import steady_batches
 from orderloom.sources.tables import Table
-from orderloom.sources.topics import FolderTopic, Topic, steady_batches
+from orderloom.sources.topics import FolderTopic, Topic
 from orderloom.streaming.settings import StreamSettings
 from orderloom.streaming.sinks import append_stream
 

@@ -166,12 +166,12 @@ def lines_frame(spark, lines):
     return frame(spark, "stored_order_lines", lines)
 
 
-def add_file(folder, table: pa.Table) -> None:
+def add_file(folder, table: pa.Table, name: str | None = None) -> None:
     """Drop a Parquet file into a folder so that a running stream never sees half of it."""
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, folder / "_writing")
-    (folder / "_writing").rename(folder / f"{uuid.uuid4().hex}.parquet")
+    (folder / "_writing").rename(folder / f"{name or uuid.uuid4().hex}.parquet")
 
 
 def write_dataset(folder, **exports) -> str:

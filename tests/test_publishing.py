@@ -1,5 +1,7 @@
 """Publishing order files to a topic. The broken lines are made up for the tests."""
 
+import os
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
@@ -78,9 +80,10 @@ def test_offsets_go_on_without_gaps(spark, log, drop):
     log.topic.check_retained({0: 0})
 
 
-def test_the_watching_publisher_sends_each_file_once(log, settings, drop):
+def test_the_watching_publisher_sends_each_file_once_however_old(log, settings, drop):
     for order_id in (1, 2):
         folder = drop(f"{order_id}.json", [order(order_id), "x"])
+        os.utime(f"{folder}/{order_id}.json", (0, 10**9 / order_id))
         start_publisher(folder, log.topic, settings).awaitTermination()
 
     assert rows_of(log.topic.read().select("value")) == [(order(n).encode(),) for n in (1, 2)]

@@ -1,7 +1,9 @@
 """Catalog tables: writing, describing, loading and upkeep."""
 
 import datetime
+import os
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from orderloom.sources import versions
 from orderloom.sources.keyed_tables import BucketRule, KeyedTable
 from orderloom.sources.tables import Table
 from tests.builders import (
+    add_file,
     forget_table,
     item,
     line,
@@ -115,6 +118,28 @@ def test_a_new_catalog_finds_the_last_finished_rewrite(spark, labels):
         assert rows_of(labels.read()) == [(100, "A"), (200, "B")]
 
 
+def test_a_new_catalog_finds_added_columns(spark, table):
+    table.create(spark.range(40))
+    table.add_columns("note string")
+    add_file(table.folder, pa.table({"id": [40], "note": ["new"]}), name="z")
+
+    forget_table(table)
+    table.attach(table.folder)
+    assert rows_of(table.read().where("id = 40")) == [(40, "new")]
+
+
+def test_a_folder_may_be_relative_and_have_spaces(spark, work, tmp_path):
+    table = Table(spark, work.unique("nearby"), os.path.relpath(tmp_path / "my table"))
+    table.create(spark.range(2))
+    assert list((tmp_path / "my table").glob("part*"))
+    table.replace(table.read().where("id = 1"))
+
+    for reopen in (lambda: table.ensure(spark.range(0).schema), lambda: table.attach(table.folder)):
+        forget_table(table)
+        reopen()
+        assert rows_of(table.read()) == [(1,)] and table.detail().first().numFiles > 0
+
+
 def test_compaction_aims_at_the_given_file_size_and_then_rests(spark, table):
     rows = spark.range(40_000, numPartitions=40).select(F.xxhash64("id").alias("id"))
     table.create(rows)
