@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from orderloom.cli import batch_commands, stream_commands
+from orderloom.cli import batch_commands, report_commands, stream_commands
 from orderloom.session import build_session
 
 
@@ -14,8 +14,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         prog="orderloom", description="Carry shop orders from files, through a topic, into tables."
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stream_commands.register(commands.add_parser)
-    batch_commands.register(commands.add_parser)
+    for module in (stream_commands, batch_commands, report_commands):
+        module.register(commands.add_parser)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

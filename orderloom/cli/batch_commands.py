@@ -1,56 +1,56 @@
-"""Commands that do one piece of work and end."""
+"""Commands that write to a topic or a table once, and end."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from orderloom.cli import options
 from orderloom.operators import loading, maintenance, publishing
-from orderloom.plans.catalogue import PLANS
 from orderloom.sources.order_files import read_order_files
 from orderloom.sources.tables import Table
 
-_VIEWS = {"count": Table.row_count, "detail": Table.detail, "preview": Table.preview}
 _WRITES = {"create": Table.create, "append": Table.append}
 _REWRITES = {"compact": maintenance.compact, "dedupe": maintenance.remove_repeats}
 
 
 def register(add_command: options.AddCommand) -> None:
-    """Add the commands ``publish``, ``backfill``, ``load``, ``show``, ``tidy`` and ``run``."""
+    """Add ``publish``, ``backfill``, ``load-days``, ``load``, ``tidy`` and ``erase``."""
     parser = add_command("publish", help="publish the order files in a folder, keyed by customer")
     parser.add_argument("files", metavar="FOLDER")
     parser.add_argument("--strict", action="store_true", help="fail if any line is rejected")
     options.add_topic_options(parser)
     parser.set_defaults(run=_publish)
 
-    parser = add_command("backfill", help="append a topic's order lines to an existing table")
+    parser = add_command("backfill", help="load a topic's order lines in one batch")
     options.add_topic_options(parser)
     options.add_table_options(parser)
     parser.add_argument("--start", type=options.offsets, help='first offsets, as {"0": 120}')
     parser.add_argument("--end", type=options.offsets, help="offsets to stop before")
+    parser.add_argument("--only-new", action="store_true", help="skip items that the table has")
     parser.set_defaults(run=_backfill)
 
+    parser = add_command("load-days", help="replace whole days of a table that is split by day")
+    options.add_topic_options(parser)
+    options.add_table_options(parser)
+    parser.add_argument("--day", type=date.fromisoformat, help="default: all days in the topic")
+    parser.set_defaults(run=_load_days)
+
     parser = add_command("load", help="create a table from Parquet files, or append them to it")
     parser.add_argument("action", choices=_WRITES)
     parser.add_argument("input", metavar="PATH")
     options.add_table_options(parser)
     parser.set_defaults(run=_load)
 
-    parser = add_command("show", help="print a table's row count, its storage or a few rows")
-    parser.add_argument("view", choices=_VIEWS)
-    options.add_table_options(parser)
-    parser.set_defaults(run=_show)
-
     parser = add_command("tidy", help="merge a table's small files, or drop its repeated rows")
     parser.add_argument("action", choices=_REWRITES)
     options.add_table_options(parser)
     parser.set_defaults(run=_tidy)
 
-    parser = add_command("run", help="run a report or a whole job on a folder of exports")
-    parser.add_argument("plan", choices=sorted(PLANS), metavar="PLAN", help="one of: %(choices)s")
-    parser.add_argument("data", metavar="FOLDER")
-    parser.add_argument("--output", metavar="FOLDER", help="write Parquet instead of showing rows")
-    parser.set_defaults(run=_run_plan)
+    parser = add_command("erase", help="delete the customers whose latest message is a tombstone")
+    options.add_topic_options(parser)
+    options.add_table_options(parser)
+    parser.set_defaults(run=_erase)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -59,34 +59,27 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    topic, table = options.topic_of(spark, args), _existing_table(spark, args)
-    loading.backfill(topic, table, args.start, args.end)
+    topic, table = options.topic_of(spark, args), options.existing_table(spark, args)
+    if args.only_new:
+        loading.insert_new_lines(topic.read(args.start, args.end), table)
+    else:
+        loading.backfill(topic, table, args.start, args.end)
 
 
-def _load(spark: SparkSession, args: Namespace) -> None:
-    find_table = options.table_of if args.action == "create" else _existing_table
-    _WRITES[args.action](find_table(spark, args), spark.read.parquet(args.input))
+def _load_days(spark: SparkSession, args: Namespace) -> None:
+    loading.load_days(options.topic_of(spark, args).read(), options.table_of(spark, args), args.day)
 
 
-def _show(spark: SparkSession, args: Namespace) -> None:
-    _VIEWS[args.view](_existing_table(spark, args)).show(truncate=False)
+def _load(spark: SparkSession, args: Namespace) -> None:
+    find_table = options.table_of if args.action == "create" else options.existing_table
+    _WRITES[args.action](find_table(spark, args), spark.read.parquet(args.input))
 
 
 def _tidy(spark: SparkSession, args: Namespace) -> None:
-    _REWRITES[args.action](_existing_table(spark, args))
-
-
-def _run_plan(spark: SparkSession, args: Namespace) -> None:
-    result = PLANS[args.plan](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _REWRITES[args.action](options.existing_table(spark, args))
 
 
-def _existing_table(spark: SparkSession, args: Namespace) -> Table:
-    """Spark's default catalog forgets tables between runs; ``--location`` finds them again."""
-    table = options.table_of(spark, args)
-    if table.folder and not table.exists():
-        table.attach(table.folder)
-    return table
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    customers = maintenance.tombstoned_customers(options.topic_of(spark, args).read())
+    erased = maintenance.erase_customers(options.existing_table(spark, args), customers)
+    print(f"{erased} rows erased")

@@ -54,6 +54,14 @@ def table_of(spark: SparkSession, args: Namespace, suffix: str = "") -> Table:
     return Table(spark, args.table + suffix, folder, args.format)
 
 
+def existing_table(spark: SparkSession, args: Namespace) -> Table:
+    """Like ``table_of``, but finds the table again if the catalog has forgotten it between runs."""
+    table = table_of(spark, args)
+    if table.folder and not table.exists():
+        table.attach(table.folder)
+    return table
+
+
 def add_stream_options(parser: ArgumentParser) -> None:
     """Options for ``settings_of``."""
     parser.add_argument("--checkpoint", required=True, metavar="FOLDER")

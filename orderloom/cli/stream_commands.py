@@ -22,7 +22,7 @@ _DERIVED_TABLES = {
 
 
 def register(add_command: options.AddCommand) -> None:
-    """Add the commands ``ingest``, ``follow`` and ``watch``."""
+    """Add ``ingest``, ``follow`` and ``watch``."""
     parser = add_command("ingest", help="stream a topic into a table of order lines")
     options.add_topic_options(parser)
     options.add_table_options(parser)

@@ -16,7 +16,7 @@ from orderloom.operators.orders import order_lines
 from orderloom.schemas import order_subset
 from orderloom.scratch import materialize
 
-WEEK = 7
+_DAYS_AHEAD = 7
 
 # What a day's weight keeps with each day of age: half after four weeks.
 _DECAY = 0.5 ** (1 / 28)
@@ -33,11 +33,16 @@ def daily_units(messages: DataFrame) -> DataFrame:
     )
 
 
+def forecast_next_week(messages: DataFrame) -> DataFrame:
+    """Forecast the seven days after the last sale in the messages."""
+    sales = materialize(daily_units(messages))
+    return forecast_week(sales, _last_day(sales) + datetime.timedelta(1)).drop("actual_units")
+
+
 def backtest_demand(messages: DataFrame) -> DataFrame:
     """Forecast the last week of the messages from the time before it."""
     sales = materialize(daily_units(messages))
-    last_day = sales.agg(F.max("day")).first()[0] or datetime.date.today()
-    return forecast_week(sales, last_day - datetime.timedelta(WEEK - 1))
+    return forecast_week(sales, _last_day(sales) - datetime.timedelta(_DAYS_AHEAD - 1))
 
 
 def forecast_week(sales: DataFrame, week_start: datetime.date) -> DataFrame:
@@ -59,7 +64,7 @@ def forecast_week(sales: DataFrame, week_start: datetime.date) -> DataFrame:
             (share * _shop_volume(shop_units, weights, target)).alias("forecast_units"),
             sum_or_zero(F.when(day == target, sold)).alias("actual_units"),
         )
-        for target in (week_start + datetime.timedelta(ahead) for ahead in range(WEEK))
+        for target in (week_start + datetime.timedelta(ahead) for ahead in range(_DAYS_AHEAD))
     ]
     return (
         sales.groupBy("product_id")
@@ -69,6 +74,10 @@ def forecast_week(sales: DataFrame, week_start: datetime.date) -> DataFrame:
     )
 
 
+def _last_day(sales: DataFrame) -> datetime.date:
+    return sales.agg(F.max("day")).first()[0] or datetime.date.today()
+
+
 def _shop_volume(
     shop_units: Mapping[datetime.date, int],
     weights: Mapping[datetime.date, float],

@@ -13,25 +13,25 @@ from orderloom.functions.timestamps import DAY, period_number
 from orderloom.operators.orders import with_order_fields
 from orderloom.scratch import materialize
 
-WEEK = 7
+_DAYS_AHEAD = 7
 
 # What a day's weight keeps with each day of age: half after two weeks.
 _DECAY = 0.5 ** (1 / 14)
 
 
+def predict_next_week(messages: DataFrame) -> DataFrame:
+    """Each customer's ``probability`` of ordering in the seven days after the last message."""
+    active_days, first_day, last_day = _activity(messages)
+    return predict_week(active_days, first_day, week_start=last_day + 1).drop("ordered_again")
+
+
 def backtest_repeat_orders(messages: DataFrame) -> DataFrame:
     """Predict the last week of the messages from the time before it.
 
     One row per customer known by then: the ``probability`` of ordering, and ``ordered_again``.
     """
-    active_days = materialize(
-        with_order_fields(messages, "customer_id")
-        .select("customer_id", period_number("timestamp", DAY).alias("day"))
-        .dropna()
-        .distinct()
-    )
-    first_day, last_day = (day or 0 for day in active_days.agg(F.min("day"), F.max("day")).first())
-    return predict_week(active_days, first_day, week_start=last_day - WEEK + 1)
+    active_days, first_day, last_day = _activity(messages)
+    return predict_week(active_days, first_day, week_start=last_day - _DAYS_AHEAD + 1)
 
 
 def predict_week(active_days: DataFrame, first_day: int, week_start: int) -> DataFrame:
@@ -39,7 +39,7 @@ def predict_week(active_days: DataFrame, first_day: int, week_start: int) -> Dat
     history = active_days.where(F.col("day") < week_start)
     # Customers with nearly equal habits become one weighted example, so training stays small.
     examples = materialize(
-        _habits(history, first_day, week_start - WEEK)
+        _habits(history, first_day, week_start - _DAYS_AHEAD)
         .groupBy(
             F.transform("inputs", lambda value: F.round(value, 2)).alias("inputs"),
             F.col("ordered_again").cast("double").alias("label"),
@@ -54,14 +54,26 @@ def predict_week(active_days: DataFrame, first_day: int, week_start: int) -> Dat
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # With only one outcome there is nothing to learn; assume that the daily rate goes on.
-        probability = 1 - F.exp(-WEEK * F.col("daily_rate"))
+        probability = 1 - F.exp(-_DAYS_AHEAD * F.col("daily_rate"))
     return customers.select("customer_id", probability.alias("probability"), "ordered_again")
 
 
+def _activity(messages: DataFrame) -> tuple[DataFrame, int, int]:
+    """The days on which each customer sent anything, and the first and last of them all."""
+    active_days = materialize(
+        with_order_fields(messages, "customer_id")
+        .select("customer_id", period_number("timestamp", DAY).alias("day"))
+        .dropna()
+        .distinct()
+    )
+    first_day, last_day = active_days.agg(F.min("day"), F.max("day")).first()
+    return active_days, first_day or 0, last_day or 0
+
+
 def _habits(active_days: DataFrame, first_day: int, week_start: int) -> DataFrame:
     """Features as of ``week_start``. They are rates, so they suit histories of any length."""
     age = F.when(F.col("day") < week_start, week_start - 1 - F.col("day"))
-    in_week = F.col("day").between(week_start, week_start + WEEK - 1)
+    in_week = F.col("day").between(week_start, week_start + _DAYS_AHEAD - 1)
     all_days_weight = (1 - _DECAY ** max(week_start - first_day, 1)) / (1 - _DECAY)
     rate, idle_days = F.col("daily_rate"), F.col("idle_days")
     return (

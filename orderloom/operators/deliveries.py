@@ -52,27 +52,28 @@ def retry_failures(reports: DataFrame, lines: DataFrame, topic: Topic) -> DataFr
     return retries
 
 
+def arrived_despite_failure(reports: DataFrame, lines: DataFrame, topic: Topic) -> DataFrame:
+    """The lines with only failed attempts whose text is in the topic; a retry would double them.
+
+    That happens when a confirmation times out, or when an equal line was sent successfully.
+    """
+    failed = never_delivered(reports.where(F.col("topic") == topic.name))
+    texts = lines.join(failed, _LINE).select(*failed.columns, digest("line").alias("digest"))
+    return texts.join(materialize(_texts_in_log(topic.read())), "digest").drop("digest")
+
+
 def audit_files(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """For each file: how many of its lines are in the log never, once or several times.
 
-    A message may carry the line feed that ended its line. Both sides are reduced to counted
-    digests first, so a text that repeats a billion times is one row per file in the join.
+    Both sides are reduced to counted digests first, so a text that repeats a billion times is one
+    row per file in the join.
     """
-    value = F.col("value")
-    content = F.when(
-        F.substring(value, -1, 1) == F.lit(b"\n"), F.substring(value, 1, F.octet_length(value) - 1)
-    ).otherwise(value)
-    in_log = (
-        messages.where(value.isNotNull())
-        .groupBy(digest(content).alias("digest"))
-        .agg(F.count("*").alias("matches"))
-    )
     in_files = lines.groupBy("file_name", digest("line").alias("digest")).agg(
         F.count("*").alias("copies")
     )
     matches, copies = F.col("matches"), F.col("copies")
     return (
-        in_files.join(in_log, "digest", "left")
+        in_files.join(_texts_in_log(messages), "digest", "left")
         .groupBy("file_name")
         .agg(
             F.sum(copies).alias("lines"),
@@ -81,3 +82,16 @@ def audit_files(lines: DataFrame, messages: DataFrame) -> DataFrame:
             sum_or_zero(F.when(matches > 1, copies)).alias("found_repeatedly"),
         )
     )
+
+
+def _texts_in_log(messages: DataFrame) -> DataFrame:
+    """The ``matches`` per ``digest``. A message may carry the line feed that ended its line."""
+    value = F.col("value")
+    content = F.when(
+        F.substring(value, -1, 1) == F.lit(b"\n"), F.substring(value, 1, F.octet_length(value) - 1)
+    ).otherwise(value)
+    return (
+        messages.where(value.isNotNull())
+        .groupBy(digest(content).alias("digest"))
+        .agg(F.count("*").alias("matches"))
+    )

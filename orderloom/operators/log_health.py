@@ -1,22 +1,21 @@
-"""The state of the message log itself: load, gaps, lateness and consumer lag.
+"""The state of the message log itself: load, keys, gaps, lateness and consumers.
 
 None of these reports parses a value, and none sorts a whole log partition in one task. Where order
 matters, a partition is cut into blocks of consecutive offsets; blocks are handled independently
 and exchange one summary row each.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import sum_or_zero
 from orderloom.functions.messages import utf8_text
 from orderloom.functions.timestamps import DAY, HOUR, MICROS_PER_SECOND, MINUTE
+from orderloom.operators.ordering import block_of, with_previous
 from orderloom.scratch import materialize
 
 _PARTITION = ["topic", "partition"]
-
-# Offsets are unique within a partition, so a block holds at most 65,536 messages.
-_BLOCK_BITS = 16
+_CONSUMER = ["query_name", *_PARTITION]
 
 
 def partition_load(messages: DataFrame) -> DataFrame:
@@ -47,20 +46,31 @@ def partition_load(messages: DataFrame) -> DataFrame:
     )
 
 
+def scattered_keys(messages: DataFrame) -> DataFrame:
+    """The keys that lie in several partitions of a topic, so that their order isn't guaranteed.
+
+    ``stray_messages`` are those outside the partition that has most of the key's.
+    """
+    return (
+        messages.dropna(subset="key")
+        .groupBy(*_PARTITION, "key")
+        .count()
+        .groupBy("topic", "key")
+        .agg(
+            F.count("*").alias("partitions"),
+            F.sum("count").alias("messages"),
+            (F.sum("count") - F.max("count")).alias("stray_messages"),
+        )
+        .where(F.col("partitions") > 1)
+        .withColumn("key", utf8_text("key"))
+    )
+
+
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """One row for each run of offsets that is absent between two messages of a partition."""
-    blocked = _with_block(messages.select(*_PARTITION, "offset"))
-    inside_blocks = blocked.select(
-        *_PARTITION, F.lag("offset").over(_within_block()).alias("previous"), "offset"
-    )
-    between_blocks = (
-        blocked.groupBy(*_PARTITION, "block")
-        .agg(F.min("offset").alias("offset"), F.max("offset").alias("last"))
-        .select(*_PARTITION, F.lag("last").over(_across_blocks()).alias("previous"), "offset")
-    )
     gap_start, offset = F.col("previous") + 1, F.col("offset")
     return (
-        inside_blocks.unionByName(between_blocks)
+        with_previous(messages.select(*_PARTITION, "offset"), _PARTITION, "offset", "offset")
         .where(gap_start < offset)
         .select(
             *_PARTITION,
@@ -76,16 +86,21 @@ def lateness(messages: DataFrame) -> DataFrame:
 
     A watermark shorter than ``max_late_us`` would have dropped messages.
     """
-    blocked = _with_block(
-        messages.select(*_PARTITION, "offset", F.unix_micros("timestamp").alias("micros"))
+    blocked = messages.select(
+        *_PARTITION,
+        "offset",
+        block_of("offset").alias("block"),
+        F.unix_micros("timestamp").alias("micros"),
     )
-    earlier_blocks = _across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+    across_blocks = Window.partitionBy(*_PARTITION).orderBy("block")
+    within_block = Window.partitionBy(*_PARTITION, "block").orderBy("offset")
+    earlier_blocks = across_blocks.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*_PARTITION, "block")
         .agg(F.max("micros").alias("newest"))
         .select(*_PARTITION, "block", F.max("newest").over(earlier_blocks).alias("carried"))
     )
-    so_far = _within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     delay = F.col("delay")
     return (
         blocked.join(carried, [*_PARTITION, "block"])
@@ -104,9 +119,7 @@ def lateness(messages: DataFrame) -> DataFrame:
 
 def saved_positions(commits: DataFrame) -> DataFrame:
     """Each consumer's ``next_offset`` per partition, from its newest batch even if it went back."""
-    return commits.groupBy("query_name", *_PARTITION).agg(
-        F.max_by("next_offset", "batch_id").alias("next_offset")
-    )
+    return commits.groupBy(_CONSUMER).agg(F.max_by("next_offset", "batch_id").alias("next_offset"))
 
 
 def lag_behind_log(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -114,21 +127,20 @@ def lag_behind_log(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     A partition of a consumed topic counts even if the consumer never committed to it.
     """
-    consumer = ["query_name", *_PARTITION]
     retained = messages.groupBy(*_PARTITION).agg(F.min("offset").alias("lowest"))
     subscriptions = commits.select("query_name", "topic").distinct()
     positions = materialize(
-        subscriptions.join(retained, "topic").join(saved_positions(commits), consumer, "full")
+        subscriptions.join(retained, "topic").join(saved_positions(commits), _CONSUMER, "full")
     )
     next_offset = F.col("next_offset")
     unread = (
         messages.join(positions, _PARTITION)
         .where(next_offset.isNull() | (F.col("offset") >= next_offset))
-        .groupBy(*consumer)
+        .groupBy(_CONSUMER)
         .agg(F.count("*").alias("pending"), F.min("timestamp").alias("oldest_pending"))
     )
-    return positions.join(unread, consumer, "left").select(
-        *consumer,
+    return positions.join(unread, _CONSUMER, "left").select(
+        *_CONSUMER,
         next_offset,
         F.coalesce("pending", F.lit(0)).alias("pending"),
         "oldest_pending",
@@ -136,13 +148,12 @@ def lag_behind_log(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _with_block(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("block", F.shiftright("offset", _BLOCK_BITS))
-
-
-def _within_block() -> WindowSpec:
-    return Window.partitionBy(*_PARTITION, "block").orderBy("offset")
-
-
-def _across_blocks() -> WindowSpec:
-    return Window.partitionBy(*_PARTITION).orderBy("block")
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits with which a consumer went back in a partition; each explains repeated rows."""
+    positions = commits.select(*_CONSUMER, "batch_id", "committed_at", "next_offset")
+    reread = F.col("previous") - F.col("next_offset")
+    return (
+        with_previous(positions, _CONSUMER, "batch_id", "next_offset")
+        .where(reread > 0)
+        .select(*positions.columns, reread.alias("offsets_reread"))
+    )

@@ -9,6 +9,35 @@ from orderloom.scratch import materialize
 
 CHUNK = "_chunk"
 
+_BLOCK_BITS = 16
+
+
+def block_of(number: str) -> Column:
+    """Which run of 65,536 consecutive values a number lies in.
+
+    Numbers that are unique within a group, as offsets are, thus cut it into blocks of bounded size.
+    """
+    return F.shiftright(number, _BLOCK_BITS)
+
+
+def with_previous(rows: DataFrame, group: Sequence[str], number: str, value: str) -> DataFrame:
+    """Each row that follows another in its group, with that one's ``value`` as ``previous``.
+
+    ``number`` orders a group and is unique within it; ``value`` is never null. Neighbours are found
+    block by block, and then between the ends of the blocks.
+    """
+    blocked = rows.withColumn("_block", block_of(number))
+    within_block = Window.partitionBy(*group, "_block").orderBy(number)
+    across_blocks = Window.partitionBy(*group).orderBy("_block")
+    inner_rows = blocked.select(*rows.columns, F.lag(value).over(within_block).alias("previous"))
+    first_row = [F.min_by(name, number).alias(name) for name in rows.columns if name not in group]
+    first_rows = (
+        blocked.groupBy(*group, "_block")
+        .agg(*first_row, F.max_by(value, number).alias("_last"))
+        .select(*rows.columns, F.lag("_last").over(across_blocks).alias("previous"))
+    )
+    return inner_rows.unionByName(first_rows).dropna(subset="previous")
+
 
 def with_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``CHUNK``, which numbers consecutive stretches of about equal size in the sort order.

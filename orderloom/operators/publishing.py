@@ -95,3 +95,20 @@ def publish_with_report(lines: DataFrame, topic: Topic) -> DataFrame:
     if reported != written:
         raise RuntimeError(f"the files changed meanwhile: {written} lines sent, {reported} found")
     return report
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The files that have the same lines as another, in any order; ``copy_of`` is the lowest name.
+
+    A file's fingerprint is the sum of 128 hash bits per line, so no file is gathered in one place.
+    """
+    hashes = (F.xxhash64(F.lit(seed), "line").cast("decimal(38)") for seed in range(2))
+    files = materialize(
+        lines.groupBy("file_name").agg(
+            F.count("*").alias("lines"), F.array(*map(F.sum, hashes)).alias("fingerprint")
+        )
+    )
+    content = ["lines", "fingerprint"]
+    originals = materialize(files.groupBy(content).agg(F.min("file_name").alias("copy_of")))
+    copies = files.join(originals, content).where(F.col("file_name") != F.col("copy_of"))
+    return copies.select("file_name", "lines", "copy_of")

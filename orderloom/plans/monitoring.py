@@ -12,6 +12,11 @@ def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.partition_load(Dataset(spark, data_dir).log().read())
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that lie in several partitions, and so may be read out of order."""
+    return log_health.scattered_keys(Dataset(spark, data_dir).log().read())
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that are missing from the log."""
     return log_health.missing_offsets(Dataset(spark, data_dir).log().read())
@@ -28,6 +33,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.lag_behind_log(data.log().read(), data.read("offset_commits"))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits with which a consumer went back, and how many offsets it then read again."""
+    return log_health.rewinds(Dataset(spark, data_dir).read("offset_commits"))
+
+
 def approx_hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the order topic with a fixed-size sketch, and list the keys that dominate it."""
     work = Workspace(spark)

@@ -20,6 +20,16 @@ SELECT loads.*, {utf8_text("key")} AS top_key, coalesce(key_messages, 0) AS top_
 FROM loads LEFT JOIN heaviest USING (topic, "partition")
 """
 
+SCATTERED_KEYS = f"""
+WITH placed AS (
+    SELECT topic, key AS key_bytes, "partition", count(*) AS n
+    FROM order_messages WHERE key IS NOT NULL GROUP BY ALL
+)
+SELECT topic, {utf8_text("key_bytes")} AS key, count(*) AS partitions,
+       sum(n)::BIGINT AS messages, (sum(n) - max(n))::BIGINT AS stray_messages
+FROM placed GROUP BY topic, key_bytes HAVING count(*) > 1
+"""
+
 MISSING_OFFSETS = """
 WITH neighbours AS (
     SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS previous
@@ -63,6 +73,13 @@ LEFT JOIN order_messages USING (topic, "partition")
 GROUP BY query_name, topic, "partition", next_offset
 """
 
+REWINDS = """
+SELECT query_name, topic, "partition", batch_id, committed_at, next_offset,
+       lag(next_offset) OVER (PARTITION BY query_name, topic, "partition" ORDER BY batch_id)
+           - next_offset AS offsets_reread
+FROM offset_commits QUALIFY offsets_reread > 0
+"""
+
 INGEST_ACCOUNTS = f"""
 WITH {PARSED_TOPIC}
 SELECT "partition", day, count(*) AS messages, count(*) - count(value) AS tombstones,

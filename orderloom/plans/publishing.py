@@ -88,6 +88,19 @@ def audit_published_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_files(data.read("order_file_lines"), data.order_topic().read())
 
 
+def failed_lines_in_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that were reported as failed but whose text is in the topic all the same."""
+    data = Dataset(spark, data_dir)
+    return deliveries.arrived_despite_failure(
+        data.read("delivery_reports"), data.read("order_file_lines"), data.order_topic()
+    )
+
+
+def repeated_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order files that were dropped again under another name."""
+    return publishing.repeated_files(Dataset(spark, data_dir).read("order_file_lines"))
+
+
 def delivery_outcomes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery attempts by hour and error, which shows outages."""
     return deliveries.hourly_outcomes(Dataset(spark, data_dir).read("delivery_reports"))

@@ -15,17 +15,35 @@ SELECT file_name, count(*) AS lines, count(key) AS published,
 FROM keyed_lines GROUP BY file_name
 """
 
-RETRIED_LINES = f"""
-WITH {KEYED_FILE_LINES}, failed AS (
+_FAILED_LINES = """
+failed AS (
     SELECT file_name, line_no, count(*) AS failures,
            first(error ORDER BY reported_at DESC, error) AS last_error
     FROM (SELECT DISTINCT * FROM delivery_reports WHERE topic = 'shop_orders')
     GROUP BY file_name, line_no HAVING count(error) = count(*)
-)
+)"""
+
+RETRIED_LINES = f"""
+WITH {KEYED_FILE_LINES}, {_FAILED_LINES}
 SELECT file_name, line_no, failures, last_error, key, line AS value
 FROM failed JOIN keyed_lines USING (file_name, line_no) WHERE key IS NOT NULL
 """
 
+FAILED_LINES_IN_LOG = f"""
+WITH {_FAILED_LINES}, sent AS (
+    SELECT failed.*, encode(line || unnest(['', chr(10)])) AS value
+    FROM failed JOIN order_file_lines USING (file_name, line_no)
+)
+SELECT file_name, line_no, failures, last_error, count(*) AS matches
+FROM sent JOIN order_messages USING (value) WHERE topic = 'shop_orders' GROUP BY ALL
+"""
+
+REPEATED_FILES = """
+SELECT file_name, count(*) AS lines,
+       min(file_name) OVER (PARTITION BY list(line ORDER BY line)) AS copy_of
+FROM order_file_lines GROUP BY file_name QUALIFY file_name <> copy_of
+"""
+
 FILE_AUDIT = """
 WITH in_log AS (
     SELECT value, count(*) AS copies FROM order_messages WHERE topic = 'shop_orders' GROUP BY value

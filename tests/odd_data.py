@@ -100,6 +100,9 @@ def write_odd_dataset(folder) -> str:
             *file_lines("a.json", 1, [order(1), order(1), order(2), f" {order(50)}\t", *MISTYPED]),
             *file_lines("b c/d.json", 3, UNREADABLE),
             *file_lines("", 12, WITHOUT_ITEMS),
+            *file_lines("reversed.json", 12, WITHOUT_ITEMS[::-1]),
+            *file_lines("x twice.json", 12, ["x", "x"]),
+            *file_lines("y twice.json", 12, ["y", "y"]),
         ],
         delivery_reports=[
             report(1, 0, offset=0),
@@ -121,7 +124,8 @@ def write_odd_dataset(folder) -> str:
         offset_commits=[
             commit(1, 0, 9),
             commit(2, 0, 4),
-            commit(2, 2, 10),
+            commit(1, 2, 12),
+            commit(2**20, 2, 10),
             commit(2, 5, 10),
             commit(9, 0, 10**6, query_name="weekly_export"),
             commit(1, 0, 0, query_name="weekly_export", topic="gone"),

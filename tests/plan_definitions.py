@@ -38,6 +38,8 @@ DEFINITIONS = {
     publishing.publish_report: publishing_sql.OUTCOMES_BY_FILE,
     publishing.retry_failed_deliveries: publishing_sql.RETRIED_LINES,
     publishing.audit_published_files: publishing_sql.FILE_AUDIT,
+    publishing.failed_lines_in_log: publishing_sql.FAILED_LINES_IN_LOG,
+    publishing.repeated_order_files: publishing_sql.REPEATED_FILES,
     publishing.delivery_outcomes_by_hour: publishing_sql.HOURLY_OUTCOMES,
     publishing.stream_confirm_deliveries: publishing_sql.CONFIRMATIONS,
     tables.create_and_append_table: tables_sql.BOTH_SAMPLE_LOADS,
@@ -47,9 +49,11 @@ DEFINITIONS = {
     tables.erase_tombstoned_customers: tables_sql.LINES_AFTER_ERASURE,
     tables.upsert_current_orders: tables_sql.CURRENT_ORDER_LINES,
     monitoring.topic_partition_skew: monitoring_sql.PARTITION_LOAD,
+    monitoring.keys_across_partitions: monitoring_sql.SCATTERED_KEYS,
     monitoring.offset_gaps: monitoring_sql.MISSING_OFFSETS,
     monitoring.message_lateness: monitoring_sql.LATENESS,
     monitoring.consumer_lag: monitoring_sql.LAG_BEHIND_LOG,
+    monitoring.consumer_rewinds: monitoring_sql.REWINDS,
     monitoring.reconcile_ingest: monitoring_sql.INGEST_ACCOUNTS,
     monitoring.key_payload_mismatches: monitoring_sql.MISKEYED_MESSAGES,
     monitoring.resent_orders: monitoring_sql.REPEATED_ORDERS,

@@ -10,8 +10,8 @@ import pytest
 from orderloom import cli
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import KafkaTopic
-from tests.builders import add_file, commit, frame, message, order
-from tests.comparing import order_ids
+from tests.builders import add_file, at, commit, frame, line, lines_frame, message, order
+from tests.comparing import order_ids, rows_of
 
 TOPIC = "--topic shop_orders --messages {home}/topic"
 TABLE = "--table {table} --location {home}/table"
@@ -84,6 +84,34 @@ def test_load_creates_and_appends(run, table, tmp_path):
     assert order_ids(table) == [1, 1]
 
 
+def test_new_lines_are_added_once_and_erased_on_request(spark, run, log, table):
+    table.create(lines_frame(spark, [line(1)]))
+    log.send(message(order(1)), message(order(2, 8), key=b"8"), message(None, 9))
+
+    run("backfill --only-new --table {table}", TOPIC)
+    assert order_ids(table) == [1, 2]
+    assert run("erase --table {table}", TOPIC) == "1 rows erased\n"
+    assert order_ids(table) == [2]
+
+
+def test_a_single_day_can_be_loaded(run, log, table):
+    log.send(message(order(1), -1), message(order(2), 0))
+    run("load-days --day 2025-03-02", TOPIC, TABLE)
+    assert order_ids(table) == [1]
+
+
+def test_reports_read_a_table_or_a_topic(spark, run, log, table, tmp_path):
+    table.create(lines_frame(spark, [line(product=4711)]))
+    log.send(message(order(1, 815)))
+
+    assert "|4711 " in run("report best-sellers --table {table}")
+    assert "|815 " in run("analyze repeat-order-chances", TOPIC)
+    run("analyze demand-forecast", TOPIC, "--output {home}/forecast")
+    assert rows_of(pq.read_table(tmp_path / "forecast")) == rows_of(
+        (10, at(ahead * 86400).date(), 1.0) for ahead in range(1, 8)
+    )
+
+
 def test_a_plan_writes_its_result(run, empty_dir, tmp_path):
     run("run count_order_lines", empty_dir, "--output {home}/result")
     assert pq.read_table(tmp_path / "result").to_pylist() == [{"row_count": 0}]
