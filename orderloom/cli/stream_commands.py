@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.cli import options
 from orderloom.sources.topics import Topic
 from orderloom.streaming import archive, backlog, bursts, ingest, sessions, totals, upserts
+from orderloom.streaming.hot_keys import start_hot_keys
 from orderloom.streaming.publisher import start_publisher
 from orderloom.streaming.settings import StreamSettings
 
@@ -15,7 +16,7 @@ _DERIVED_TABLES = {
     "archive": archive.start_archive,
     "bursts": bursts.start_burst_alerts,
     "customers": upserts.start_customer_upserts,
-    "hot-keys": totals.start_hot_keys,
+    "hot-keys": start_hot_keys,
     "hourly-revenue": totals.start_hourly_revenue,
     "sessions": sessions.start_sessions,
 }

@@ -68,7 +68,8 @@ def frequent_sets(
     Sets grow by one product per step, as in Eclat. A row holds a frequent set that a basket has
     (``products``) and the basket's later products that each keep it frequent (``candidates``), so
     rare products and rare combinations are never expanded. Unlike FP-growth, which builds all
-    baskets of a product into one tree in memory, no task needs more than its own rows.
+    baskets of a product into one tree in memory, no task needs more than its own rows. A row
+    can't outgrow the number of frequent products, at most the mean basket size over ``min_share``.
     """
     with temporary_folder(lines.sparkSession) as folder:
         members = materialize(_basket_members(lines), folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import log_health, payloads
 from orderloom.plans.workspace import Dataset, Workspace
-from orderloom.streaming.totals import start_hot_keys
+from orderloom.streaming.hot_keys import start_hot_keys
 
 
 def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from orderloom.session import session_setting
 BatchStep = Callable[[DataFrame, int], None]
 """What a job does with the rows and the number of one micro-batch."""
 
+FEW_PARTITIONS = 8
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -78,3 +80,14 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     A store that the session has chosen itself is respected.
     """
     return session_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, None) or _ROCKSDB)
+
+
+def small_state(
+    spark: SparkSession, partitions: int = FEW_PARTITIONS
+) -> AbstractContextManager[None]:
+    """Aggregations started in this block keep their state in few partitions.
+
+    That suits few groups on any cluster: tasks send only their subtotals, and each partition costs
+    a commit in every micro-batch. A checkpoint keeps the number that it started with.
+    """
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(partitions))

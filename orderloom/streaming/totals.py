@@ -3,30 +3,20 @@
 There is no watermark, so a message counts however late it is. That is affordable because the state
 grows with hours and products, not with messages. Each micro-batch emits complete totals rather
 than increments, so writing them twice does no harm.
-
-Tasks send only their subtotals, so a few state partitions suffice however large the input is. Each
-one costs a commit in every micro-batch, and a checkpoint keeps the number that it started with.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.amounts import finite, revenue, units
-from orderloom.functions.messages import utf8_text
 from orderloom.functions.timestamps import utc_hour
 from orderloom.operators.orders import order_lines
 from orderloom.schemas import order_subset
-from orderloom.session import session_setting
 from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_id_range, by_week
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
-from orderloom.sources.versions import OwnFolders
-from orderloom.streaming.settings import StreamSettings
-
-_STATE_PARTITIONS = 8
+from orderloom.streaming.settings import FEW_PARTITIONS, StreamSettings, small_state
 
 
 def start_hourly_revenue(topic: Topic, table: Table, settings: StreamSettings) -> StreamingQuery:
@@ -38,7 +28,7 @@ def start_hourly_revenue(topic: Topic, table: Table, settings: StreamSettings) -
         .agg(F.count("*").alias("lines"), units(), revenue())
     )
     stored = KeyedTable(table, totals.schema, ["hour_start", "state"], by_week("hour_start"))
-    return _mirror(totals, stored, settings, _STATE_PARTITIONS)
+    return _mirror(totals, stored, settings, FEW_PARTITIONS)
 
 
 def start_product_totals(
@@ -46,7 +36,7 @@ def start_product_totals(
     table: Table,
     settings: StreamSettings,
     buckets: int = DEFAULT_BUCKETS,
-    state_partitions: int = _STATE_PARTITIONS,
+    state_partitions: int = FEW_PARTITIONS,
 ) -> StreamingQuery:
     """Keep totals and the price range per product, from a stream of lines (``Table.stream``)."""
     price = finite(F.col("price"))
@@ -61,43 +51,8 @@ def start_product_totals(
     return _mirror(totals, stored, settings, state_partitions)
 
 
-def start_hot_keys(
-    topic: Topic, table: Table, settings: StreamSettings, min_share: float = 0.002
-) -> StreamingQuery:
-    """Keep a table of the keys that have at least ``min_share`` of all keyed messages.
-
-    The only state is a frequent-items sketch of fixed size, and no key is shuffled. An estimate is
-    never too low, and too high by less than a fifth of ``min_share`` of the messages.
-    """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
-    reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    sketch = (
-        topic.stream()
-        .dropna(subset="key")
-        .agg(
-            F.expr(f"approx_top_k(hex(key), {reported}, {tracked})").alias("top"),
-            F.count("*").alias("total_messages"),
-        )
-    )
-    hot_keys = (
-        sketch.select(F.inline("top").alias("key", "estimated_messages"), "total_messages")
-        .where(F.col("estimated_messages") / F.col("total_messages") >= min_share)
-        .withColumn("key", F.unhex("key"))
-        .withColumn("key", utf8_text("key"))
-    )
-    table.ensure(hot_keys.schema)
-    own_folders = OwnFolders(table.spark)
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        own_folders.note(table.name, table.replace(batch))
-
-    return settings.for_each_batch(hot_keys, store, "complete")
-
-
 def _mirror(
     totals: DataFrame, stored: KeyedTable, settings: StreamSettings, state_partitions: int
 ) -> StreamingQuery:
-    spark = totals.sparkSession
-    with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+    with small_state(totals.sparkSession, state_partitions):
         return settings.for_each_batch(totals, lambda changed, _: stored.upsert(changed), "update")

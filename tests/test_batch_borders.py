@@ -7,6 +7,7 @@ run, the catalog forgets the table too.
 
 import os
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from orderloom.plans import customers_sql, publishing_sql, sales_sql, tables_sql
 from orderloom.plans.workspace import Dataset
 from orderloom.sources.keyed_tables import BUCKET, KeyedTable
 from orderloom.sources.tables import Table
-from orderloom.streaming import bursts, confirmations, sessions, totals, upserts
+from orderloom.streaming import bursts, confirmations, hot_keys, sessions, totals, upserts
 from tests import odd_data
 from tests.builders import (
     add_file,
@@ -118,14 +119,15 @@ def test_product_totals_follow_appends_to_a_table(spark, tmp_path, work, table,
 
 def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(log, table, settings):
     hot = {b"early": [400, 0, 0], b"steady": [110, 110, 110], b"late": [0, 0, 600]}
+    topic = replace(log.topic, spread_over=2)
     for part in range(PARTS):
         keys = [f"{part}-{n}".encode() for n in range(1500)]
         keys += [key for key, counts in hot.items() for _ in range(counts[part])]
         log.send(*[message(None, key=key) for key in random.Random(0).sample(keys, len(keys))])
-        query = totals.start_hot_keys(log.topic, table, settings, min_share=0.05)
+        query = hot_keys.start_hot_keys(topic, table, settings, min_share=0.05)
         query.awaitTermination()
         forget_last_commit(settings)
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        assert query.lastProgress.stateOperators[0].numRowsTotal == topic.spread_over
 
     total = PARTS * 1500 + sum(map(sum, hot.values()))
     assert rows_of(table.read()) == [
