@@ -10,7 +10,12 @@ from orderloom.operators import baskets, customers, log_health, maintenance, pay
 from orderloom.plans.catalogue import PLANS
 from orderloom.sources.tables import Table
 
-_TABLE_VIEWS = {"count": Table.row_count, "detail": Table.detail, "preview": Table.preview}
+_TABLE_VIEWS = {
+    "count": Table.row_count,
+    "detail": Table.detail,
+    "outdated": Table.outdated_files,
+    "preview": Table.preview,
+}
 _LINE_REPORTS = {
     "best-sellers": sales.best_sellers,
     "customer-value": customers.rank_by_spend,

@@ -60,8 +60,8 @@ def tombstoned_customers(messages: DataFrame) -> DataFrame:
 def erase_customers(table: Table, customers: DataFrame) -> int:
     """Delete all rows of the given ``customer_id`` values and return how many there were.
 
-    A table without such rows isn't rewritten. The erasure is final once the table's previous folder
-    has been expired.
+    A table without such rows isn't rewritten. The erasure is final once the table's
+    ``outdated_files`` have been expired.
     """
     customers = materialize(customers.select("customer_id"))
     rows = table.read()

@@ -4,6 +4,7 @@ import itertools
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,14 +88,9 @@ class Table:
         if storage.format == "delta":
             sizes = self.spark.sql(f"DESCRIBE DETAIL {storage.qualified_name}")
         else:
-            paths = self.read().inputFiles() if storage.partition_columns else [storage.location]
-            sizes = (
-                self.spark.read.format("binaryFile")
-                .load(paths)
-                .agg(
-                    F.count("*").alias("numFiles"),
-                    F.coalesce(F.sum("length"), F.lit(0)).alias("sizeInBytes"),
-                )
+            paths = self._current_paths() if storage.partition_columns else [storage.location]
+            sizes = self._files(paths).agg(
+                F.count("*").alias("numFiles"), F.zeroifnull(F.sum("length")).alias("sizeInBytes")
             )
         return sizes.select(
             F.lit(storage.format).alias("format"),
@@ -105,6 +101,15 @@ class Table:
             "sizeInBytes",
         )
 
+    def outdated_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of each data file that rewrites have left behind.
+
+        These are the files for the owner of the storage to expire. Ask while no job is writing.
+        """
+        home = self.home()
+        kept = self._files([home, *versions.written(self.spark, home)])
+        return kept.join(self._files(self._current_paths()), "path", "left_anti")
+
     def create(self, rows: DataFrame | Sequence, columns: Sequence[str] | None = None) -> None:
         """Create the table from a DataFrame, or from local rows and their column names.
 
@@ -222,6 +227,13 @@ class Table:
         if not rewrites and folders.names(self.spark, location):
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _current_paths(self) -> list[str]:
+        return [unquote(uri) for uri in self.read().inputFiles()]
+
+    def _files(self, paths: list[str]) -> DataFrame:
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return listing.select("path", "length")
+
     def _frame(self, rows: DataFrame | Sequence, columns: Sequence[str] | None) -> DataFrame:
         return rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, columns)
 

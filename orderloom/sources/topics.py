@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom import folders
 from orderloom.schemas import MESSAGE_SCHEMA, check_message_schema
+from orderloom.scratch import materialize, temporary_folder
 from orderloom.session import session_setting
 from orderloom.sources.file_streams import stream_files
 
@@ -138,13 +139,12 @@ class FolderTopic:
                 "timestampType": F.lit(0),
             }
         )
-        if folders.names(self.spark, self.folder):
-            # One row per partition, however many messages there are, so it can be broadcast.
-            ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end"))
-            numbered = numbered.join(F.broadcast(ends), "partition", "left").withColumn(
-                "offset", F.col("offset") + F.coalesce("end", F.lit(0))
-            )
-        numbered.select(MESSAGE_SCHEMA.names).write.mode("append").parquet(self.folder)
+        with temporary_folder(self.spark) as folder:
+            if folders.names(self.spark, self.folder):
+                ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+                numbered = numbered.join(materialize(ends, folder), "partition", "left")
+                numbered = numbered.withColumn("offset", F.col("offset") + F.zeroifnull("end"))
+            numbered.select(MESSAGE_SCHEMA.names).write.mode("append").parquet(self.folder)
 
     def check_retained(self, start: Offsets) -> None:
         """Raise if offsets from ``start`` on are missing, unless data loss is tolerated."""

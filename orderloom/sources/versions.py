@@ -4,6 +4,7 @@ Nothing is rewritten in place, so a failure changes nothing and running queries
 The folders also say which of them count, so a catalog that has forgotten a table can find it again.
 """
 
+import posixpath
 import time
 import uuid
 from collections import deque
@@ -24,11 +25,16 @@ def home_of(location: str) -> str:
     return location.rsplit(f"/{_VERSIONS}/", 1)[0]
 
 
+def written(spark: SparkSession, home: str) -> list[str]:
+    """All versions of a table, finished or not, oldest first."""
+    parent = folders.join(home, _VERSIONS)
+    return [folders.join(parent, name) for name in folders.names(spark, parent)]
+
+
 def next_version(spark: SparkSession, home: str) -> str:
     """An unused path that sorts after all earlier versions."""
-    earlier = folders.names(spark, folders.join(home, _VERSIONS))
-    number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
-    return folders.join(home, _VERSIONS, f"{number:010d}-{uuid.uuid4().hex}")
+    numbers = (int(posixpath.basename(path).partition("-")[0]) for path in written(spark, home))
+    return folders.join(home, _VERSIONS, f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}")
 
 
 def commit(spark: SparkSession, version: str) -> None:
@@ -38,9 +44,7 @@ def commit(spark: SparkSession, version: str) -> None:
 
 def committed(spark: SparkSession, home: str) -> list[str]:
     """The versions that the table has switched to, oldest first."""
-    parent = folders.join(home, _VERSIONS)
-    written = (folders.join(parent, name) for name in folders.names(spark, parent))
-    return [path for path in written if folders.exists(spark, folders.join(path, _COMMITTED))]
+    return [v for v in written(spark, home) if folders.exists(spark, folders.join(v, _COMMITTED))]
 
 
 class OwnFolders:

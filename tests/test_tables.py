@@ -40,6 +40,10 @@ def files_of(table) -> set[str]:
     return set(table.read().inputFiles())
 
 
+def outdated_files_of(table) -> set[str]:
+    return {row.path.replace("file:", "file://") for row in table.outdated_files().collect()}
+
+
 def test_managed_table_from_local_rows_under_a_qualified_name(spark):
     spark.sql("CREATE SCHEMA shop")
     table = Table(spark, "spark_catalog.shop.labels", format="orc")
@@ -138,6 +142,7 @@ def test_a_folder_may_be_relative_and_have_spaces(spark, work, tmp_path):
         forget_table(table)
         reopen()
         assert rows_of(table.read()) == [(1,)] and table.detail().first().numFiles > 0
+        assert table.outdated_files().count() == len(list((tmp_path / "my table").glob("part*")))
 
 
 def test_compaction_aims_at_the_given_file_size_and_then_rests(spark, table):
@@ -165,7 +170,10 @@ def test_erasing_again_rewrites_nothing(spark, table):
     table.create(lines_frame(spark, [line(1, 7), line(1, 7), line(2, 8), line(3, None)]))
     erased = maintenance.tombstoned_customers(messages_frame(spark, [message(None, key=b"7")]))
 
+    with_erased = files_of(table)
+    assert not outdated_files_of(table)
     assert maintenance.erase_customers(table, erased) == 2
+    assert outdated_files_of(table) == with_erased
     files = files_of(table)
     assert maintenance.erase_customers(table, erased) == 0
     assert order_ids(table) == [2, 3] and files_of(table) == files
@@ -208,13 +216,15 @@ def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
 
     first = rows("(NULL, 'a'), (1, 'a'), (2, 'a'), (3, 'a')")
     KeyedTable(table, first.schema, ["id"], BucketRule("id % 3")).upsert(first)
-    untouched = {file for file in files_of(table) if "bucket=2" in file}
+    before = files_of(table)
+    untouched = {file for file in before if "bucket=2" in file}
 
     reopened = KeyedTable(table, first.schema, ["id"], BucketRule("id % 100", scatters=True))
     reopened.upsert(rows("(NULL, 'b'), (6, 'b')"), removed_keys=rows("(1, ''), (4, '')"))
     expected = rows_of([(None, "b"), (2, "a"), (3, "a"), (6, "b")])
     assert rows_of(reopened.read()) == expected
     assert untouched and untouched < files_of(table)
+    assert outdated_files_of(table) == before - untouched
 
     forget_table(table)
     table.attach(table.folder)
