@@ -61,7 +61,7 @@ def ingest_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark)
     table = work.table("order_lines")
     ingest.start_takeover(
-        replace(data.order_topic(), fail_on_data_loss=False),
+        replace(data.order_topic_for_catching_up(), fail_on_data_loss=False),
         table,
         work.stream_settings("takeover"),
         data.read("offset_commits"),

@@ -25,7 +25,6 @@ DEFAULT_BUCKETS = 1024
 
 # Up to this many buckets, every task writes its own file to each; beyond, rows are shuffled first.
 _FEW_BUCKETS = 8
-_WRITERS_PER_BUCKET = 16
 
 
 class BucketRule(NamedTuple):
@@ -133,8 +132,7 @@ class KeyedTable:
         # rows plans the write in the table's session, where rebalancing splits a hot bucket.
         rows = self._stored(()).unionByName(rows).select("*", self._bucket())
         if self._rule.scatters:
-            rows = rows.withColumn("_writer", F.pmod(F.xxhash64(*self._key), _WRITERS_PER_BUCKET))
-            rows = rows.hint("rebalance", BUCKET, "_writer").drop("_writer")
+            rows = rows.hint("rebalance", BUCKET)
         self._switch_to(self._table.write_version(rows), touched)
 
     def _switch_to(self, version: str, touched: set[int]) -> None:
