@@ -27,14 +27,15 @@ def home_of(location: str) -> str:
 
 def written(spark: SparkSession, home: str) -> list[str]:
     """All versions of a table, finished or not, oldest first."""
-    parent = folders.join(home, _VERSIONS)
+    parent = _parent(spark, home)
     return [folders.join(parent, name) for name in folders.names(spark, parent)]
 
 
 def next_version(spark: SparkSession, home: str) -> str:
     """An unused path that sorts after all earlier versions."""
     numbers = (int(posixpath.basename(path).partition("-")[0]) for path in written(spark, home))
-    return folders.join(home, _VERSIONS, f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}")
+    name = f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}"
+    return folders.join(_parent(spark, home), name)
 
 
 def commit(spark: SparkSession, version: str) -> None:
@@ -63,3 +64,7 @@ class OwnFolders:
         self._current[part] = folder
         while self._replaced and self._replaced[0][0] <= now - _SECONDS_FOR_RUNNING_READERS:
             folders.remove(self._spark, self._replaced.popleft()[1])
+
+
+def _parent(spark: SparkSession, home: str) -> str:
+    return folders.qualified(spark, folders.join(home, _VERSIONS))

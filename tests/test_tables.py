@@ -137,6 +137,7 @@ def test_a_folder_may_be_relative_and_have_spaces(spark, work, tmp_path):
     table.create(spark.range(2))
     assert list((tmp_path / "my table").glob("part*"))
     table.replace(table.read().where("id = 1"))
+    assert rows_of(table.read()) == [(1,)]
 
     for reopen in (lambda: table.ensure(spark.range(0).schema), lambda: table.attach(table.folder)):
         forget_table(table)
@@ -145,6 +146,16 @@ def test_a_folder_may_be_relative_and_have_spaces(spark, work, tmp_path):
         assert table.outdated_files().count() == len(list((tmp_path / "my table").glob("part*")))
 
 
+def test_a_keyed_table_may_have_a_relative_folder(spark, work, tmp_path):
+    table = Table(spark, work.unique("nearby"), os.path.relpath(tmp_path / "my table"))
+    for number in range(2):
+        rows = spark.range(number, number + 1)
+        keyed = KeyedTable(table, rows.schema, ["id"], BucketRule("0"))
+        keyed.upsert(rows)
+        assert rows_of(keyed.read()) == [(n,) for n in range(number + 1)]
+        forget_table(table)
+
+
 def test_compaction_aims_at_the_given_file_size_and_then_rests(spark, table):
     rows = spark.range(40_000, numPartitions=40).select(F.xxhash64("id").alias("id"))
     table.create(rows)
