@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from orderloom.scratch import materialize, temporary_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, parent: str | None = None) -> DataFrame:
     """For each bigint ``node`` linked to another: its ``component`` (the lowest node) and ``size``.
 
-    ``edges`` has the columns ``a`` and ``b``; direction, repeats and loops don't matter.
+    ``edges`` has the columns ``a`` and ``b``; direction, repeats and loops don't matter. The
+    result is stored below ``parent``, or in the shared folder.
     """
     with temporary_folder(edges.sparkSession) as folder:
         edges = materialize(_simplified(edges), folder)
@@ -35,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = labels.groupBy("leader").agg(
             F.min("node").alias("component"), F.count("*").alias("size")
         )
-        return materialize(labels.join(materialize(components, folder), "leader").drop("leader"))
+        members = labels.join(materialize(components, folder), "leader").drop("leader")
+        return materialize(members, parent)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

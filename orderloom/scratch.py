@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import folders
+from orderloom.session import with_settings
+
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,17 +30,23 @@ def fresh_folder(spark: SparkSession) -> str:
     return folders.join(shared_folder(spark), "orderloom", uuid.uuid4().hex)
 
 
-def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, parent: str | None = None, drop_shuffle_files: bool = False
+) -> DataFrame:
     """Write rows to the shared folder (or below ``parent``) and return a scan of the files.
 
     Besides cutting lineage, this makes the rows safe to join to a side with a hot key. Spark now
     knows their size, so it broadcasts them only if they are small. Otherwise both sides go through
     a plain shuffle, which is the shape that adaptive execution needs to split a hot partition; it
     can't split a join that is fed straight from an aggregation on the same key.
+
+    ``drop_shuffle_files`` frees the executors' disks as soon as the rows are safe, instead of at
+    some later garbage collection. It suits a chain of steps that each shuffle much.
     """
     spark = rows.sparkSession
     folder = folders.join(parent, uuid.uuid4().hex) if parent else fresh_folder(spark)
-    rows.write.parquet(folder)
+    written = with_settings(rows, _DROP_SHUFFLE_FILES) if drop_shuffle_files else rows
+    written.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

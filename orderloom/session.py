@@ -1,9 +1,10 @@
 """Spark sessions and their settings."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -19,6 +20,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a private copy of their session, which alone has the given settings.
+
+    Whatever is run on the result sees the settings; other users of the session never do.
+    """
+    spark = rows.sparkSession
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        private.conf.set(name, value)
+    view = f"orderloom_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a setting for one block, and leave the caller's session as it was."""
