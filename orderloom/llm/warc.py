@@ -122,20 +122,19 @@ def _with_originals(pages: DataFrame, min_bytes: int, scratch: str) -> DataFrame
         .select("digest", F.col("first.page").alias("original"), F.col("first.count").alias("ties"))
     )
     originals = materialize(originals, scratch)
-    planned = pages.join(originals, "digest", "left").withColumn(
-        "is_revisit", F.coalesce(F.col("page") != F.col("original"), F.lit(False))
-    )
-    if not originals.where(F.col("ties") > 1).isEmpty():
-        planned = _one_response_each(planned)
-    return planned.select(
+    planned = pages.join(originals, "digest", "left").select(
         "page.page_id",
         "page.url",
         "payload",
         "digest",
-        "is_revisit",
+        F.coalesce(F.col("page") != F.col("original"), F.lit(False)).alias("is_revisit"),
         F.col("original.page_id").alias("original_id"),
         F.col("original.url").alias("original_url"),
+        "ties",
     )
+    if not originals.where(F.col("ties") > 1).isEmpty():
+        planned = _one_response_each(planned)
+    return planned.select(*warc_records.Page._fields)
 
 
 def _one_response_each(planned: DataFrame) -> DataFrame:
