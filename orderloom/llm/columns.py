@@ -5,18 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROW = "row"
-ROW_COLUMNS = f"{ROW}.*"
-
 
 def carry(rows: DataFrame, results: list[str], **working: Column) -> DataFrame:
-    """The ``working`` columns, and the caller's own packed into the struct ``ROW``.
+    """The ``working`` columns, and the caller's own packed into the struct ``row``.
 
     No name of the caller's can then clash with an operator's. Columns named like the operator's
-    ``results`` are left out, so selecting ``ROW_COLUMNS`` beside the results replaces them.
+    ``results`` are left out, so that ``unpack`` replaces them.
     """
     named = [column.alias(name) for name, column in working.items()]
-    return rows.drop(*results).select(F.struct("*").alias(ROW), *named)
+    return rows.drop(*results).select(F.struct("*").alias("row"), *named)
+
+
+def unpack(rows: DataFrame, *results: Column | str) -> DataFrame:
+    """The caller's columns that ``carry`` packed, followed by the results."""
+    # In one projection, a result could mistake an unpacked column for its own input.
+    computed = rows.select("row", *results)
+    return computed.select("row.*", *computed.columns[1:])
 
 
 def or_empty(text: Column | str) -> Column:

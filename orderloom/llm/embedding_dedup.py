@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.batches import as_lists, flat_lists, group_borders, whole_groups
 from orderloom.llm.buckets import in_shared_buckets, shard_of
-from orderloom.llm.columns import ROW_COLUMNS, carry
+from orderloom.llm.columns import carry, unpack
 from orderloom.llm.cross_polytope import CrossPolytope, unit_vectors
 from orderloom.llm.links import local_leaders, with_component_ids
 from orderloom.scratch import materialize, temporary_folder
@@ -62,8 +62,8 @@ def with_near_duplicates(
         outcomes = materialize(outcomes.select("content", n_links.alias("n_links"), "component_id"))
 
     component_id = F.coalesce("component_id", "row.vec_id")
-    return rows.join(outcomes, "content", "left").select(
-        ROW_COLUMNS,
+    return unpack(
+        rows.join(outcomes, "content", "left"),
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("row.vec_id")).alias("kept"),

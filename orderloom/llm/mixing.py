@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.columns import ROW_COLUMNS, carry
+from orderloom.llm.columns import carry, unpack
 from orderloom.llm.ranking import count_stripes, with_ranks
 from orderloom.operators.ordering import with_total_before
 from orderloom.scratch import materialize, temporary_folder
@@ -53,9 +53,8 @@ def mix_sources(
 
     copies = F.col("passes") + (F.col("rank") < F.col("quota")).cast("int")
     taken = copies * F.col("group.size")
-    return with_ranks(rows, stripes).select(
-        ROW_COLUMNS, "source_size", "target", copies.alias("copies"), taken.alias("taken")
-    )
+    ranked = with_ranks(rows, stripes)
+    return unpack(ranked, "source_size", "target", copies.alias("copies"), taken.alias("taken"))
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import flat_lists, ranges, slices_by_bytes
-from orderloom.llm.columns import ROW_COLUMNS, carry, concat_bytes, valid_text
+from orderloom.llm.columns import carry, concat_bytes, unpack, valid_text
 from orderloom.llm.packing_plan import Pattern, plan_patterns
 from orderloom.llm.ranking import count_stripes, with_ranks
 from orderloom.llm.vocabularies import Vocabulary
@@ -86,7 +86,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, seed: int = 0) -> Data
     sequence_id = F.col("first_sequence") + turn % sequences
     offset = F.col("first_offset") + F.call_function("div", turn, sequences) * F.col("slot_length")
     placed = with_ranks(rows, stripes).join(slots, fits)
-    return placed.select(ROW_COLUMNS, sequence_id.alias("sequence_id"), offset.alias("offset"))
+    return unpack(placed, sequence_id.alias("sequence_id"), offset.alias("offset"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

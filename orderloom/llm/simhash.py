@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import bk_trees
 from orderloom.llm.batches import as_lists, flat_lists, slices_by_size
 from orderloom.llm.buckets import in_shared_buckets, shard_of
-from orderloom.llm.columns import ROW_COLUMNS, carry, content_id, text_bytes
+from orderloom.llm.columns import carry, content_id, text_bytes, unpack
 from orderloom.llm.links import local_leaders, with_component_ids
 from orderloom.scratch import materialize, temporary_folder
 
@@ -68,7 +68,7 @@ def with_components(
         trees = materialize(_shard_trees(nodes, max_distance, tree_size, folder), folder)
         components = with_component_ids(nodes, _links(trees, max_distance, broadcast_nodes), folder)
         components = materialize(components.drop("first_id"), parent)
-    return rows.join(components, "node").select(ROW_COLUMNS, "component", "component_id")
+    return unpack(rows.join(components, "node"), "component", "component_id")
 
 
 def near_duplicate_groups(
@@ -101,7 +101,7 @@ def drop_near_duplicates(
         groups = with_components(prints, max_distance, parent=folder).groupBy("component")
         keepers = materialize(groups.agg(F.min("key").alias("key")).select("key"))
     distinct = carry(docs, [], key=key).dropDuplicates(["key"])
-    return distinct.join(keepers, "key", "left_semi").select(ROW_COLUMNS)
+    return unpack(distinct.join(keepers, "key", "left_semi"))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> bytes:

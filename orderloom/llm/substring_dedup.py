@@ -31,13 +31,13 @@ from orderloom.llm.batches import (
 )
 from orderloom.llm.buckets import in_shared_buckets, shard_of
 from orderloom.llm.columns import (
-    ROW_COLUMNS,
     between_spans,
     carry,
     concat_bytes,
     content_id,
     merged_spans,
     text_bytes,
+    unpack,
 )
 from orderloom.scratch import materialize, temporary_folder
 
@@ -77,8 +77,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = 1 << 1
         spans = materialize(spans, drop_shuffle_files=True)
     removed = F.coalesce("spans", F.array())
     kept = concat_bytes(between_spans(content, removed))
-    joined = rows.join(spans, "text_id", "left")
-    return joined.select(ROW_COLUMNS, removed.alias("removed"), kept.alias("kept"))
+    return unpack(rows.join(spans, "text_id", "left"), removed.alias("removed"), kept.alias("kept"))
 
 
 def _repeated_runs(
