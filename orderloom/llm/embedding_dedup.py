@@ -3,7 +3,8 @@
 Equal vectors are folded into one first. Buckets are counted on codes alone, and a vector moves only
 to buckets in which it has company. A large bucket is cut into shards that are compared two at a
 time, in tiles. A pair counts only in the lowest bucket that it shares, so tasks report counts and
-one link for each vector, never the pairs.
+one link for each vector, never the pairs. The pairs within a crowd of near copies are verified all
+at once, and only their pairs with outsiders reach the tiles.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import as_lists, flat_lists, group_borders, whole_groups
-from orderloom.llm.buckets import in_shared_buckets, shard_of
+from orderloom.llm.buckets import shard_of
 from orderloom.llm.columns import carry, unpack
 from orderloom.llm.cross_polytope import CrossPolytope, unit_vectors
+from orderloom.llm.crowds import find_crowds
 from orderloom.llm.links import local_leaders, with_component_ids
 from orderloom.scratch import materialize, temporary_folder
 
@@ -52,7 +54,11 @@ def with_near_duplicates(
 
     with temporary_folder(vectors.sparkSession) as folder:
         nodes = materialize(_hashed_nodes(usable, family), folder)
-        found = materialize(_verified(_tiles(nodes, shard_size, folder), threshold), folder)
+        buckets = materialize(_entries(nodes).groupBy(_BUCKET).count().where("count > 1"), folder)
+        crowded = _in_largest_bucket(nodes, buckets.where(F.col("count") > shard_size // 4))
+        crowds = materialize(find_crowds(crowded, _BUCKET, threshold, folder), folder)
+        tiles = _tiles(nodes, buckets, crowds, shard_size, folder)
+        found = materialize(_verified(tiles, threshold), folder).union(crowds)
         links = found.select(F.col("node").alias("a"), F.col("leader").alias("b"))
         members = nodes.select("node", "content", "copies", "first_id")
         members = with_component_ids(members, links, folder)
@@ -107,17 +113,51 @@ def _hashed_nodes(usable: DataFrame, family: CrossPolytope) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, shard_size: int, folder: str) -> DataFrame:
-    """Each vector once for every tile, a pair of shards of one bucket, that it is part of."""
-    entries = nodes.select("node", "label", "dimensions", F.explode("codes").alias("code"))
+def _entries(nodes: DataFrame, *more: str) -> DataFrame:
+    return nodes.select("node", *more, "label", "dimensions", F.explode("codes").alias("code"))
+
+
+def _in_largest_bucket(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The nodes that are in any of the buckets, with the ``code`` of their largest."""
+    largest = F.max(F.struct("count", "code"))["code"].alias("code")
+    return nodes.join(_entries(nodes).join(buckets, _BUCKET).groupBy("node").agg(largest), "node")
+
+
+def _tiles(
+    nodes: DataFrame, buckets: DataFrame, crowds: DataFrame, shard_size: int, folder: str
+) -> DataFrame:
+    """Each vector once for every tile, a pair of shards of one bucket, that it is part of.
+
+    A bucket's largest crowd is its core. Its shards come last, and are paired with the others only.
+    """
+    crowds = crowds.select("node", F.col("leader").alias("crowd"))
+    cores = (
+        _entries(nodes.join(crowds, "node"), "crowd")
+        .groupBy(*_BUCKET, "crowd")
+        .count()
+        .groupBy(_BUCKET)
+        .agg(F.max(F.struct("count", "crowd")).alias("core"))
+    )
+    inside = F.zeroifnull("core.count")
+    layouts = buckets.join(cores, _BUCKET, "left").select(
+        *_BUCKET,
+        F.col("core.crowd").alias("core_crowd"),
+        F.ceil(inside / shard_size).alias("inner"),
+        F.ceil((F.col("count") - inside) / shard_size).alias("outer"),
+    )
+    inner, outer, is_core = F.col("inner"), F.col("outer"), F.col("crowd") == F.col("core_crowd")
+    partners = F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + inner) - 1)
+    marked = nodes.join(crowds, "node", "left").withColumn("crowd", F.coalesce("crowd", "node"))
     return (
-        in_shared_buckets(entries, _BUCKET, shard_size, folder)
-        .select("node", "code", "shards", shard_of("node"))
-        .join(nodes.drop("content", "first_id"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        _entries(marked, "crowd")
+        .join(materialize(layouts.where(outer > 0), folder), _BUCKET)
+        .withColumn("shards", F.when(is_core, inner).otherwise(outer))
+        .withColumn("shard", shard_of("node") + F.when(is_core, outer).otherwise(0))
+        .join(nodes.select("node", "copies", "embedding", "codes"), "node")
+        .withColumn("other", F.explode(partners))
         .withColumn("low_shard", F.least("shard", "other"))
         .withColumn("high_shard", F.greatest("shard", "other"))
-        .drop("shards", "other")
+        .select(*_TILE, "shard", "node", "crowd", "copies", "embedding", "codes")
     )
 
 
@@ -153,6 +193,8 @@ def _verify_tile(
     left = np.flatnonzero(shards == tile["low_shard"][0].as_py())
     right = np.flatnonzero(shards == tile["high_shard"][0].as_py())
     linked = (vectors[left] @ vectors[right].T >= threshold) & (left[:, None] < right)
+    crowds = tile["crowd"].to_numpy()
+    linked &= crowds[left, None] != crowds[right]
     if linked.any():
         is_in = _lower_buckets(codes, tile["code"][0].as_py())
         linked &= is_in[left] @ is_in[right].T == 0

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from orderloom.llm import embedding_dedup
 from orderloom.llm.cross_polytope import CrossPolytope, rotate, unit_vectors
 from orderloom.llm.embedding_dedup import with_near_duplicates
 from tests.llm.helpers import by_id, frame, lowest_reachable, with_decoys
@@ -43,6 +44,19 @@ def test_a_hot_group_in_tiles_has_each_link_counted_once(spark, as_if_large):
     assert [row[-2:] for row in found] == [(low, low == own) for own, low in enumerate(lowest)]
 
 
+def test_a_third_of_all_rows_as_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    random, sent, verify = np.random.default_rng(3), [], embedding_dedup._verified
+    monkeypatch.setattr(
+        embedding_dedup, "_verified", lambda rows, at: sent.append(rows.count()) or verify(rows, at)
+    )
+    plain = unit_vectors(random.normal(size=(6000, 64)))
+    crowd = turned(np.tile(plain[0], (3000, 1)), 0.997, random)
+    found = outcome(spark, np.vstack([plain, crowd]), np.zeros(9000, int))
+
+    assert {row[-3:-1] for row in [found[0], *found[6000:]]} == {(3000, 0)}
+    assert not any(row.n_links for row in found[1:6000]) and sent[0] < 60 * len(crowd)
+
+
 @pytest.mark.parametrize("dimensions", [64, 200])
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, dimensions):
     random = np.random.default_rng(1)
