@@ -1,6 +1,7 @@
 """Folder operations on whichever file system Spark is set up to reach (HDFS, S3, local...)."""
 
 import posixpath
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,11 +37,12 @@ def size(spark: SparkSession, path: str) -> int:
 
 def names(spark: SparkSession, folder: str) -> list[str]:
     """A folder's entries, without the markers and checksums that Spark hides; [] if missing."""
-    system, entry = _resolve(spark, folder)
-    if not system.exists(entry):
-        return []
-    found = (status.getPath().getName() for status in system.listStatus(entry))
-    return sorted(name for name in found if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def any_name(spark: SparkSession, folder: str) -> str | None:
+    """One of a folder's ``names``, or None if it has none. The listing stops at the first."""
+    return next(_visible_names(spark, folder), None)
 
 
 def create(spark: SparkSession, folder: str) -> None:
@@ -80,6 +82,16 @@ def remove(spark: SparkSession, folder: str) -> None:
     system.delete(entry, True)
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, entry = _resolve(spark, folder)
+    if system.exists(entry):
+        entries = system.listStatusIterator(entry)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

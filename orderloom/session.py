@@ -1,8 +1,7 @@
 """Spark sessions and their settings."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +22,8 @@ def build_session(
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a private copy of their session, which alone has the given settings.
 
-    Whatever is run on the result sees the settings; other users of the session never do.
+    Whatever is run on the result sees the settings; other users of the session never do. A stream
+    started from it is listed by that copy, not by the caller's ``spark.streams``.
     """
     spark = rows.sparkSession
     private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
@@ -35,17 +35,3 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         return private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
-
-
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a setting for one block, and leave the caller's session as it was."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom import folders
 from orderloom.schemas import MESSAGE_SCHEMA, check_message_schema
 from orderloom.scratch import materialize, temporary_folder
-from orderloom.session import session_setting
+from orderloom.session import with_settings
 from orderloom.sources.file_streams import stream_files
 
 Offsets = Mapping[int, int]
@@ -62,13 +62,12 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send key and value from all executors; returns once the brokers have confirmed them."""
         options = {"kafka.acks": "all", **self.options, "topic": self.name}
-        writer = _as_bytes(messages).write.format(_CONNECTOR).options(**options).mode("append")
         # The connector's older batch writer runs the rows outside their query, so metrics that a
         # caller observes on them would never arrive.
         spark = messages.sparkSession
         others = [name for name in spark.conf.get(_OLDER_SOURCES).split(",") if name != _CONNECTOR]
-        with session_setting(spark, _OLDER_SOURCES, ",".join(others)):
-            writer.save()
+        rows = with_settings(_as_bytes(messages), {_OLDER_SOURCES: ",".join(others)})
+        rows.write.format(_CONNECTOR).options(**options).mode("append").save()
 
     def check_retained(self, start: Offsets) -> None:
         """Nothing to check ahead: the connector raises when it meets a lost offset."""
@@ -140,7 +139,7 @@ class FolderTopic:
             }
         )
         with temporary_folder(self.spark) as folder:
-            if folders.names(self.spark, self.folder):
+            if folders.any_name(self.spark, self.folder):
                 ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end"))
                 numbered = numbered.join(materialize(ends, folder), "partition", "left")
                 numbered = numbered.withColumn("offset", F.col("offset") + F.zeroifnull("end"))
@@ -161,7 +160,7 @@ class FolderTopic:
             raise LostOffsets(f"{self.name} has lost offsets (partition: how many): {lost}")
 
     def _check_files(self) -> None:
-        if folders.names(self.spark, self.folder):
+        if folders.any_name(self.spark, self.folder):
             files = self.spark.read.options(**self.options).parquet(self.folder)
             check_message_schema(files.schema)
 

@@ -60,5 +60,4 @@ def start_hot_keys(
     def store(batch: DataFrame, _batch_id: int) -> None:
         own_folders.note(table.name, table.replace(hot_keys(batch)))
 
-    with small_state(topic.spark):
-        return settings.for_each_batch(sketches, store, "complete")
+    return settings.for_each_batch(small_state(sketches), store, "complete")

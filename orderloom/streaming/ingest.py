@@ -136,5 +136,4 @@ def start_deduplicated_ingest(
         .where(is_first_nearby.asNondeterministic()("digest"))
         .dropDuplicates(["digest"])
     )
-    with state_on_disk(topic.spark):
-        return append_stream(order_lines(first_copies), table, settings)
+    return append_stream(state_on_disk(order_lines(first_copies)), table, settings)

@@ -2,14 +2,13 @@
 
 import uuid
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom import folders
-from orderloom.session import session_setting
+from orderloom.session import with_settings
 
 BatchStep = Callable[[DataFrame, int], None]
 """What a job does with the rows and the number of one micro-batch."""
@@ -74,20 +73,19 @@ class StreamSettings:
         return folders.join(self.checkpoint, "backlog")
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Queries started in this block keep their state in RocksDB instead of the executors' heap.
+def state_on_disk(rows: DataFrame) -> DataFrame:
+    """The stream, set to keep its state in RocksDB instead of the executors' heap.
 
     A store that the session has chosen itself is respected.
     """
-    return session_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, None) or _ROCKSDB)
+    chosen = rows.sparkSession.conf.get(_STATE_STORE, None)
+    return with_settings(rows, {_STATE_STORE: chosen or _ROCKSDB})
 
 
-def small_state(
-    spark: SparkSession, partitions: int = FEW_PARTITIONS
-) -> AbstractContextManager[None]:
-    """Aggregations started in this block keep their state in few partitions.
+def small_state(rows: DataFrame, partitions: int = FEW_PARTITIONS) -> DataFrame:
+    """The streaming aggregation, set to keep its state in few partitions.
 
     That suits few groups on any cluster: tasks send only their subtotals, and each partition costs
     a commit in every micro-batch. A checkpoint keeps the number that it started with.
     """
-    return session_setting(spark, "spark.sql.shuffle.partitions", str(partitions))
+    return with_settings(rows, {"spark.sql.shuffle.partitions": str(partitions)})

@@ -92,14 +92,14 @@ def _claim_stream_log(table: Table, location: str, settings: StreamSettings) ->
     claim = folders.join(_inbox_folder(table, settings), _OWNS_LOG)
     resuming = settings.has_progress(spark)
     if folders.exists(spark, stream_log(location)):
-        starts_over = not resuming and folders.names(spark, stream_log(location))
+        starts_over = not resuming and folders.any_name(spark, stream_log(location))
         if starts_over or not folders.exists(spark, claim):
             raise ForeignCheckpoint(
                 f"{table.name} was written under another checkpoint and would skip input; "
                 "resume that checkpoint, use a new table, or compact this one first"
             )
         return True
-    if resuming or folders.names(spark, location):
+    if resuming or folders.any_name(spark, location):
         return False
     folders.create(spark, claim)
     return True

@@ -54,5 +54,5 @@ def start_product_totals(
 def _mirror(
     totals: DataFrame, stored: KeyedTable, settings: StreamSettings, state_partitions: int
 ) -> StreamingQuery:
-    with small_state(totals.sparkSession, state_partitions):
-        return settings.for_each_batch(totals, lambda changed, _: stored.upsert(changed), "update")
+    totals = small_state(totals, state_partitions)
+    return settings.for_each_batch(totals, lambda changed, _: stored.upsert(changed), "update")

@@ -3,6 +3,7 @@
 import datetime
 import json
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -194,6 +195,16 @@ class Log:
         self._next_offset += len(messages)
 
 
+@contextmanager
+def session_setting(spark, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def local_path(folder: str) -> Path:
     return Path(folder.removeprefix("file:"))
 

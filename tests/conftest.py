@@ -5,8 +5,8 @@ from contextlib import contextmanager
 import pytest
 
 from orderloom.plans.workspace import Workspace
-from orderloom.session import build_session, session_setting
-from tests.builders import Log, write_dataset
+from orderloom.session import build_session
+from tests.builders import Log, session_setting, write_dataset
 from tests.odd_data import write_odd_dataset
 
 

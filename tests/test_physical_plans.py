@@ -7,7 +7,7 @@ import pytest
 from orderloom.operators import log_health, orders, payloads, sales
 from orderloom.plans import tables
 from orderloom.plans.workspace import Dataset
-from orderloom.session import session_setting
+from tests.builders import session_setting
 
 
 @pytest.fixture

@@ -1,19 +1,18 @@
 """Intermediate results go to the cluster's shared folder, and settings are left as they were."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from orderloom import scratch
-from orderloom.session import session_setting
+from orderloom.streaming import hot_keys, ingest, totals
+from tests.builders import message, order, session_setting
 
 
 def session_without_shared_folder(master: str) -> SimpleNamespace:
-    chosen = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
@@ -35,11 +34,18 @@ def test_only_a_local_session_falls_back_to_a_local_folder():
         scratch.shared_folder(session_without_shared_folder("yarn"))
 
 
-@pytest.mark.parametrize(
-    "name", ["spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"]
-)
-def test_a_setting_is_restored_after_a_failure(spark, name):
-    before = spark.conf.get(name, None)
-    with pytest.raises(KeyError), session_setting(spark, name, "3"):
-        raise KeyError
-    assert spark.conf.get(name, None) == before
+def test_jobs_that_start_side_by_side_never_change_the_callers_settings(spark, log, work):
+    jobs = [totals.start_hourly_revenue, hot_keys.start_hot_keys, ingest.start_deduplicated_ingest]
+    log.send(message(order()))
+
+    def state_partitions(job):
+        query = job(log.topic, work.table(job.__name__), work.stream_settings(job.__name__))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numShufflePartitions
+
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"), ThreadPoolExecutor() as pool:
+        before = spark.conf.getAll
+        runs = [pool.submit(state_partitions, job) for job in jobs]
+        while not all(run.done() for run in runs):
+            assert spark.conf.getAll == before
+        assert [run.result() for run in runs] == [8, 8, 3] and spark.conf.getAll == before
