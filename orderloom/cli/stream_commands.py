@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.cli import options
 from orderloom.sources.topics import Topic
-from orderloom.streaming import archive, backlog, bursts, ingest, sessions, totals, upserts
+from orderloom.streaming import archive, bursts, ingest, sessions, totals, upserts
 from orderloom.streaming.hot_keys import start_hot_keys
 from orderloom.streaming.publisher import start_publisher
-from orderloom.streaming.settings import StreamSettings
 
 _DERIVED_TABLES = {
     "archive": archive.start_archive,
@@ -54,32 +53,31 @@ def register(add_command: options.AddCommand) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    table = options.table_of(spark, args)
-
-    def start(topic: Topic, settings: StreamSettings) -> StreamingQuery:
-        if args.add_fields:
-            return ingest.start_widened_ingest(topic, table, settings, args.add_fields)
-        if args.drop_resent:
-            return ingest.start_deduplicated_ingest(topic, table, settings)
-        if args.latest_only:
-            versions = options.table_of(spark, args, "_latest")
-            return upserts.start_order_upserts(topic, table, versions, settings)
-        if args.ledger:
-            ledger = options.table_of(spark, args, "_ledger")
-            return ingest.start_logged_ingest(topic, table, ledger, settings)
-        if args.quarantine:
-            quarantine = options.table_of(spark, args, "_quarantine")
-            return ingest.start_quarantined_ingest(topic, table, quarantine, settings)
-        if args.take_over:
-            commits, consumer = args.take_over
-            return ingest.start_takeover(topic, table, settings, spark.table(commits), consumer)
-        return ingest.start_ingest(topic, table, settings)
-
-    topic, settings = options.topic_of(spark, args), options.settings_of(args)
-    if args.max_messages is None:
-        start(topic, settings).awaitTermination()
-    else:
-        backlog.run_rate_limited(start, topic, settings, args.max_messages)
+    topic = options.topic_of(spark, args)
+    if args.max_messages is not None:
+        topic = topic.limited(args.max_messages)
+    _start_ingest(spark, topic, args).awaitTermination()
+
+
+def _start_ingest(spark: SparkSession, topic: Topic, args: Namespace) -> StreamingQuery:
+    table, settings = options.table_of(spark, args), options.settings_of(args)
+    if args.add_fields:
+        return ingest.start_widened_ingest(topic, table, settings, args.add_fields)
+    if args.drop_resent:
+        return ingest.start_deduplicated_ingest(topic, table, settings)
+    if args.latest_only:
+        versions = options.table_of(spark, args, "_latest")
+        return upserts.start_order_upserts(topic, table, versions, settings)
+    if args.ledger:
+        ledger = options.table_of(spark, args, "_ledger")
+        return ingest.start_logged_ingest(topic, table, ledger, settings)
+    if args.quarantine:
+        quarantine = options.table_of(spark, args, "_quarantine")
+        return ingest.start_quarantined_ingest(topic, table, quarantine, settings)
+    if args.take_over:
+        commits, consumer = args.take_over
+        return ingest.start_takeover(topic, table, settings, spark.table(commits), consumer)
+    return ingest.start_ingest(topic, table, settings)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:

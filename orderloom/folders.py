@@ -35,6 +35,14 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(entry).getLength()
 
 
+def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set when a file was last modified, in seconds since the epoch; not every store allows it."""
+    system, entry = _resolve(spark, path)
+    system.setTimes(entry, seconds * 1000, -1)
+    if system.getFileStatus(entry).getModificationTime() != seconds * 1000:
+        raise OSError(f"the store of {path} doesn't let modification times be set")
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """A folder's entries, without the markers and checksums that Spark hides; [] if missing."""
     return sorted(_visible_names(spark, folder))

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from orderloom.operators import loading, orders
 from orderloom.plans.workspace import ORDER_TOPIC, Dataset, Workspace
 from orderloom.schemas import LINE_COLUMNS
-from orderloom.streaming import archive, backlog, ingest, views
+from orderloom.sources.topics import DEFAULT_MAX_MESSAGES, FolderTopic
+from orderloom.streaming import archive, ingest, views
 from orderloom.streaming.sinks import append_stream
 
+# A trigger so rare that a query runs its first micro-batch and then only waits.
+_AFTER_THE_FIRST_NEVER = "36500 days"
+
 
 def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order topic into a new table, one row per line item, and read that table."""
@@ -29,16 +33,18 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark)
     table, settings = work.table("order_lines"), work.stream_settings("ingest")
-    topic = Dataset(spark, data_dir).order_topic(spread=False)
-    most_messages = max(1, topic.read().count() * 2 // 3)
-    for max_batches in (1, None, None):
-        backlog.run_rate_limited(
-            lambda paced, running: ingest.start_ingest(paced, table, running),
-            topic,
-            settings,
-            most_messages,
-            max_batches,
-        )
+    topic = Dataset(spark, data_dir).order_topic()
+    paced = _paced_copy(topic, work, max(1, topic.read().count() * 2 // 3))
+
+    one_batch = replace(settings, until_caught_up=False, interval=_AFTER_THE_FIRST_NEVER)
+    first_run = ingest.start_ingest(paced, table, one_batch)
+    try:
+        while not first_run.lastProgress and "next trigger" not in first_run.status["message"]:
+            first_run.awaitTermination(0.02)
+    finally:
+        first_run.stop()
+    for _ in range(2):
+        ingest.start_ingest(paced, table, settings).awaitTermination()
     return table.read()
 
 
@@ -46,13 +52,10 @@ def ingest_rate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest at most a tenth of the topic per micro-batch, and list what each batch took."""
     work = Workspace(spark)
     table, ledger = work.table("order_lines"), work.table("batch_ledger")
-    topic = Dataset(spark, data_dir).order_topic(spread=False)
-    backlog.run_rate_limited(
-        lambda paced, running: ingest.start_logged_ingest(paced, table, ledger, running),
-        topic,
-        work.stream_settings("ingest"),
-        max(backlog.DEFAULT_MAX_MESSAGES, math.ceil(topic.read().count() / 10)),
-    )
+    topic = Dataset(spark, data_dir).order_topic()
+    limit = max(DEFAULT_MAX_MESSAGES, math.ceil(topic.read().count() / 10))
+    paced, settings = _paced_copy(topic, work, limit), work.stream_settings("ingest")
+    ingest.start_logged_ingest(paced, table, ledger, settings).awaitTermination()
     return ledger.read()
 
 
@@ -61,7 +64,7 @@ def ingest_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark)
     table = work.table("order_lines")
     ingest.start_takeover(
-        replace(data.order_topic_for_catching_up(), fail_on_data_loss=False),
+        replace(data.order_topic(), fail_on_data_loss=False),
         table,
         work.stream_settings("takeover"),
         data.read("offset_commits"),
@@ -98,7 +101,7 @@ def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame
     """Ingest the order topic so that a message sent again unchanged is stored only once."""
     work = Workspace(spark)
     table, settings = work.table("order_lines"), work.stream_settings("ingest")
-    topic = Dataset(spark, data_dir).order_topic(spread=False)
+    topic = Dataset(spark, data_dir).order_topic()
     ingest.start_deduplicated_ingest(topic, table, settings).awaitTermination()
     return table.read()
 
@@ -191,3 +194,9 @@ def flatten_orders_with_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     views.offer_orders_view(Dataset(spark, data_dir).order_topic().read(), orders_view)
     views.derive_view(spark, items_view, views.ITEMS_OF_ORDERS, orders_view)
     return views.derive_view(spark, lines_view, views.LINES_OF_ITEMS, items_view)
+
+
+def _paced_copy(topic: FolderTopic, work: Workspace, max_messages: int) -> FolderTopic:
+    """An export may be a single file, so lay it out with a file for each core and micro-batch."""
+    per_file = max(1, max_messages // topic.spark.sparkContext.defaultParallelism)
+    return topic.copy_in_order(work.folder("topic"), per_file).limited(max_messages)

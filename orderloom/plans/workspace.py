@@ -18,8 +18,6 @@ from orderloom.streaming.settings import StreamSettings
 
 ORDER_TOPIC = "shop_orders"
 
-# The bytes of a file that Spark gives one task by default: at least, and at most.
-_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 << 20, 128 << 20
 _INPUT_BYTES_PER_BUCKET = 256 << 20
 
 
@@ -65,25 +63,15 @@ class Dataset:
         options = steady_batches(self._spark)
         return FolderTopic(self._spark, None, self.path("order_messages"), options)
 
-    def order_topic(self, spread: bool = True) -> FolderTopic:
-        """The order topic. ``spread`` lets all cores parse it even if it is too small to split."""
-        topic = replace(self.log(), name=ORDER_TOPIC)
-        return self._spread_below(_SMALLEST_SPLIT // 2, topic) if spread else topic
-
-    def order_topic_for_catching_up(self) -> FolderTopic:
-        """The order topic for a job that reads only its end, which may lie in very few splits."""
-        return self._spread_below(_LARGEST_SPLIT, self.order_topic(spread=False))
+    def order_topic(self) -> FolderTopic:
+        """The order topic."""
+        return replace(self.log(), name=ORDER_TOPIC)
 
     def buckets_for(self, name: str) -> int:
         """How many buckets suit a keyed table that is derived from an export."""
         wanted = folders.size(self._spark, self.path(name)) // _INPUT_BYTES_PER_BUCKET + 1
         return min(wanted, DEFAULT_BUCKETS)
 
-    def _spread_below(self, bytes_per_core: int, topic: FolderTopic) -> FolderTopic:
-        cores = self._spark.sparkContext.defaultParallelism
-        is_small = folders.size(self._spark, topic.folder) < cores * bytes_per_core
-        return replace(topic, spread_over=cores) if is_small else topic
-
 
 class Workspace:
     """A new folder below the cluster's shared one, for the tables and checkpoints of one run."""

@@ -1,14 +1,18 @@
 """Topics of a keyed message log: on Kafka, or as Parquet files with the same seven columns."""
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from itertools import chain
+import operator
+import re
+import time
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import folders
+from orderloom.functions.conditions import any_of
 from orderloom.schemas import MESSAGE_SCHEMA, check_message_schema
 from orderloom.scratch import materialize, temporary_folder
 from orderloom.session import with_settings
@@ -17,6 +21,8 @@ from orderloom.sources.file_streams import stream_files
 Offsets = Mapping[int, int]
 """An offset for each partition. A partition that isn't named is read without that bound."""
 
+DEFAULT_MAX_MESSAGES = 50
+
 _CONNECTOR = "kafka"
 _OLDER_SOURCES = "spark.sql.sources.useV1SourceList"
 # Without such a bound, the connector reads a whole partition in one task, however hot it is.
@@ -69,6 +75,10 @@ class KafkaTopic:
         rows = with_settings(_as_bytes(messages), {_OLDER_SOURCES: ",".join(others)})
         rows.write.format(_CONNECTOR).options(**options).mode("append").save()
 
+    def limited(self, max_messages: int = DEFAULT_MAX_MESSAGES) -> "KafkaTopic":
+        """The same topic, whose streams take at most ``max_messages`` per micro-batch."""
+        return replace(self, max_messages_per_batch=_checked_limit(max_messages))
+
     def check_retained(self, start: Offsets) -> None:
         """Nothing to check ahead: the connector raises when it meets a lost offset."""
 
@@ -145,6 +155,30 @@ class FolderTopic:
                 numbered = numbered.withColumn("offset", F.col("offset") + F.zeroifnull("end"))
             numbered.select(MESSAGE_SCHEMA.names).write.mode("append").parquet(self.folder)
 
+    def limited(self, max_messages: int = DEFAULT_MAX_MESSAGES) -> "FolderTopic":
+        """The same topic, whose streams take at most ``max_messages`` per micro-batch.
+
+        Spark's file source takes whole files, oldest first, and remembers each one, so no message
+        is lost however files arrive. A batch gets as many as fit if all are as large as today's
+        largest. Where one file is too large already, limit a ``copy_in_order`` instead.
+        """
+        files = replace(self, spread_over=None).read().groupBy("_metadata.file_path").count()
+        largest = files.agg(F.max("count")).first()[0] or 1
+        if largest > _checked_limit(max_messages):
+            raise ValueError(f"a file of {self.folder} has {largest} messages; copy it in order")
+        options = {key: value for key, value in self.options.items() if key != "maxBytesPerTrigger"}
+        return replace(self, options=options | {"maxFilesPerTrigger": str(max_messages // largest)})
+
+    def copy_in_order(self, folder: str, messages_per_file: int) -> "FolderTopic":
+        """Copy the topic to a new folder, in bounded files that streams take in offset order."""
+        position = ["topic", "partition", "offset"]
+        ordered = self.read().repartitionByRange(*position).sortWithinPartitions(*position)
+        ordered.write.option("maxRecordsPerFile", _checked_limit(messages_per_file)).parquet(folder)
+        files = sorted(folders.names(self.spark, folder), key=_task_and_number)
+        for age, name in enumerate(files, int(time.time()) - len(files)):
+            folders.set_modified(self.spark, folders.join(folder, name), age)
+        return replace(self, folder=folder)
+
     def check_retained(self, start: Offsets) -> None:
         """Raise if offsets from ``start`` on are missing, unless data loss is tolerated."""
         if not (self.fail_on_data_loss and start):
@@ -168,15 +202,12 @@ class FolderTopic:
         return {"ignoreMissingFiles": str(not self.fail_on_data_loss).lower(), **self.options}
 
     def _select(self, messages: DataFrame, start: Offsets | None, end: Offsets | None) -> DataFrame:
-        offset = F.col("offset")
         if self.name is not None:
             messages = messages.where(F.col("topic") == self.name)
         if start:
-            first = _offset_of_partition(start)
-            messages = messages.where(first.isNull() | (offset >= first))
+            messages = messages.where(_within(start, operator.ge))
         if end:
-            stop = _offset_of_partition(end)
-            messages = messages.where(stop.isNull() | (offset < stop))
+            messages = messages.where(_within(end, operator.lt))
         if self.spread_over:
             messages = messages.repartition(self.spread_over, "partition", "offset")
         return messages.select(MESSAGE_SCHEMA.names)
@@ -189,6 +220,26 @@ def _as_bytes(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
 
 
+def _checked_limit(messages: int) -> int:
+    if messages < 1:
+        raise ValueError("a limit must be at least 1 message")
+    return messages
+
+
+def _task_and_number(file_name: str) -> tuple[int, ...]:
+    """Which task of a write made a file, and how many files it had made before."""
+    return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", file_name).groups()))
+
+
+def _within(bounds: Offsets, holds: Callable[[Column, int], Column]) -> Column:
+    """Offset bounds as plain comparisons, which reach the Parquet scan."""
+    partition, offset = F.col("partition"), F.col("offset")
+    bounded = [(partition == number) & holds(offset, bound) for number, bound in bounds.items()]
+    named = sorted(bounds)
+    gaps = [partition.between(a + 1, b - 1) for a, b in pairwise(named) if b > a + 1]
+    return any_of([*bounded, *gaps, partition < named[0], partition > named[-1]])
+
+
 def _offset_of_partition(offsets: Offsets) -> Column:
     entries = ((F.lit(p), F.lit(offset).cast("bigint")) for p, offset in offsets.items())
     return F.try_element_at(F.create_map(*chain.from_iterable(entries)), F.col("partition"))

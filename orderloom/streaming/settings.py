@@ -42,8 +42,6 @@ class StreamSettings:
 
     def writer(self, rows: DataFrame, output_mode: str = "append") -> DataStreamWriter:
         """A writer for the stream with everything set but the destination."""
-        if folders.exists(rows.sparkSession, self.backlog_folder()):
-            raise ValueError(f"{self.checkpoint} is rate-limited; another run would repeat rows")
         writer = (
             rows.writeStream.queryName(self.name)
             .outputMode(output_mode)
@@ -68,10 +66,6 @@ class StreamSettings:
         holder = folders.join(self.checkpoint, "identity")
         return folders.lasting_name(spark, holder, uuid.uuid4().hex)
 
-    def backlog_folder(self) -> str:
-        """Where a rate-limited run over a folder topic keeps its slices and its own checkpoint."""
-        return folders.join(self.checkpoint, "backlog")
-
 
 def state_on_disk(rows: DataFrame) -> DataFrame:
     """The stream, set to keep its state in RocksDB instead of the executors' heap.

@@ -1,26 +1,23 @@
 """Micro-batches of bounded size over a topic kept in a folder."""
 
 from collections import Counter
-from dataclasses import replace
 
 import pytest
 
-from orderloom.streaming.backlog import run_rate_limited
-from orderloom.streaming.ingest import start_ingest, start_logged_ingest
-from tests.builders import forget_last_commit, line, lines_frame, message, order
+from orderloom.plans import ingest as plans
+from orderloom.sources.topics import LostOffsets
+from orderloom.streaming import ingest
+from tests.builders import commit, forget_last_commit, frame, line, lines_frame, message, order
 from tests.comparing import order_ids
 
 
 @pytest.fixture
-def batch_sizes(log, work, table, settings):
-    """Runs the ingest with the given limits; returns the sizes of all its batches so far."""
+def batch_sizes(work, table, settings):
+    """Runs the ingest on a topic; returns the sizes of all its batches so far."""
     ledger = work.table("ledger")
 
-    def start(topic, running):
-        return start_logged_ingest(topic, table, ledger, running)
-
-    def run(**limits):
-        run_rate_limited(start, log.topic, settings, **limits)
+    def run(topic):
+        ingest.start_logged_ingest(topic, table, ledger, settings).awaitTermination()
         sizes = Counter()
         for entry in sorted(ledger.read().collect()):
             sizes[entry.batch_no] += entry.messages
@@ -29,53 +26,69 @@ def batch_sizes(log, work, table, settings):
     return run
 
 
-def test_a_batch_takes_fifty_messages_by_default_however_sparse_they_are(log, table, batch_sizes):
+def send_singly(log, order_numbers):
+    for number in order_numbers:
+        log.send(message(order(number)))
+
+
+def test_a_batch_takes_fifty_messages_by_default_however_sparse_they_are(
+    log, work, table, batch_sizes
+):
     log.send(*[message(order(n), partition=n % 60, offset=n**5) for n in range(120)])
 
-    assert batch_sizes() == [50, 50, 20]
+    assert batch_sizes(log.topic.copy_in_order(work.folder("copy"), 10).limited()) == [50, 50, 20]
     assert order_ids(table) == list(range(120))
 
 
-def test_a_stopped_run_goes_on_with_leftovers_and_then_new_messages(log, table, batch_sizes):
-    log.send(*[message(order(n)) for n in range(5)])
-    assert batch_sizes(max_messages=3, max_batches=1) == [3]
-    assert order_ids(table) == [0, 1, 2]
-
-    log.send(message(order(5)), message(order(6), partition=1))
-    assert batch_sizes(max_messages=3) == batch_sizes(max_messages=3) == [3, 2, 2]
-    assert order_ids(table) == list(range(7))
+def test_a_late_file_with_lower_offsets_is_stored(log, table, batch_sizes):
+    log.send(message(order(2), offset=11))
+    assert batch_sizes(log.topic.limited(3)) == [1]
+    log.send(message(order(1), offset=10))
+    assert batch_sizes(log.topic.limited(3)) == batch_sizes(log.topic.limited(3)) == [1, 1]
+    assert order_ids(table) == [1, 2]
 
 
-def test_a_slice_that_was_written_but_not_checkpointed_counts_once(
+def test_a_batch_that_was_written_but_not_checkpointed_counts_once(
     log, table, settings, batch_sizes
 ):
-    log.send(*[message(order(n)) for n in range(3)])
-    batch_sizes(max_messages=2, max_batches=0)
-    batch_sizes(max_messages=2, max_batches=1)
+    send_singly(log, range(3))
+    batch_sizes(log.topic.limited(2))
     forget_last_commit(settings)
+    send_singly(log, range(3, 6))
 
-    assert batch_sizes(max_messages=2) == [2, 1]
-    assert order_ids(table) == [0, 1, 2]
+    assert batch_sizes(log.topic.limited(2)) == [2, 1, 2, 1]
+    assert order_ids(table) == list(range(6))
 
 
 @pytest.mark.parametrize("limited_first", [True, False])
-def test_a_checkpoint_stays_with_or_without_its_limit(spark, log, table, settings, limited_first):
-    def run(limited):
-        if limited:
-            run_rate_limited(lambda t, s: start_ingest(t, table, s), log.topic, settings)
-        else:
-            start_ingest(log.topic, table, settings).awaitTermination()
-
+def test_a_checkpoint_goes_on_with_or_without_a_limit(spark, log, table, settings, limited_first):
     table.create(lines_frame(spark, [line(0)]))
-    log.send(message(order(1)))
-    run(limited_first)
-    with pytest.raises(ValueError, match="would repeat rows"):
-        run(not limited_first)
-    assert order_ids(table) == [0, 1]
+    for first, limited in [(1, limited_first), (3, not limited_first)]:
+        send_singly(log, [first, first + 1])
+        topic = log.topic.limited(1) if limited else log.topic
+        ingest.start_ingest(topic, table, settings).awaitTermination()
+    assert order_ids(table) == list(range(5))
+
+
+def test_lost_offsets_are_an_error_under_a_limit_too(spark, log, table, settings):
+    log.send(message(order(1), offset=10))
+    saved = frame(spark, "offset_commits", [commit(1, 0, 4)])
+    with pytest.raises(LostOffsets):
+        ingest.start_takeover(log.topic.limited(), table, settings, saved, "order_ingest")
+
+
+def test_the_restart_plan_really_stops_with_input_unread(spark, sample_dir, monkeypatch):
+    runs, start = [], ingest.start_ingest
+    monkeypatch.setattr(ingest, "start_ingest", lambda *job: runs.append(start(*job)) or runs[-1])
+    plans.ingest_restart_after_stop(spark, sample_dir)
+
+    taken = [sum(batch.numInputRows for batch in run.recentProgress) for run in runs]
+    assert [count > 0 for count in taken] == [True, True, False]
 
 
-def test_limits_that_cannot_be_kept_are_refused(log, settings):
+def test_limits_that_cannot_be_kept_are_refused(log):
     with pytest.raises(ValueError, match="at least 1"):
-        run_rate_limited(pytest.fail, log.topic, settings, max_messages=0)
-    with pytest.raises(ValueError, match="maxBytesPerTrigger"):
-        run_rate_limited(pytest.fail, log.topic, replace(settings, until_caught_up=False))
+        log.topic.limited(0)
+    log.send(*[message(None)] * 3)
+    with pytest.raises(ValueError, match="has 3 messages"):
+        log.topic.limited(2)

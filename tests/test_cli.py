@@ -64,7 +64,8 @@ def test_from_files_to_a_tidy_table(run, files, table):
 )
 def test_ingest_variants(spark, run, log, table, variant, stored, companion):
     frame(spark, "offset_commits", [commit(1, 0, 1)]).createOrReplaceTempView("saved")
-    log.send(message(order(1)), message(order(1)), message(None))
+    log.send(message(order(1)), message(order(1)))
+    log.send(message(None))
 
     run("ingest", TOPIC, TABLE, STREAM, variant)
     assert order_ids(table) == stored

@@ -11,7 +11,6 @@ from orderloom.operators.publishing import PublishCounts, publish_lines
 from orderloom.schemas import MESSAGE_SCHEMA
 from orderloom.sources import topics
 from orderloom.sources.topics import KafkaTopic
-from orderloom.streaming.backlog import run_rate_limited
 from orderloom.streaming.sinks import append_stream
 from tests.builders import file_lines, frame, order
 
@@ -73,10 +72,8 @@ def topic(spark, monkeypatch):
 
 
 def test_a_stream_starts_at_the_earliest_offsets_with_its_rate_limit(topic, table, settings):
-    def start(limited, running):
-        return append_stream(limited.stream(), table, running)
-
-    run_rate_limited(start, replace(topic, fail_on_data_loss=False), settings)
+    limited = replace(topic, fail_on_data_loss=False).limited()
+    append_stream(limited.stream(), table, settings).awaitTermination()
     assert json.loads(table.read().first().value) == CONNECTION | {
         "subscribe": "orders",
         "startingoffsets": "earliest",

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from orderloom.operators import log_health, orders, payloads, sales
-from orderloom.plans import tables
+from orderloom.plans import ingest, tables
 from orderloom.plans.workspace import Dataset
-from tests.builders import session_setting
+from orderloom.streaming.ingest import start_takeover
+from tests.builders import commit, frame, message, order, session_setting
 
 
 @pytest.fixture
@@ -22,15 +23,15 @@ def plan_of(spark, capsys):
 
 @pytest.fixture
 def messages(spark, sample_dir):
-    return Dataset(spark, sample_dir).order_topic(spread=False).read()
+    return Dataset(spark, sample_dir).order_topic().read()
 
 
 def parses_of_the_value(plan: str) -> int:
     return len(re.findall(r"cast\(value#\d+ as string\)", plan))
 
 
-def test_flattening_is_one_pruned_scan_without_shuffle_or_python(messages, plan_of):
-    plan = plan_of(orders.order_lines(messages))
+def test_flattening_is_one_pruned_scan_without_shuffle_or_python(spark, sample_dir, plan_of):
+    plan = plan_of(ingest.flatten_orders(spark, sample_dir))
 
     assert "ReadSchema: struct<value:binary,topic:string>" in plan
     assert "EqualTo(topic,shop_orders)" in plan
@@ -63,3 +64,25 @@ def test_counting_reads_no_column(spark, sample_dir, plan_of):
 def test_best_sellers_are_cut_to_the_top_before_they_meet_by_state(spark, sample_dir, plan_of):
     plan = plan_of(sales.best_sellers(Dataset(spark, sample_dir).stored_lines()))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_a_range_of_offsets_reaches_the_scan(log, plan_of):
+    log.send(message(order()))
+    plan = plan_of(orders.order_lines(log.topic.read({0: 5, 3: 7}, {0: 9})))
+
+    pushed = re.search("PushedFilters: .*", plan)[0]
+    assert "And(EqualTo(partition,3),GreaterThanOrEqual(offset,7))" in pushed
+    assert "And(EqualTo(partition,0),LessThan(offset,9))" in pushed
+
+
+def test_a_takeover_skips_the_files_before_its_offsets(spark, log, table, settings):
+    for _ in range(3):
+        log.send(*[message(order())] * 100)
+    saved = frame(spark, "offset_commits", [commit(1, 0, 250)])
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        query = start_takeover(log.topic, table, settings, saved, "order_ingest")
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False)
+
+    assert "And(EqualTo(partition,0),GreaterThanOrEqual(offset,250))" in plan
+    assert (query.lastProgress.numInputRows, table.read().count()) == (100, 50)
