@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from orderloom.sources.file_streams import steady_batches
+from orderloom.sources.keyed_tables import KeyedTable, is_keyed
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from orderloom.streaming.settings import StreamSettings
@@ -57,7 +58,9 @@ def table_of(spark: SparkSession, args: Namespace, suffix: str = "") -> Table:
 def existing_table(spark: SparkSession, args: Namespace) -> Table:
     """Like ``table_of``, but finds the table again if the catalog has forgotten it between runs."""
     table = table_of(spark, args)
-    if table.folder and not table.exists():
+    if is_keyed(table):
+        KeyedTable.reopen(table)
+    elif table.folder and not table.exists():
         table.attach(table.folder)
     return table
 

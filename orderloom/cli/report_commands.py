@@ -8,12 +8,13 @@ from orderloom.cli import options
 from orderloom.models import demand, repeat_orders, segments, suggestions, unusual_orders
 from orderloom.operators import baskets, customers, log_health, maintenance, payloads, sales
 from orderloom.plans.catalogue import PLANS
+from orderloom.sources.keyed_tables import with_files
 from orderloom.sources.tables import Table
 
 _TABLE_VIEWS = {
     "count": Table.row_count,
-    "detail": Table.detail,
-    "outdated": Table.outdated_files,
+    "detail": lambda table: with_files(table).detail(),
+    "outdated": lambda table: with_files(table).outdated_files(),
     "preview": Table.preview,
 }
 _LINE_REPORTS = {

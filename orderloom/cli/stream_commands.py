@@ -66,8 +66,7 @@ def _start_ingest(spark: SparkSession, topic: Topic, args: Namespace) -> Streami
     if args.drop_resent:
         return ingest.start_deduplicated_ingest(topic, table, settings)
     if args.latest_only:
-        versions = options.table_of(spark, args, "_latest")
-        return upserts.start_order_upserts(topic, table, versions, settings)
+        return upserts.start_order_upserts(topic, table, settings)
     if args.ledger:
         ledger = options.table_of(spark, args, "_ledger")
         return ingest.start_logged_ingest(topic, table, ledger, settings)

@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +36,17 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(entry).getLength()
 
 
+def modified(spark: SparkSession, path: str) -> float:
+    """When a file was last modified, in seconds since the epoch."""
+    system, entry = _resolve(spark, path)
+    return system.getFileStatus(entry).getModificationTime() / 1000
+
+
 def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
     """Set when a file was last modified, in seconds since the epoch; not every store allows it."""
     system, entry = _resolve(spark, path)
     system.setTimes(entry, seconds * 1000, -1)
-    if system.getFileStatus(entry).getModificationTime() != seconds * 1000:
+    if modified(spark, path) != seconds:
         raise OSError(f"the store of {path} doesn't let modification times be set")
 
 
@@ -60,6 +67,22 @@ def create(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A short file's text; empty if the file is missing."""
+    system, entry = _resolve(spark, path)
+    if not system.exists(entry):
+        return ""
+    with closing(system.open(entry)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file, which must be one of the library's own notes."""
+    system, entry = _resolve(spark, path)
+    with closing(system.create(entry, True)) as stream:
+        stream.write(text.encode())
+
+
 def lasting_name(spark: SparkSession, holder: str, proposal: str) -> str:
     """A short text that is kept as the name of a folder's only entry; the first proposal stays."""
     if not names(spark, holder):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -17,6 +16,11 @@ def period_number(timestamp: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(timestamp) / seconds)
 
 
+def period_start(number: int, seconds: int) -> Column:
+    """The timestamp at which the period with a ``period_number`` begins."""
+    return F.timestamp_seconds(F.lit(number * seconds))
+
+
 def utc_hour(timestamp: Column | str) -> Column:
     """The start of a timestamp's UTC hour."""
     return F.timestamp_seconds(period_number(timestamp, HOUR) * HOUR)

@@ -29,7 +29,8 @@ def backfill(
 def insert_new_lines(messages: DataFrame, table: Table) -> DataFrame:
     """Append the earliest line of each (order, item) that the table lacks, and return those lines.
 
-    Running it again over the same messages inserts nothing.
+    Running it again over the same messages inserts nothing. The returned lines are stored beside
+    the table, where ``outdated_files`` finds them.
     """
     details = [name for name in LINE_COLUMNS if name not in _LINE_ID]
     earliest = (
@@ -39,9 +40,8 @@ def insert_new_lines(messages: DataFrame, table: Table) -> DataFrame:
         .agg(F.min_by(F.struct(*details), F.struct(*_ARRIVAL)).alias("line"))
     )
     stored = table.read().select(_LINE_ID).distinct()
-    inserted = materialize(
-        earliest.join(stored, _LINE_ID, "left_anti").select("*", "line.*").select(LINE_COLUMNS)
-    )
+    missing = earliest.join(stored, _LINE_ID, "left_anti").select("*", "line.*")
+    inserted = materialize(missing.select(LINE_COLUMNS), table.spare_folder())
     table.append(inserted)
     return inserted
 

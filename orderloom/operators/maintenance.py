@@ -1,46 +1,77 @@
-"""Upkeep of the order-line table.
+"""Upkeep of order-line tables: plain, partitioned or keyed.
 
-Every rewrite goes to a new folder and takes effect in one catalog update, so a failed run leaves
-the table as it was. Stop the table's writers first; a stream can resume its checkpoint afterwards.
+A rewrite of plain files goes to a new folder, so a failed run leaves the table as it was, and only
+the partitions that need it are touched. It is refused while a stream uses the table; the stream can
+resume its checkpoint afterwards. Delta tables are handed to that format's own commands.
 """
 
 import math
 from functools import reduce
-from operator import or_
+from operator import methodcaller, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import finite, sum_or_zero
 from orderloom.functions.messages import send_order
-from orderloom.scratch import materialize
-from orderloom.sources.tables import Table
+from orderloom.scratch import materialize, temporary_folder
+from orderloom.session import with_settings
+from orderloom.sources import partitions
+from orderloom.sources.keyed_tables import ROWS, KeyedTable, is_keyed, with_files
+from orderloom.sources.tables import FILE_FORMATS, Table
 
 MEGABYTE = 1 << 20
 
 
 def compact(table: Table, file_bytes: int = 128 * MEGABYTE) -> None:
-    """Merge small files into files of about ``file_bytes``, without a shuffle.
+    """Merge small files into files of about ``file_bytes``, and fold a keyed table's changes.
 
-    A table whose files average half that size is left alone. Merged files compress better than
-    small ones, so a second pass may be needed to get there.
+    A partition whose files average half that size is left alone. An unpartitioned table needs no
+    shuffle, but merged files compress better than small ones, so it may take a second pass.
     """
     if file_bytes < 1:
         raise ValueError("file_bytes must be positive")
+    if is_keyed(table):
+        KeyedTable(table).fold()
+    table = with_files(table)
+    storage = table.storage()
+    if storage.format not in FILE_FORMATS:
+        table.command("OPTIMIZE {table}")
+        return
+
+    def wanted(size: int) -> int:
+        return max(1, math.ceil(size / file_bytes))
+
+    table.settle()
+    if columns := storage.partition_columns:
+        sizes = table.partition_sizes()
+        only = [one for one, (files, size) in sizes.items() if files > 2 * wanted(size)]
+        sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}
+        table.rewrite(lambda rows: with_settings(rows, sizing).hint("rebalance", *columns), only)
+        return
     while True:
-        detail = table.detail().first()
-        wanted = max(1, math.ceil(detail.sizeInBytes / file_bytes))
-        if detail.numFiles <= 2 * wanted and not table.has_stream_log():
+        files, size = table.partition_sizes().get((), (0, 0))
+        if files <= 2 * wanted(size) and not table.has_stream_log():
             return
-        table.replace(table.read().coalesce(wanted))
+        table.rewrite(methodcaller("coalesce", wanted(size)))
 
 
 def remove_repeats(table: Table) -> DataFrame:
-    """Keep each distinct row once. Returns the kept rows with the ``copies`` that each had."""
+    """Keep each distinct row once. Returns the kept rows with the ``copies`` that each had.
+
+    That list is stored beside the table, where ``outdated_files`` finds it.
+    """
+    stored = with_files(table)
+    stored.settle()
     rows = table.read()
-    counted = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
-    if not counted.where(F.col("copies") > 1).isEmpty():
-        table.replace(counted.drop("copies"))
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    counted = materialize(counted, stored.spare_folder())
+    repeated = counted.where(F.col("copies") > 1)
+    if not is_keyed(table):
+        only = partitions.of_rows(repeated, table.storage().partition_columns)
+        table.rewrite(lambda some: some.distinct(), only)
+    elif not repeated.isEmpty():
+        stored.rewrite(lambda changes: changes.withColumn(ROWS, F.array_distinct(ROWS)).distinct())
     return counted
 
 
@@ -60,14 +91,35 @@ def tombstoned_customers(messages: DataFrame) -> DataFrame:
 def erase_customers(table: Table, customers: DataFrame) -> int:
     """Delete all rows of the given ``customer_id`` values and return how many there were.
 
-    A table without such rows isn't rewritten. The erasure is final once the table's
-    ``outdated_files`` have been expired.
+    Only partitions with such rows are rewritten; in a keyed table, overtaken changes count too. The
+    erasure is final once the ``outdated_files`` have been expired, or a Delta table is vacuumed.
     """
-    customers = materialize(customers.select("customer_id"))
-    rows = table.read()
-    erased = rows.join(customers, "customer_id", "left_semi").count()
-    if erased:
-        table.replace(rows.join(customers, "customer_id", "left_anti"))
+    stored = with_files(table)
+    stored.settle()
+    storage = stored.storage()
+    # Where the key isn't the customer, a change stays without its rows and keeps older ones hidden.
+    is_nested = "customer_id" not in stored.read().columns
+    owner = f"get(kept.{ROWS}, 0).customer_id" if is_nested else "kept.customer_id"
+    is_theirs = f"{owner} = erased_id"
+
+    with temporary_folder(table.spark) as folder:
+        ids = materialize(customers.selectExpr("customer_id AS erased_id").distinct(), folder)
+
+        def without_theirs(rows: DataFrame) -> DataFrame:
+            if not is_nested:
+                return rows.alias("kept").join(ids, F.expr(is_theirs), "left_anti")
+            marked = rows.alias("kept").join(ids, F.expr(is_theirs), "left")
+            left = F.when(F.isnull("erased_id"), F.col(ROWS)).otherwise(F.array())
+            return marked.withColumn(ROWS, left).drop("erased_id")
+
+        erased = table.read().join(ids, F.expr("customer_id = erased_id"), "left_semi").count()
+        if storage.format in FILE_FORMATS:
+            theirs = stored.read().alias("kept").join(ids, F.expr(is_theirs), "left_semi")
+            stored.rewrite(without_theirs, partitions.of_rows(theirs, storage.partition_columns))
+        else:
+            action = f"UPDATE SET {ROWS} = slice({ROWS}, 1, 0)" if is_nested else "DELETE"
+            match = f"MERGE INTO {{table}} AS kept USING {{ids}} ON {is_theirs}"
+            stored.command(f"{match} WHEN MATCHED THEN {action}", ids=ids)
     return erased
 
 

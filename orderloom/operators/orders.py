@@ -45,6 +45,12 @@ def with_order_fields(messages: DataFrame, *fields: str) -> DataFrame:
     return with_document(messages, order_subset(*fields)).select("*", "document.*").drop("document")
 
 
+def order_versions(messages: DataFrame) -> DataFrame:
+    """The documents that have an order id and a list of items, with their time and log position."""
+    versions = with_document(messages).select("timestamp", "partition", "offset", "document.*")
+    return versions.dropna(subset=["order_id", "line_items"])
+
+
 def parse_messages(messages: DataFrame, schema: T.StructType | str = ORDER_SCHEMA) -> DataFrame:
     """The seven message columns, with the key as text and the value as a typed, nested order."""
     check_message_schema(messages.schema)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.models import repeat_orders, segments, suggestions
 from orderloom.operators import customers
 from orderloom.plans.workspace import Dataset, Workspace
-from orderloom.sources.keyed_tables import BUCKET
 from orderloom.streaming import bursts, sessions, upserts
 
 
@@ -35,9 +34,8 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the order topic into a table of each customer's latest details, and read it."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
     table, settings = work.table("customers"), work.stream_settings("customers")
-    buckets = data.buckets_for("order_messages")
-    upserts.start_customer_upserts(data.order_topic(), table, settings, buckets).awaitTermination()
-    return table.read().drop("sent", BUCKET)
+    upserts.start_customer_upserts(data.order_topic(), table, settings).awaitTermination()
+    return table.read().select("customer_id", *upserts.CUSTOMER_DETAILS, "first_seen", "last_seen")
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +43,7 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, work = Dataset(spark, data_dir).order_topic(), Workspace(spark)
     table = work.table("sessions")
     sessions.start_sessions(topic, table, work.stream_settings("sessions")).awaitTermination()
-    return table.read().drop(BUCKET)
+    return table.read()
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +51,7 @@ def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, work = Dataset(spark, data_dir).order_topic(), Workspace(spark)
     table = work.table("bursts")
     bursts.start_burst_alerts(topic, table, work.stream_settings("bursts")).awaitTermination()
-    return table.read().drop(BUCKET)
+    return table.read()
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:

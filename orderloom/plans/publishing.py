@@ -7,7 +7,6 @@ from orderloom import folders
 from orderloom.operators import deliveries, orders, publishing
 from orderloom.plans.workspace import Dataset, Workspace, small_report
 from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources.keyed_tables import BUCKET
 from orderloom.sources.order_files import read_order_files
 from orderloom.streaming.confirmations import start_confirmations
 from orderloom.streaming.ingest import start_ingest
@@ -112,4 +111,4 @@ def stream_confirm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     table, settings = work.table("confirmations"), work.stream_settings("confirmations")
     reports = data.stream("delivery_reports")
     start_confirmations(reports, data.log(), table, settings).awaitTermination()
-    return table.read().drop(BUCKET)
+    return table.read()

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.models import demand, unusual_orders
 from orderloom.operators import baskets, sales
 from orderloom.plans.workspace import Dataset, Workspace
-from orderloom.sources.keyed_tables import BUCKET
 from orderloom.streaming import totals
 
 
@@ -60,13 +59,13 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     table, settings = work.table("hourly_revenue"), work.stream_settings("hourly_revenue")
     topic = Dataset(spark, data_dir).order_topic()
     totals.start_hourly_revenue(topic, table, settings).awaitTermination()
-    return table.read().drop(BUCKET)
+    return table.read()
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the stored lines into a table of totals per product, and read it."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
     table, settings = work.table("product_totals"), work.stream_settings("product_totals")
-    lines, buckets = data.stream("stored_order_lines"), data.buckets_for("stored_order_lines")
-    totals.start_product_totals(lines, table, settings, buckets).awaitTermination()
-    return table.read().drop(BUCKET)
+    lines = work.table_over("order_lines", data.path("stored_order_lines"))
+    totals.start_product_totals(lines, table, settings).awaitTermination()
+    return table.read()

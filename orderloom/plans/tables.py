@@ -9,7 +9,7 @@ from orderloom import folders
 from orderloom.functions.amounts import units
 from orderloom.operators import maintenance
 from orderloom.plans.workspace import Dataset, Workspace, small_report
-from orderloom.sources.keyed_tables import BUCKET
+from orderloom.schemas import as_struct
 from orderloom.sources.tables import Table
 from orderloom.streaming import upserts
 
@@ -33,7 +33,8 @@ def table_detail_by_write(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), Workspace(spark).table("samples")
 
     def describe(stage: str) -> tuple:
-        return stage, *table.detail().first(), table.read().count()
+        detail = table.detail().select(as_struct(_DETAILS).names[1:-1]).first()
+        return stage, *detail, table.read().count()
 
     table.create(data.read("sample_first_load"))
     created = describe("create")
@@ -92,13 +93,10 @@ def compact_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored lines to the latest version of every order in the topic, and read them."""
     data, work = Dataset(spark, data_dir), Workspace(spark)
-    table, versions = work.table("current_orders"), work.table("versions")
-    buckets = data.buckets_for("order_messages")
-    upserts.seed_current_orders(table, data.stored_lines(), buckets)
-    upserts.start_order_upserts(
-        data.order_topic(), table, versions, work.stream_settings("upserts"), buckets
-    ).awaitTermination()
-    return table.read().drop(BUCKET)
+    table, settings = work.table("current_orders"), work.stream_settings("upserts")
+    upserts.seed_current_orders(table, data.stored_lines())
+    upserts.start_order_upserts(data.order_topic(), table, settings).awaitTermination()
+    return table.read()
 
 
 def _stored_table(spark: SparkSession, data_dir: str) -> Table:

@@ -11,15 +11,12 @@ from orderloom import folders
 from orderloom.schemas import as_struct
 from orderloom.scratch import fresh_folder
 from orderloom.sources.file_streams import steady_batches, stream_files
-from orderloom.sources.keyed_tables import DEFAULT_BUCKETS
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import FolderTopic
 from orderloom.streaming.settings import StreamSettings
 
 ORDER_TOPIC = "shop_orders"
 
-_INPUT_BYTES_PER_BUCKET = 256 << 20
-
 
 class Dataset:
     """A read-only folder of Parquet exports, each a file or a folder called ``<table>.parquet``.
@@ -67,11 +64,6 @@ class Dataset:
         """The order topic."""
         return replace(self.log(), name=ORDER_TOPIC)
 
-    def buckets_for(self, name: str) -> int:
-        """How many buckets suit a keyed table that is derived from an export."""
-        wanted = folders.size(self._spark, self.path(name)) // _INPUT_BYTES_PER_BUCKET + 1
-        return min(wanted, DEFAULT_BUCKETS)
-
 
 class Workspace:
     """A new folder below the cluster's shared one, for the tables and checkpoints of one run."""

@@ -1,154 +1,144 @@
-"""Upserts for plain file tables, which have no MERGE.
+"""Tables whose rows are replaced by key, at a cost that follows the change and not the table.
 
-A keyed table is an ordinary catalog table partitioned by a ``bucket`` computed from its key. A
-change rewrites only the buckets that it touches, into a new folder, and then points those
-partitions at the new files. All rows of a key share a bucket, so readers see a key either before
-or after a change, and repeating an interrupted change completes it. One job writes at a time.
+A keyed table ``t`` is a view over the table ``t_changes``. A change has the key columns, a
+``VERSION`` and the key's ``ROWS`` as an array; an empty array deletes. The view shows the rows of
+each key's highest version. So changes may come late or twice, and no reader sees half of one.
+
+On plain files changes are appended, and compaction folds them. A format with MERGE folds them as
+they come.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom import folders
-from orderloom.functions.timestamps import WEEK
-from orderloom.scratch import cached
-from orderloom.sources import versions
-from orderloom.sources.tables import Table
-
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 1024
-
-# Up to this many buckets, every task writes its own file to each; beyond, rows are shuffled first.
-_FEW_BUCKETS = 8
-
+from orderloom.sources import partitions
+from orderloom.sources.partitions import sql_name
+from orderloom.sources.tables import FILE_FORMATS, Table
 
-class BucketRule(NamedTuple):
-    """A SQL expression over the key columns, and whether one write may reach many buckets."""
+VERSION, ROWS = "change_version", "change_rows"
 
-    expression: str
-    scatters: bool = False
+LEAST = "change_least"
+"""An optional struct whose least value over all changes of a key is shown beside its rows."""
 
+DAY = "change_day"
+"""An optional date that follows from the key. Changes are partitioned by it."""
 
-def by_id_range(column: str, buckets: int) -> BucketRule:
-    """Keep runs of 65,536 ids together, so that new ids touch few buckets."""
-    return BucketRule(f"pmod(shiftright({column}, 16), {buckets})", buckets > _FEW_BUCKETS)
+ORIGIN, SEED, STREAM = "change_origin", "seed", "stream"
+"""An optional origin. A key may have any number of seeds, which count until it has a change."""
 
-
-def by_week(column: str) -> BucketRule:
-    """One bucket per week of a timestamp, so that old weeks are left alone."""
-    return BucketRule(f"floor(unix_seconds({column}) / {WEEK})")
+_MARKER = "_keyed"
 
 
 class KeyedTable:
-    """A table whose rows are replaced by key. It is created on first use.
-
-    The rule's expression is saved with the table, and the saved one wins later on, because another
-    would look for rows in the wrong buckets.
-    """
-
-    def __init__(self, table: Table, schema: T.StructType, key: Sequence[str], rule: BucketRule):
-        with_bucket = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
-        table.ensure(with_bucket, [BUCKET])
-        if table.storage().partition_columns != (BUCKET,):
+    """A handle on an existing keyed table."""
+
+    def __init__(self, table: Table):
+        self.changes = _changes_of(table)
+        self._schema = self.changes.read().schema
+        self._group = [name for name in self._schema.names if name not in (VERSION, ROWS, LEAST)]
+        self._key = [name for name in self._group if name not in (DAY, ORIGIN)]
+
+    @classmethod
+    def ensure(cls, table: Table, change_schema: T.StructType) -> "KeyedTable":
+        """Create the table unless it exists, and get it ready for changes."""
+        has_files = table.folder and folders.any_name(table.spark, table.folder)
+        if (has_files or table.exists()) and not is_keyed(table):
             raise ValueError(f"{table.name} is not a keyed table; load its rows into a new one")
-        holder = folders.join(table.home(), "_bucket_rule")
-        saved = folders.lasting_name(table.spark, holder, quote(rule.expression, safe=""))
-        self._rule = rule._replace(expression=unquote(saved))
-        self._table = table
-        self._key = list(key)
-        self._own_folders = versions.OwnFolders(table.spark)
-
-    def read(self) -> DataFrame:
-        """The current rows, without the bucket column."""
-        return self._table.read().drop(BUCKET)
-
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The current rows of only those buckets that the given keys fall in."""
-        return self._stored(self._buckets_of(keys))
-
-    def read_from(self, keys: DataFrame) -> DataFrame:
-        """In a table by week: the current rows from the week of the earliest given key on."""
-        weeks = self._buckets_of(keys)
-        return self._stored([week for week in self._buckets() if weeks and week >= min(weeks)])
-
-    def is_new(self) -> bool:
-        """Whether no row was ever written; answered by the catalog alone."""
-        return not self._buckets()
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop all stored rows of the keys, and add ``rows``, whose keys must be among them."""
-        if self.is_new():
-            self._rewrite(set(), rows)
-        elif touched := self._buckets_of(keys):
-            old, new = self._stored(touched).alias("old"), keys.select(self._key).alias("new")
-            same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key]
-            self._rewrite(touched, old.join(new, same, "left_anti").unionByName(rows))
-
-    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
-        """Store one row per key in place of its old one, and drop the rows of ``removed_keys``."""
-        if self.is_new():
-            self._rewrite(set(), rows)
-            return
-        with cached(rows):
-            keys = rows.select(self._key)
-            if removed_keys is not None:
-                keys = keys.unionByName(removed_keys.select(self._key))
-            self.replace(keys, rows)
-
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold rows into the stored ones.
-
-        ``reduce`` turns any rows of a key into one. It must give the same row when it sees an
-        input twice (as a minimum or a latest does), so that repeating a merge is harmless.
-        """
-        if self.is_new():
-            self._rewrite(set(), reduce(rows))
-            return
-        with cached(reduce(rows)) as changes:
-            if touched := self._buckets_of(changes):
-                self._rewrite(touched, reduce(self._stored(touched).unionByName(changes)))
-
-    def _bucket(self) -> Column:
-        return F.coalesce(F.expr(self._rule.expression), F.lit(0)).cast("int").alias(BUCKET)
-
-    def _buckets(self) -> set[int]:
-        partitions = self._table.sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
-        return {_bucket_number(row.partition) for row in partitions}
-
-    def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return {row[BUCKET] for row in rows.select(self._bucket()).distinct().collect()}
-
-    def _stored(self, buckets: Collection[int]) -> DataFrame:
-        return self._table.read().where(F.col(BUCKET).isin(*buckets)).drop(BUCKET)
-
-    def _rewrite(self, touched: set[int], rows: DataFrame) -> None:
-        """Make the rows the whole content of their buckets; other touched buckets become empty."""
-        # A stateful stream's own session has adaptive execution off. Starting from the stored
-        # rows plans the write in the table's session, where rebalancing splits a hot bucket.
-        rows = self._stored(()).unionByName(rows).select("*", self._bucket())
-        if self._rule.scatters:
-            rows = rows.hint("rebalance", BUCKET)
-        self._switch_to(self._table.write_version(rows), touched)
-
-    def _switch_to(self, version: str, touched: set[int]) -> None:
-        spark, existing = self._table.spark, self._buckets()
-        written = {_bucket_number(name) for name in folders.names(spark, version)}
-        changed = {
-            bucket: folders.join(version, f"{BUCKET}={bucket}")
-            for bucket in sorted(written | (touched & existing))
-        }
-        for emptied in changed.keys() - written:
-            folders.create(spark, changed[emptied])
-        versions.commit(spark, version)
-        for bucket, folder in changed.items():
-            self._table.point_partition(folder, is_new=bucket not in existing)
-            self._own_folders.note(bucket, folder)
-
-
-def _bucket_number(partition: str) -> int:
-    return int(partition.removeprefix(f"{BUCKET}="))
+        changes = _changes_of(table)
+        changes.ensure(change_schema, [n for n in (ORIGIN, DAY) if n in change_schema.names])
+        folders.create(table.spark, folders.join(changes.home(), _MARKER))
+        changes.adopt_late_files()
+        return cls.reopen(table)
+
+    @classmethod
+    def reopen(cls, table: Table) -> "KeyedTable":
+        """Find the table in its folder, if the catalog has forgotten it."""
+        if not _changes_of(table).exists():
+            _changes_of(table).attach(table.folder)
+        keyed = cls(table)
+        rows = keyed._rows_sql(keyed.changes.storage().qualified_name)
+        table.sql(f"CREATE VIEW IF NOT EXISTS IDENTIFIER(:table) AS {rows}")
+        return keyed
+
+    def apply(self, changes: DataFrame) -> None:
+        """Store at most one change for each key. No stored row is read or written again."""
+        if self.changes.storage().format in FILE_FORMATS:
+            self.changes.append(changes.hint("rebalance", DAY) if DAY in self._group else changes)
+        else:
+            self.changes.command(self._merge_sql(), changes=self.changes.conform(changes))
+
+    def latest(self, condition: Column) -> DataFrame:
+        """The winning change of each key that meets a condition on the key columns and ``DAY``."""
+        return self._folded(self.changes.read().where(condition))
+
+    def fold(self) -> None:
+        """Rewrite the changes without those that later ones have overtaken."""
+        self.changes.settle()
+        changes, only, is_needed = self.changes.read(), None, F.isnotnull(ROWS)
+        if DAY in self._group:
+            changed_twice = changes.groupBy(self._group).count().where("count > 1")
+            only = partitions.of_rows(changed_twice, [DAY])
+        # Numbered versions only rise, so a deletion matters only while its batch may be replayed.
+        if isinstance(self._schema[VERSION].dataType, T.IntegralType):
+            newest = changes.agg(F.max(VERSION)).first()[0]
+            is_needed = (F.size(ROWS) > 0) | (F.col(VERSION) == newest)
+        self.changes.rewrite(lambda stored: self._folded(stored).where(is_needed), only)
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        return changes.sparkSession.sql(self._latest_sql("{changes}"), changes=changes)
+
+    def _latest_sql(self, changes: str) -> str:
+        folds = {VERSION: f"max({VERSION})", ROWS: f"max_by({ROWS}, {VERSION})"}
+        if LEAST in self._schema.names:
+            folds[LEAST] = f"min({LEAST})"
+        group = [sql_name(name) for name in self._group]
+        folded = ", ".join([*group, *(f"{fold} AS {name}" for name, fold in folds.items())])
+        if ORIGIN not in self._group:
+            return f"SELECT {folded} FROM {changes} GROUP BY ALL"
+        key = ", ".join(map(sql_name, self._key))
+        streamed = f"{changes} WHERE {ORIGIN} = '{STREAM}'"
+        return f"""
+            SELECT {folded} FROM {streamed} GROUP BY ALL
+            UNION ALL
+            SELECT {", ".join([*group, *folds])}
+            FROM (SELECT * FROM {changes} WHERE {ORIGIN} = '{SEED}')
+            ANTI JOIN (SELECT {key} FROM {streamed}) USING ({key})"""
+
+    def _rows_sql(self, changes: str) -> str:
+        least = [f"{LEAST}.*"] if LEAST in self._schema.names else []
+        columns = ", ".join([*map(sql_name, self._key), f"inline({ROWS})", *least])
+        return f"SELECT {columns} FROM ({self._latest_sql(changes)})"
+
+    def _merge_sql(self) -> str:
+        same = [f"kept.{n} IS NOT DISTINCT FROM given.{n}" for n in map(sql_name, self._group)]
+        updates = [
+            f"{ROWS} = if(given.{VERSION} >= kept.{VERSION}, given.{ROWS}, kept.{ROWS})",
+            f"{VERSION} = greatest(given.{VERSION}, kept.{VERSION})",
+        ]
+        if LEAST in self._schema.names:
+            updates.append(f"{LEAST} = least(given.{LEAST}, kept.{LEAST})")
+        return f"""
+            MERGE INTO {{table}} AS kept USING {{changes}} AS given
+            ON {" AND ".join(same) or "true"}
+            WHEN MATCHED THEN UPDATE SET {", ".join(updates)}
+            WHEN NOT MATCHED THEN INSERT *"""
+
+
+def is_keyed(table: Table) -> bool:
+    """Whether a table, or the folder of one that the catalog has forgotten, is a keyed table."""
+    changes = _changes_of(table)
+    can_be_found = table.folder or changes.exists()
+    return bool(can_be_found) and folders.exists(table.spark, folders.join(changes.home(), _MARKER))
+
+
+def with_files(table: Table) -> Table:
+    """The table that holds the files: the changes of a keyed table, or else the table itself."""
+    return _changes_of(table) if is_keyed(table) else table
+
+
+def _changes_of(table: Table) -> Table:
+    return replace(table, name=f"{table.name}_changes")

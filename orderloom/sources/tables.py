@@ -1,23 +1,30 @@
 """Catalog tables: create, append, read, describe, and replace in one step."""
 
 import itertools
+import json
 import posixpath
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import folders
 from orderloom.schemas import SchemaMismatch, as_struct, check_storable
-from orderloom.sources import versions
+from orderloom.sources import leases, partitions, versions
+from orderloom.sources.file_streams import steady_batches, stream_files
+from orderloom.sources.partitions import Partition, sql_name, sql_text
 
 # Formats whose tables are plain folders of files. Others (Delta, Iceberg) keep their own log.
 FILE_FORMATS = frozenset({"parquet", "orc", "avro", "json", "csv"})
 
 
+class TableInUse(RuntimeError):
+    """A table can't be rewritten while a stream uses it or another job adds to it."""
+
+
 @dataclass(frozen=True)
 class Storage:
     """What the catalog knows about a table's files."""
@@ -52,7 +59,11 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The table's rows as a stream: those that are there, then each appended file."""
-        return self.spark.readStream.table(self.name)
+        storage = self.storage()
+        if storage.format not in FILE_FORMATS or storage.partition_columns:
+            return self.spark.readStream.table(self.name)
+        schema, options = self.read().schema, steady_batches(self.spark)
+        return stream_files(self.spark, storage.location, storage.format, schema, **options)
 
     def row_count(self) -> DataFrame:
         """One row with the number of rows; no column is read for it."""
@@ -66,6 +77,12 @@ class Table:
         """Run a statement that names this table as ``IDENTIFIER(:table)``."""
         return self.spark.sql(statement, args={"table": self.name, **values})
 
+    def command(self, statement: str, **frames: DataFrame) -> DataFrame:
+        """Run a command of the table's format. It says ``{table}``, and frames by their names."""
+        spark = next((frame.sparkSession for frame in frames.values()), self.spark)
+        name = ".".join(map(sql_name, self.storage().qualified_name.split(".")))
+        return spark.sql(statement.replace("{table}", name), **frames)
+
     def storage(self) -> Storage:
         """Look up the table's full name, format, current folder and partitioning."""
         rows = [row[:2] for row in self.sql("DESCRIBE EXTENDED IDENTIFIER(:table)").collect()]
@@ -79,36 +96,44 @@ class Table:
         )
 
     def detail(self) -> DataFrame:
-        """One row: format, name, location, partitionColumns, numFiles and sizeInBytes.
+        """One row that says where and how the table is stored, how large it is and how fresh.
 
-        Sizes come from the file listing, so no data file is opened. Logs, checksums and the files
-        of unfinished micro-batches don't count.
+        The columns are format, name, location, partitionColumns, numFiles, sizeInBytes, createdAt,
+        lastModified, description and properties. No data file is opened. Logs, checksums and the
+        files of unfinished micro-batches don't count.
         """
         storage = self.storage()
-        if storage.format == "delta":
-            sizes = self.spark.sql(f"DESCRIBE DETAIL {storage.qualified_name}")
-        else:
-            paths = self._current_paths() if storage.partition_columns else [storage.location]
-            sizes = self._files(paths).agg(
-                F.count("*").alias("numFiles"), F.zeroifnull(F.sum("length")).alias("sizeInBytes")
-            )
-        return sizes.select(
+        is_delta = storage.format == "delta"
+        measures = self.command("DESCRIBE DETAIL {table}") if is_delta else self._measures()
+        return measures.select(
             F.lit(storage.format).alias("format"),
             F.lit(storage.qualified_name).alias("name"),
             F.lit(storage.location).alias("location"),
             F.lit(list(storage.partition_columns)).cast("array<string>").alias("partitionColumns"),
-            "numFiles",
-            "sizeInBytes",
+            *("numFiles", "sizeInBytes", "createdAt", "lastModified", "description", "properties"),
         )
 
+    def annotate(self, description: str, **properties: str) -> None:
+        """Set the table's description and any of its properties."""
+        entries = {"comment": description, **properties}.items()
+        listed = ", ".join(f"{sql_text(name)} = {sql_text(value)}" for name, value in entries)
+        self.sql(f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ({listed})")
+
+    def partition_sizes(self) -> dict[Partition, tuple[int, int]]:
+        """The number and bytes of the data files in each partition that has any."""
+        columns, folder = self.storage().partition_columns, F.regexp_replace("path", "/[^/]*$", "")
+        sizes = self._files().groupBy(folder).agg(F.count("*"), F.sum("length")).collect()
+        return {partitions.of_folder(at, columns): (files, size) for at, files, size in sizes}
+
     def outdated_files(self) -> DataFrame:
         """The ``path`` and ``length`` of each data file that rewrites have left behind.
 
         These are the files for the owner of the storage to expire. Ask while no job is writing.
         """
         home = self.home()
-        kept = self._files([home, *versions.written(self.spark, home)])
-        return kept.join(self._files(self._current_paths()), "path", "left_anti")
+        on_disk = versions.data_files(self.spark, [home, *versions.written(self.spark, home)])
+        needed = self._files().unionByName(versions.unreplaced_files(self.spark, home))
+        return on_disk.join(needed, "path", "left_anti").select("path", "length")
 
     def create(self, rows: DataFrame | Sequence, columns: Sequence[str] | None = None) -> None:
         """Create the table from a DataFrame, or from local rows and their column names.
@@ -140,26 +165,30 @@ class Table:
         """Create the table unless it exists. It takes over any files already in its folder."""
         if self.exists():
             return
-        definition = f"({schema.toNullable().toDDL()}) USING {_quoted(self.format)}"
+        definition = f"({schema.toNullable().toDDL()}) USING {sql_name(self.format)}"
         if partition_by:
-            definition += f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})"
+            definition += f" PARTITIONED BY ({', '.join(map(sql_name, partition_by))})"
         if not self.folder:
             self.sql(f"CREATE TABLE IDENTIFIER(:table) {definition}")
             return
         folders.create(self.spark, self.folder)
-        rewrites = versions.committed(self.spark, self.folder)
+        rewrites = [] if partition_by else versions.committed(self.spark, self.folder)
         location = folders.qualified(self.spark, rewrites[-1] if rewrites else self.folder)
         self.sql(f"CREATE TABLE IDENTIFIER(:table) {definition} LOCATION :at", at=location)
-        if partition_by:
-            self._find_partitions(location, rewrites)
+        if partition_by and self.format in FILE_FORMATS:
+            self._add_partitions(self._partition_folders(), partition_by)
 
     def attach(self, path: str, schema: T.StructType | None = None) -> None:
         """Create the table over existing files; by default with the columns that any file has."""
-        rewrites = versions.committed(self.spark, path)
-        location = folders.qualified(self.spark, rewrites[-1] if rewrites else path)
-        self.spark.catalog.createTable(self.name, location, self.format, schema, mergeSchema="true")
-        if self.storage().partition_columns:
-            self._find_partitions(location, rewrites)
+        places = [folders.qualified(self.spark, path), *versions.committed(self.spark, path)]
+        for place in reversed(places if self.format in FILE_FORMATS else []):
+            columns = partitions.columns_below(self.spark, place)
+            if columns and not versions.data_files(self.spark, [place]).isEmpty():
+                found = schema or self.spark.read.load(place, self.format, mergeSchema=True).schema
+                replace(self, folder=path).ensure(found, columns)
+                return
+        newest = places[-1]
+        self.spark.catalog.createTable(self.name, newest, self.format, schema, mergeSchema="true")
 
     def add_columns(self, columns: T.StructType | str) -> None:
         """Add the columns that the table lacks. No file is rewritten; old rows read as null."""
@@ -178,61 +207,142 @@ class Table:
 
     def home(self) -> str:
         """The folder that stays the same however often the table is rewritten."""
-        return self.folder or versions.home_of(self.storage().location)
-
-    def write_version(self, rows: DataFrame) -> str:
-        """Write rows to a new folder that no reader sees yet, and return its path."""
+        folder = self.folder or versions.home_of(self.storage().location)
+        return folders.qualified(self.spark, folder)
+
+    def spare_folder(self) -> str:
+        """A new folder that no reader of the table sees, and that ``outdated_files`` covers."""
+        return versions.next_version(self.spark, self.home())
+
+    def used_by(self, query: StreamingQuery) -> StreamingQuery:
+        """Have rewrites of the table's files refused while the query runs; returns the query."""
+        leases.hold(self.spark, self.home(), query)
+        return query
+
+    def settle(self) -> None:
+        """Raise if a stream is using a table of plain files; otherwise ``adopt_late_files``."""
+        if self.storage().format in FILE_FORMATS:
+            if users := leases.holders(self.spark, self.home()):
+                raise TableInUse(f"stop {', '.join(users)} before rewriting {self.name}")
+            self.adopt_late_files()
+
+    def adopt_late_files(self) -> None:
+        """Take over the files that a writer put in a folder after a rewrite had replaced it."""
+        home = self.home()
+        if not versions.committed(self.spark, home):
+            return
+        columns, current = self.storage().partition_columns, self._partition_folders()
+        late = versions.unreplaced_files(self.spark, home).join(self._files(), "path", "left_anti")
+        for file in late.toLocalIterator():
+            folder, name = posixpath.split(file.path)
+            target = folders.join(current[partitions.of_folder(folder, columns)], name)
+            folders.move(self.spark, file.path, target)
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], only: Collection[Partition] | None = None
+    ) -> None:
+        """Replace the rows, or ``only`` those of some partitions, by what ``change`` makes of them.
+
+        The new rows go to a new folder, and one catalog update for each partition switches over.
+        The old files stay, for the owner of the storage to expire. A format with a log of its own
+        overwrites all rows in one transaction instead.
+        """
         storage = self.storage()
+        columns = storage.partition_columns
+        if only is not None and not only:
+            return
         if storage.format not in FILE_FORMATS:
-            raise ValueError(f"{self.name} is rewritten with the commands of {storage.format}")
-        version = versions.next_version(self.spark, self.home())
-        rows.write.format(storage.format).partitionBy(*storage.partition_columns).save(version)
-        return version
-
-    def replace(self, rows: DataFrame) -> str:
-        """Replace all rows of an unpartitioned table; the new ones may derive from the old.
-
-        They go to a new folder, whose path is returned, and one catalog update points the table at
-        it. The old folder stays where it is, for the owner of the storage to expire.
-        """
-        if self.storage().partition_columns:
-            raise ValueError(f"{self.name} is partitioned; replace its partitions instead")
-        version = self.write_version(self.conform(rows))
-        self.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :version", version=version)
-        versions.commit(self.spark, version)
-        return version
-
-    def point_partition(self, folder: str, is_new: bool) -> None:
-        """Make a folder named like ``column=7`` the content of that numbered partition."""
-        column, number = posixpath.basename(folder).split("=")
-        partition = f"PARTITION ({_quoted(column)} = {int(number)})"
-        change = f"ADD {partition}" if is_new else f"{partition} SET"
-        self.sql(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :folder", folder=folder)
+            rows = self.conform(change(self.read()))
+            self.command("INSERT OVERWRITE {table} SELECT * FROM {rows}", rows=rows)
+            return
+        if columns and self.has_stream_log():
+            raise TableInUse(f"the partitions of {self.name} belong to the log of a stream")
+        self.settle()
+        version, chosen = self.spare_folder(), set(only or self._partition_folders())
+        replaced = self._note_replaced(version, chosen)
+        self._write(change(self.read().where(partitions.condition(chosen, columns))), version)
+        if not self._files(chosen).join(replaced, "path", "left_anti").isEmpty():
+            raise TableInUse(f"{self.name} got new files during its rewrite, which was given up")
+        self._switch_to(version, chosen)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows. Where the new ones derive from the old, ``rewrite`` is the safe way."""
+        self.rewrite(lambda _: rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that the rows fall in, and leave all others alone."""
+        """Replace the partitions that the rows fall in, and leave all others alone."""
         storage = self.storage()
         if not storage.partition_columns:
             raise ValueError(f"{self.name} has no partitions")
-        # Writing by name would take the mode from the session, which other jobs share.
-        writer = self.conform(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(storage.location, storage.format, "overwrite", list(storage.partition_columns))
-        if storage.format in FILE_FORMATS:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _find_partitions(self, location: str, rewrites: list[str]) -> None:
-        newest = {name: path for path in rewrites for name in folders.names(self.spark, path)}
-        for name, version in newest.items():
-            self.point_partition(folders.join(version, name), is_new=True)
-        if not rewrites and folders.names(self.spark, location):
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _current_paths(self) -> list[str]:
-        return [unquote(uri) for uri in self.read().inputFiles()]
-
-    def _files(self, paths: list[str]) -> DataFrame:
-        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return listing.select("path", "length")
+        if storage.format not in FILE_FORMATS:
+            self.conform(rows).writeTo(self.name).overwritePartitions()
+            return
+        self.settle()
+        version = self.spare_folder()
+        self._write(rows, version)
+        written = partitions.below(self.spark, version, storage.partition_columns)
+        self._note_replaced(version, written)
+        self._switch_to(version, written)
+
+    def _write(self, rows: DataFrame, version: str) -> None:
+        storage = self.storage()
+        writer = self.conform(rows).write.partitionBy(*storage.partition_columns)
+        writer.save(version, storage.format, "append")
+
+    def _note_replaced(self, version: str, chosen: Collection[Partition]) -> DataFrame:
+        paths = self._files(chosen).select("path")
+        paths.hint("rebalance").write.parquet(versions.replaced_list(version))
+        return self.spark.read.schema(paths.schema).parquet(versions.replaced_list(version))
+
+    def _switch_to(self, version: str, chosen: Collection[Partition]) -> None:
+        columns = self.storage().partition_columns
+        if not columns:
+            self.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :version", version=version)
+            versions.commit(self.spark, version)
+            return
+        for emptied in set(chosen) - set(partitions.below(self.spark, version, columns)):
+            folders.create(self.spark, partitions.new_folder(version, emptied, columns))
+        known, written = self._partition_folders(), partitions.below(self.spark, version, columns)
+        self._add_partitions({one: written[one] for one in written.keys() - known}, columns)
+        for partition in written.keys() & known:
+            change = f"{partitions.clause(partition, columns)} SET LOCATION :folder"
+            self.sql(f"ALTER TABLE IDENTIFIER(:table) {change}", folder=written[partition])
+        versions.commit(self.spark, version)
+
+    def _add_partitions(self, places: Mapping[Partition, str], columns: Sequence[str]) -> None:
+        added = (
+            f"{partitions.clause(partition, columns)} LOCATION {sql_text(folder)}"
+            for partition, folder in places.items()
+        )
+        if places:
+            self.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {' '.join(added)}")
+
+    def _partition_folders(self) -> dict[Partition, str]:
+        storage = self.storage()
+        columns = storage.partition_columns
+        rewrites = versions.committed(self.spark, self.home()) if columns else []
+        found = (partitions.below(self.spark, at, columns) for at in [storage.location, *rewrites])
+        return {partition: folder for places in found for partition, folder in places.items()}
+
+    def _files(self, only: Collection[Partition] | None = None) -> DataFrame:
+        if self.has_stream_log():
+            return versions.data_files(self.spark, [self.storage().location])
+        places = self._partition_folders()
+        wanted = places if only is None else places.keys() & only
+        return versions.data_files(self.spark, map(places.get, wanted))
+
+    def _measures(self) -> DataFrame:
+        about = json.loads(self.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON").first()[0])
+        created = F.lit(about["created_time"]).cast("timestamp")
+        properties = F.lit(json.dumps(about.get("table_properties", {})))
+        return self._files().agg(
+            F.count("*").alias("numFiles"),
+            F.zeroifnull(F.sum("length")).alias("sizeInBytes"),
+            created.alias("createdAt"),
+            F.greatest(created, F.max("modificationTime")).alias("lastModified"),
+            F.lit(about.get("comment")).cast("string").alias("description"),
+            F.from_json(properties, "map<string,string>").alias("properties"),
+        )
 
     def _frame(self, rows: DataFrame | Sequence, columns: Sequence[str] | None) -> DataFrame:
         return rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, columns)
@@ -243,10 +353,6 @@ def stream_log(location: str) -> str:
     return folders.join(location, "_spark_metadata")
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _section(rows: list[tuple[str, str]], heading: str) -> dict[str, str]:
     """The entries under one heading of DESCRIBE's output."""
     from_heading = itertools.dropwhile(lambda row: row[0] != heading, rows)

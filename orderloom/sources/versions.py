@@ -1,23 +1,22 @@
 """Where the rewritten files of a table go: numbered folders below the table's first one.
 
 Nothing is rewritten in place, so a failure changes nothing and running queries keep their files.
-The folders also say which of them count, so a catalog that has forgotten a table can find it again.
+The folders also say which of them count, so a catalog that has forgotten a table can find it again,
+and which files they replace, so a file that a writer adds to an old folder later is not lost.
 """
 
 import posixpath
-import time
 import uuid
-from collections import deque
-from collections.abc import Hashable
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import folders
 
 # Scans of the table's first folder don't enter a subfolder that starts with an underscore.
 _VERSIONS = "_versions"
 _COMMITTED = "_committed"
-_SECONDS_FOR_RUNNING_READERS = 3600
+_REPLACED = "_replaced/files"
 
 
 def home_of(location: str) -> str:
@@ -48,22 +47,26 @@ def committed(spark: SparkSession, home: str) -> list[str]:
     return [v for v in written(spark, home) if folders.exists(spark, folders.join(v, _COMMITTED))]
 
 
-class OwnFolders:
-    """Keeps a long-running job from piling up the folders that it wrote and has since replaced."""
+def replaced_list(version: str) -> str:
+    """Where a version lists, as Parquet, the ``path`` of each file whose rows it took over."""
+    return folders.join(version, _REPLACED)
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._current: dict[Hashable, str] = {}
-        self._replaced: deque[tuple[float, str]] = deque()
 
-    def note(self, part: Hashable, folder: str) -> None:
-        """This run has just written a part of a table to a folder; remove long-replaced ones."""
-        now = time.monotonic()
-        if part in self._current:
-            self._replaced.append((now, self._current[part]))
-        self._current[part] = folder
-        while self._replaced and self._replaced[0][0] <= now - _SECONDS_FOR_RUNNING_READERS:
-            folders.remove(self._spark, self._replaced.popleft()[1])
+def data_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files below some folders."""
+    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+    return spark.read.load(list(paths), "binaryFile", **options).drop("content")
+
+
+def unreplaced_files(spark: SparkSession, home: str) -> DataFrame:
+    """The files that were ever part of a rewritten table and that no version has replaced."""
+    rewrites = committed(spark, home)
+    lists = [replaced_list(version) for version in rewrites]
+    if not lists or not all(folders.exists(spark, path) for path in lists):
+        return data_files(spark, [])
+    # Listed alone, a stream's folder shows only what the stream has committed.
+    ever = data_files(spark, [home]).union(data_files(spark, rewrites))
+    return ever.join(spark.read.schema("path string").parquet(*lists), "path", "left_anti")
 
 
 def _parent(spark: SparkSession, home: str) -> str:

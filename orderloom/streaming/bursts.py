@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.timestamps import MINUTE, period_number
+from orderloom.functions.timestamps import DAY, MINUTE, period_number
 from orderloom.operators.orders import with_order_fields
 from orderloom.scratch import materialize, temporary_folder
-from orderloom.sources.keyed_tables import KeyedTable, by_week
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
-from orderloom.streaming.history import History
+from orderloom.streaming.history import History, ticks_of
+from orderloom.streaming.results import Results
 from orderloom.streaming.settings import StreamSettings
 
 _STEP = 15 * MINUTE
@@ -31,26 +31,27 @@ def start_burst_alerts(
         .select("customer_id", "order_id", period_number("timestamp", _STEP).alias("step"))
         .dropna()
     )
-    history = History(table.spark, settings, placed.schema, "step", _STEP)
+    history = History(table.spark, settings, placed.schema, "step", DAY // _STEP)
     schema = _bursts(_in_windows(placed), min_orders).schema
-    alerts = KeyedTable(table, schema, _WINDOW, by_week("window_start"))
+    alerts = Results(table, settings, schema, _WINDOW, day_of="window_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            history.add(batch.distinct(), batch_id)
-            alerts.upsert(_bursts(_in_windows(history.read()), min_orders))
-            return
         with temporary_folder(table.spark) as folder:
             fresh = materialize(batch.distinct(), folder)
-            earliest = fresh.agg(F.min("step")).first()[0]
-            if earliest is None:
-                return
             history.add(fresh, batch_id)
-            recent = _in_windows(history.read(since=earliest - _STEPS_PER_WINDOW + 1))
+            near = materialize(_sharing_a_window(fresh), folder)
+            recent = history.read(ticks_of(near, "step")).join(near, near.columns, "left_semi")
             touched = materialize(_in_windows(fresh).select(_WINDOW).distinct(), folder)
-            alerts.upsert(_bursts(recent.join(touched, _WINDOW, "left_semi"), min_orders))
+            recounted = _in_windows(recent).join(touched, _WINDOW, "left_semi")
+            alerts.store(_bursts(recounted, min_orders), batch_id)
 
-    return settings.for_each_batch(placed, update)
+    return alerts.start(placed, update)
+
+
+def _sharing_a_window(placed: DataFrame) -> DataFrame:
+    reach = _STEPS_PER_WINDOW - 1
+    steps = F.explode(F.sequence(F.col("step") - reach, F.col("step") + reach))
+    return placed.select("customer_id", steps.alias("step")).distinct()
 
 
 def _in_windows(placed: DataFrame) -> DataFrame:

@@ -1,15 +1,24 @@
 """Match a publisher's success reports with the messages that are really in the log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.timestamps import HOUR, MICROS_PER_SECOND, period_number
+from orderloom.functions.conditions import any_of
+from orderloom.functions.timestamps import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    period_number,
+    period_start,
+    utc_day,
+)
 from orderloom.scratch import cached
-from orderloom.sources.keyed_tables import KeyedTable, by_week
+from orderloom.sources import keyed_tables
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
-from orderloom.streaming.history import History
+from orderloom.streaming.history import History, runs_of, ticks_of
+from orderloom.streaming.results import Results
 from orderloom.streaming.settings import StreamSettings
 
 _POSITION = ["topic", "partition", "offset"]
@@ -25,33 +34,41 @@ def start_confirmations(
     """Keep one row per success in the stream ``reports``, saying whether its message was seen.
 
     A report is listed at once and turns ``confirmed`` whenever its message shows up. Both sides
-    wait in files, so either may come first, be days late, or span a restart.
+    wait in files, so either may come first, be days late, or span a restart. A micro-batch reads
+    only the hours in which its own rows can have a match.
     """
     successes = reports.where(F.col("error").isNull()).select(_REPORT)
     arrivals = topic.stream().select(
         *_POSITION, "timestamp", period_number("timestamp", _MAX_DELAY).alias("period")
     )
-    history = History(table.spark, settings, arrivals.schema, "period", _MAX_DELAY)
-    results = KeyedTable(
-        table, _matched(successes, arrivals).schema, _REPORT, by_week("reported_at")
-    )
+    history = History(table.spark, settings, arrivals.schema, "period", DAY // _MAX_DELAY)
+    schema = _matched(successes, arrivals).schema
+    results = Results(table, settings, schema, _REPORT, day_of="reported_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             new_arrivals = batch.dropna(subset="timestamp").select(arrivals.columns)
             new_reports = batch.dropna(subset="reported_at").select(_REPORT)
             history.add(new_arrivals, batch_id)
-            earliest = new_reports.agg(F.min(period_number("reported_at", _MAX_DELAY))).first()[0]
-            in_reach = new_arrivals if earliest is None else history.read(since=earliest - 1)
-            changed = _matched(new_reports.distinct(), in_reach)
-            if not results.is_new():
-                near = results.read_from(new_arrivals.withColumnRenamed("timestamp", "reported_at"))
-                settled = _matched(near.where(~F.col("confirmed")), new_arrivals).where("confirmed")
-                changed = changed.unionByName(settled).distinct()
-            results.upsert(changed)
-
-    both = successes.unionByName(arrivals, allowMissingColumns=True)
-    return settings.for_each_batch(both, update)
+            periods = ticks_of(new_reports, period_number("reported_at", _MAX_DELAY))
+            in_reach = history.read(periods | {period - 1 for period in periods})
+            near = results.rows(_may_follow(ticks_of(new_arrivals, "period")))
+            settled = _matched(near.where(~F.col("confirmed")), new_arrivals).where("confirmed")
+            listed = _matched(new_reports.distinct(), in_reach)
+            results.store(settled.unionByName(listed).distinct(), batch_id)
+
+    return results.start(successes.unionByName(arrivals, allowMissingColumns=True), update)
+
+
+def _may_follow(periods: set[int]) -> Column:
+    """Whether a stored report is from one of the periods or the next. Other days aren't listed."""
+    day, reported = F.col(keyed_tables.DAY), F.col("reported_at")
+    spans = [
+        (period_start(first, _MAX_DELAY), period_start(last + 2, _MAX_DELAY))
+        for first, last in runs_of(periods)
+    ]
+    on_days = any_of([day.between(utc_day(start), utc_day(end)) for start, end in spans])
+    return on_days & any_of([reported.between(start, end) for start, end in spans])
 
 
 def _matched(reports: DataFrame, arrivals: DataFrame) -> DataFrame:

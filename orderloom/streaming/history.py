@@ -5,21 +5,25 @@ instead keep a few narrow facts per message beside their checkpoint, and work ou
 results that a micro-batch can change.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom import folders
-from orderloom.functions.timestamps import WEEK
+from orderloom.functions.conditions import any_of
 from orderloom.streaming.replays import Inbox
 from orderloom.streaming.settings import StreamSettings
 
 
 class History:
-    """Facts that are only ever added, in one folder per week.
+    """Facts that are only ever added, and are read back by their tick.
 
-    A fact's time is the whole number in its ``clock`` column, which counts periods of
-    ``tick_seconds`` since the epoch. Reading recent facts neither lists nor opens older weeks.
+    A fact's tick is the whole number in its ``clock`` column, such as its quarter of an hour since
+    the epoch. A folder holds ``ticks_per_folder`` of them, a day's worth say. Reading some ticks
+    neither lists nor opens the folders of others.
     """
 
     def __init__(
@@ -28,26 +32,36 @@ class History:
         settings: StreamSettings,
         schema: T.StructType,
         clock: str,
-        tick_seconds: int,
+        ticks_per_folder: int,
     ):
         self._spark = spark
         self._schema = schema
         self._clock = F.col(clock)
-        self._ticks_per_week = WEEK // tick_seconds
-        self._folder = folders.join(settings.checkpoint, "history")
+        self._ticks_per_folder = ticks_per_folder
+        self._folder = folders.join(settings.checkpoint, f"history_by_{clock}")
         self._inbox = Inbox(spark, folders.join(self._folder, "_incoming"))
 
     def add(self, facts: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's facts, unless an interrupted run has."""
-        by_week = facts.withColumn("week", F.floor(self._clock / self._ticks_per_week))
-        self._inbox.deliver(batch_id, by_week.write.partitionBy("week").parquet, self._folder)
-
-    def read(self, since: int | None = None) -> DataFrame:
-        """The facts from the tick ``since`` on, or all of them."""
-        weeks = [
-            folders.join(self._folder, name)
-            for name in folders.names(self._spark, self._folder)
-            if since is None or int(name.removeprefix("week=")) >= since // self._ticks_per_week
-        ]
-        facts = self._spark.read.schema(self._schema).parquet(*weeks)
-        return facts if since is None else facts.where(self._clock >= since)
+        spans = facts.withColumn("span", F.floor(self._clock / self._ticks_per_folder))
+        writer = spans.sortWithinPartitions("span", self._clock).write.partitionBy("span")
+        self._inbox.deliver(batch_id, writer.parquet, self._folder)
+
+    def read(self, ticks: Collection[int]) -> DataFrame:
+        """The facts of the given ticks."""
+        spans = {tick // self._ticks_per_folder for tick in ticks}
+        paths = (folders.join(self._folder, f"span={span}") for span in spans)
+        present = [path for path in paths if folders.exists(self._spark, path)]
+        wanted = any_of([self._clock.between(first, last) for first, last in runs_of(ticks)])
+        return self._spark.read.schema(self._schema).parquet(*present).where(wanted)
+
+
+def ticks_of(rows: DataFrame, clock: Column | str) -> set[int]:
+    """The ticks that some rows have. The clock bounds their number, however many the rows are."""
+    return {tick for (tick,) in rows.select(clock).distinct().collect()}
+
+
+def runs_of(ticks: Collection[int]) -> list[tuple[int, int]]:
+    """The first and the last of each run of consecutive ticks."""
+    runs = (list(run) for _, run in groupby(enumerate(sorted(ticks)), lambda at: at[1] - at[0]))
+    return [(run[0][1], run[-1][1]) for run in runs]

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.messages import utf8_text
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
-from orderloom.sources.versions import OwnFolders
+from orderloom.streaming.results import Results
 from orderloom.streaming.settings import StreamSettings, small_state
 
 _SKETCHES = 32
@@ -54,10 +54,9 @@ def start_hot_keys(
             .withColumn("key", utf8_text("key"))
         )
 
-    table.ensure(hot_keys(sketches).schema)
-    own_folders = OwnFolders(table.spark)
+    results = Results(table, settings, hot_keys(sketches).schema, key=[])
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        own_folders.note(table.name, table.replace(hot_keys(batch)))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        results.store(hot_keys(batch), batch_id)
 
-    return settings.for_each_batch(small_state(sketches), store, "complete")
+    return results.start(small_state(sketches), store, "complete")

@@ -91,7 +91,7 @@ def start_quarantined_ingest(
             append_lines(flatten_documents(batch), batch_id)
             append_rejects(set_aside(batch), batch_id)
 
-    return settings.for_each_batch(sorted_out, store)
+    return table.used_by(quarantine.used_by(settings.for_each_batch(sorted_out, store)))
 
 
 def start_logged_ingest(
@@ -116,7 +116,7 @@ def start_logged_ingest(
             append_lines(flatten_documents(batch), batch_id)
             append_entries(entries(batch, batch_id), batch_id)
 
-    return settings.for_each_batch(documents, store)
+    return table.used_by(ledger.used_by(settings.for_each_batch(documents, store)))
 
 
 def start_deduplicated_ingest(

@@ -5,54 +5,64 @@ Messages are combined per slot before they are put in order. What one task sees
 therefore bounded by the length of time, not by how much they order.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.timestamps import MICROS_PER_SECOND, MINUTE, period_number
+from orderloom.functions.conditions import any_of
+from orderloom.functions.timestamps import (
+    DAY,
+    MICROS_PER_SECOND,
+    MINUTE,
+    period_number,
+    period_start,
+    utc_day,
+)
 from orderloom.operators.orders import with_order_fields
 from orderloom.scratch import materialize, temporary_folder
-from orderloom.sources.keyed_tables import KeyedTable, by_week
+from orderloom.sources import keyed_tables
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
-from orderloom.streaming.history import History
+from orderloom.streaming.history import History, runs_of, ticks_of
+from orderloom.streaming.results import Results
 from orderloom.streaming.settings import StreamSettings
 
 _GAP = 30 * MINUTE
-_SESSION = ["customer_id", "session_start"]
+_SESSION = ["customer_id", "session_start", "session_end"]
+_SLOT = ["customer_id", "slot"]
 
 
 def start_sessions(topic: Topic, table: Table, settings: StreamSettings) -> StreamingQuery:
     """Keep one row per session, open ones included.
 
-    For each customer in a micro-batch, the sessions from their earliest new message on are formed
-    anew, so a late message can extend a session or join two.
+    The sessions next to a customer's new messages are formed anew, so a late message can extend a
+    session or join two. No other session is written, and no other slot's messages are read.
     """
     messages = (
         with_order_fields(topic.stream(), "customer_id", "order_id")
         .dropna(subset="customer_id")
         .select("customer_id", "order_id", "timestamp")
     )
-    history = History(table.spark, settings, _visits(messages).schema, "slot", _GAP)
-    schema = _sessions(history.read(), _session_of_slot(history.read())).schema
-    sessions = KeyedTable(table, schema, _SESSION, by_week("session_start"))
+    history = History(table.spark, settings, _visits(messages).schema, "slot", DAY // _GAP)
+    schema = _sessions(history.read([]), _session_of_slot(history.read([]))).schema
+    sessions = Results(table, settings, schema, _SESSION, day_of="session_end")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with temporary_folder(table.spark) as folder:
-            if sessions.is_new():
-                history.add(_visits(batch), batch_id)
-                visits, outdated = history.read(), None
-            else:
-                fresh = materialize(_visits(batch), folder)
-                if fresh.isEmpty():
-                    return
-                history.add(fresh, batch_id)
-                outdated = materialize(_reached_by(fresh, sessions.read(), folder), folder)
-                visits = _visits_to_regroup(history, fresh, outdated, folder)
-            slots = materialize(_session_of_slot(visits), folder)
-            sessions.upsert(_sessions(visits, slots), removed_keys=outdated)
-
-    return settings.for_each_batch(messages, update)
+            fresh = materialize(_visits(batch), folder)
+            if not (slots := ticks_of(fresh, "slot")):
+                return
+            history.add(fresh, batch_id)
+            nearby = _with_slots(sessions.keys(_is_next_to(slots), batch_id), margin=1)
+            reached = nearby.join(fresh, _SLOT, "left_semi").select(_SESSION).distinct()
+            reached = materialize(reached, folder)
+            wanted = _with_slots(reached).select(_SLOT).union(fresh.select(_SLOT))
+            wanted = materialize(wanted.distinct(), folder)
+            visits = history.read(ticks_of(wanted, "slot")).join(wanted, _SLOT, "left_semi")
+            numbered = materialize(_session_of_slot(visits), folder)
+            sessions.store(_sessions(visits, numbered), batch_id, outdated_keys=reached)
+
+    return sessions.start(messages, update)
 
 
 def _visits(messages: DataFrame) -> DataFrame:
@@ -78,7 +88,7 @@ def _session_of_slot(visits: DataFrame) -> DataFrame:
 
 def _sessions(visits: DataFrame, session_of_slot: DataFrame) -> DataFrame:
     return (
-        visits.join(session_of_slot, ["customer_id", "slot"])
+        visits.join(session_of_slot, _SLOT)
         .groupBy("customer_id", "session")
         .agg(
             F.min("first").alias("session_start"),
@@ -90,28 +100,17 @@ def _sessions(visits: DataFrame, session_of_slot: DataFrame) -> DataFrame:
     )
 
 
-def _reached_by(fresh: DataFrame, sessions: DataFrame, folder: str) -> DataFrame:
-    """The stored sessions that hadn't closed by their customer's earliest fresh visit."""
-    arrivals = materialize(fresh.groupBy("customer_id").agg(F.min("first").alias("since")), folder)
-    pause = F.unix_micros("since") - F.unix_micros("session_end")
-    reached = sessions.join(arrivals, "customer_id").where(pause <= _GAP * MICROS_PER_SECOND)
-    return reached.select(_SESSION)
-
-
-def _visits_to_regroup(
-    history: History, fresh: DataFrame, outdated: DataFrame, folder: str
-) -> DataFrame:
-    """Each customer's visits from their first fresh one or first outdated session on."""
-    horizons = materialize(
-        fresh.select("customer_id", F.col("first").alias("session_start"))
-        .unionByName(outdated)
-        .groupBy("customer_id")
-        .agg(period_number(F.min("session_start"), _GAP).alias("horizon")),
-        folder,
-    )
-    return (
-        history.read(since=horizons.agg(F.min("horizon")).first()[0])
-        .join(horizons, "customer_id")
-        .where(F.col("slot") >= F.col("horizon"))
-        .drop("horizon")
-    )
+def _is_next_to(slots: set[int]) -> Column:
+    """Whether a stored session is within one slot of any of these. Earlier days aren't listed."""
+    start, end = F.col("session_start"), F.col("session_end")
+    overlaps = [
+        (end >= period_start(first - 1, _GAP)) & (start < period_start(last + 2, _GAP))
+        for first, last in runs_of(slots)
+    ]
+    first_day = utc_day(period_start(min(slots) - 1, _GAP))
+    return (F.col(keyed_tables.DAY) >= first_day) & any_of(overlaps)
+
+
+def _with_slots(sessions: DataFrame, margin: int = 0) -> DataFrame:
+    first, last = (period_number(edge, _GAP) for edge in ("session_start", "session_end"))
+    return sessions.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))

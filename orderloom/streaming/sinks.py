@@ -32,9 +32,10 @@ def append_stream(
     rows = table.conform(rows)
     storage = table.storage()
     if storage.format in FILE_FORMATS and not _claim_stream_log(table, storage.location, settings):
-        return settings.for_each_batch(rows, batch_appender(table, rows.schema, settings))
+        append = batch_appender(table, rows.schema, settings)
+        return table.used_by(settings.for_each_batch(rows, append))
     writer = settings.writer(rows).format(storage.format).partitionBy(*storage.partition_columns)
-    return writer.toTable(table.name)
+    return table.used_by(writer.toTable(table.name))
 
 
 def batch_appender(table: Table, schema: T.StructType, settings: StreamSettings) -> BatchStep:
@@ -67,6 +68,7 @@ def _delta_appender(table: Table, settings: StreamSettings) -> BatchStep:
 def _file_appender(table: Table, settings: StreamSettings) -> BatchStep:
     spark, inbox_folder = table.spark, _inbox_folder(table, settings)
     inbox = Inbox(spark, inbox_folder)
+    table.adopt_late_files()
     # Spark's own sink may have stored the first batches, before the table was rewritten.
     last_logged = -1
     if folders.exists(spark, folders.join(inbox_folder, _OWNS_LOG)):

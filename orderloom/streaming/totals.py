@@ -13,9 +13,11 @@ from orderloom.functions.amounts import finite, revenue, units
 from orderloom.functions.timestamps import utc_hour
 from orderloom.operators.orders import order_lines
 from orderloom.schemas import order_subset
-from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_id_range, by_week
+from orderloom.sources.keyed_tables import KeyedTable
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
+from orderloom.streaming.following import follow
+from orderloom.streaming.results import Results
 from orderloom.streaming.settings import FEW_PARTITIONS, StreamSettings, small_state
 
 
@@ -27,32 +29,34 @@ def start_hourly_revenue(topic: Topic, table: Table, settings: StreamSettings) -
         .groupBy(utc_hour("timestamp").alias("hour_start"), "state")
         .agg(F.count("*").alias("lines"), units(), revenue())
     )
-    stored = KeyedTable(table, totals.schema, ["hour_start", "state"], by_week("hour_start"))
-    return _mirror(totals, stored, settings, FEW_PARTITIONS)
+    results = Results(table, settings, totals.schema, ["hour_start", "state"])
+    return results.start(small_state(totals), results.store, "update")
 
 
 def start_product_totals(
-    lines: DataFrame,
-    table: Table,
-    settings: StreamSettings,
-    buckets: int = DEFAULT_BUCKETS,
-    state_partitions: int = FEW_PARTITIONS,
+    lines: Table, table: Table, settings: StreamSettings, state_partitions: int = FEW_PARTITIONS
 ) -> StreamingQuery:
-    """Keep totals and the price range per product, from a stream of lines (``Table.stream``)."""
+    """Keep totals and the price range per product, from the rows appended to a table of lines.
+
+    Once that table has been rewritten this raises, and ``rebuild_product_totals`` is the way on.
+    """
     price = finite(F.col("price"))
-    totals = lines.groupBy("product_id").agg(
+    by_product = follow(lines, settings).groupBy("product_id")
+    totals = by_product.agg(
         F.count("*").alias("lines"),
         units(),
         revenue(),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
     )
-    stored = KeyedTable(table, totals.schema, ["product_id"], by_id_range("product_id", buckets))
-    return _mirror(totals, stored, settings, state_partitions)
+    results = Results(table, settings, totals.schema, ["product_id"])
+    query = results.start(small_state(totals, state_partitions), results.store, "update")
+    return lines.used_by(query)
 
 
-def _mirror(
-    totals: DataFrame, stored: KeyedTable, settings: StreamSettings, state_partitions: int
-) -> StreamingQuery:
-    totals = small_state(totals, state_partitions)
-    return settings.for_each_batch(totals, lambda changed, _: stored.upsert(changed), "update")
+def rebuild_product_totals(lines: Table, table: Table, settings: StreamSettings) -> StreamingQuery:
+    """Empty the totals and count the lines afresh. ``settings`` must name an unused checkpoint."""
+    if settings.has_progress(table.spark):
+        raise ValueError(f"{settings.checkpoint} has counted rows already; name a new checkpoint")
+    KeyedTable.reopen(table).changes.rewrite(lambda changes: changes.limit(0))
+    return start_product_totals(lines, table, settings)

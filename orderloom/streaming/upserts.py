@@ -1,99 +1,85 @@
 """Tables that hold the latest state of each customer and each order.
 
 "Latest" is decided by the message's own time and log position, which are stored along with it. So
-late messages, replayed micro-batches and restarts all lead to the same table.
+late messages, replayed micro-batches and restarts all lead to the same table. A micro-batch writes
+one row for each key that it has, and reads nothing that is stored.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.messages import send_order
-from orderloom.operators.orders import flatten_documents, with_document, with_order_fields
-from orderloom.scratch import cached
-from orderloom.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable, by_id_range
+from orderloom.operators.orders import order_versions, with_order_fields
+from orderloom.schemas import ITEM_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS
+from orderloom.sources.keyed_tables import LEAST, ORIGIN, ROWS, SEED, STREAM, VERSION, KeyedTable
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
 from orderloom.streaming.settings import StreamSettings
 
 CUSTOMER_DETAILS = ["customer_fname", "customer_lname", "city", "state", "pincode"]
 
-
-def start_customer_upserts(
-    topic: Topic, table: Table, settings: StreamSettings, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
-    """Keep one row per customer: the details of their latest message, and when they were seen."""
-    sightings = (
-        with_order_fields(topic.stream(), "customer_id", *CUSTOMER_DETAILS)
-        .dropna(subset="customer_id")
-        .select(
-            "customer_id",
-            *CUSTOMER_DETAILS,
-            F.col("timestamp").alias("first_seen"),
-            F.col("timestamp").alias("last_seen"),
-            send_order().alias("sent"),
-        )
-    )
-    rule = by_id_range("customer_id", buckets)
-    customers = KeyedTable(table, sightings.schema, ["customer_id"], rule)
-    return settings.for_each_batch(sightings, lambda rows, _: customers.merge(rows, _per_customer))
+_SEND_ORDER = "struct<timestamp:timestamp,partition:int,offset:bigint>"
 
 
-def seed_current_orders(table: Table, lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Load existing order lines into the table that ``start_order_upserts`` is to keep."""
-    _keyed_by_order(table, lines.schema, buckets).replace(lines, lines)
+def start_customer_upserts(topic: Topic, table: Table, settings: StreamSettings) -> StreamingQuery:
+    """Keep one row per customer: the details of their latest message, and when they were seen."""
+    sightings = with_order_fields(topic.stream(), "customer_id", *CUSTOMER_DETAILS)
+    sightings = sightings.dropna(subset="customer_id").drop("key", "value")
+    return _start(sightings, _customer_changes, table, settings)
 
 
-def start_order_upserts(
-    topic: Topic,
-    table: Table,
-    versions_table: Table,
-    settings: StreamSettings,
-    buckets: int = DEFAULT_BUCKETS,
-) -> StreamingQuery:
-    """Keep the lines of each order's latest version; a version without items cancels the order.
+def seed_current_orders(table: Table, lines: DataFrame) -> None:
+    """Load existing order lines into the table that ``start_order_upserts`` is to keep.
 
-    ``versions_table`` remembers the newest message of every order, cancelled ones included, so that
-    an older one can't come back. It is updated first: if the job dies before the lines follow, the
-    replayed messages are still the newest and are applied then.
+    They replace those of an earlier seeding, and any message is newer than they are.
     """
-    messages = (
-        with_document(topic.stream())
-        .where(F.isnotnull("document.order_id") & F.isnotnull("document.line_items"))
-        .select("document.order_id", send_order().alias("sent"), "document")
+    seeds = lines.select(
+        "order_id",
+        F.lit(None).cast(_SEND_ORDER).alias(VERSION),
+        F.array(F.struct(*LINE_COLUMNS[1:])).alias(ROWS),
+        F.lit(SEED).alias(ORIGIN),
     )
-    lines = _keyed_by_order(table, flatten_documents(messages).schema, buckets)
-    versions = _keyed_by_order(versions_table, messages.drop("document").schema, buckets)
+    KeyedTable.ensure(table, seeds.schema).changes.replace_partitions(seeds)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        newest = batch.groupBy("order_id").agg(
-            F.max("sent").alias("sent"), F.max_by("document", "sent").alias("document")
-        )
-        with cached(newest):
-            all_are_new = versions.is_new()
-            versions.merge(newest.drop("document"), _newest_version)
-            if not all_are_new:
-                known = versions.read_near(newest)
-                newest = newest.join(known, ["order_id", "sent"], "left_semi")
-            lines.replace(newest, flatten_documents(newest))
 
-    return settings.for_each_batch(messages, apply)
+def start_order_upserts(topic: Topic, table: Table, settings: StreamSettings) -> StreamingQuery:
+    """Keep the lines of each order's latest version; a version without items cancels the order.
 
+    A cancellation stays stored, so that an older version can't bring the order back.
+    """
+    return _start(order_versions(topic.stream()), _order_changes, table, settings)
 
-def _keyed_by_order(table: Table, schema: T.StructType, buckets: int) -> KeyedTable:
-    return KeyedTable(table, schema, ["order_id"], by_id_range("order_id", buckets))
+
+def _start(
+    rows: DataFrame,
+    changes_of: Callable[[DataFrame], DataFrame],
+    table: Table,
+    settings: StreamSettings,
+) -> StreamingQuery:
+    keyed = KeyedTable.ensure(table, changes_of(rows).schema)
+    query = settings.for_each_batch(rows, lambda batch, _: keyed.apply(changes_of(batch)))
+    return keyed.changes.used_by(query)
 
 
-def _per_customer(sightings: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*CUSTOMER_DETAILS), "sent")
+def _customer_changes(sightings: DataFrame) -> DataFrame:
+    details = F.struct(*CUSTOMER_DETAILS, F.col("timestamp").alias("last_seen"))
     return sightings.groupBy("customer_id").agg(
-        *[latest[name].alias(name) for name in CUSTOMER_DETAILS],
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.max("sent").alias("sent"),
+        F.max(send_order()).alias(VERSION),
+        F.array(F.max_by(details, send_order())).alias(ROWS),
+        F.struct(F.min("timestamp").alias("first_seen")).alias(LEAST),
     )
 
 
-def _newest_version(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("order_id").agg(F.max("sent").alias("sent"))
+def _order_changes(versions: DataFrame) -> DataFrame:
+    def line(item: Column) -> Column:
+        item_columns = (item[field].alias(column) for field, column in ITEM_COLUMNS.items())
+        return F.struct(*ORDER_COLUMNS[1:], *item_columns)
+
+    return versions.groupBy("order_id").agg(
+        F.max(send_order()).alias(VERSION),
+        F.max_by(F.transform("line_items", line), send_order()).alias(ROWS),
+        F.lit(STREAM).alias(ORIGIN),
+    )

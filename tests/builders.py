@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from orderloom.plans.workspace import ORDER_TOPIC
+from orderloom.sources.keyed_tables import is_keyed, with_files
 from orderloom.sources.topics import FolderTopic
 
 START = datetime.datetime(2025, 3, 3, tzinfo=datetime.UTC)
@@ -211,7 +212,9 @@ def local_path(folder: str) -> Path:
 
 def forget_table(table) -> None:
     """Leave a table as a new process with Spark's default catalog finds it: only as files."""
-    table.sql("DROP TABLE IDENTIFIER(:table)")
+    if is_keyed(table):
+        table.sql("DROP VIEW IDENTIFIER(:table)")
+    with_files(table).sql("DROP TABLE IDENTIFIER(:table)")
 
 
 def forget_last_commit(settings) -> None:

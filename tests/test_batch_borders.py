@@ -12,10 +12,10 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from orderloom.operators import maintenance
 from orderloom.plans import customers_sql, publishing_sql, sales_sql, tables_sql
 from orderloom.plans.workspace import Dataset
-from orderloom.sources.keyed_tables import BUCKET, KeyedTable
-from orderloom.sources.tables import Table
+from orderloom.sources.keyed_tables import ROWS, KeyedTable
 from orderloom.streaming import bursts, confirmations, hot_keys, sessions, totals, upserts
 from tests import odd_data
 from tests.builders import (
@@ -28,7 +28,7 @@ from tests.builders import (
     message,
     order,
 )
-from tests.comparing import assert_matches_sql, order_ids, rows_of
+from tests.comparing import assert_matches_sql, order_ids, rows_of, run_sql
 
 PARTS = 3
 MINUTE, DAY = 60, 86400
@@ -80,20 +80,19 @@ def deliver(tmp_path, table, settings):
 )
 def test_tables_derived_from_the_topic(tmp_path, data, table, settings, deliver, job, sql):
     deliver(lambda: job(data.order_topic(), table, settings), order_messages=messages())
-    assert_matches_sql(table.read().drop(BUCKET, "sent"), tmp_path, sql)
+    assert_matches_sql(table.read().select(run_sql(tmp_path, sql).column_names), tmp_path, sql)
 
 
-def test_current_orders(tmp_path, data, work, table, settings, deliver):
+def test_current_orders(tmp_path, data, table, settings, deliver):
     stored = sample("stored_order_lines") + odd_data.stored_lines()
     add_file(tmp_path / "stored_order_lines.parquet", arrow("stored_order_lines", stored))
     upserts.seed_current_orders(table, data.stored_lines())
 
-    versions = work.table("versions")
     deliver(
-        lambda: upserts.start_order_upserts(data.order_topic(), table, versions, settings),
+        lambda: upserts.start_order_upserts(data.order_topic(), table, settings),
         order_messages=messages(),
     )
-    assert_matches_sql(table.read().drop(BUCKET), tmp_path, tables_sql.CURRENT_ORDER_LINES)
+    assert_matches_sql(table.read(), tmp_path, tables_sql.CURRENT_ORDER_LINES)
 
 
 def test_confirmations(tmp_path, data, table, settings, deliver):
@@ -102,7 +101,7 @@ def test_confirmations(tmp_path, data, table, settings, deliver):
         return confirmations.start_confirmations(reports, data.log(), table, settings)
 
     deliver(start, order_messages=messages(), delivery_reports=sample("delivery_reports") * 2)
-    assert_matches_sql(table.read().drop(BUCKET), tmp_path, publishing_sql.CONFIRMATIONS)
+    assert_matches_sql(table.read(), tmp_path, publishing_sql.CONFIRMATIONS)
 
 
 def test_product_totals_follow_appends_to_a_table(spark, tmp_path, work, table, settings):
@@ -111,10 +110,10 @@ def test_product_totals_follow_appends_to_a_table(spark, tmp_path, work, table,
     for part in shuffled_parts(sample("stored_order_lines") + odd_data.stored_lines()):
         add_file(tmp_path / "stored_order_lines.parquet", arrow("stored_order_lines", part))
         lines.append(frame(spark, "stored_order_lines", part))
-        totals.start_product_totals(lines.stream(), table, settings).awaitTermination()
+        totals.start_product_totals(lines, table, settings).awaitTermination()
         forget_last_commit(settings)
 
-    assert_matches_sql(table.read().drop(BUCKET), tmp_path, sales_sql.PRODUCT_TOTALS)
+    assert_matches_sql(table.read(), tmp_path, sales_sql.PRODUCT_TOTALS)
 
 
 def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(log, table, settings):
@@ -136,33 +135,37 @@ def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(log, table
     ]
 
 
-def test_joining_two_weeks_sessions_survives_a_crash_between_the_weeks(
-    log, table, settings, fail_at
+@pytest.mark.parametrize("stored_half", [f"size({ROWS}) = 0", f"size({ROWS}) > 0"])
+def test_joining_two_days_sessions_survives_a_half_written_batch_and_a_compaction(
+    log, table, settings, monkeypatch, stored_half
 ):
-    new_week = 3 * DAY
-    first, last = new_week - 25 * MINUTE, new_week + 25 * MINUTE
-    log.send(message(order(1), first), message(order(1), last))
+    midnight = 3 * DAY
+    first, last = midnight - 50 * MINUTE, midnight + 50 * MINUTE
+    log.send(*[message(order(1), midnight + minutes * MINUTE) for minutes in (-50, -25, 25, 50)])
     sessions.start_sessions(log.topic, table, settings).awaitTermination()
-    assert table.read().select(BUCKET).distinct().count() == 2
+    assert table.read().count() == 2
 
-    log.send(message(order(2), new_week))
-    with fail_at(Table, "point_partition", call=2):
+    log.send(message(order(2), midnight))
+    with monkeypatch.context() as patch:
+        apply = KeyedTable.apply
+        patch.setattr(KeyedTable, "apply", lambda to, rows: apply(to, rows.where(stored_half)))
         sessions.start_sessions(log.topic, table, settings).awaitTermination()
+    forget_last_commit(settings)
+    maintenance.compact(table)
     log.send(message(None))
     sessions.start_sessions(log.topic, table, settings).awaitTermination()
-    assert rows_of(table.read().drop(BUCKET)) == [(7, at(first), at(last), 3, 2)]
+    assert rows_of(table.read()) == [(7, at(first), at(last), 5, 2)]
 
 
-def test_a_cancellation_survives_a_crash_and_an_older_version(log, work, table, settings, fail_at):
+def test_a_cancellation_survives_a_crash_and_an_older_version(log, table, settings, fail_at):
     def run():
-        versions = work.table("versions")
-        upserts.start_order_upserts(log.topic, table, versions, settings).awaitTermination()
+        upserts.start_order_upserts(log.topic, table, settings).awaitTermination()
         return order_ids(table)
 
     log.send(message(order(1), 0))
     assert run() == [1]
     log.send(message(order(1, items=[]), 20))
-    with fail_at(KeyedTable, "replace"):
+    with fail_at(KeyedTable, "apply"):
         run()
     log.send(message(order(1), 10))
     assert run() == []

@@ -10,7 +10,17 @@ import pytest
 from orderloom import cli
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import KafkaTopic
-from tests.builders import add_file, at, commit, frame, line, lines_frame, message, order
+from tests.builders import (
+    add_file,
+    at,
+    commit,
+    forget_table,
+    frame,
+    line,
+    lines_frame,
+    message,
+    order,
+)
 from tests.comparing import order_ids, rows_of
 
 TOPIC = "--topic shop_orders --messages {home}/topic"
@@ -56,7 +66,7 @@ def test_from_files_to_a_tidy_table(run, files, table):
     [
         ("--add-fields 'channel string'", [1, 1], ""),
         ("--drop-resent", [1], ""),
-        ("--latest-only", [1], "_latest"),
+        ("--latest-only", [1], "_changes"),
         ("--ledger --max-messages 2", [1, 1], "_ledger"),
         ("--quarantine", [1, 1], "_quarantine"),
         ("--take-over saved order_ingest", [1], ""),
@@ -77,6 +87,10 @@ def test_follow_keeps_a_derived_table(run, log, table):
     run("follow customers", TOPIC, TABLE, STREAM)
     assert [row.city for row in table.read().collect()] == ["Oak"]
 
+    forget_table(table)
+    run("tidy compact", TABLE)
+    assert "Oak" in run("show preview", TABLE) and "_changes" in run("show detail", TABLE)
+
 
 def test_load_creates_and_appends(run, table, tmp_path):
     add_file(tmp_path / "input", pa.table({"order_id": [1]}))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import loading, maintenance
 from orderloom.schemas import SchemaMismatch
-from orderloom.sources import versions
-from orderloom.sources.keyed_tables import BucketRule, KeyedTable
+from orderloom.sources.keyed_tables import KeyedTable, with_files
 from orderloom.sources.tables import Table
+from orderloom.streaming.results import Results
 from tests.builders import (
     add_file,
     forget_table,
@@ -96,11 +96,11 @@ def test_a_column_cannot_be_added_again_with_another_type(labels):
 def test_detail_of_an_empty_and_of_a_filled_table(spark, table, partition_by):
     rows = spark.range(4, numPartitions=1).withColumn("day", F.col("id") % 2)
     table.ensure(rows.schema, partition_by)
-    assert table.detail().first()[3:] == (partition_by, 0, 0)
+    assert table.detail().first()[3:6] == (partition_by, 0, 0)
 
     table.append(rows)
     sizes = [file.stat().st_size for file in local_path(table.folder).rglob("part*")]
-    assert table.detail().first()[3:] == (partition_by, len(sizes), sum(sizes))
+    assert table.detail().first()[3:6] == (partition_by, len(sizes), sum(sizes))
 
 
 def test_a_failed_rewrite_leaves_the_table_as_it_was(labels):
@@ -114,7 +114,7 @@ def test_a_new_catalog_finds_the_last_finished_rewrite(spark, labels):
     schema = labels.read().schema
     for _ in range(2):
         labels.replace(labels.read().withColumn("id", F.col("id") * 10))
-    labels.write_version(labels.read().limit(1))
+    labels.read().limit(1).write.parquet(labels.spare_folder())
 
     for reopen in (lambda: labels.ensure(schema), lambda: labels.attach(labels.folder)):
         forget_table(labels)
@@ -146,13 +146,12 @@ def test_a_folder_may_be_relative_and_have_spaces(spark, work, tmp_path):
         assert table.outdated_files().count() == len(list((tmp_path / "my table").glob("part*")))
 
 
-def test_a_keyed_table_may_have_a_relative_folder(spark, work, tmp_path):
+def test_a_keyed_table_may_have_a_relative_folder(spark, work, settings, tmp_path):
     table = Table(spark, work.unique("nearby"), os.path.relpath(tmp_path / "my table"))
     for number in range(2):
-        rows = spark.range(number, number + 1)
-        keyed = KeyedTable(table, rows.schema, ["id"], BucketRule("0"))
-        keyed.upsert(rows)
-        assert rows_of(keyed.read()) == [(n,) for n in range(number + 1)]
+        rows = spark.range(number, number + 1).withColumn("value", F.lit("a"))
+        Results(table, settings, rows.schema, ["id"]).store(rows, number)
+        assert rows_of(table.read()) == [(n, "a") for n in range(number + 1)]
         forget_table(table)
 
 
@@ -221,40 +220,40 @@ def test_reloading_a_day_leaves_the_other_days_files(spark, table):
     assert order_ids(table) == [1, 4]
 
 
-def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
+def test_an_upsert_leaves_the_stored_files_and_compaction_folds_them(spark, work, table, settings):
     def rows(values):
         return spark.sql(f"SELECT bigint(id) id, value FROM VALUES {values} AS rows(id, value)")
 
     first = rows("(NULL, 'a'), (1, 'a'), (2, 'a'), (3, 'a')")
-    KeyedTable(table, first.schema, ["id"], BucketRule("id % 3")).upsert(first)
-    before = files_of(table)
-    untouched = {file for file in before if "bucket=2" in file}
-
-    reopened = KeyedTable(table, first.schema, ["id"], BucketRule("id % 100", scatters=True))
-    reopened.upsert(rows("(NULL, 'b'), (6, 'b')"), removed_keys=rows("(1, ''), (4, '')"))
-    expected = rows_of([(None, "b"), (2, "a"), (3, "a"), (6, "b")])
-    assert rows_of(reopened.read()) == expected
-    assert untouched and untouched < files_of(table)
-    assert outdated_files_of(table) == before - untouched
-
+    Results(table, settings, first.schema, ["id"]).store(first, batch_id=9)
+    changes = with_files(table)
+    before = files_of(changes)
+
+    restarted = Results(table, work.stream_settings("new"), first.schema, ["id"])
+    restarted.store(rows("(NULL, 'b'), (3, 'b')"), 0, outdated_keys=rows("(1, ''), (3, '')"))
+    restarted.store(rows("(6, 'b')"), 1)
+    expected = rows_of([(None, "b"), (2, "a"), (3, "b"), (6, "b")])
+    assert rows_of(table.read()) == expected and before < files_of(changes)
+
+    unfolded = files_of(changes)
+    maintenance.compact(table)
+    assert changes.read().count() == 4 and outdated_files_of(changes) == unfolded
     forget_table(table)
-    table.attach(table.folder)
-    assert rows_of(reopened.read()) == expected
+    KeyedTable.reopen(table)
+    assert rows_of(table.read()) == expected
 
 
-def test_upserts_clear_away_only_what_the_same_run_wrote(spark, table, monkeypatch):
-    monkeypatch.setattr(versions, "_SECONDS_FOR_RUNNING_READERS", 0)
-    rows = spark.range(1)
-    KeyedTable(table, rows.schema, ["id"], BucketRule("0")).upsert(rows)
-    earlier_run = files_of(table)
+def test_a_plain_table_is_not_taken_for_a_keyed_one(labels, settings):
+    with pytest.raises(ValueError, match="not a keyed table"):
+        Results(labels, settings, labels.read().schema, ["id"])
 
-    keyed = KeyedTable(table, rows.schema, ["id"], BucketRule("0"))
-    for _ in range(2):
-        keyed.upsert(rows)
-    on_disk = {file.as_uri() for file in local_path(table.folder).rglob("part*")}
-    assert {uri.replace("%3D", "=") for uri in on_disk} == earlier_run | files_of(table)
 
+def test_the_detail_tells_when_a_table_was_created_and_last_written(spark, labels):
+    labels.annotate("it's a \\ test", layer="raw")
+    before = labels.detail().first()
+    labels.append(spark.sql("SELECT 3 id, 'C' value"))
+    after = labels.detail().first()
 
-def test_a_plain_table_is_not_taken_for_a_keyed_one(labels):
-    with pytest.raises(ValueError, match="not a keyed table"):
-        KeyedTable(labels, labels.read().schema, ["id"], BucketRule("0"))
+    assert before.createdAt == after.createdAt <= before.lastModified < after.lastModified
+    assert datetime.datetime.now() - before.createdAt < datetime.timedelta(minutes=5)
+    assert (after.description, after.properties) == ("it's a \\ test", {"layer": "raw"})
