@@ -18,7 +18,9 @@ def register(add_command: options.AddCommand) -> None:
     """Add ``publish``, ``backfill``, ``load-days``, ``load``, ``tidy`` and ``erase``."""
     parser = add_command("publish", help="publish the order files in a folder, keyed by customer")
     parser.add_argument("files", metavar="FOLDER")
-    parser.add_argument("--strict", action="store_true", help="fail if any line is rejected")
+    rejects = parser.add_mutually_exclusive_group().add_argument
+    rejects("--strict", action="store_true", help="fail if any line is rejected")
+    rejects("--outcomes", nargs=2, metavar=("TABLE", "FOLDER"), help="record each line's outcome")
     options.add_topic_options(parser)
     parser.set_defaults(run=_publish)
 
@@ -55,7 +57,11 @@ def register(add_command: options.AddCommand) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     lines = read_order_files(spark, args.files)
-    publishing.publish_lines(lines, options.topic_of(spark, args), args.strict)
+    topic = options.topic_of(spark, args)
+    if args.outcomes:
+        publishing.publish_with_outcomes(lines, topic, Table(spark, *args.outcomes))
+    else:
+        publishing.publish_lines(lines, topic, args.strict)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:

@@ -3,6 +3,7 @@
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,9 @@ def add_topic_options(parser: ArgumentParser) -> None:
         help="JSON file of Kafka connector options; a file keeps secrets off the command line",
     )
     place.add_argument("--messages", metavar="FOLDER", help="Parquet folder that holds the topic")
-    parser.add_argument("--partitions", type=int, help="Kafka needs the count to read from offsets")
+    parser.add_argument(
+        "--partitions", type=int, help="of a new folder topic; Kafka needs it to read from offsets"
+    )
     parser.add_argument(
         "--tolerate-data-loss", action="store_true", help="skip offsets that the log has lost"
     )
@@ -37,7 +40,8 @@ def topic_of(spark: SparkSession, args: Namespace) -> Topic:
     """The topic that the options describe."""
     strict = not args.tolerate_data_loss
     if args.messages:
-        return FolderTopic(spark, args.topic, args.messages, steady_batches(spark), strict)
+        topic = FolderTopic(spark, args.topic, args.messages, steady_batches(spark), strict)
+        return replace(topic, partitions=args.partitions or topic.partitions)
     connection = json.loads(args.kafka.read_text())
     return KafkaTopic(spark, args.topic, connection, strict, partitions=args.partitions)
 

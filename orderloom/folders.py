@@ -55,6 +55,12 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_visible_names(spark, folder))
 
 
+def entry_count(spark: SparkSession, folder: str) -> int:
+    """How many entries a folder has, hidden ones included. Their names stay in the JVM."""
+    system, entry = _resolve(spark, folder)
+    return len(system.listStatus(entry))
+
+
 def any_name(spark: SparkSession, folder: str) -> str | None:
     """One of a folder's ``names``, or None if it has none. The listing stops at the first."""
     return next(_visible_names(spark, folder), None)

@@ -48,7 +48,7 @@ def retry_failures(reports: DataFrame, lines: DataFrame, topic: Topic) -> DataFr
         .where(F.col("key").isNotNull())
         .select(*failed.columns, "key", F.col("line").alias("value"))
     )
-    topic.publish(retries)
+    topic.publish(retries.orderBy(_LINE))
     return retries
 
 

@@ -72,3 +72,23 @@ def with_total_before(
     total = F.zeroifnull("_carried") + F.zeroifnull(F.sum(amount).over(earlier_rows))
     # The broadcast has one row per shuffle partition, however large the data is.
     return chunked.join(F.broadcast(carried), CHUNK).withColumn(name, total).drop(CHUNK, "_carried")
+
+
+def with_place(rows: DataFrame, group: str, name: str, folder: str | None = None) -> DataFrame:
+    """Number the rows of each ``group``, which is never null, from 0 in the frame's own order.
+
+    No row is shuffled for it, so a hot group stays spread over its tasks. Each task numbers its own
+    rows, and only one count for each task and group is passed between them.
+    """
+    grouped = rows.withColumn("_row", F.monotonically_increasing_id())
+    grouped = grouped.sortWithinPartitions(group, "_row")
+    numbers = {"_row": F.monotonically_increasing_id(), CHUNK: F.spark_partition_id()}
+    numbered = materialize(grouped.withColumns(numbers), folder)
+    so_far = F.sum("_rows").over(Window.partitionBy(group).orderBy(CHUNK))
+    shifts = (
+        numbered.groupBy(group, CHUNK)
+        .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
+        .select(group, CHUNK, (so_far - 1 - F.col("_last")).alias("_shift"))
+    )
+    placed = numbered.join(materialize(shifts, folder), [group, CHUNK])
+    return placed.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,11 +15,15 @@ from orderloom.functions.documents import (
     json_type,
     parse_marking_flaws,
 )
-from orderloom.scratch import materialize
-from orderloom.sources.topics import Topic
+from orderloom.scratch import cached, materialize, temporary_folder
+from orderloom.sources.order_files import in_file_order, with_line_numbers
+from orderloom.sources.tables import Table
+from orderloom.sources.topics import FolderTopic, Topic
 
 _log = logging.getLogger(__name__)
 
+_LINE = ["file_name", "line_no", "line"]
+
 
 class RejectedLines(ValueError):
     """A strict publish met lines that can't become messages."""
@@ -55,48 +59,57 @@ def publish_lines(lines: DataFrame, topic: Topic, strict: bool = False) -> Publi
     """Publish each ``line`` that has a key, unchanged, and count the lines in the same pass.
 
     Returns when every message is written; a failed write raises the destination's own error.
-    With ``strict``, any line without a key fails the job before anything is sent.
+    With ``strict``, any line without a key fails the job before anything is sent. A folder topic
+    gets the lines in the order of file name and line.
     """
-    keyed = with_message_key(lines)
-    has_key = F.col("key").isNotNull()
-    if strict and (rejected := keyed.where(~has_key).count()):
+    if strict and (rejected := with_message_key(lines).where(~_has_key()).count()):
         raise RejectedLines(f"{rejected} lines are unreadable or have no usable customer_id")
-    counts = Observation()
-    observed = keyed.observe(
-        counts, F.count_if(has_key).alias("published"), F.count_if(~has_key).alias("rejected")
-    )
-    topic.publish(observed.where(has_key).select("key", F.col("line").alias("value")))
-    outcome = PublishCounts(**counts.get)
-    _log.info("%s: %d published, %d rejected", topic.name, outcome.published, outcome.rejected)
-    return outcome
-
-
-def outcomes_by_file(lines: DataFrame) -> DataFrame:
-    """For each ``file_name``: its lines, how many can be published, and why the others can't."""
-    has_key, readable = F.col("key").isNotNull(), F.col("readable")
-    return (
-        with_message_key(lines)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(has_key).alias("published"),
-            F.count_if(readable & ~has_key).alias("null_keys"),
-            F.count_if(~readable).alias("unreadable"),
-            sum_or_zero(F.when(has_key, F.octet_length("line"))).alias("published_bytes"),
-        )
-    )
+    return _publish_keyed(_keyed_for(topic, lines), topic)
 
 
 def publish_with_report(lines: DataFrame, topic: Topic) -> DataFrame:
-    """Publish the lines and return ``outcomes_by_file``, checked against what was written."""
-    written = publish_lines(lines, topic).published
-    report = materialize(outcomes_by_file(lines))
+    """Publish, and say for each ``file_name`` how many lines went out and why the others didn't.
+
+    The lines are read and parsed once, and the report is checked against what was written.
+    """
+    has_key, readable = _has_key(), F.col("readable")
+    with cached(_keyed_for(topic, lines)) as keyed:
+        written = _publish_keyed(keyed, topic).published
+        report = materialize(
+            keyed.groupBy("file_name").agg(
+                F.count("*").alias("lines"),
+                F.count_if(has_key).alias("published"),
+                F.count_if(readable & ~has_key).alias("null_keys"),
+                F.count_if(~readable).alias("unreadable"),
+                sum_or_zero(F.when(has_key, F.octet_length("line"))).alias("published_bytes"),
+            )
+        )
     reported = report.agg(sum_or_zero("published")).first()[0]
     if reported != written:
         raise RuntimeError(f"the files changed meanwhile: {written} lines sent, {reported} found")
     return report
 
 
+def publish_with_outcomes(lines: DataFrame, topic: FolderTopic, outcomes: Table) -> None:
+    """Publish, and add to a table where each line landed or why it was rejected.
+
+    Lines without a ``line_no`` are numbered first. The ``outcome`` is published, null_key or
+    unreadable. It is stored only once the messages are, so a failed write never reads as published.
+    """
+    if not isinstance(topic, FolderTopic):
+        raise ValueError("Spark's Kafka writer doesn't tell where a message landed")
+    unpublished = F.when(F.col("readable"), "null_key").otherwise("unreadable")
+    outcome = F.when(_has_key(), "published").otherwise(unpublished).alias("outcome")
+    with temporary_folder(lines.sparkSession) as folder:
+        numbered = lines if "line_no" in lines.columns else with_line_numbers(lines, folder)
+        with cached(_keyed_for(topic, numbered.select(_LINE))) as keyed:
+            located = topic.publish_and_locate(keyed.where(_has_key()), folder)
+            both = located.unionByName(keyed.where(~_has_key()), allowMissingColumns=True)
+            rows = both.select(*_LINE, outcome, "key", "partition", "offset")
+            outcomes.ensure(rows.schema)
+            outcomes.append(rows)
+
+
 def repeated_files(lines: DataFrame) -> DataFrame:
     """The files that have the same lines as another, in any order; ``copy_of`` is the lowest name.
 
@@ -112,3 +125,23 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     originals = materialize(files.groupBy(content).agg(F.min("file_name").alias("copy_of")))
     copies = files.join(originals, content).where(F.col("file_name") != F.col("copy_of"))
     return copies.select("file_name", "lines", "copy_of")
+
+
+def _has_key() -> Column:
+    return F.col("key").isNotNull()
+
+
+def _keyed_for(topic: Topic, lines: DataFrame) -> DataFrame:
+    """Sorting would be wasted on Kafka, whose offsets follow the order of arrival."""
+    return with_message_key(in_file_order(lines) if isinstance(topic, FolderTopic) else lines)
+
+
+def _publish_keyed(keyed: DataFrame, topic: Topic) -> PublishCounts:
+    counts, has_key = Observation(), _has_key()
+    observed = keyed.observe(
+        counts, F.count_if(has_key).alias("published"), F.count_if(~has_key).alias("rejected")
+    )
+    topic.publish(observed.where(has_key).select("key", F.col("line").alias("value")))
+    outcome = PublishCounts(**counts.get)
+    _log.info("%s: %d published, %d rejected", topic.name, outcome.published, outcome.rejected)
+    return outcome

@@ -39,6 +39,14 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_with_report(lines, Workspace(spark).empty_topic())
 
 
+def publish_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all lines, and list where each one landed or why it was rejected."""
+    lines, work = Dataset(spark, data_dir).read("order_file_lines"), Workspace(spark)
+    outcomes = work.table("line_outcomes")
+    publishing.publish_with_outcomes(lines, work.empty_topic(), outcomes)
+    return outcomes.read()
+
+
 def publish_and_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each drop of files into one running ingest, and record how the table grows."""
     work = Workspace(spark)

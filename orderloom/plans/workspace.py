@@ -11,6 +11,7 @@ from orderloom import folders
 from orderloom.schemas import as_struct
 from orderloom.scratch import fresh_folder
 from orderloom.sources.file_streams import steady_batches, stream_files
+from orderloom.sources.order_files import write_order_files
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import FolderTopic
 from orderloom.streaming.settings import StreamSettings
@@ -52,8 +53,7 @@ class Dataset:
 
     def restore_order_files(self, folder: str, *subfolders: str) -> None:
         """Write the exported lines back as text files, in subfolders by the given columns."""
-        lines = self.read("order_file_lines").select(*subfolders, "line")
-        lines.write.partitionBy(*subfolders).text(folder)
+        write_order_files(self.read("order_file_lines"), folder, *subfolders)
 
     def log(self) -> FolderTopic:
         """The messages of all topics."""

@@ -1,26 +1,78 @@
 """JSON-lines order files: one order document on each line.
 
 Lines stay text, so what is published is byte for byte what was written. Large files are split
-between tasks.
+between tasks. One byte order mark at the very start of a file is the file's and no part of a line;
+any other belongs to its line.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.sources.file_streams import stream_files
+from orderloom import folders
+from orderloom.operators.ordering import block_of, with_place
+from orderloom.sources.file_streams import steady_batches, stream_files
+
+_BYTE_ORDER_MARK = "\ufeff"
+_PLAIN, _IN_BLOCKS = "value string", "value string, file_name string, block bigint"
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files in a folder, as ``file_name`` and ``line`` (without its line end)."""
-    return _named_lines(spark.read.text(folder))
+    """Every line of the files in a folder, which may also be one of ``write_order_files``.
+
+    The columns are ``file_name``, ``line`` (without its line end) and ``split``, which sorts the
+    stretches of a file that tasks read.
+    """
+    return _named_lines(spark.read.schema(_layout(spark, folder)).text(folder))
 
 
 def stream_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same as a stream: the files that are there, then each one that is moved in."""
-    return _named_lines(stream_files(spark, folder, "text", "value string"))
+    """The same as a stream in bounded batches: the files that are there, then each new one."""
+    layout, options = _layout(spark, folder), steady_batches(spark)
+    return _named_lines(stream_files(spark, folder, "text", layout, **options))
+
+
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Sort numbered or freshly read lines by file name and place. Others keep their order."""
+    if "line_no" in lines.columns:
+        return lines.orderBy("file_name", "line_no")
+    if "split" in lines.columns:
+        counted = lines.withColumn("_row", F.monotonically_increasing_id())
+        return counted.orderBy("file_name", "split", "_row").drop("split", "_row")
+    return lines
+
+
+def with_line_numbers(lines: DataFrame, folder: str | None = None) -> DataFrame:
+    """Give the lines of ``read_order_files`` their ``line_no``, from 1 in each file."""
+    placed = with_place(in_file_order(lines), "file_name", "line_no", folder)
+    return placed.withColumn("line_no", F.col("line_no") + 1)
+
+
+def write_order_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
+    """Write ``file_name``, ``line_no`` and ``line`` as text, in subfolders by the given columns.
+
+    Each file becomes a folder of that name with one part for every 65,536 lines, so that no task
+    has to write a whole large file. ``read_order_files`` gives back the same lines in their order.
+    """
+    line, parts = F.col("line"), [*subfolders, "file_name", "block"]
+    opens_part = F.row_number().over(Window.partitionBy(*parts).orderBy("line_no")) == 1
+    own_mark = F.when(opens_part & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    marked = lines.withColumn("block", block_of("line_no")).withColumn(
+        "line", F.concat_ws("", own_mark, line)
+    )
+    ordered = marked.sortWithinPartitions(*parts, "line_no").select(*parts, line)
+    ordered.write.partitionBy(*parts).text(folder)
+
+
+def _layout(spark: SparkSession, folder: str) -> str:
+    entry = folders.any_name(spark, folder) or ""
+    return _IN_BLOCKS if entry.startswith("file_name=") else _PLAIN
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
     # Spark percent-encodes the name as in a URI path, where a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    split = [F.col("_metadata.file_block_start")]
+    if "block" in text.columns:
+        file_name, split = F.col("file_name"), [F.col("block"), *split]
+    line = F.col("value").alias("line")
+    return text.select(file_name.alias("file_name"), F.struct(*split).alias("split"), line)

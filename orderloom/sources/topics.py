@@ -4,17 +4,20 @@ import json
 import operator
 import re
 import time
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import chain, pairwise
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import folders
 from orderloom.functions.conditions import any_of
+from orderloom.operators.ordering import with_place
 from orderloom.schemas import MESSAGE_SCHEMA, check_message_schema
-from orderloom.scratch import materialize, temporary_folder
+from orderloom.scratch import temporary_folder
 from orderloom.session import with_settings
 from orderloom.sources.file_streams import stream_files
 
@@ -22,6 +25,7 @@ Offsets = Mapping[int, int]
 """An offset for each partition. A partition that isn't named is read without that bound."""
 
 DEFAULT_MAX_MESSAGES = 50
+DEFAULT_PARTITIONS = 8
 
 _CONNECTOR = "kafka"
 _OLDER_SOURCES = "spark.sql.sources.useV1SourceList"
@@ -30,8 +34,8 @@ _MESSAGES_PER_TASK = 250_000
 # The connector's codes for the two ends of a partition.
 _EARLIEST, _LATEST = -2, -1
 
-# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
-_ROW_IN_TASK = (1 << 33) - 1
+# Where a folder topic's publisher keeps its notes.
+_NOTES = "_publisher"
 
 
 class LostOffsets(RuntimeError):
@@ -66,7 +70,10 @@ class KafkaTopic:
         return self.spark.read.format(_CONNECTOR).options(**self._read_options(start, end)).load()
 
     def publish(self, messages: DataFrame) -> None:
-        """Send key and value from all executors; returns once the brokers have confirmed them."""
+        """Send key and value from all executors; returns once the brokers have confirmed them.
+
+        Tasks send side by side, so a key's messages keep their order only within one task.
+        """
         options = {"kafka.acks": "all", **self.options, "topic": self.name}
         # The connector's older batch writer runs the rows outside their query, so metrics that a
         # caller observes on them would never arrive.
@@ -108,7 +115,8 @@ class FolderTopic:
 
     With ``name`` None, all topics in the folder are read. ``options`` go to Spark's file source,
     for example ``steady_batches``. ``spread_over`` deals the messages out to that many tasks, which
-    pays off only for a folder with fewer file splits than there are cores.
+    pays off only for a folder with fewer file splits than there are cores. ``partitions`` is the
+    number that the first publish gives the topic; it stays for good.
     """
 
     spark: SparkSession
@@ -117,6 +125,7 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     fail_on_data_loss: bool = True
     spread_over: int | None = None
+    partitions: int = DEFAULT_PARTITIONS
 
     def stream(self, start: Offsets | None = None) -> DataFrame:
         """The messages as a stream: the files that are there, then each new one."""
@@ -134,26 +143,35 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append key and value as new messages. One job publishes to a folder at a time.
 
-        Each task continues the partition with its own number. That gives offsets without gaps and
-        needs no shuffle, whatever the keys are; in return a key isn't tied to one partition.
+        A hash of the key picks the partition, and offsets follow the order of the frame without
+        gaps. The messages aren't shuffled, so a hot key stays spread over its tasks.
         """
+        with temporary_folder(self.spark) as folder:
+            self.publish_and_locate(_as_bytes(messages), folder)
+
+    def publish_and_locate(self, messages: DataFrame, scratch: str) -> DataFrame:
+        """Publish, and return the rows with ``partition`` and ``offset``, kept in ``scratch``."""
         if self.name is None:
             raise ValueError("name the topic to publish to")
-        numbered = _as_bytes(messages).withColumns(
-            {
-                "topic": F.lit(self.name),
-                "partition": F.spark_partition_id(),
-                "offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
-                "timestamp": F.current_timestamp(),
-                "timestampType": F.lit(0),
-            }
-        )
-        with temporary_folder(self.spark) as folder:
-            if folders.any_name(self.spark, self.folder):
-                ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end"))
-                numbered = numbered.join(materialize(ends, folder), "partition", "left")
-                numbered = numbered.withColumn("offset", F.col("offset") + F.zeroifnull("end"))
-            numbered.select(MESSAGE_SCHEMA.names).write.mode("append").parquet(self.folder)
+        notes = folders.join(self.folder, _NOTES, quote(self.name, safe=""))
+        count = folders.lasting_name(self.spark, f"{notes}.partitions", str(self.partitions))
+        key, value = (F.col(name).cast("binary") for name in ("key", "value"))
+        partition = F.pmod(F.xxhash64(F.coalesce(key, value)), F.lit(int(count))).cast("int")
+
+        routed = messages.withColumn("partition", partition)
+        placed = with_place(routed, "partition", "offset", scratch)
+        ends = self._ends(f"{notes}.ends")
+        first = F.zeroifnull(_offset_of_partition(ends)) if ends else F.lit(0)
+        located = placed.withColumn("offset", F.col("offset") + first)
+        ends.update(dict(placed.groupBy("partition").count().collect()))
+
+        envelope = [F.lit(self.name), "partition", "offset", F.current_timestamp(), F.lit(0)]
+        written = located.select(key, value, *envelope).toDF(*MESSAGE_SCHEMA.names)
+        folders.write_text(self.spark, f"{notes}.ends", "")
+        written.write.mode("append").parquet(self.folder)
+        state = {"entries": folders.entry_count(self.spark, self.folder), "ends": [*ends.items()]}
+        folders.write_text(self.spark, f"{notes}.ends", json.dumps(state))
+        return located
 
     def limited(self, max_messages: int = DEFAULT_MAX_MESSAGES) -> "FolderTopic":
         """The same topic, whose streams take at most ``max_messages`` per micro-batch.
@@ -193,6 +211,19 @@ class FolderTopic:
         if lost := dict(sorted(short.collect())):
             raise LostOffsets(f"{self.name} has lost offsets (partition: how many): {lost}")
 
+    def _ends(self, note: str) -> Counter[int]:
+        """Each partition's next offset: as the last publish noted it, if the folder is as it was.
+
+        Only after a crash, or if someone else has added or expired files, is the topic scanned.
+        """
+        text = folders.read_text(self.spark, note)
+        state = json.loads(text) if text.endswith("}") else {"entries": None, "ends": []}
+        noted, has_files = Counter(dict(state["ends"])), folders.any_name(self.spark, self.folder)
+        if not has_files or state["entries"] == folders.entry_count(self.spark, self.folder):
+            return noted
+        found = self.read().groupBy("partition").agg(F.max("offset") + 1).collect()
+        return noted | Counter(dict(found))
+
     def _check_files(self) -> None:
         if folders.any_name(self.spark, self.folder):
             files = self.spark.read.options(**self.options).parquet(self.folder)

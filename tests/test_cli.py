@@ -47,7 +47,7 @@ def files(tmp_path):
 
 
 def test_from_files_to_a_tidy_table(run, files, table):
-    run("publish --strict", files, TOPIC)
+    run("publish --strict --partitions 1", files, TOPIC)
     run("watch", files, TOPIC, "--checkpoint {home}/publisher --until-caught-up")
     run("ingest", TOPIC, TABLE, STREAM)
     assert order_ids(table) == [1, 1, 2, 2]

@@ -44,6 +44,27 @@ def test_table_grows_with_each_published_drop(spark, data_dir):
             assert after.numFiles > before.numFiles and after.sizeInBytes > before.sizeInBytes
 
 
+def test_line_outcomes_add_up_to_the_report_and_keep_each_key_in_order(spark, data_dir):
+    sql = f"WITH {KEYED_FILE_LINES} SELECT file_name, line_no, line, key FROM keyed_lines"
+    outcomes = sorted(publishing.publish_line_outcomes(spark, data_dir).collect())
+    assert_same_rows([(*row[:3], row.key) for row in outcomes], run_sql(data_dir, sql))
+
+    counts = Counter((row.file_name, row.outcome) for row in outcomes)
+    for report in publishing.publish_report(spark, data_dir).collect():
+        kinds = ("published", "null_key", "unreadable")
+        assert tuple(counts[report.file_name, kind] for kind in kinds) == report[2:5]
+
+    places = defaultdict(list)
+    for row in outcomes:
+        assert (row.outcome == "published") == (row.partition is not None) == (row.key is not None)
+        places[row.key].append((row.partition, row.offset))
+    places.pop(None, None)
+    assert all(own == sorted(own) and own[0][0] == own[-1][0] for own in places.values())
+    taken = [place for own in places.values() for place in own]
+    assert len(set(taken)) == len(taken)
+    assert len(places) < 200 or {partition for partition, _ in taken} == set(range(8))
+
+
 def test_republished_documents_give_back_the_stored_lines(spark, data_dir):
     messages = publishing.republish_stored_orders(spark, data_dir).collect()
 

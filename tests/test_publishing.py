@@ -1,18 +1,22 @@
 """Publishing order files to a topic. The broken lines are made up for the tests."""
 
 import os
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderloom.operators import publishing
+from orderloom import folders
+from orderloom.operators import log_health, publishing
 from orderloom.operators.publishing import PublishCounts, RejectedLines
 from orderloom.schemas import SchemaMismatch
-from orderloom.sources.order_files import read_order_files
+from orderloom.sources.order_files import in_file_order, read_order_files, write_order_files
+from orderloom.sources.topics import FolderTopic
 from orderloom.streaming.publisher import start_publisher
-from tests.builders import add_file, order
+from orderloom.streaming.upserts import start_order_upserts
+from tests.builders import add_file, file_lines, frame, order, session_setting
 from tests.comparing import rows_of
 
 KEYS = {
@@ -74,12 +78,61 @@ def test_a_failed_publish_raises_the_real_error_and_leaves_no_message(spark, log
 def test_offsets_go_on_without_gaps(spark, log, drop):
     lines = read_order_files(spark, drop("a.json", [order(1), "x", order(2)]))
     for _ in range(2):
-        publishing.publish_lines(lines, log.topic)
+        publishing.publish_lines(lines, replace(log.topic, partitions=1))
 
     assert rows_of(log.topic.read().select("partition", "offset")) == [(0, n) for n in range(4)]
     log.topic.check_retained({0: 0})
 
 
+def test_a_key_has_one_partition_and_file_order_although_it_spans_tasks(
+    spark, log, table, drop, as_if_large
+):
+    texts = [order(n, 7 if n % 2 else n) if n % 50 else "broken" for n in range(3000)]
+    drop("b.json", texts[1000:])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "50000"):
+        lines = read_order_files(spark, drop("a.json", texts[:1000]))
+        publishing.publish_with_outcomes(lines, log.topic, table)
+        publishing.publish_lines(lines, replace(log.topic, partitions=3))
+
+    assert log_health.scattered_keys(log.topic.read()).isEmpty()
+    hot = log.topic.read().where("key = binary('7')").select("*", "_metadata.file_name")
+    hot = hot.orderBy("offset").collect()
+    assert [row.value.decode() for row in hot] == texts[1::2] * 2
+    assert len({row.file_name for row in hot[:1500]}) >= 4
+    outcomes = table.read().orderBy("file_name", "line_no").collect()
+    assert [row.line for row in outcomes] == texts
+    assert [row.line_no for row in outcomes] == [*range(1, 1001), *range(1, 2001)]
+
+
+def test_the_line_of_the_later_file_is_the_latest_version(spark, log, table, settings, drop):
+    drop("2.json", [order(1, city="Oak"), order(2), order(3)])
+    publishing.publish_lines(read_order_files(spark, drop("1.json", [order(1)])), log.topic)
+    start_order_upserts(log.topic, table, settings).awaitTermination()
+    assert table.read().where("order_id = 1").first().city == "Oak"
+
+
+def test_the_topic_is_scanned_only_after_a_crash(spark, log, drop, monkeypatch, fail_at):
+    lines = read_order_files(spark, drop("a.json", [order()]))
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTopic, "read", pytest.fail)
+        for _ in range(2):
+            publishing.publish_lines(lines, log.topic)
+        with fail_at(folders, "write_text", call=2):
+            publishing.publish_lines(lines, log.topic)
+    publishing.publish_lines(lines, log.topic)
+    assert rows_of(log.topic.read().select("offset")) == [(n,) for n in range(4)]
+
+
+def test_restored_files_give_back_their_lines_with_every_byte_order_mark(spark, tmp_path):
+    marked = "\ufeff" + order()
+    lines = file_lines("007", 1, [marked, "", marked]) + file_lines("a b/c.json", 1, ["x", " y "])
+    lines[2]["line_no"] = 1 << 20
+    write_order_files(frame(spark, "order_file_lines", lines[::-1]), str(tmp_path / "restored"))
+
+    restored = in_file_order(read_order_files(spark, str(tmp_path / "restored"))).collect()
+    assert [tuple(row) for row in restored] == [(one["file_name"], one["line"]) for one in lines]
+
+
 def test_the_watching_publisher_sends_each_file_once_however_old(log, settings, drop):
     for order_id in (1, 2):
         folder = drop(f"{order_id}.json", [order(order_id), "x"])
