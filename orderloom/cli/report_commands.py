@@ -1,12 +1,24 @@
 """Commands that leave their input as it is and give a result."""
 
 from argparse import ArgumentParser, Namespace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.cli import options
 from orderloom.models import demand, repeat_orders, segments, suggestions, unusual_orders
-from orderloom.operators import baskets, customers, log_health, maintenance, payloads, sales
+from orderloom.operators import (
+    addresses,
+    baskets,
+    change_feed,
+    customers,
+    inventory,
+    log_health,
+    maintenance,
+    masking,
+    payloads,
+    sales,
+)
 from orderloom.plans.catalogue import PLANS
 from orderloom.sources.keyed_tables import with_files
 from orderloom.sources.tables import Table
@@ -18,6 +30,7 @@ _TABLE_VIEWS = {
     "preview": Table.preview,
 }
 _LINE_REPORTS = {
+    "address-repairs": addresses.address_repairs,
     "best-sellers": sales.best_sellers,
     "customer-value": customers.rank_by_spend,
     "linked-accounts": customers.linked_accounts,
@@ -39,6 +52,7 @@ _MESSAGE_REPORTS = {
     "fields": payloads.field_census,
     "gaps": log_health.missing_offsets,
     "lateness": log_health.lateness,
+    "line-changes": change_feed.line_changes,
     "miskeyed": payloads.miskeyed_messages,
     "outcomes": payloads.ingest_accounts,
     "partition-load": log_health.partition_load,
@@ -50,17 +64,29 @@ _MESSAGE_REPORTS = {
 
 
 def register(add_command: options.AddCommand) -> None:
-    """Add ``show``, ``report``, ``analyze`` and ``run``."""
+    """Add ``show``, ``list``, ``report``, ``mask``, ``analyze`` and ``run``."""
     parser = add_command("show", help="print a table's row count, its storage or a few rows")
     _add_choice(parser, _TABLE_VIEWS)
     options.add_table_options(parser)
     parser.set_defaults(run=_show)
 
+    parser = add_command("list", help="list a schema's tables, with their rows and last change")
+    parser.add_argument("schema")
+    _add_output(parser)
+    parser.set_defaults(run=_list)
+
     parser = add_command("report", help="report on a table of order lines")
     _add_choice(parser, _LINE_REPORTS)
     options.add_table_options(parser)
     parser.set_defaults(run=_report)
 
+    parser = add_command("mask", help="copy order lines without names, ids or rare places")
+    parser.add_argument("--secret", required=True, type=Path, metavar="FILE", help="for the tokens")
+    parser.add_argument("--min-customers", type=int, default=5, metavar="N", help="for each place")
+    options.add_table_options(parser)
+    _add_output(parser)
+    parser.set_defaults(run=_mask)
+
     parser = add_command("analyze", help="report on the messages of a topic")
     _add_choice(parser, _MESSAGE_REPORTS)
     options.add_topic_options(parser)
@@ -74,6 +100,10 @@ def register(add_command: options.AddCommand) -> None:
 
 def _add_choice(parser: ArgumentParser, choices: dict) -> None:
     parser.add_argument("name", choices=sorted(choices), metavar="NAME", help="one of: %(choices)s")
+    _add_output(parser)
+
+
+def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", metavar="FOLDER", help="write Parquet instead of showing rows")
 
 
@@ -81,6 +111,15 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     _deliver(_TABLE_VIEWS[args.name](options.existing_table(spark, args)), args)
 
 
+def _list(spark: SparkSession, args: Namespace) -> None:
+    _deliver(inventory.list_tables(spark, args.schema), args)
+
+
+def _mask(spark: SparkSession, args: Namespace) -> None:
+    lines = options.existing_table(spark, args).read()
+    _deliver(masking.masked_lines(lines, args.secret.read_bytes(), args.min_customers), args)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     _deliver(_LINE_REPORTS[args.name](options.existing_table(spark, args).read()), args)
 

@@ -29,6 +29,11 @@ def revenue() -> Column:
     return sum_or_zero(finite(F.col("subtotal")).cast("double")).alias("revenue")
 
 
+def cents(amount: Column) -> Column:
+    """A finite amount in whole cents, with halves rounded away from zero; otherwise null."""
+    return F.round(finite(amount).cast("double") * 100).try_cast("bigint")
+
+
 def finite_total(amounts: Column) -> Column:
     """The sum of the finite amounts in one array, in double precision."""
     return F.aggregate(

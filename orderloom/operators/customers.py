@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import finite, revenue, sum_or_zero
+from orderloom.functions.amounts import cents, revenue, sum_or_zero
 from orderloom.functions.timestamps import utc_day
 from orderloom.operators.components import connected_components
 from orderloom.operators.ordering import CHUNK, with_chunks, with_total_before
@@ -19,7 +19,6 @@ _SKETCH_BITS = 14
 
 def purchase_profiles(lines: DataFrame) -> DataFrame:
     """Per customer: distinct orders and products, and what was spent. Repeated rows count once."""
-    cents = F.round(finite(F.col("subtotal")).cast("double") * 100).cast("bigint")
     return (
         lines.dropna(subset="customer_id")
         .distinct()
@@ -27,7 +26,7 @@ def purchase_profiles(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("orders"),
             F.count_distinct("product_id").alias("products"),
-            sum_or_zero(cents).alias("spend_cents"),
+            sum_or_zero(cents(F.col("subtotal"))).alias("spend_cents"),
             revenue(),
         )
     )

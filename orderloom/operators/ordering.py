@@ -92,3 +92,24 @@ def with_place(rows: DataFrame, group: str, name: str, folder: str | None = None
     )
     placed = numbered.join(materialize(shifts, folder), [group, CHUNK])
     return placed.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+
+
+def with_lag(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add ``previous``: the ``value`` of the row before in its group, or null for the first.
+
+    ``order`` has no ties within a group, and ``value`` is never null. A hot group spans several
+    chunks, and only its first and last row in each are compared across them.
+    """
+    chunked = materialize(with_chunks(rows, [group, *order]))
+    within_chunk = Window.partitionBy(group, CHUNK).orderBy(*order)
+    across_chunks = Window.partitionBy(group).orderBy(CHUNK)
+    inner_rows = chunked.select(*rows.columns, F.lag(value).over(within_chunk).alias("previous"))
+    first_rows = (
+        chunked.groupBy(group, CHUNK)
+        .agg(
+            F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_first"),
+            F.max_by(value, F.struct(*order)).alias("_last"),
+        )
+        .select("_first.*", F.lag("_last").over(across_chunks).alias("previous"))
+    )
+    return inner_rows.dropna(subset="previous").unionByName(first_rows)

@@ -6,7 +6,7 @@ decode -> parse the document -> one row per item -> flat columns.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,9 +99,12 @@ def nest_orders(lines: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set(item)).alias("line_items"))
         .withColumn("text", F.to_json(F.struct(*ORDER_SCHEMA.names)))
     )
-    # to_json quotes infinities, which other readers would take for text; 1e999 stays a number.
-    text = F.col("text")
+    value = with_plain_infinities(F.col("text")).alias("value")
+    return orders.select(F.col("customer_id").cast("string").alias("key"), value)
+
+
+def with_plain_infinities(text: Column) -> Column:
+    """Write 1e999 where ``to_json`` quoted an infinite amount, which readers take for text."""
     infinite_amount = '(?<field>"order_item_(?:product_price|subtotal)":)"(?<sign>-?)Infinity"'
     unquoted = F.regexp_replace(text, infinite_amount, "${field}${sign}1e999")
-    value = F.when(text.contains("Infinity"), unquoted).otherwise(text)
-    return orders.select(F.col("customer_id").cast("string").alias("key"), value.alias("value"))
+    return F.when(text.contains("Infinity"), unquoted).otherwise(text)

@@ -1,5 +1,7 @@
 """Plans that send orders to a topic, and that check whether they arrived."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from orderloom.plans.workspace import Dataset, Workspace, small_report
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.order_files import read_order_files
 from orderloom.streaming.confirmations import start_confirmations
+from orderloom.streaming.enrichment import ADDED_FIELDS, start_enrichment
 from orderloom.streaming.ingest import start_ingest
 from orderloom.streaming.publisher import start_publisher
 
@@ -120,3 +123,21 @@ def stream_confirm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = data.stream("delivery_reports")
     start_confirmations(reports, data.log(), table, settings).awaitTermination()
     return table.read()
+
+
+def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each order with its customer's history to a second topic, and read that back."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    history = work.table_over("order_lines", data.path("stored_order_lines"))
+    enriched = replace(work.empty_topic(), name="shop_orders_enriched")
+    settings = work.stream_settings("enrichment")
+    start_enrichment(data.order_topic(), enriched, history, settings).awaitTermination()
+    fields = f"order_id bigint, customer_id bigint, {ADDED_FIELDS}"
+    return (
+        orders.parse_messages(enriched.read(), fields)
+        .select("key", "value.*")
+        .select(
+            *("source_partition", "source_offset", "key", "order_id", "customer_id"),
+            *("past_orders", "new_products", "known_address"),
+        )
+    )

@@ -1,6 +1,6 @@
 """What the plans in ``publishing`` return, in SQL."""
 
-from orderloom.plans.documents_sql import KEYED_FILE_LINES, utc_period_start
+from orderloom.plans.documents_sql import KEYED_FILE_LINES, PARSED_TOPIC, utc_period_start
 
 PUBLISHED_MESSAGES = f"""
 WITH {KEYED_FILE_LINES}
@@ -76,3 +76,22 @@ LEFT JOIN order_messages m
        ON m.topic = r.topic AND m."partition" = r."partition" AND m."offset" = r."offset"
       AND epoch_us(r.reported_at) - epoch_us(m."timestamp") BETWEEN 0 AND 3600000000
 """
+
+ENRICHED_ORDERS = f"""
+WITH {PARSED_TOPIC}, history AS (
+    SELECT customer_id, count(DISTINCT order_id) AS past_orders, list(product_id) AS products
+    FROM stored_order_lines GROUP BY customer_id
+)
+SELECT "partition" AS source_partition, "offset" AS source_offset, customer_id::VARCHAR AS key,
+       order_id, customer_id, coalesce(past_orders, 0) AS past_orders,
+       list_sort(list_filter(
+           list_distinct([item.order_item_product_id FOR item IN coalesce(line_items, [])]),
+           lambda product: NOT list_contains(coalesce(products, []), product)
+       )) AS new_products,
+       CASE WHEN city IS NOT NULL AND state IS NOT NULL AND pincode IS NOT NULL THEN EXISTS (
+           SELECT 1 FROM stored_order_lines s
+           WHERE s.customer_id = p.customer_id
+             AND s.city = p.city AND s.state = p.state AND s.pincode = p.pincode
+       ) END AS known_address
+FROM parsed p LEFT JOIN history USING (customer_id) WHERE customer_id IS NOT NULL
+"""

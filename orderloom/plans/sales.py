@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.models import demand, unusual_orders
-from orderloom.operators import baskets, sales
+from orderloom.operators import baskets, change_feed, orders, sales
+from orderloom.operators.star_schema import FACT_COLUMNS, SalesStar
 from orderloom.plans.workspace import Dataset, Workspace
-from orderloom.streaming import totals
+from orderloom.streaming import layers, totals
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +70,27 @@ def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = work.table_over("order_lines", data.path("stored_order_lines"))
     totals.start_product_totals(lines, table, settings).awaitTermination()
     return table.read()
+
+
+def stream_layered_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the topic through raw, parsed and sales tables, and read the net sales per day."""
+    topic, work = Dataset(spark, data_dir).order_topic(), Workspace(spark)
+    raw, parsed, net = map(work.table, ("raw_messages", "order_versions", "net_sales"))
+    layers.start_sales_layers(topic, raw, parsed, net, work.stream_settings("layers"))
+    return net.read()
+
+
+def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lines that each order version inserted, updated or deleted, and read them."""
+    table = Workspace(spark).table("line_changes")
+    table.create(change_feed.line_changes(Dataset(spark, data_dir).order_topic().read()))
+    return table.read()
+
+
+def load_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored lines and then the topic's into a star schema, and read its facts."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    star = SalesStar(*map(work.table, ("sales_facts", "customer_dimension", "place_dimension")))
+    star.load(data.stored_lines(), load_no=1)
+    star.load(orders.order_lines(data.order_topic().read()), load_no=2)
+    return star.facts.read().select(FACT_COLUMNS)

@@ -2,7 +2,9 @@
 
 from orderloom.plans.documents_sql import (
     DISTINCT_LINES,
+    LINE,
     NEWEST_FIRST,
+    OLDEST_FIRST,
     PARSED_TOPIC,
     REVENUE,
     UNITS,
@@ -93,3 +95,59 @@ SELECT product_id, count(*) AS lines, {UNITS} AS units, {REVENUE} AS revenue,
        max(price) FILTER (isfinite(price)) AS max_price
 FROM stored_order_lines GROUP BY product_id
 """
+
+NET_SALES = f"""
+WITH {PARSED_TOPIC}, latest AS (
+    SELECT "partition", "offset", min(day) OVER (PARTITION BY order_id) AS first_day
+    FROM parsed WHERE order_id IS NOT NULL AND line_items IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_FIRST}) = 1
+)
+SELECT first_day AS day, product_id, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       {UNITS} AS units,
+       coalesce(sum(TRY_CAST(round(subtotal::DOUBLE * 100) AS BIGINT)), 0)::BIGINT AS revenue_cents
+FROM parsed_lines JOIN latest USING ("partition", "offset") GROUP BY first_day, product_id
+"""
+
+_SIDES = ", ".join(
+    f"{side}.sold.{name} AS {side}_{name}"
+    for side in ("old", "new")
+    for name in ("product_id", "quantity", "price", "subtotal")
+)
+LINE_CHANGES = f"""
+WITH {PARSED_TOPIC}, versions AS (
+    SELECT "partition", "offset", "timestamp", order_id,
+           row_number() OVER (PARTITION BY order_id ORDER BY {OLDEST_FIRST}) AS version
+    FROM parsed WHERE order_id IS NOT NULL AND line_items IS NOT NULL
+), items AS (
+    SELECT order_id, version, item_id, struct_pack(product_id, quantity, price, subtotal) AS sold
+    FROM parsed_lines JOIN versions USING ("partition", "offset", order_id)
+    WHERE item_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id, version, item_id ORDER BY "position" DESC) = 1
+)
+SELECT "partition", "offset", "timestamp", order_id, item_id,
+       CASE WHEN old.sold IS NULL THEN 'insert' WHEN new.sold IS NULL THEN 'delete'
+            ELSE 'update' END AS change,
+       {_SIDES}
+FROM (SELECT * REPLACE (version + 1 AS version) FROM items) AS old
+FULL JOIN items AS new USING (order_id, version, item_id)
+JOIN versions USING (order_id, version)
+WHERE old.sold IS DISTINCT FROM new.sold
+"""
+
+SALES_FACTS = f"""
+WITH {PARSED_TOPIC}, loaded AS (
+    SELECT 1 AS load_no, {LINE} FROM stored_order_lines UNION ALL SELECT 2, {LINE} FROM parsed_lines
+), introduced AS (
+    SELECT *,
+           min(load_no) OVER (PARTITION BY customer_id, customer_fname, customer_lname) AS c_load,
+           min(load_no) OVER (PARTITION BY state, city, pincode) AS p_load
+    FROM loaded
+)
+SELECT load_no,
+       dense_rank() OVER (ORDER BY c_load, customer_id NULLS FIRST, customer_fname NULLS FIRST,
+                                   customer_lname NULLS FIRST) AS customer_key,
+       dense_rank() OVER (ORDER BY p_load, state NULLS FIRST, city NULLS FIRST,
+                                   pincode NULLS FIRST) AS place_key,
+       order_id, item_id, product_id, quantity, price, subtotal
+FROM introduced
+"""

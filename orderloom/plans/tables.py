@@ -1,23 +1,27 @@
 """Plans that create, inspect and maintain tables."""
 
 import math
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import folders
 from orderloom.functions.amounts import units
-from orderloom.operators import maintenance
+from orderloom.operators import addresses, inventory, maintenance, masking
 from orderloom.plans.workspace import Dataset, Workspace, small_report
 from orderloom.schemas import as_struct
+from orderloom.scratch import materialize
 from orderloom.sources.tables import Table
 from orderloom.streaming import upserts
+from orderloom.streaming.sinks import append_stream
 
 _DETAILS = (
     "stage string, format string, name string, location string, partitionColumns array<string>, "
     "numFiles bigint, sizeInBytes bigint, table_rows bigint"
 )
 _COMPACTION = "stage string, table_rows bigint, units bigint, numFiles bigint, sizeInBytes bigint"
+_INVENTORY_TABLES = ("sample", "order_lines", "unused")
 
 
 def create_and_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +103,41 @@ def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new schema with three kinds of table, and list it before and after an append."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    schema, first_load = work.schema("shop"), data.read("sample_first_load")
+    sample, lines, unused = (Table(spark, f"{schema}.{name}") for name in _INVENTORY_TABLES)
+    sample.create(first_load)
+    sample.annotate("two loads", layer="raw")
+    settings = work.stream_settings("order_lines")
+    append_stream(data.stream("stored_order_lines"), lines, settings).awaitTermination()
+    unused.ensure(first_load.schema)
+
+    def listing(stage: str) -> DataFrame:
+        tables = inventory.list_tables(spark, schema)
+        return materialize(tables.select(F.lit(stage).alias("stage"), "*"), work.folder("listings"))
+
+    before = listing("before")
+    sample.append(data.read("sample_next_load"))
+    return before.union(listing("after"))
+
+
+def repair_order_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored lines with cities and states filled and unified; report on each place."""
+    lines = Dataset(spark, data_dir).stored_lines()
+    repairs = addresses.address_repairs(lines)
+    Workspace(spark).table("clean_lines").create(addresses.with_repaired_addresses(lines, repairs))
+    return repairs
+
+
+def share_masked_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the stored lines for analysts, under a one-time secret, and read it."""
+    lines, table = Dataset(spark, data_dir).stored_lines(), Workspace(spark).table("masked_lines")
+    table.create(masking.masked_lines(lines, secrets.token_bytes()))
+    return table.read()
+
+
 def _stored_table(spark: SparkSession, data_dir: str) -> Table:
     path = Dataset(spark, data_dir).path("stored_order_lines")
     return Workspace(spark).table_over("order_lines", path)

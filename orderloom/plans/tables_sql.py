@@ -50,3 +50,23 @@ SELECT {LINE} FROM stored_order_lines ANTI JOIN latest USING (order_id)
 UNION ALL
 SELECT {LINE} FROM parsed_lines SEMI JOIN latest USING ("partition", "offset")
 """
+
+ADDRESS_REPAIRS = """
+WITH places AS (
+    SELECT pincode, city, state, count(*) AS lines, count(DISTINCT order_id) AS orders,
+           upper(trim(coalesce(city, ''), ' ')) AS city_key,
+           upper(trim(coalesce(state, ''), ' ')) AS state_key
+    FROM stored_order_lines GROUP BY pincode, city, state
+), standards AS (
+    SELECT * FROM places WHERE city_key <> '' AND state_key <> ''
+    QUALIFY row_number() OVER (PARTITION BY pincode ORDER BY orders DESC, city DESC, state) = 1
+)
+SELECT pincode, p.city, p.state, p.lines,
+       CASE WHEN s.city IS NULL THEN 'no_standard'
+            WHEN p.city = s.city AND p.state = s.state THEN 'standard'
+            WHEN p.city_key IN ('', s.city_key) AND p.state_key IN ('', s.state_key) THEN 'repaired'
+            ELSE 'conflict' END AS outcome,
+       if(outcome = 'repaired', s.city, p.city) AS clean_city,
+       if(outcome = 'repaired', s.state, p.state) AS clean_state
+FROM places p LEFT JOIN standards s USING (pincode)
+"""

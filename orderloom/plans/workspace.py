@@ -80,6 +80,12 @@ class Workspace:
         """A name for a table, view or query that no other run uses."""
         return f"{name}_{posixpath.basename(self._folder)}"
 
+    def schema(self, name: str) -> str:
+        """Create a schema that keeps its tables in the workspace, and return its name."""
+        args = {"name": self.unique(name), "at": folders.qualified(self._spark, self.folder(name))}
+        self._spark.sql("CREATE SCHEMA IDENTIFIER(:name) LOCATION :at", args)
+        return args["name"]
+
     def table(self, name: str) -> Table:
         """A table that doesn't exist yet."""
         return Table(self._spark, self.unique(name), self.folder(name))

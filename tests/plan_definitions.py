@@ -67,6 +67,11 @@ DEFINITIONS = {
     sales.frequent_product_sets: sales_sql.FREQUENT_SETS,
     sales.stream_hourly_revenue: sales_sql.HOURLY_REVENUE,
     sales.stream_product_totals: sales_sql.PRODUCT_TOTALS,
+    tables.repair_order_addresses: tables_sql.ADDRESS_REPAIRS,
+    publishing.stream_enrich_orders: publishing_sql.ENRICHED_ORDERS,
+    sales.stream_layered_net_sales: sales_sql.NET_SALES,
+    sales.order_change_feed: sales_sql.LINE_CHANGES,
+    sales.load_sales_star: sales_sql.SALES_FACTS,
     customers.customer_value: customers_sql.RANKS_BY_SPEND,
     customers.link_customer_accounts: customers_sql.LINKED_ACCOUNTS,
     customers.customer_address_history: customers_sql.ADDRESS_HISTORY,

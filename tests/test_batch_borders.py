@@ -16,7 +16,7 @@ from orderloom.operators import maintenance
 from orderloom.plans import customers_sql, publishing_sql, sales_sql, tables_sql
 from orderloom.plans.workspace import Dataset
 from orderloom.sources.keyed_tables import ROWS, KeyedTable
-from orderloom.streaming import bursts, confirmations, hot_keys, sessions, totals, upserts
+from orderloom.streaming import bursts, confirmations, hot_keys, layers, sessions, totals, upserts
 from tests import odd_data
 from tests.builders import (
     add_file,
@@ -116,6 +116,18 @@ def test_product_totals_follow_appends_to_a_table(spark, tmp_path, work, table,
     assert_matches_sql(table.read(), tmp_path, sales_sql.PRODUCT_TOTALS)
 
 
+def test_net_sales_through_three_layers(tmp_path, data, work, table, settings):
+    raw, parsed = work.table("raw"), work.table("parsed")
+    for part in shuffled_parts(messages()):
+        add_file(tmp_path / "order_messages.parquet", arrow("order_messages", part))
+        layers.start_sales_layers(data.order_topic(), raw, parsed, table, settings)
+        for layer in ("raw", "parsed", "sales"):
+            forget_last_commit(replace(settings, checkpoint=f"{settings.checkpoint}/{layer}"))
+
+    assert rows_of(raw.read()) == rows_of(data.order_topic().read())
+    assert_matches_sql(table.read(), tmp_path, sales_sql.NET_SALES)
+
+
 def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(log, table, settings):
     hot = {b"early": [400, 0, 0], b"steady": [110, 110, 110], b"late": [0, 0, 600]}
     topic = replace(log.topic, spread_over=2)

@@ -54,6 +54,7 @@ def skewed_dir(tmp_path_factory):
         monitoring.message_lateness,
         monitoring.offset_gaps,
         sales.frequent_product_sets,
+        sales.load_sales_star,
     ],
     ids=lambda plan: plan.__name__,
 )
