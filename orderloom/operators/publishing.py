@@ -103,7 +103,8 @@ def publish_with_outcomes(lines: DataFrame, topic: FolderTopic, outcomes: Table)
     with temporary_folder(lines.sparkSession) as folder:
         numbered = lines if "line_no" in lines.columns else with_line_numbers(lines, folder)
         with cached(_keyed_for(topic, numbered.select(_LINE))) as keyed:
-            located = topic.publish_and_locate(keyed.where(_has_key()), folder)
+            messages = keyed.where(_has_key()).withColumnRenamed("line", "value")
+            located = topic.publish_and_locate(messages, folder).withColumnRenamed("value", "line")
             both = located.unionByName(keyed.where(~_has_key()), allowMissingColumns=True)
             rows = both.select(*_LINE, outcome, "key", "partition", "offset")
             outcomes.ensure(rows.schema)

@@ -29,6 +29,8 @@ class Delta:
 
     def __init__(self):
         self.commands, self._database = [], duckdb.connect()
+        self._database.execute("CREATE MACRO get(items, place) AS items[place + 1]")
+        self._database.execute("CREATE MACRO slice(items, place, n) AS items[place:place + n - 1]")
 
     def run(self, real_command, table, statement, frames):
         self.commands.append(statement.split("{table}")[0].strip())
@@ -47,7 +49,6 @@ class Delta:
         for name, rows in {"initial": table.read(), **frames}.items():
             self._database.register(name, rows.toArrow())
         self._database.execute("CREATE TABLE IF NOT EXISTS stored AS FROM initial")
-        self._database.execute("CREATE OR REPLACE MACRO slice(list, first, n) AS list[first:n]")
         names = {name: name for name in frames}
         self._database.execute(statement.format(table="stored", **names).replace("`", '"'))
 
