@@ -4,14 +4,18 @@ Days are numbered from the epoch, in UTC. The model is trained by stepping back
 from before that week, outcomes from within it.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.timestamps import DAY, period_number
 from orderloom.operators.orders import with_order_fields
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, temporary_folder
+
+_log = logging.getLogger(__name__)
 
 _DAYS_AHEAD = 7
 
@@ -34,30 +38,40 @@ def backtest_repeat_orders(messages: DataFrame) -> DataFrame:
     return predict_week(active_days, first_day, week_start=last_day - _DAYS_AHEAD + 1)
 
 
-def predict_week(active_days: DataFrame, first_day: int, week_start: int) -> DataFrame:
-    """Predict a past or coming week from the distinct (``customer_id``, ``day``) rows before it."""
+def predict_week(
+    active_days: DataFrame, first_day: int, week_start: int, decimals: int = 2
+) -> DataFrame:
+    """Predict a past or coming week from the distinct (``customer_id``, ``day``) rows before it.
+
+    Customers whose features agree to so many ``decimals`` become one weighted example, so training
+    stays small. If all examples have the same outcome there is nothing to learn: a warning is
+    logged, and each customer's daily rate is taken to go on.
+    """
     history = active_days.where(F.col("day") < week_start)
-    # Customers with nearly equal habits become one weighted example, so training stays small.
-    examples = materialize(
+    examples = (
         _habits(history, first_day, week_start - _DAYS_AHEAD)
         .groupBy(
-            F.transform("inputs", lambda value: F.round(value, 2)).alias("inputs"),
+            F.transform("inputs", lambda value: F.round(value, decimals)).alias("inputs"),
             F.col("ordered_again").cast("double").alias("label"),
         )
         .agg(F.count("*").alias("weight"))
     )
+    with temporary_folder(active_days.sparkSession) as folder:
+        probability = _fitted_probability(materialize(examples, folder))
     customers = _habits(active_days, first_day, week_start)
-    if examples.select("label").distinct().count() == 2:
-        regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=25, tol=1e-4)
-        model = regression.fit(examples.withColumn("features", array_to_vector(F.col("inputs"))))
-        terms = [F.col("inputs")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    else:
-        # With only one outcome there is nothing to learn; assume that the daily rate goes on.
-        probability = 1 - F.exp(-_DAYS_AHEAD * F.col("daily_rate"))
     return customers.select("customer_id", probability.alias("probability"), "ordered_again")
 
 
+def _fitted_probability(examples: DataFrame) -> Column:
+    if examples.select("label").distinct().count() < 2:
+        _log.warning("all examples have one outcome; predicting from daily rates instead")
+        return 1 - F.exp(-_DAYS_AHEAD * F.col("daily_rate"))
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=25, tol=1e-4)
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("inputs"))))
+    terms = [F.col("inputs")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _activity(messages: DataFrame) -> tuple[DataFrame, int, int]:
     """The days on which each customer sent anything, and the first and last of them all."""
     active_days = materialize(

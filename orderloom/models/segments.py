@@ -10,32 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.customers import purchase_profiles
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, temporary_folder
 
 _MEASURES = ["orders", "products", "revenue"]
 
-# The side of a grid cell, in standard deviations.
-_CELL = 0.02
 
-
-def spending_segments(lines: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
+def spending_segments(
+    lines: DataFrame, segments: int = 5, starts: int = 4, cell: float = 0.02
+) -> DataFrame:
     """Each customer's orders, products, revenue and ``segment``; higher segments spend more.
 
     The segments are k-means clusters of the standardized logarithms of the three measures. The
     centres are fitted on a fine grid of weighted means, whose size hardly grows with the number of
     customers, so several random starts are cheap. Each customer then goes to the nearest centre.
+    ``cell`` is the side of a grid cell, in standard deviations.
     """
     profiles = materialize(purchase_profiles(lines).select("customer_id", *_MEASURES))
     point = _standardized(profiles)
-    cells = materialize(
-        profiles.groupBy(F.array(*[F.floor(axis / _CELL) for axis in point]).alias("cell")).agg(
-            array_to_vector(F.array(*map(F.avg, point))).alias("features"),
-            F.count("*").alias("weight"),
-        )
+    grid = profiles.groupBy(F.array(*[F.floor(axis / cell) for axis in point]).alias("cell")).agg(
+        array_to_vector(F.array(*map(F.avg, point))).alias("features"),
+        F.count("*").alias("weight"),
     )
-    if cells.count() < 2:
-        return profiles.withColumn("segment", F.lit(0))
-    centres = sorted(_best_of(cells, segments, starts).clusterCenters(), key=lambda c: c[-1])
+    with temporary_folder(lines.sparkSession) as folder:
+        cells = materialize(grid, folder)
+        if cells.count() < 2:
+            return profiles.withColumn("segment", F.lit(0))
+        centres = sorted(_best_of(cells, segments, starts).clusterCenters(), key=lambda c: c[-1])
     distances = F.array(*[_squared_distance(point, centre) for centre in centres])
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return profiles.withColumn("segment", nearest.cast("int"))

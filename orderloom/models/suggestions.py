@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import with_total_before
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, temporary_folder
 
-# Products are hashed to tokens and tokens to dimensions, which bounds the size of a taste vector.
-_TOKENS = 1 << 16
-_DIMENSIONS = 1 << 12
+# Products are first hashed to tokens, which bounds what is gathered for one customer.
+_TOKENS_PER_DIMENSION = 16
 # The overall popularity of a product weighs as much as this many members of a group.
 _PRIOR_CUSTOMERS = 10
 
@@ -34,29 +33,31 @@ def without_latest_orders(lines: DataFrame) -> DataFrame:
 
 
 def suggest_products(
-    purchases: DataFrame, top: int = 10, groups: int = 24, seed: int = 0
+    purchases: DataFrame, top: int = 10, groups: int = 24, seed: int = 0, dimensions: int = 4096
 ) -> DataFrame:
-    """For each customer, the ``top`` products that they haven't bought, with rank and score."""
+    """For each customer, the ``top`` products that they haven't bought, with rank and score.
+
+    For the clustering alone, products are hashed to taste vectors of so many ``dimensions``.
+    """
     owned = materialize(purchases.select("customer_id", "product_id").dropna().distinct())
-    popularity = materialize(owned.groupBy("product_id").agg(F.count("*").alias("all_buyers")))
-    catalogue = popularity.count()
-    if not catalogue:
+    if owned.isEmpty():
         return owned.selectExpr("customer_id", "1 AS rank", "product_id", "0d AS score")
 
-    members = _taste_groups(owned, groups, seed)
+    with temporary_folder(purchases.sparkSession) as folder:
+        buyers = F.count("*").alias("all_buyers")
+        popularity = materialize(owned.groupBy("product_id").agg(buyers), folder)
+        catalogue = popularity.count()
+        members = _taste_groups(owned, groups, seed, dimensions, folder)
+        scores = _scores(owned, members, popularity, groups)
+        order = ["group", F.desc("score"), "product_id"]
+        ranking = materialize(with_total_before(scores, "place", F.lit(1), order, folder))
     # Every group ranks the whole catalogue, so group g holds the places from g * catalogue on.
-    ranking = with_total_before(
-        _scores(owned, members, popularity, groups),
-        "place",
-        F.lit(1),
-        ["group", F.desc("score"), "product_id"],
-    )
     first_place = F.col("group").cast("bigint") * catalogue
     needed = F.least(F.col("owned") + top, F.lit(catalogue))
     places = F.sequence(first_place, first_place + needed - 1)
     return (
         members.select("customer_id", F.explode(places).alias("place"))
-        .join(materialize(ranking), "place")
+        .join(ranking, "place")
         .join(owned, ["customer_id", "product_id"], "left_anti")
         .withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))
         .where(F.col("rank") <= top)
@@ -64,18 +65,21 @@ def suggest_products(
     )
 
 
-def _taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
+def _taste_groups(
+    owned: DataFrame, groups: int, seed: int, dimensions: int, folder: str
+) -> DataFrame:
+    token = F.pmod(F.xxhash64("product_id"), dimensions * _TOKENS_PER_DIMENSION)
     tastes = owned.groupBy("customer_id").agg(
         F.count("*").alias("owned"),
-        F.collect_set(F.pmod(F.xxhash64("product_id"), _TOKENS)).alias("tokens"),
+        F.collect_set(token).alias("tokens"),
     )
     hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=_DIMENSIONS, binary=True
+        inputCol="tokens", outputCol="features", numFeatures=dimensions, binary=True
     )
     clustering = KMeans(
         k=groups, distanceMeasure="cosine", maxIter=12, seed=seed, predictionCol="group"
     )
-    vectors = hashing.transform(materialize(tastes))
+    vectors = hashing.transform(materialize(tastes, folder))
     # k-means fails outright when there is only one distinct point.
     if vectors.agg(F.min(F.hash("features")) == F.max(F.hash("features"))).first()[0]:
         assigned = vectors.withColumn("group", F.lit(0))

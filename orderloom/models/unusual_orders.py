@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import finite, revenue, sum_or_zero
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, temporary_folder
 
 _TRAITS = ["size", "price", "novelty"]
 
@@ -26,7 +26,8 @@ def score_orders(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     ``score`` is the largest departure, ``reason`` names its trait, and ``unusual`` says whether it
     reaches ``threshold``. A low price counts as a departure; a small or familiar basket doesn't.
     """
-    orders = materialize(_order_traits(lines))
+    with temporary_folder(lines.sparkSession) as folder:
+        orders = materialize(_order_traits(lines, folder))
     shop = orders.agg(*[F.array(F.avg(t), F.var_pop(t)).alias(t) for t in _TRAITS]).first()
     habits = materialize(orders.groupBy("customer_id").agg(*map(_moments, _TRAITS)))
     scored = orders.join(habits, "customer_id").select(
@@ -46,12 +47,13 @@ def score_orders(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
-def _order_traits(lines: DataFrame) -> DataFrame:
+def _order_traits(lines: DataFrame, folder: str) -> DataFrame:
     price = finite(F.col("price"))
     bought = materialize(
         lines.dropna(subset=["customer_id", "order_id"])
         .distinct()
-        .select("customer_id", "order_id", "product_id", "quantity", "price", "subtotal")
+        .select("customer_id", "order_id", "product_id", "quantity", "price", "subtotal"),
+        folder,
     )
     order = ["customer_id", "order_id"]
     novelties = (

@@ -25,8 +25,9 @@ def product_pairs(lines: DataFrame, tile_size: int = 64) -> DataFrame:
       pairs of tiles are spread over the cluster.
     """
     members = materialize(_basket_members(lines))
-    sizes = materialize(members.groupBy("order_id").agg(F.count("*").alias("size")))
-    large = materialize(sizes.where(F.col("size") > tile_size))
+    with temporary_folder(lines.sparkSession) as folder:
+        sizes = materialize(members.groupBy("order_id").agg(F.count("*").alias("size")), folder)
+        large, baskets = materialize(sizes.where(F.col("size") > tile_size)), sizes.count()
     sized = members.join(large, "order_id", "left")
     is_large = F.col("size").isNotNull()
     products = materialize(
@@ -56,7 +57,7 @@ def product_pairs(lines: DataFrame, tile_size: int = 64) -> DataFrame:
 
     orders = F.col("counted") + is_large.cast("int")
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    lift = orders.cast("double") * sizes.count() / expected
+    lift = orders.cast("double") * baskets / expected
     return probed.where(orders > 1).select(*_PAIR, orders.alias("orders"), lift.alias("lift"))
 
 

@@ -8,7 +8,7 @@ from orderloom.functions.timestamps import utc_day
 from orderloom.operators.components import connected_components
 from orderloom.operators.ordering import CHUNK, with_chunks, with_total_before
 from orderloom.operators.orders import with_order_fields
-from orderloom.scratch import cached, materialize
+from orderloom.scratch import cached, materialize, temporary_folder
 
 _ADDRESS = ["city", "state", "pincode"]
 _IDENTITY = ["customer_fname", "customer_lname", "pincode"]
@@ -34,9 +34,11 @@ def purchase_profiles(lines: DataFrame) -> DataFrame:
 
 def rank_by_spend(lines: DataFrame) -> DataFrame:
     """Every customer's exact ``rank`` and ``decile`` by spend; the lower id wins a tie."""
-    profiles = materialize(purchase_profiles(lines).drop("revenue"))
-    customers = max(profiles.count(), 1)
-    ranked = with_total_before(profiles, "ahead", F.lit(1), [F.desc("spend_cents"), "customer_id"])
+    with temporary_folder(lines.sparkSession) as folder:
+        profiles = materialize(purchase_profiles(lines).drop("revenue"), folder)
+        customers = max(profiles.count(), 1)
+        order = [F.desc("spend_cents"), "customer_id"]
+        ranked = with_total_before(profiles, "ahead", F.lit(1), order)
     return ranked.select(
         *profiles.columns,
         (F.col("ahead") + 1).alias("rank"),
@@ -76,28 +78,24 @@ def linked_accounts(lines: DataFrame) -> DataFrame:
     Each id is linked only to the lowest id with the same details, which connects the same groups
     as linking all pairs would.
     """
-    accounts = materialize(
-        lines.dropna(subset="customer_id").select("customer_id", *_IDENTITY).distinct()
-    )
-    complete = accounts.dropna().where(
-        (F.col("customer_fname") != "") & (F.col("customer_lname") != "")
-    )
-    shared = materialize(
-        complete.groupBy(_IDENTITY)
-        .agg(F.min("customer_id").alias("a"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
-    )
-    links = complete.join(shared, _IDENTITY).select("a", F.col("customer_id").alias("b"))
-    groups = connected_components(links).withColumnRenamed("node", "customer_id")
-    return (
-        accounts.select("customer_id")
-        .distinct()
-        .join(groups, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.coalesce("component", "customer_id").alias("group_id"),
-            F.coalesce("size", F.lit(1)).alias("group_size"),
+    with temporary_folder(lines.sparkSession) as folder:
+        known = lines.dropna(subset="customer_id").select("customer_id", *_IDENTITY)
+        accounts = materialize(known.distinct(), folder)
+        complete = accounts.dropna().where(
+            (F.col("customer_fname") != "") & (F.col("customer_lname") != "")
+        )
+        shared = (
+            complete.groupBy(_IDENTITY)
+            .agg(F.min("customer_id").alias("a"), F.count("*").alias("accounts"))
+            .where(F.col("accounts") > 1)
         )
+        links = complete.join(materialize(shared, folder), _IDENTITY)
+        groups = connected_components(links.select("a", F.col("customer_id").alias("b")))
+        ids = materialize(accounts.select("customer_id").distinct())
+    return ids.join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("component", "customer_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 
