@@ -5,7 +5,6 @@ grows with hours and products, not with messages. Each micro-batch emits complet
 than increments, so writing them twice does no harm.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 

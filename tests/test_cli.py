@@ -87,7 +87,7 @@ def test_follow_keeps_a_derived_table(run, log, table):
     run("follow customers", TOPIC, TABLE, STREAM)
     assert [row.city for row in table.read().collect()] == ["Oak"]
 
-    forget_table(table)
+    forget_table(Table(table.spark, table.name))
     run("tidy compact", TABLE)
     assert "Oak" in run("show preview", TABLE) and "_changes" in run("show detail", TABLE)
 
