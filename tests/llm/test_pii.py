@@ -57,7 +57,8 @@ def plain_spans(text):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    return fit_span_classifier(with_decoys(documents(spark, [*REDACTIONS, *CLEAN]), "match", "kind"))
+    docs = documents(spark, [*REDACTIONS, *CLEAN])
+    return fit_span_classifier(with_decoys(docs, "match", "kind"))
 
 
 def certain_spans(spark, classifier, texts):

@@ -51,8 +51,8 @@ def clustered_prints(count):
 
 def test_fingerprints_and_groups_equal_the_plain_definition(spark):
     long = prose(1, 3000)
-    texts = [*ODD_TEXTS, "A b", "a B", "a b c d", long, long.upper(), long + " tail", "lead " + long]
-    texts += [prose(2, 40_000), "spam " * 70_000]
+    texts = [*ODD_TEXTS, "A b", "a B", "a b c d", long, long.upper(), long + " tail"]
+    texts += ["lead " + long, prose(2, 40_000), "spam " * 70_000]
     found = by_id(near_duplicate_groups(with_decoys(documents(spark, texts), "fingerprint")))
     prints = [*map(plain_simhash, texts)]
     assert [row.fingerprint for row in found] == prints

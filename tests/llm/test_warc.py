@@ -13,7 +13,7 @@ from tests.llm.helpers import ODD_TEXTS, by_id, frame, prose, with_decoys
 PAGES = "page_id long, url string, html string"
 
 # Made-up pages, with URLs and contents that could be taken for parts of the format.
-ODD_URLS = [None, "", " ", "no url", "http://a.example/x y\r\nWARC-Type: revisit", "http://é.example"]
+ODD_URLS = [None, "", " ", "no url", "http://a.test/x y\r\nWARC-Type: revisit", "http://é.example"]
 TRICKY = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 4
 
 
@@ -41,7 +41,8 @@ def test_every_page_comes_back_and_equal_payloads_are_stored_once(spark, tmp_pat
         payload = (html or "").encode()
         first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
         link = ("response", None) if first == page_id else ("revisit", first)
-        expected.append((page_id, *link, len(payload), hashlib.sha256(payload).hexdigest(), payload))
+        digest = hashlib.sha256(payload).hexdigest()
+        expected.append((page_id, *link, len(payload), digest, payload))
     columns = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
     resolved = archive.with_revisited_payloads(records).select(columns)
     assert [tuple(row) for row in by_id(resolved, "page_id")] == expected
