@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import mixing, queries, simhash, toxicity
+from orderloom.llm.batches import in_small_batches
 from orderloom.llm.columns import word_count
 from orderloom.llm.pii.model import fit_span_classifier
 from orderloom.llm.pii.spans import redact
@@ -17,11 +18,13 @@ from orderloom.scratch import materialize, temporary_folder
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's ``labels`` finds toxic. Null and empty texts stay."""
+    docs = in_small_batches(docs)
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each SimHash group, once. Texts without words are one group."""
+    docs = in_small_batches(docs)
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -43,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece. Each copy is packed, and a null text is the end token alone."""
-    return queries.packing_manifest(docs)
+    return queries.packing_manifest(in_small_batches(docs))
 
 
 STAGES = [

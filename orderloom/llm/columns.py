@@ -12,7 +12,10 @@ def carry(rows: DataFrame, results: list[str], **working: Column) -> DataFrame:
     No name of the caller's can then clash with an operator's. Columns named like the operator's
     ``results`` are left out, so that ``unpack`` replaces them.
     """
-    named = [column.alias(name) for name, column in working.items()]
+    # Stored struct keys have nullable fields. With other types, a join would cast its key, and the
+    # rows would be shuffled again for the next step on the same key.
+    types = (field.dataType for field in rows.select(*working.values()).schema.toNullable())
+    named = [column.cast(kind).alias(name) for (name, column), kind in zip(working.items(), types)]
     return rows.drop(*results).select(F.struct("*").alias("row"), *named)
 
 

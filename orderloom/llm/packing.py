@@ -22,7 +22,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"]
 
 # More text at a time means more repeated words, which are encoded once, and more memory.
-_ENCODING_BYTES = 12 << 20
+_ENCODING_BYTES = 8 << 20
 
 
 def pack_documents(
@@ -52,6 +52,7 @@ def cut_into_pieces(
                 ids, lengths = flat_lists(encoder.encode_array(batch["text"][part]))
                 ended = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][part], ended, lengths + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text")).toDF("doc_id", "text")
     return texts.mapInArrow(cut, _PIECES)

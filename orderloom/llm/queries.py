@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import embedding_dedup, mixing, packing, simhash, substring_dedup, toxicity
+from orderloom.llm.batches import in_small_batches
 from orderloom.llm.columns import or_empty, word_count
 from orderloom.llm.pii.kinds import CERTAIN_KINDS
 from orderloom.llm.pii.model import fit_span_classifier
@@ -147,7 +148,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Dataset(spark, sf_dir).read("documents")
+    return in_small_batches(Dataset(spark, sf_dir).read("documents"))
 
 
 def _is_held_out() -> Column:

@@ -23,7 +23,7 @@ def with_ranks(rows: DataFrame, stripes: DataFrame) -> DataFrame:
     """
     within_stripe = Window.partitionBy("group", "stripe").orderBy("lot")
     rank = F.col("before") + F.row_number().over(within_stripe) - 1
-    return _striped(rows).join(stripes, ["group", "stripe"]).withColumn("rank", rank)
+    return _striped(rows).join(stripes.hint("merge"), ["group", "stripe"]).withColumn("rank", rank)
 
 
 def _striped(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import string
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import chain, pairwise
@@ -17,6 +18,7 @@ from orderloom.llm.batches import raw_bytes
 
 # The bytes with which no white-space character begins in UTF-8.
 _SOLID_BYTES = frozenset([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_GAP, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
 _WORDS_PER_CALL = 256
 
 
@@ -30,7 +32,7 @@ class _Encoder:
 
     def encode_array(self, texts: pa.Array) -> pa.Array:
         """The same from Arrow to Arrow."""
-        return pa.array(self.encode(texts.to_pylist()), pa.large_list(pa.uint32()))
+        return pa.array(self.encode(texts.to_pylist()), pa.list_(pa.uint32()))
 
 
 class _SentencePieceEncoder(_Encoder):
@@ -76,34 +78,43 @@ class _TokenizersEncoder(_Encoder):
         data, borders = raw_bytes(texts)
         if not self._is_byte_level or not len(data):
             return super().encode_array(texts)
-        is_cut = self._word_starts(data)
-        is_cut[borders] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, borders)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
-        first_words = cuts.searchsorted(borders)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
-
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Marks each space before a solid character, where the split pattern always starts anew."""
-        # Added tokens are found before the pattern runs, and leave the space to the word before.
-        added_firsts = {token["content"].encode()[0] for token in self._added}
-        is_solid = np.isin(np.arange(256), list(_SOLID_BYTES - added_firsts))
-        starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = (data[:-1] == ord(" ")) & is_solid[data[1:]]
-        return starts
+        first_words = cuts.searchsorted(borders.astype(cuts.dtype))
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+    def _cuts(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Where the split pattern always starts anew: at words, and at stops that end words."""
+        kinds = self._byte_kinds[data]
+        is_cut = _word_starts(kinds)
+        stops = np.flatnonzero(kinds[1:-1] >= _STOP) + 1
+        is_cut[stops[(kinds[stops - 1] & _LETTER > 0) & (kinds[stops + 1] == _GAP)]] = True
+        is_cut[borders] = True
+        return np.flatnonzero(is_cut).astype(np.int32)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words in long strings, and deal the tokens back by the bytes that they cover."""
         data, borders = raw_bytes(words)
-        can_follow = self._word_starts(data)[borders[:-1]] & (np.diff(borders) > 1)
+        can_follow = _word_starts(self._byte_kinds[data])[borders[:-1]] & (np.diff(borders) > 1)
         can_follow[::_WORDS_PER_CALL] = False
         whole, calls = data.tobytes(), pairwise([*borders[:-1][~can_follow].tolist(), len(data)])
         encoded = (self.encode([whole[start:end].decode()])[0] for start, end in calls)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         covered = np.append(0, np.cumsum(self._token_bytes[ids]))
-        return pa.LargeListArray.from_arrays(covered.searchsorted(borders), ids)
+        return pa.ListArray.from_arrays(covered.searchsorted(borders).astype(np.int32), ids)
+
+    @cached_property
+    def _byte_kinds(self) -> np.ndarray:
+        """Added tokens are found before the pattern runs, so nothing is cut at or within one."""
+        added = [token["content"].encode() for token in self._added]
+        kinds = np.zeros(256, np.uint8)
+        kinds[list(b" \n")] = _GAP
+        kinds[list(_SOLID_BYTES - {token[0] for token in added})] = _SOLID
+        kinds[list(string.ascii_letters.encode())] |= _LETTER
+        kinds[list(set(b".,;:!?") - set(b"".join(added)))] |= _STOP
+        return kinds
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
@@ -114,6 +125,13 @@ class _TokenizersEncoder(_Encoder):
         return table
 
 
+def _word_starts(kinds: np.ndarray) -> np.ndarray:
+    """Marks each space or line feed that stands before a solid character."""
+    starts = np.zeros(len(kinds) + 1, bool)
+    np.logical_and(kinds[:-1] == _GAP, kinds[1:] & _SOLID, out=starts[:-2])
+    return starts
+
+
 _ENCODERS = {".json": _TokenizersEncoder, ".model": _SentencePieceEncoder}
 
 

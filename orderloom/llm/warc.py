@@ -184,9 +184,11 @@ def _read(captures: DataFrame, folder: str) -> DataFrame:
                 records = map(warc_records.decode, files.read_ranges(folder, ranges))
                 yield pa.record_batch(list(zip(*records)), schema=_RECORDS)
 
+    # Each short row stands for a whole read, so Spark must not merge the tasks by their bytes.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         captures.select("file", "offset", "length")
-        .repartition("file", F.shiftright("offset", _NEIGHBOURHOOD_BITS))
+        .repartition(tasks, "file", F.shiftright("offset", _NEIGHBOURHOOD_BITS))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )

@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from orderloom.llm import queries
 from orderloom.scratch import materialize
-from tests.llm.helpers import ODD_TEXTS, by_id, frame, prose, with_decoys
+from tests.llm.helpers import ODD_TEXTS, by_id, frame, plan_of, prose, with_decoys
 from tests.llm.test_packing import plain_pieces
 from tests.llm.test_pii import plain_spans
 
@@ -81,8 +81,8 @@ def test_packed_pieces_carry_the_checksum_of_their_ids(spark, sample_dir, texts)
     ],
 )
 def test_a_query_gives_one_full_row_for_each_input_row(spark, sample_dir, query, source, key):
-    rows = by_id(query(spark, sample_dir), key)
-    assert [row[0] for row in rows] == [row[0] for row in by_id(table(spark, sample_dir, source), key)]
+    rows, given = by_id(query(spark, sample_dir), key), by_id(table(spark, sample_dir, source), key)
+    assert [row[0] for row in rows] == [row[0] for row in given]
     assert all(None not in tuple(row) for row in rows)
 
 
@@ -94,16 +94,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, texts):
     assert any(plain_spans(row.text) for row in distinct)
     assert not any(plain_spans(row.text) or row.n_chars != len(row.text) for row in redacted)
 
-    words_before, words_after = (sum(len(r.text.split()) for r in some) for some in (redacted, mixed))
-    assert words_after == pytest.approx(1.5 * words_before, rel=0.001) and set(mixed) <= set(redacted)
+    words, taken = (sum(len(row.text.split()) for row in some) for some in (redacted, mixed))
+    assert taken == pytest.approx(1.5 * words, rel=0.001) and set(mixed) <= set(redacted)
     packed = Counter(row.doc_id for row in pieces if row.piece == 0)
     assert packed == Counter(row.doc_id for row in mixed)
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(pieces)
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "source_mixing"])
+def test_a_stage_shuffles_texts_and_decisions_once_each(spark, sample_dir, as_if_large, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = frame(spark, [(n, prose(n, 9), "en", "a", 0) for n in range(9)], DOCUMENTS)
+    assert plan_of(stage(spark, materialize(docs), sample_dir)).count("Exchange") == 2
+
+
 def test_the_stages_take_odd_rows_and_clashing_columns(spark, sample_dir):
     rows = [(n, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, prose(1, 50_000)])]
-    rows += [(None, prose(2, 50), "en", "a", 3)] * 2 + [(None,) * 5, (3, prose(3, 50), "en", "a", 0)]
+    rows += [(None, prose(2, 50), "en", "a", 3)] * 2
+    rows += [(None,) * 5, (3, prose(3, 50), "en", "a", 0)]
     names = ["score", "fingerprint", "spans", "size", "document", "copies", "copy", "length", "ids"]
     docs = with_decoys(frame(spark, rows, DOCUMENTS), *names)
     clean, distinct, redacted, mixed, pieces = through_stages(spark, docs, sample_dir)

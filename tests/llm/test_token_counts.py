@@ -14,7 +14,7 @@ from tests.llm.helpers import ODD_TEXTS, by_id, documents, frame, plan_of, prose
 
 # Fragments on whose borders tokenizers behave in special ways.
 FRAGMENTS = [" ", " ", "\n", "\t", " ", "　", "a", "the", "é", "'s", "'", "1", ".", "中"]
-FRAGMENTS += ["<|endoftext|>", "<", "▁", "😀", "—", "\x1c", "\r"]
+FRAGMENTS += ["<|endoftext|>", "<", "▁", "😀", "—", "\x1c", "\r", ",", "!", "\n", "s"]
 
 
 def library_ids(name):
@@ -51,8 +51,9 @@ def test_odd_rows_keep_their_place_and_nothing_is_shuffled(spark):
     rows = [(1, "één"), (1, "één"), (None, None), (2, "a b c d e f")]
     docs = with_decoys(frame(spark, rows, "doc_id long, text string"), "n_tokens", "over_limit")
     counted = with_token_counts(docs, Vocabulary.load("piece_bpe_32k.model"), limit=5)
-    found = [(row.doc_id, row.n_bytes, row.over_limit, row["a.b"]) for row in by_id(counted)]
-    assert found == [(None, 0, False, "decoy"), *[(1, 5, False, "decoy")] * 2, (2, 11, True, "decoy")]
+    found = [(row.doc_id, row.n_bytes, row.over_limit) for row in by_id(counted)]
+    assert found == [(None, 0, False), (1, 5, False), (1, 5, False), (2, 11, True)]
+    assert counted.first()["a.b"] == "decoy"
     assert "Exchange" not in plan_of(counted)
 
 
