@@ -1,18 +1,26 @@
-"""Adding what the stored table knows about a customer to each arriving order."""
+"""Adding what the stored table knows about a customer to each arriving order.
+
+The table is summed up once at each start, into narrow facts that are filed by customer. A
+micro-batch then reads only the facts of its own customers and of their neighbours by id.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.messages import digest
 from orderloom.operators.orders import with_document, with_plain_infinities
 from orderloom.schemas import ORDER_SCHEMA, as_struct
-from orderloom.scratch import materialize, temporary_folder
+from orderloom.scratch import fresh_folder, materialize, temporary_folder
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
+from orderloom.streaming.history import ticks_of
 from orderloom.streaming.settings import StreamSettings
 
 _SOURCE = ["source_partition", "source_offset"]
-_ADDRESS = ["city", "state", "pincode"]
+
+# Runs of 64 customer ids are dealt to the buckets in turn.
+_RUN_BITS, _BUCKETS, _BUCKETS_PER_FOLDER = 6, 4096, 64
 
 ADDED_FIELDS = (
     "source_partition int, source_offset bigint, "
@@ -25,52 +33,82 @@ def start_enrichment(
 ) -> StreamingQuery:
     """Publish each order that has a customer again, keyed by them and with ``ADDED_FIELDS``.
 
-    ``history`` is a table of order lines. Each micro-batch looks up its own customers in the table
-    as it then is, so an erasure takes effect at once; that is a scan, so choose a long interval.
-    Delivery is at least once: a batch that was being sent when the job died is sent again.
+    ``history`` is a table of order lines. It counts as it is now; restart the job to take in later
+    loads or erasures. Delivery is at least once: a batch that was being sent when the job died is
+    sent again.
     """
     position = [F.col("partition").alias(_SOURCE[0]), F.col("offset").alias(_SOURCE[1])]
     orders = with_document(source.stream()).select(*position, "document.*")
+    facts = _filed_by_customer(_customer_facts(history.read()))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with temporary_folder(history.spark) as folder:
-            enriched = _enriched(materialize(batch, folder), history.read(), folder)
-            fields = [*ORDER_SCHEMA.names, *as_struct(ADDED_FIELDS).names]
-            texts = enriched.orderBy(_SOURCE).withColumn("text", F.to_json(F.struct(*fields)))
-            key, value = F.col("customer_id").cast("string"), with_plain_infinities(F.col("text"))
-            destination.publish(texts.select(key.alias("key"), value.alias("value")))
+            fresh = materialize(batch, folder)
+            buckets = ticks_of(fresh, _bucket())
+            spans = {bucket // _BUCKETS_PER_FOLDER for bucket in buckets}
+            nearby = facts.where(F.col("span").isin(spans) & F.col("bucket").isin(buckets))
+            destination.publish(_as_messages(_enriched(fresh, nearby)))
 
     return settings.for_each_batch(orders.dropna(subset="customer_id"), publish)
 
 
-def _enriched(orders: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    customers = materialize(orders.select("customer_id").distinct(), folder)
-    past = lines.select("customer_id", "order_id", "product_id", *_ADDRESS)
-    past = materialize(past.join(customers, "customer_id", "left_semi"), folder)
+def _customer_facts(lines: DataFrame) -> DataFrame:
+    """Each row has one of a customer's ``past_orders``, a ``product_id`` or an ``address``."""
+    lines = lines.dropna(subset="customer_id")
+    facts = lines.groupBy("customer_id").agg(F.count_distinct("order_id").alias("past_orders"))
+    for fact in ("product_id", _address()):
+        seen = lines.select("customer_id", fact).distinct()
+        facts = facts.unionByName(seen, allowMissingColumns=True)
+    return facts
+
+
+def _filed_by_customer(facts: DataFrame) -> DataFrame:
+    spark, folder = facts.sparkSession, fresh_folder(facts.sparkSession)
+    span = F.floor(_bucket() / _BUCKETS_PER_FOLDER)
+    filed = facts.withColumns({"bucket": _bucket(), "span": span}).hint("rebalance", "span")
+    filed.sortWithinPartitions("span", "bucket").write.partitionBy("span").parquet(folder)
+    return spark.read.schema(filed.schema).parquet(folder)
+
+
+def _enriched(orders: DataFrame, facts: DataFrame) -> DataFrame:
+    def known(fact: str) -> DataFrame:
+        return facts.select("customer_id", fact).where(F.isnotnull(fact))
 
-    counts = past.groupBy("customer_id").agg(F.count_distinct("order_id").alias("past_orders"))
-    addresses = past.select("customer_id", *_ADDRESS, F.lit(True).alias("known_address")).distinct()
-    products = materialize(past.select("customer_id", "product_id").distinct(), folder)
     product = F.explode("line_items.order_item_product_id").alias("product_id")
     novelties = (
         orders.select(*_SOURCE, "customer_id", product)
-        .join(products, ["customer_id", "product_id"], "left_anti")
+        .join(known("product_id"), ["customer_id", "product_id"], "left_anti")
         .groupBy(_SOURCE)
         .agg(F.sort_array(F.collect_set("product_id")).alias("new_products"))
     )
     return (
-        orders.join(materialize(counts, folder), "customer_id", "left")
-        .join(materialize(addresses, folder), ["customer_id", *_ADDRESS], "left")
+        orders.select("*", _address())
+        .join(known("past_orders"), "customer_id", "left")
+        .join(known("address").withColumn("seen", F.lit(True)), ["customer_id", "address"], "left")
         .join(novelties, _SOURCE, "left")
         .withColumns(
             {
                 "past_orders": F.zeroifnull("past_orders"),
                 "new_products": F.coalesce("new_products", F.array()),
-                "known_address": F.when(_has_address(), F.isnotnull("known_address")),
+                "known_address": F.when(F.isnotnull("address"), F.isnotnull("seen")),
             }
         )
     )
 
 
-def _has_address() -> Column:
-    return F.isnotnull("city") & F.isnotnull("state") & F.isnotnull("pincode")
+def _as_messages(enriched: DataFrame) -> DataFrame:
+    fields = [*ORDER_SCHEMA.names, *as_struct(ADDED_FIELDS).names]
+    texts = enriched.orderBy(_SOURCE).withColumn("text", F.to_json(F.struct(*fields)))
+    key, value = F.col("customer_id").cast("string"), with_plain_infinities(F.col("text"))
+    return texts.select(key.alias("key"), value.alias("value"))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.shiftright("customer_id", _RUN_BITS), F.lit(_BUCKETS))
+
+
+def _address() -> Column:
+    """A digest that stands for a complete address, whose text the facts then needn't hold."""
+    is_complete = F.isnotnull("city") & F.isnotnull("state") & F.isnotnull("pincode")
+    spelled = F.concat_ws(" ", "pincode", F.octet_length("city"), "city", "state")
+    return F.when(is_complete, digest(spelled)).alias("address")

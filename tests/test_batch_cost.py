@@ -1,11 +1,24 @@
 """What a micro-batch reads and writes follows the batch, not what is stored."""
 
+import json
+from dataclasses import replace
+
 import pytest
 
 from orderloom.plans.workspace import Dataset
 from orderloom.sources.keyed_tables import with_files
-from orderloom.streaming import bursts, confirmations, sessions, upserts
-from tests.builders import add_file, arrow, at, local_path, message, order, report
+from orderloom.streaming import bursts, confirmations, enrichment, sessions, upserts
+from tests.builders import (
+    add_file,
+    arrow,
+    at,
+    line,
+    lines_frame,
+    local_path,
+    message,
+    order,
+    report,
+)
 from tests.comparing import rows_of
 
 DAY, NOON = 86400, 43200
@@ -90,3 +103,20 @@ def test_a_confirmation_four_days_late_leaves_other_days_alone(
     log.send(message(None, LATE_DAY * DAY + NOON, offset=LATE_DAY))
     assert rows_added_by(run, table) == 1
     assert rows_of(late_days_rows(table)) == [(at(LATE_DAY * DAY + NOON), True)]
+
+
+def test_enriching_reads_neither_the_history_nor_other_customers_facts(
+    spark, tmp_path, log, work, table, settings, monkeypatch
+):
+    customers = [number << 12 for number in range(DAYS)]
+    table.create(lines_frame(spark, [line(n, one) for one in customers for n in range(3)]))
+    monkeypatch.setattr(enrichment, "fresh_folder", lambda _: str(tmp_path / "facts"))
+    enriched, running = work.empty_topic(), replace(settings, until_caught_up=False)
+    query = enrichment.start_enrichment(log.topic, enriched, table, running)
+
+    spoil(str(tmp_path / "facts"), "span=*", range(1, DAYS))
+    for file in local_path(table.folder).glob("*.parquet"):
+        file.write_bytes(b"spoiled")
+    log.send(message(order(9, customers[0])))
+    query.processAllAvailable()
+    assert json.loads(enriched.read().first().value)["past_orders"] == 3
