@@ -55,6 +55,11 @@ def is_integer_text(text: Column) -> Column:
     return text.rlike(r"\A-?[0-9]+\z")
 
 
+def with_short_zero_fractions(text: Column) -> Column:
+    """Write ``2.000`` as ``2.0``, since a variant holds over 38 digits only approximately."""
+    return F.regexp_replace(text, r"\.00++(?![0-9])", ".0")
+
+
 def lenient_bigint(value: Column) -> Column:
     """The whole number in a variant written as ``"007"`` or ``7.0``; null for anything else."""
     text = value.try_cast("string")

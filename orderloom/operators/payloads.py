@@ -15,6 +15,7 @@ from orderloom.functions.documents import (
     lenient_float,
     object_keys,
     parse_marking_flaws,
+    with_short_zero_fractions,
 )
 from orderloom.functions.messages import digest, utf8_text
 from orderloom.functions.timestamps import utc_day
@@ -127,6 +128,7 @@ def recovered_lines(messages: DataFrame) -> DataFrame:
     marked = messages.withColumn(
         "strict", computed_once(parse_marking_flaws(F.col("value").cast("string"), strict_schema))
     ).where(strict[FLAWED_TEXT].isNotNull())
+    marked = marked.withColumn("value", with_short_zero_fractions(strict[FLAWED_TEXT]))
     items = with_document(marked, untyped_schema).select(
         "*", F.posexplode(untyped["line_items"]).alias("position", "item")
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderloom.operators import orders
+from orderloom.operators import orders, payloads
 from orderloom.schemas import LINE_COLUMNS, MESSAGE_SCHEMA, SchemaMismatch
 from tests.builders import (
     INFINITY,
@@ -97,3 +97,12 @@ def test_nesting_counts_equal_floats_once_and_leaves_text_alone(spark):
     read_back = orders.order_lines(orders.nest_orders(lines_frame(spark, stored)))
 
     assert rows_of(read_back) == rows_of(arrow("stored_order_lines", stored[: len(prices)]))
+
+
+def test_a_whole_number_is_recovered_however_many_zeros_follow_its_point(spark):
+    zeros, largest = "0" * 40, 2**63 - 1
+    numbers = [f"2.{zeros}", f"{largest}.{zeros}", f"2.{zeros}1", f"2.{zeros}e0", f'"2.{zeros}"']
+    messages = [message(order("?").replace('"?"', number)) for number in numbers]
+    recovered = payloads.recovered_lines(messages_frame(spark, messages))
+
+    assert rows_of(recovered.select("offset", "order_id")) == [(0, 2), (1, largest)]
