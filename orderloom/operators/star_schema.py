@@ -30,7 +30,10 @@ class SalesStar:
 
         The facts come last, so none names a missing key, and an interrupted load can be repeated.
         """
-        if self.facts.exists() and not self.facts.read().where(F.col(_LOAD) == load_no).isEmpty():
+        keys = {name: F.lit(0).cast("long") for name in ("customer_key", "place_key")}
+        layout = lines.withColumns({_LOAD: F.lit(load_no), **keys}).select(FACT_COLUMNS)
+        self.facts.ensure(layout.schema, [_LOAD])
+        if not self.facts.read().where(F.col(_LOAD) == load_no).isEmpty():
             return
         with temporary_folder(lines.sparkSession) as folder:
             lines = materialize(lines, folder)
@@ -42,11 +45,9 @@ class SalesStar:
                 _add_members(table, key, lines.select(columns), load_no, folder)
                 # Structs compare null as equal to null.
                 member = F.struct(*columns).alias("member")
-                keys = table.read().select(member, key)
-                facts = facts.select("*", member).join(keys, "member").drop("member")
-            facts = facts.select(FACT_COLUMNS)
-            self.facts.ensure(facts.schema, [_LOAD])
-            self.facts.replace_partitions(facts)
+                members = table.read().select(member, key)
+                facts = facts.select("*", member).join(members, "member").drop("member")
+            self.facts.replace_partitions(facts.select(FACT_COLUMNS))
 
 
 def _add_members(table: Table, key: str, seen: DataFrame, load_no: int, folder: str) -> None:

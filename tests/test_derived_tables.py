@@ -15,7 +15,16 @@ from orderloom.schemas import LINE_COLUMNS
 from orderloom.sources.tables import Table
 from orderloom.streaming.enrichment import start_enrichment
 from tests import odd_data
-from tests.builders import item, line, lines_frame, message, numbered, order, write_dataset
+from tests.builders import (
+    forget_table,
+    item,
+    line,
+    lines_frame,
+    message,
+    numbered,
+    order,
+    write_dataset,
+)
 from tests.comparing import assert_matches_sql, rows_of
 
 # Made up for the tests.
@@ -33,6 +42,8 @@ def test_an_interrupted_star_load_is_completed_and_a_repeated_one_adds_nothing(
         star.load(second, 2)
     for _ in range(2):
         star.load(second, 2)
+    forget_table(star.facts)
+    star.load(first, 2)
 
     customers, places = (table.read().drop("load_no") for table in (star.customers, star.places))
     joined = star.facts.read().join(customers, "customer_key").join(places, "place_key")
