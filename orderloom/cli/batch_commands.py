@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.cli import options
 from orderloom.operators import loading, maintenance, publishing
+from orderloom.operators.star_schema import SalesStar
 from orderloom.sources.order_files import read_order_files
 from orderloom.sources.tables import Table
 
@@ -15,7 +16,7 @@ _REWRITES = {"compact": maintenance.compact, "dedupe": maintenance.remove_repeat
 
 
 def register(add_command: options.AddCommand) -> None:
-    """Add ``publish``, ``backfill``, ``load-days``, ``load``, ``tidy`` and ``erase``."""
+    """Add ``publish``, ``backfill``, the three kinds of ``load``, ``tidy`` and ``erase``."""
     parser = add_command("publish", help="publish the order files in a folder, keyed by customer")
     parser.add_argument("files", metavar="FOLDER")
     rejects = parser.add_mutually_exclusive_group().add_argument
@@ -38,6 +39,12 @@ def register(add_command: options.AddCommand) -> None:
     parser.add_argument("--day", type=date.fromisoformat, help="default: all days in the topic")
     parser.set_defaults(run=_load_days)
 
+    parser = add_command("load-star", help="load order lines into facts and their two dimensions")
+    parser.add_argument("input", metavar="PATH", help="Parquet files of order lines")
+    parser.add_argument("--load", required=True, type=int, metavar="N", help="counts only once")
+    options.add_table_options(parser)
+    parser.set_defaults(run=_load_star)
+
     parser = add_command("load", help="create a table from Parquet files, or append them to it")
     parser.add_argument("action", choices=_WRITES)
     parser.add_argument("input", metavar="PATH")
@@ -76,6 +83,11 @@ def _load_days(spark: SparkSession, args: Namespace) -> None:
     loading.load_days(options.topic_of(spark, args).read(), options.table_of(spark, args), args.day)
 
 
+def _load_star(spark: SparkSession, args: Namespace) -> None:
+    tables = (options.table_of(spark, args, suffix) for suffix in ("", "_customers", "_places"))
+    SalesStar(*tables).load(spark.read.parquet(args.input), args.load)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     find_table = options.table_of if args.action == "create" else options.existing_table
     _WRITES[args.action](find_table(spark, args), spark.read.parquet(args.input))

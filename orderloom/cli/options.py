@@ -17,33 +17,38 @@ from orderloom.streaming.settings import StreamSettings
 AddCommand = Callable[..., ArgumentParser]
 
 
-def add_topic_options(parser: ArgumentParser) -> None:
-    """Options for ``topic_of``."""
-    parser.add_argument("--topic", required=True)
-    place = parser.add_mutually_exclusive_group(required=True)
-    place.add_argument(
-        "--kafka",
+def add_topic_options(parser: ArgumentParser, prefix: str = "") -> None:
+    """Options for ``topic_of``. A ``prefix`` sets those of a second topic apart."""
+    parser.add_argument(f"--{prefix}topic", required=True)
+    place = parser.add_mutually_exclusive_group(required=True).add_argument
+    place(
+        f"--{prefix}kafka",
         type=Path,
         metavar="FILE",
         help="JSON file of Kafka connector options; a file keeps secrets off the command line",
     )
-    place.add_argument("--messages", metavar="FOLDER", help="Parquet folder that holds the topic")
+    place(f"--{prefix}messages", metavar="FOLDER", help="Parquet folder that holds the topic")
     parser.add_argument(
-        "--partitions", type=int, help="of a new folder topic; Kafka needs it to read from offsets"
+        f"--{prefix}partitions",
+        type=int,
+        help="of a new folder topic; Kafka needs it to read from offsets",
     )
     parser.add_argument(
-        "--tolerate-data-loss", action="store_true", help="skip offsets that the log has lost"
+        f"--{prefix}tolerate-data-loss", action="store_true", help="skip offsets that the log lost"
     )
 
 
-def topic_of(spark: SparkSession, args: Namespace) -> Topic:
+def topic_of(spark: SparkSession, args: Namespace, prefix: str = "") -> Topic:
     """The topic that the options describe."""
-    strict = not args.tolerate_data_loss
-    if args.messages:
-        topic = FolderTopic(spark, args.topic, args.messages, steady_batches(spark), strict)
-        return replace(topic, partitions=args.partitions or topic.partitions)
-    connection = json.loads(args.kafka.read_text())
-    return KafkaTopic(spark, args.topic, connection, strict, partitions=args.partitions)
+    name, kafka, folder, partitions, tolerant = (
+        getattr(args, f"{prefix}{option}".replace("-", "_"))
+        for option in ("topic", "kafka", "messages", "partitions", "tolerate-data-loss")
+    )
+    if folder:
+        topic = FolderTopic(spark, name, folder, steady_batches(spark), not tolerant)
+        return replace(topic, partitions=partitions or topic.partitions)
+    connection = json.loads(kafka.read_text())
+    return KafkaTopic(spark, name, connection, not tolerant, partitions=partitions)
 
 
 def add_table_options(parser: ArgumentParser) -> None:

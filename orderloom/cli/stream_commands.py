@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.cli import options
 from orderloom.sources.topics import Topic
-from orderloom.streaming import archive, bursts, ingest, sessions, totals, upserts
+from orderloom.streaming import archive, bursts, ingest, layers, sessions, totals, upserts
+from orderloom.streaming.enrichment import start_enrichment
 from orderloom.streaming.hot_keys import start_hot_keys
 from orderloom.streaming.publisher import start_publisher
 
@@ -22,7 +23,7 @@ _DERIVED_TABLES = {
 
 
 def register(add_command: options.AddCommand) -> None:
-    """Add ``ingest``, ``follow`` and ``watch``."""
+    """Add ``ingest``, ``watch`` and the commands that keep a derived table or topic."""
     parser = add_command("ingest", help="stream a topic into a table of order lines")
     options.add_topic_options(parser)
     options.add_table_options(parser)
@@ -44,6 +45,25 @@ def register(add_command: options.AddCommand) -> None:
     options.add_stream_options(parser)
     parser.set_defaults(run=_follow)
 
+    parser = add_command("net-sales", help="keep daily net sales, via TABLE_raw and TABLE_parsed")
+    options.add_topic_options(parser)
+    options.add_table_options(parser)
+    options.add_stream_options(parser)
+    parser.set_defaults(run=_net_sales)
+
+    parser = add_command("product-totals", help="follow a table of order lines into TABLE_products")
+    options.add_table_options(parser)
+    options.add_stream_options(parser)
+    parser.add_argument("--rebuild", action="store_true", help="count afresh, on a new checkpoint")
+    parser.set_defaults(run=_product_totals)
+
+    parser = add_command("enrich", help="publish orders again with their customer's history")
+    options.add_topic_options(parser)
+    options.add_topic_options(parser, prefix="to-")
+    options.add_table_options(parser)
+    options.add_stream_options(parser)
+    parser.set_defaults(run=_enrich)
+
     parser = add_command("watch", help="publish order files as they land in a folder")
     parser.add_argument("files", metavar="FOLDER")
     parser.add_argument("--strict", action="store_true", help="fail if any line is rejected")
@@ -84,6 +104,27 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     _DERIVED_TABLES[args.content](topic, table, options.settings_of(args)).awaitTermination()
 
 
+def _net_sales(spark: SparkSession, args: Namespace) -> None:
+    tables = [options.table_of(spark, args, suffix) for suffix in ("_raw", "_parsed", "")]
+    topic, settings = options.topic_of(spark, args), options.settings_of(args)
+    running = layers.start_sales_layers(topic, *tables, settings)
+    # Waiting for each in turn brings out a failure in any of them.
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
+
+def _product_totals(spark: SparkSession, args: Namespace) -> None:
+    lines, table = options.existing_table(spark, args), options.table_of(spark, args, "_products")
+    start = totals.rebuild_product_totals if args.rebuild else totals.start_product_totals
+    start(lines, table, options.settings_of(args)).awaitTermination()
+
+
+def _enrich(spark: SparkSession, args: Namespace) -> None:
+    source, destination = options.topic_of(spark, args), options.topic_of(spark, args, "to-")
+    history, settings = options.existing_table(spark, args), options.settings_of(args)
+    start_enrichment(source, destination, history, settings).awaitTermination()
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     topic, settings = options.topic_of(spark, args), options.settings_of(args)
     start_publisher(args.files, topic, settings, args.strict).awaitTermination()

@@ -12,6 +12,7 @@ from orderloom.sources.tables import Table
 from orderloom.sources.topics import KafkaTopic
 from tests.builders import (
     add_file,
+    arrow,
     at,
     commit,
     forget_table,
@@ -92,6 +93,35 @@ def test_follow_keeps_a_derived_table(run, log, table):
     assert "Oak" in run("show preview", TABLE) and "_changes" in run("show detail", TABLE)
 
 
+def test_net_sales_take_a_cancelled_order_back(run, log, table):
+    log.send(message(order(1)), message(order(2)), message(order(1, items=[]), 1))
+    run("net-sales", TOPIC, TABLE, STREAM)
+    assert rows_of(table.read().select("product_id", "orders", "revenue_cents")) == [(10, 1, 250)]
+
+
+def test_product_totals_are_kept_beside_the_lines_and_can_be_rebuilt(spark, run, table, tmp_path):
+    add_file(tmp_path / "table", arrow("stored_order_lines", [line(1), line(2)]))
+    run("product-totals", TABLE, STREAM)
+    run("product-totals --rebuild", TABLE, "--checkpoint {home}/renewed --until-caught-up")
+    totals = Table(spark, f"{table.name}_products").read()
+    assert rows_of(totals.select("product_id", "lines")) == [(10, 2)]
+
+
+def test_enriched_orders_go_to_a_second_topic(spark, run, log, table, tmp_path):
+    table.create(lines_frame(spark, [line(1), line(2)]))
+    log.send(message(order(3)))
+    run("enrich --table {table}", TOPIC, "--to-topic rich --to-messages {home}/rich", STREAM)
+    [sent] = pq.read_table(tmp_path / "rich").to_pylist()
+    assert (sent["topic"], json.loads(sent["value"])["past_orders"]) == ("rich", 2)
+
+
+def test_a_star_load_counts_once(run, table, tmp_path):
+    add_file(tmp_path / "input", arrow("stored_order_lines", [line(1), line(2, 8)]))
+    for _ in range(2):
+        run("load-star {home}/input --load 1", TABLE)
+    assert rows_of(table.read().select("order_id", "customer_key")) == [(1, 1), (2, 2)]
+
+
 def test_load_creates_and_appends(run, table, tmp_path):
     add_file(tmp_path / "input", pa.table({"order_id": [1]}))
     run("load create {home}/input", TABLE)
