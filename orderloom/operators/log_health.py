@@ -133,8 +133,9 @@ def lag_behind_log(messages: DataFrame, commits: DataFrame) -> DataFrame:
         subscriptions.join(retained, "topic").join(saved_positions(commits), _CONSUMER, "full")
     )
     next_offset = F.col("next_offset")
+    # The broadcast has one row per consumer and partition, however long the log is.
     unread = (
-        messages.join(positions, _PARTITION)
+        messages.join(F.broadcast(positions), _PARTITION)
         .where(next_offset.isNull() | (F.col("offset") >= next_offset))
         .groupBy(_CONSUMER)
         .agg(F.count("*").alias("pending"), F.min("timestamp").alias("oldest_pending"))

@@ -65,6 +65,23 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def splits_a_hot_join(spark, as_if_large):
+    """Runs a frame with Spark's size thresholds scaled down; says if a hot join key was split."""
+
+    def run(rows) -> bool:
+        rows.collect()
+        return "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "24"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1"),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1"),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
+    ):
+        yield run
+
+
 @pytest.fixture
 def log(spark, tmp_path):
     return Log(spark, tmp_path / "topic")

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators import baskets
+from orderloom.models import unusual_orders
+from orderloom.operators import baskets, masking
 from orderloom.operators.components import connected_components
 from orderloom.operators.ordering import CHUNK, with_chunks, with_total_before
 from orderloom.plans import customers, monitoring, sales
@@ -68,6 +69,25 @@ def test_a_hot_key_is_spread_over_chunks(spark):
     assert max(size for _, size in sizes) < 2000
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        unusual_orders.score_orders,
+        baskets.product_pairs,
+        # The secret is made up for the test.
+        lambda lines: masking.masked_lines(lines, b"secret"),
+    ],
+    ids=["customer", "product", "place"],
+)
+def test_a_key_with_a_third_of_the_lines_is_split_in_its_join(spark, splits_a_hot_join, job):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).otherwise(number % 1000)
+    constants = {name: F.lit(value) for name, value in line().items()}
+    keys = {"order_id": F.shiftright(number, 1), "customer_id": key, "product_id": key}
+    lines = spark.range(12_000, numPartitions=4).withColumns(constants | keys | {"pincode": key})
+    assert splits_a_hot_join(job(lines.drop("id")))
+
+
 def test_running_total_crosses_chunk_borders(spark):
     amounts = [n * n % 7 for n in range(200)]
     totals = with_total_before(spark.range(200), "before", F.expr("id * id % 7"), ["id"])
