@@ -16,7 +16,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import windows
@@ -35,6 +35,7 @@ from orderloom.llm.columns import (
     carry,
     concat_bytes,
     content_id,
+    let,
     merged_spans,
     text_bytes,
     unpack,
@@ -61,12 +62,45 @@ def remove_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = 1 << 1
 
     ``shard_bytes`` is about the most text that is sorted under one anchor in one place.
     """
+    rows = _with_removed(carry(docs, ["removed", "kept"]), window, shard_bytes)
+    kept = concat_bytes(between_spans(text_bytes("row.text"), F.col("removed")))
+    return unpack(rows, "removed", kept.alias("kept"))
+
+
+def without_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
+    """The same rows and columns, with all that ``remove_repeats`` removes cut out of ``text``.
+
+    A character that loses any of its bytes goes whole, so the text stays valid. Null stays null.
+    """
+
+    def remainder(data: Column) -> Column:
+        def to_character_border(place: Column, step: int) -> Column:
+            def move(at: Column, _: Column) -> Column:
+                is_inside = F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+                return F.when(is_inside, at + step).otherwise(at)
+
+            return F.aggregate(F.sequence(F.lit(1), F.lit(3)), place, move)
+
+        def widened(run: Column) -> Column:
+            start, end = to_character_border(run["start"], -1), to_character_border(run["end"], 1)
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        kept = concat_bytes(between_spans(data, F.transform("removed", widened)))
+        return F.when(data.isNotNull(), kept.cast("string"))
+
+    rows = _with_removed(carry(docs, []), window, shard_bytes)
+    text = let(F.col("row.text").cast("binary"), remainder)
+    return unpack(rows.withColumn("row", F.col("row").withField("text", text)))
+
+
+def _with_removed(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The runs that are ``removed`` from each carried text. Copies of a text share the work."""
     if not windows.DIGIT_BYTES <= window <= min(shard_bytes // 4, 1 << 20):
         raise ValueError("window must be from 8 bytes to a quarter of shard_bytes, 1 MiB at most")
     content = text_bytes("row.text")
-    rows = carry(docs, ["removed", "kept"]).withColumn("text_id", content_id(content))
+    rows = rows.withColumn("text_id", content_id(content))
     texts = rows.select("text_id", F.lit(0).alias("origin"), content.alias("bytes"))
-    with temporary_folder(docs.sparkSession) as folder:
+    with temporary_folder(rows.sparkSession) as folder:
         runs = F.collect_list(F.struct(F.col("origin").alias("start"), "end")).alias("runs")
         spans = (
             reduce(DataFrame.union, _repeated_runs(texts, window, shard_bytes, folder))
@@ -75,9 +109,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = 1 << 1
             .select("text_id", merged_spans(F.col("runs")).alias("spans"))
         )
         spans = materialize(spans, drop_shuffle_files=True)
-    removed = F.coalesce("spans", F.array())
-    kept = concat_bytes(between_spans(content, removed))
-    return unpack(rows.join(spans, "text_id", "left"), removed.alias("removed"), kept.alias("kept"))
+    return rows.join(spans, "text_id", "left").withColumn("removed", F.coalesce("spans", F.array()))
 
 
 def _repeated_runs(

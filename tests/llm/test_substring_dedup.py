@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm import windows
-from orderloom.llm.substring_dedup import remove_repeats
+from orderloom.llm.substring_dedup import remove_repeats, without_repeats
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, frame, prose, with_decoys
 
 
@@ -68,6 +68,16 @@ def test_rows_are_documents_whatever_their_ids_and_other_columns(spark):
     assert found == {(1, "", "decoy"): 2, (1, b, "decoy"): 1, (None, c, "decoy"): 1}
 
 
+def test_the_remaining_text_has_whole_characters_only(spark):
+    # The first characters end in the same byte, and the last ones begin with the same three.
+    passage = prose(1, 60)
+    texts = [f"aé{passage}😀b", f"c©{passage}😁d", *ODD_TEXTS]
+    docs = with_decoys(documents(spark, texts), "removed", "kept")
+    cut = without_repeats(docs)
+    assert [row.text for row in by_id(cut)] == ["ab", "cd", *ODD_TEXTS]
+    assert cut.dtypes == docs.dtypes
+
+
 def test_no_documents_give_no_rows(spark):
     assert removal(documents(spark, [])) == []
 
