@@ -54,22 +54,22 @@ class ExtremeValueLaw(NamedTuple):
         return -math.expm1(-items * math.exp(self.log_k - self.rate * score))
 
     @classmethod
-    def fitted(cls, best_scores: np.ndarray, items: np.ndarray, labels: np.ndarray):
+    def fitted(
+        cls, scores: np.ndarray, items: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1
+    ) -> "ExtremeValueLaw":
         """The law under which one minus the best segment's p-value predicts the labels best.
 
-        The search is over a grid, with a weak prior around the values that theory gives log-odds.
+        Each best score, number of items and label was seen ``counts`` times. The search is over a
+        grid, with a weak prior around the values that theory gives log-odds.
         """
-        usual = cls()
-        observed = np.column_stack([best_scores.round(1), np.log(items).round(1), labels])
-        cells, counts = np.unique(observed, axis=0, return_counts=True)
-        scores, log_items, labels = cells.T
+        usual, log_items = cls(), np.log(items)
         log_ks = usual.log_k + np.arange(-10, 30, 0.5)
 
         def best_at(rate: float) -> tuple[float, float, float]:
             chance = np.exp(-np.exp(log_ks[:, None] + log_items - rate * scores))
             right = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * np.where(labels, chance, 1 - chance)
             prior = -(math.log(rate / usual.rate) ** 2 + ((log_ks - usual.log_k) / 6) ** 2) / 2
-            fit = np.log(right) @ counts + prior
+            fit = (np.log(right) * counts).sum(axis=1) + prior
             return fit.max(), rate, float(log_ks[fit.argmax()])
 
         return cls(*max(map(best_at, np.geomspace(0.5, 8, 17).tolist()))[1:])

@@ -165,8 +165,10 @@ def _calibrate(examples: DataFrame, lexicons: list[Lexicon]) -> ExtremeValueLaw:
 
     scan = _per_text(best_segment, "best double, words int")("text", "fold")
     scanned = examples.select(scan.alias("scan"), "toxic").select("scan.*", "toxic")
-    observed = np.array(scanned.collect(), np.float64).reshape(-1, 3)
-    return ExtremeValueLaw.fitted(*observed[observed[:, 0] > 0].T)
+    # Scores and the logarithms of lengths are counted in tenths, so only a histogram is gathered.
+    cell = [F.round("best", 1), F.exp(F.round(F.log("words"), 1)), "toxic"]
+    cells = sorted(scanned.where(F.col("best") > 0).groupBy(*cell).count().collect())
+    return ExtremeValueLaw.fitted(*np.array(cells, np.float64).reshape(-1, 4).T)
 
 
 def _scan(text: str, lexicon: Lexicon) -> tuple[list[Segment], int]:
