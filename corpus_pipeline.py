@@ -7,9 +7,8 @@ last return the columns that they were given, whatever those are called, and no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import mixing, queries, simhash, toxicity
+from orderloom.llm import queries, simhash, toxicity
 from orderloom.llm.batches import in_small_batches
-from orderloom.llm.columns import word_count
 from orderloom.llm.pii.model import fit_span_classifier
 from orderloom.llm.pii.spans import redact
 from orderloom.plans.workspace import Dataset
@@ -39,9 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, and a null text has no words.
     """
-    size, document = word_count("text").alias("size"), F.struct("*").alias("document")
-    mixed = queries.mix_to_weights(docs.select("doc_id", "source", size, document))
-    return mixing.repeat_copies(mixed).select("document.*")
+    return queries.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import carry, unpack
@@ -63,6 +63,19 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("copy", F.explode(numbers))
 
 
+def mix_documents(
+    docs: DataFrame,
+    size: Column,
+    weights: DataFrame,
+    scale: float = 1.0,
+    max_copies: int = 1,
+    seed: int = 0,
+) -> DataFrame:
+    """Each row, with its own columns only, as often as ``mix_sources`` takes it at that size."""
+    sized = docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("document"))
+    return repeat_copies(mix_sources(sized, weights, scale, max_copies, seed)).select("document.*")
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], folder: str | None = None) -> DataFrame:
     """Weights that repeat along the sources in code-point order, with the null source last."""
     order = [F.col("source").asc_nulls_last()]

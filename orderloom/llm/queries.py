@@ -72,7 +72,10 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     sizes = _documents(spark, sf_dir).select("doc_id", "source", word_count("text").alias("size"))
-    mixed = mix_to_weights(materialize(sizes))
+    sizes = materialize(sizes)
+    with temporary_folder(spark) as folder:
+        weights = mixing.cyclic_weights(sizes, SOURCE_WEIGHTS, folder)
+        mixed = mixing.mix_sources(sizes, weights, MIX_SCALE, MAX_COPIES)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
@@ -132,11 +135,11 @@ def toxicity_model(docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
     return toxicity.fit_toxicity(docs, labels.where(~_is_held_out()))
 
 
-def mix_to_weights(sized: DataFrame) -> DataFrame:
-    """``mixing.mix_sources`` with the production weights and limits."""
-    with temporary_folder(sized.sparkSession) as folder:
-        weights = mixing.cyclic_weights(sized, SOURCE_WEIGHTS, folder)
-        return mixing.mix_sources(sized, weights, MIX_SCALE, MAX_COPIES)
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of the training mix that ``source_mix`` describes."""
+    with temporary_folder(docs.sparkSession) as folder:
+        weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS, folder)
+        return mixing.mix_documents(docs, word_count("text"), weights, MIX_SCALE, MAX_COPIES)
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
