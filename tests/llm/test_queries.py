@@ -13,6 +13,8 @@ from orderloom.scratch import materialize
 from tests.llm.helpers import ODD_TEXTS, by_id, frame, plan_of, prose, with_decoys
 from tests.llm.test_packing import plain_pieces
 from tests.llm.test_pii import plain_spans
+from tests.llm.test_substring_dedup import plain_removal
+from tests.llm.test_token_counts import library_ids
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -44,6 +46,19 @@ def test_personal_data_digests_the_certain_spans(spark, sample_dir, texts):
         assert row.spans.startswith(",".join(listed))
 
 
+def test_token_counts_are_those_of_the_library(spark, sample_dir, texts):
+    counts = [len(ids) for ids in library_ids(queries.COUNTING_VOCABULARY)(texts)]
+    expected = [(len(text.encode()), count, count > 4096) for text, count in zip(texts, counts)]
+    assert [row[1:] for row in by_id(queries.document_tokens(spark, sample_dir))] == expected
+
+
+def test_repeated_passages_digest_what_is_left(spark, sample_dir, texts):
+    assert [row[2:] for row in by_id(queries.repeated_passages(spark, sample_dir))] == [
+        (sum(end - start for start, end in runs), len(runs), hashlib.sha256(kept).hexdigest())
+        for runs, kept in plain_removal(texts, 200)
+    ]
+
+
 def test_archived_pages_match_their_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
