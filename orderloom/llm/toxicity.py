@@ -23,6 +23,10 @@ from orderloom.scratch import materialize, temporary_folder
 
 _FOLDS = 5
 _SHINGLE_WORDS = 5
+# A label says little about each word of a long text, so no example weighs more than so many words.
+_EXAMPLE_WORDS = 1000
+# Multiples of a power of two add up exactly, in whatever order tasks deliver them.
+_WEIGHT_STEP = 2.0**-20
 _VERDICT = "score double, passages array<struct<start:int,end:int,log_odds:double,p_value:double>>"
 
 
@@ -127,19 +131,26 @@ def _candidate_terms(
 ) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The terms that lean toxic, their counts by fold and class, and those of all words.
 
-    A word counts once in a document.
+    A word counts once in a document, and less than that in a long one.
     """
 
     def distinct_words(text: str) -> list[str]:
         return list({word.lower() for word in WORD.findall(text)})
 
     cell, cells = 2 * F.col("fold") + F.col("toxic"), [f"cell_{n}" for n in range(2 * _FOLDS)]
-    word = F.explode(_per_text(distinct_words, "array<string>")("text")).alias("word")
-    words = examples.select(word, cell.alias("cell")).groupBy("word")
-    words = words.agg(*(F.count_if(F.col("cell") == n).alias(name) for n, name in enumerate(cells)))
+    share = _EXAMPLE_WORDS / F.greatest(F.size("words"), F.lit(_EXAMPLE_WORDS))
+    weights = (F.when(F.col("cell") == n, F.col("weight")) for n in range(len(cells)))
+    words = (
+        examples.withColumn("words", _per_text(distinct_words, "array<string>")("text"))
+        .withColumn("weight", F.ceil(share / _WEIGHT_STEP) * _WEIGHT_STEP)
+        .select(F.explode_outer("words").alias("word"), "weight", cell.alias("cell"))
+        .where(F.isnotnull("word"))
+        .groupBy("word")
+        .agg(*(F.sum(weight).alias(name) for weight, name in zip(weights, cells)))
+    )
     words = materialize(words, folder)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in cells]
-    totals = np.array(words.agg(*sums).first(), np.int64).reshape(_FOLDS, 2)
+    totals = np.array(words.agg(*sums).first(), np.float64).reshape(_FOLDS, 2)
 
     clean, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
     clean_words, toxic_words = map(float, totals.sum(axis=0))
@@ -154,7 +165,7 @@ def _candidate_terms(
         .limit(limit)
         .collect()
     )
-    counts = np.array([row[1:] for row in candidates], np.int64).reshape(-1, _FOLDS, 2)
+    counts = np.array([row[1:] for row in candidates], np.float64).reshape(-1, _FOLDS, 2)
     return [row.term for row in candidates], counts, totals
 
 

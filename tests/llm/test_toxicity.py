@@ -35,9 +35,10 @@ def plain_segments(scores, first=0):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    # A third of the examples are copies of one toxic text.
+    # A third of the examples are copies of one toxic text, and one has most of all the words.
     texts = [example(n) for n in range(600)] + [example(0)] * 300
-    labels = [(n, int(n % 6 == 0 or n >= 600)) for n in range(900)]
+    texts.append(" ".join(["grobble", *map(str, range(200_000))]))
+    labels = [(n, int(n % 6 == 0 or n >= 600)) for n in range(len(texts))]
     labels += [(None, 1), (1, None), (0, 0), (5000, 1)]
     docs = with_decoys(documents(spark, texts), "toxic", "fold", "family")
     return fit_toxicity(docs, with_decoys(frame(spark, labels, LABELS), "text"))
