@@ -99,7 +99,7 @@ def _with_removed(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         raise ValueError("window must be from 8 bytes to a quarter of shard_bytes, 1 MiB at most")
     content = text_bytes("row.text")
     rows = rows.withColumn("text_id", content_id(content))
-    texts = rows.select("text_id", F.lit(0).alias("origin"), content.alias("bytes"))
+    texts = rows.select("text_id", content.alias("bytes"))
     with temporary_folder(rows.sparkSession) as folder:
         runs = F.collect_list(F.struct(F.col("origin").alias("start"), "end")).alias("runs")
         spans = (
@@ -113,18 +113,23 @@ def _with_removed(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:
 
 
 def _repeated_runs(
-    passages: DataFrame, window: int, shard_bytes: int, folder: str
+    texts: DataFrame, window: int, shard_bytes: int, folder: str
 ) -> Iterator[DataFrame]:
     """Sort until nothing needs shards. Under whole-window anchors, a shard leaves one witness."""
+    has_copy = (F.count("*") > 1).alias("has_copy")
+    distinct = texts.groupBy("text_id").agg(F.first("bytes").alias("bytes"), has_copy)
+    # With the constant among its keys, the grouping wouldn't share its shuffle with the next join.
+    passages, distinct = (rows.withColumn("origin", F.lit(0)) for rows in (texts, distinct))
     for length in chain([window // 4, window - window // 8], repeat(window)):
         anchor = max(length, windows.DIGIT_BYTES)
         wanted = _shared_stretches(passages, window, anchor, shard_bytes, folder)
-        outcome = _sorted(_fetched(passages, wanted, window), window)
+        outcome = _sorted(_fetched(distinct, wanted, window), window)
         outcome = materialize(outcome, folder, drop_shuffle_files=True)
         yield outcome.where(F.col("end").isNotNull())
-        passages = outcome.where(F.col("end").isNull()).drop("end")
-        if passages.isEmpty():
+        witnesses = outcome.where(F.col("end").isNull()).drop("end")
+        if witnesses.isEmpty():
             return
+        passages, distinct = witnesses, witnesses.withColumn("has_copy", F.lit(False))
 
 
 def _shared_stretches(
@@ -157,8 +162,8 @@ def _shared_stretches(
     return materialize(shared.groupBy(*_PASSAGE).agg(stretches), folder, drop_shuffle_files=True)
 
 
-def _fetched(passages: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The wanted stretches as passages of their own, from one copy of each text."""
+def _fetched(distinct: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """The wanted stretches of some distinct passages, as passages of their own."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_parts(batches):
@@ -180,13 +185,8 @@ def _fetched(passages: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                 }
             ).filter(first < end)
 
-    return (
-        passages.groupBy(*_PASSAGE)
-        .agg(F.first("bytes").alias("bytes"), (F.count("*") > 1).alias("has_copy"))
-        .join(wanted, _PASSAGE)
-        .withColumn("stretches", F.sort_array("stretches"))
-        .mapInArrow(fetch, _FETCHED)
-    )
+    joined = distinct.join(wanted, _PASSAGE).withColumn("stretches", F.sort_array("stretches"))
+    return joined.mapInArrow(fetch, _FETCHED)
 
 
 def _sorted(stretches: DataFrame, window: int) -> DataFrame:
