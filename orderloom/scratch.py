@@ -31,7 +31,10 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def materialize(
-    rows: DataFrame, parent: str | None = None, drop_shuffle_files: bool = False
+    rows: DataFrame,
+    parent: str | None = None,
+    drop_shuffle_files: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write rows to the shared folder (or below ``parent``) and return a scan of the files.
 
@@ -42,11 +45,12 @@ def materialize(
 
     ``drop_shuffle_files`` frees the executors' disks as soon as the rows are safe, instead of at
     some later garbage collection. It suits a chain of steps that each shuffle much.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
     spark = rows.sparkSession
     folder = folders.join(parent, uuid.uuid4().hex) if parent else fresh_folder(spark)
     written = with_settings(rows, _DROP_SHUFFLE_FILES) if drop_shuffle_files else rows
-    written.write.parquet(folder)
+    written.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
