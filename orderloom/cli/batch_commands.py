@@ -10,13 +10,14 @@ from orderloom.operators import loading, maintenance, publishing
 from orderloom.operators.star_schema import SalesStar
 from orderloom.sources.order_files import read_order_files
 from orderloom.sources.tables import Table
+from orderloom.sources.topics import FolderTopic
 
 _WRITES = {"create": Table.create, "append": Table.append}
 _REWRITES = {"compact": maintenance.compact, "dedupe": maintenance.remove_repeats}
 
 
 def register(add_command: options.AddCommand) -> None:
-    """Add ``publish``, ``backfill``, the three kinds of ``load``, ``tidy`` and ``erase``."""
+    """Add ``publish``, ``split``, ``backfill``, the kinds of ``load``, ``tidy`` and ``erase``."""
     parser = add_command("publish", help="publish the order files in a folder, keyed by customer")
     parser.add_argument("files", metavar="FOLDER")
     rejects = parser.add_mutually_exclusive_group().add_argument
@@ -25,6 +26,12 @@ def register(add_command: options.AddCommand) -> None:
     options.add_topic_options(parser)
     parser.set_defaults(run=_publish)
 
+    parser = add_command("split", help="copy a folder topic into files that fit a rate limit")
+    parser.add_argument("messages", metavar="FOLDER")
+    parser.add_argument("copy", metavar="NEW_FOLDER")
+    parser.add_argument("--per-file", required=True, type=int, metavar="N", help="messages at most")
+    parser.set_defaults(run=_split)
+
     parser = add_command("backfill", help="load a topic's order lines in one batch")
     options.add_topic_options(parser)
     options.add_table_options(parser)
@@ -71,6 +78,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
         publishing.publish_lines(lines, topic, args.strict)
 
 
+def _split(spark: SparkSession, args: Namespace) -> None:
+    FolderTopic(spark, None, args.messages).copy_in_order(args.copy, args.per_file)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     topic, table = options.topic_of(spark, args), options.existing_table(spark, args)
     if args.only_new:

@@ -178,12 +178,13 @@ class FolderTopic:
 
         Spark's file source takes whole files, oldest first, and remembers each one, so no message
         is lost however files arrive. A batch gets as many as fit if all are as large as today's
-        largest. Where one file is too large already, limit a ``copy_in_order`` instead.
+        largest, and a single one if there is none to go by. Where one file is too large already,
+        limit a ``copy_in_order`` instead.
         """
         files = replace(self, spread_over=None).read().groupBy("_metadata.file_path").count()
-        largest = files.agg(F.max("count")).first()[0] or 1
+        largest = files.agg(F.max("count")).first()[0] or max_messages
         if largest > _checked_limit(max_messages):
-            raise ValueError(f"a file of {self.folder} has {largest} messages; copy it in order")
+            raise ValueError(f"a file of {self.folder} has {largest} messages; split it first")
         options = {key: value for key, value in self.options.items() if key != "maxBytesPerTrigger"}
         return replace(self, options=options | {"maxFilesPerTrigger": str(max_messages // largest)})
 

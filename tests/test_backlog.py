@@ -40,6 +40,13 @@ def test_a_batch_takes_fifty_messages_by_default_however_sparse_they_are(
     assert order_ids(table) == list(range(120))
 
 
+def test_a_limit_that_is_set_on_an_empty_topic_holds_for_later_files(log, batch_sizes):
+    limited = log.topic.limited(3)
+    for _ in range(2):
+        log.send(*[message(None)] * 3)
+    assert batch_sizes(limited) == [3, 3]
+
+
 def test_a_late_file_with_lower_offsets_is_stored(log, table, batch_sizes):
     log.send(message(order(2), offset=11))
     assert batch_sizes(log.topic.limited(3)) == [1]

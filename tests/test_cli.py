@@ -83,6 +83,14 @@ def test_ingest_variants(spark, run, log, table, variant, stored, companion):
     assert not Table(spark, table.name + companion).read().isEmpty()
 
 
+def test_a_split_topic_fits_a_rate_limit(spark, run, log, table):
+    log.send(*[message(order(n)) for n in range(5)])
+    run("split {home}/topic {home}/paced --per-file 2")
+    run("ingest --ledger --max-messages 2", TOPIC.replace("/topic", "/paced"), TABLE, STREAM)
+    ledger = Table(spark, f"{table.name}_ledger").read()
+    assert rows_of(ledger.select("batch_no", "last_offset")) == [(0, 1), (1, 3), (2, 4)]
+
+
 def test_follow_keeps_a_derived_table(run, log, table):
     log.send(message(order(1), 0), message(order(2, city="Oak"), 1))
     run("follow customers", TOPIC, TABLE, STREAM)
