@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece. Each copy is packed, and a null text is the end token alone."""
-    return queries.packing_manifest(in_small_batches(docs))
+    """The sequences of token ids, with the documents in each and where they begin.
+
+    Each copy of a document is packed, with or without an id. A null text is the end token alone.
+    """
+    return queries.training_sequences(in_small_batches(docs))
 
 
 STAGES = [

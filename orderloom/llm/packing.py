@@ -28,9 +28,16 @@ _ENCODING_BYTES = 8 << 20
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 1024
 ) -> DataFrame:
-    """Training sequences from ``doc_id`` and ``text``: the three steps below in one call."""
-    pieces = materialize(cut_into_pieces(docs, vocabulary, end_id, capacity))
-    return assemble_sequences(place_pieces(pieces, capacity))
+    """Training sequences from ``doc_id`` and ``text``: the three steps below in one call.
+
+    A full piece is a sequence already, so only the tokens of shorter pieces are ever shuffled. The
+    ``sequence_id`` is unique, and means nothing else.
+    """
+    pieces = materialize(cut_into_pieces(docs, vocabulary, end_id, capacity), compression="zstd")
+    is_full = F.col("length") == capacity
+    shared = assemble_sequences(place_pieces(pieces.where(~is_full), capacity)).drop("sequence_id")
+    alone = pieces.where(is_full).select("length", "ids", F.array("doc_id"), F.lit([0]))
+    return shared.union(alone).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def cut_into_pieces(
@@ -91,13 +98,14 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, seed: int = 0) -> Data
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row for each sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's ``length`` and ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         placed.groupBy("sequence_id")
-        .agg(parts)
+        .agg(parts, F.sum("length").alias("length"))
         .select(
             "sequence_id",
+            "length",
             concat_bytes(F.col("parts.ids")).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),

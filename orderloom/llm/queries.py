@@ -118,8 +118,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(_documents(spark, sf_dir))
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+    vocabulary = Vocabulary.load(PACKING_VOCABULARY)
+    pieces = packing.cut_into_pieces(_documents(spark, sf_dir), vocabulary, END_ID, SEQUENCE_TOKENS)
+    summaries = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.place_pieces(materialize(summaries), SEQUENCE_TOKENS)
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,12 +145,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         return mixing.mix_documents(docs, word_count("text"), weights, MIX_SCALE, MAX_COPIES)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The placed pieces of some documents, each with a checksum of its ids instead of the ids."""
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Some documents as the sequences of token ids that a trainer reads."""
     vocabulary = Vocabulary.load(PACKING_VOCABULARY)
-    pieces = packing.cut_into_pieces(docs, vocabulary, END_ID, SEQUENCE_TOKENS)
-    summaries = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(materialize(summaries), SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, vocabulary, END_ID, SEQUENCE_TOKENS)
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:

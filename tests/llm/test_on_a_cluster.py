@@ -48,10 +48,11 @@ def test_the_copies_get_their_shared_result_in_several_tasks(spark, splits_a_hot
     assert splits_a_hot_join(operator(corpus(spark, 3000)))
 
 
-@pytest.mark.parametrize("operator", [queries.mixed_documents, queries.packing_manifest])
+@pytest.mark.parametrize("operator", [queries.mixed_documents, queries.training_sequences])
 def test_seeded_choices_are_the_same_when_tasks_die(spark, operator):
     docs = corpus(spark, 200).select("doc_id", "text", "source")
-    assert sorted(operator(dying_once(docs)).collect()) == sorted(operator(docs).collect())
+    troubled, calm = (operator(rows).drop("sequence_id") for rows in (dying_once(docs), docs))
+    assert sorted(troubled.collect()) == sorted(calm.collect())
 
 
 def test_the_files_of_dead_tasks_add_nothing_to_an_archive(spark, tmp_path):

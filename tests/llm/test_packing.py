@@ -21,6 +21,14 @@ def ids_in(packed):
     return np.frombuffer(packed, "<u4").tolist()
 
 
+def pieces_in(sequences):
+    return sorted(
+        (doc_id, ids_in(row.ids)[start:end])
+        for row in sequences
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])
+    )
+
+
 def plain_pieces(texts, capacity):
     encode = library_ids(NAME)
     for doc_id, text in enumerate(texts):
@@ -50,13 +58,9 @@ def test_only_long_documents_are_cut_and_only_their_first_piece_is_short(spark):
 def test_the_sequences_hold_every_piece_once(spark):
     texts = [*ODD_TEXTS, *(prose(n, n % 70) for n in range(200))]
     sequences = pack_documents(documents(spark, texts), Vocabulary.load(NAME), 2, 128).collect()
-    found = [
-        (doc_id, ids_in(row.ids)[start:end])
-        for row in sequences
-        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])
-    ]
-    assert sorted(found) == sorted((piece[0], piece[4]) for piece in plain_pieces(texts, 128))
-    assert all(len(ids_in(row.ids)) <= 128 for row in sequences)
+    assert pieces_in(sequences) == sorted((one[0], one[4]) for one in plain_pieces(texts, 128))
+    assert all(len(ids_in(row.ids)) == row.length <= 128 for row in sequences)
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
 
 
 def test_a_hot_length_and_repeated_rows_are_placed_without_gaps(spark, as_if_large):

@@ -11,7 +11,7 @@ import corpus_pipeline
 from orderloom.llm import queries
 from orderloom.scratch import materialize
 from tests.llm.helpers import ODD_TEXTS, by_id, frame, plan_of, prose, with_decoys
-from tests.llm.test_packing import plain_pieces
+from tests.llm.test_packing import ids_in, pieces_in, plain_pieces
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_substring_dedup import plain_removal
 from tests.llm.test_token_counts import library_ids
@@ -33,7 +33,7 @@ def through_stages(spark, docs, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert not outputs or outputs[-1].dtypes == docs.dtypes
         outputs.append(materialize(stage(spark, outputs[-1] if outputs else docs, folder)))
-    return [by_id(output) for output in outputs]
+    return [output.collect() for output in outputs]
 
 
 def test_personal_data_digests_the_certain_spans(spark, sample_dir, texts):
@@ -103,7 +103,7 @@ def test_a_query_gives_one_full_row_for_each_input_row(spark, sample_dir, query,
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, texts):
     docs = table(spark, sample_dir, "documents")
-    clean, distinct, redacted, mixed, pieces = through_stages(spark, docs, sample_dir)
+    clean, distinct, redacted, mixed, sequences = through_stages(spark, docs, sample_dir)
     assert len(texts) > len(clean) > len(distinct) == len(redacted) > 0.7 * len(texts)
     assert len({row.text for row in distinct}) == len(distinct) and set(distinct) < set(clean)
     assert any(plain_spans(row.text) for row in distinct)
@@ -111,9 +111,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, texts):
 
     words, taken = (sum(len(row.text.split()) for row in some) for some in (redacted, mixed))
     assert taken == pytest.approx(1.5 * words, rel=0.001) and set(mixed) <= set(redacted)
-    packed = Counter(row.doc_id for row in pieces if row.piece == 0)
-    assert packed == Counter(row.doc_id for row in mixed)
-    assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(pieces)
+    pieces = plain_pieces([row.text for row in mixed], 1024)
+    assert pieces_in(sequences) == sorted((mixed[place].doc_id, ids) for place, *_, ids in pieces)
+    rerun = corpus_pipeline.run(spark, sample_dir).collect()
+    assert sorted(row[1:] for row in rerun) == sorted(row[1:] for row in sequences)
 
 
 @pytest.mark.parametrize("name", ["simhash_near_dedup", "source_mixing"])
@@ -129,10 +130,10 @@ def test_the_stages_take_odd_rows_and_clashing_columns(spark, sample_dir):
     rows += [(None,) * 5, (3, prose(3, 50), "en", "a", 0)]
     names = ["score", "fingerprint", "spans", "size", "document", "copies", "copy", "length", "ids"]
     docs = with_decoys(frame(spark, rows, DOCUMENTS), *names)
-    clean, distinct, redacted, mixed, pieces = through_stages(spark, docs, sample_dir)
+    clean, distinct, redacted, mixed, sequences = through_stages(spark, docs, sample_dir)
     assert (len(clean), len(distinct), len(redacted)) == (len(rows), len(rows) - 5, len(rows) - 5)
     assert {row[name] for row in mixed for name in names} == {"decoy"}
-    assert sum(row.piece == 0 for row in pieces) == len(mixed)
+    assert sum(ids_in(row.ids).count(queries.END_ID) for row in sequences) == len(mixed)
 
 
 def test_the_stages_take_an_empty_table(spark, sample_dir):
