@@ -187,4 +187,8 @@ DOUBTFUL_KINDS = (
     ),
 )
 
+# How every doubtful candidate begins: with a capital, or with a word that leads to a digit, a sign
+# or a bracket. This one test spares ordinary words all the patterns above.
+DOUBTFUL_OPENING = r"\p{Lu}|[A-Za-z_.-]{0,64}+(?:[0-9:+]| ?[\[(])"
+
 KIND_NAMES = [kind.name for kind in (*CERTAIN_KINDS, *DOUBTFUL_KINDS)]

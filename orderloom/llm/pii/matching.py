@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import let, running
-from orderloom.llm.pii.kinds import DOUBTFUL_KINDS, CertainKind
+from orderloom.llm.pii.kinds import DOUBTFUL_KINDS, DOUBTFUL_OPENING, CertainKind
 
 _CONTEXT_CHARS = 48
 _MATCHES = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -29,7 +29,8 @@ def candidates(text: Column) -> Column:
         return match.withField("kind", F.coalesce(*fitting))
 
     any_kind = "|".join(kind.pattern for kind in DOUBTFUL_KINDS)
-    return F.transform(_located(text, rf"(?<![\p{{L}}\d])(?:{any_kind})(?![\p{{L}}\d])"), with_kind)
+    whole_words = rf"(?<![\p{{L}}\d])(?={DOUBTFUL_OPENING})(?:{any_kind})(?![\p{{L}}\d])"
+    return F.transform(_located(text, whole_words), with_kind)
 
 
 def _located(text: Column, pattern: str) -> Column:

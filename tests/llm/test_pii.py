@@ -5,7 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.llm.pii import matching
 from orderloom.llm.pii.model import estimate_accuracies, fit_span_classifier
 from orderloom.llm.pii.spans import redact, with_personal_spans
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, frame, plan_of, prose, with_decoys
@@ -75,6 +77,20 @@ def test_certain_spans_are_the_leftmost_matches_that_pass_their_check(spark, cla
     assert certain_spans(spark, classifier, texts) == [*map(plain_spans, texts)]
 
 
+def test_the_quick_test_of_a_words_opening_loses_no_candidate(spark, monkeypatch):
+    parts = [word for text in REDACTIONS for word in re.split("([ :.-])", text)]
+    parts += ["ab:cd:ef:ab", "AKIA" + "Q" * 16, "(at)", "Élodie Ölz", "+44", "_"]
+    chance = random.Random(6)
+    texts = [*REDACTIONS, *("".join(chance.choices(parts, k=40)) for _ in range(2000))]
+
+    def found():
+        return by_id(documents(spark, texts).select("doc_id", matching.candidates(F.col("text"))))
+
+    with_test = found()
+    monkeypatch.setattr(matching, "DOUBTFUL_OPENING", "")
+    assert with_test == found()
+
+
 def test_personal_data_is_redacted_and_clean_text_is_left_alone(spark, classifier):
     redacted = by_id(redact(documents(spark, [*REDACTIONS, *CLEAN]), classifier))
     assert [row.text for row in redacted] == [*REDACTIONS.values(), *CLEAN]
