@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 _SMALLEST_WIDTH = 32
-_BUCKETS_PER_VECTOR = 32
+_BUCKETS_PER_VECTOR = 128
 _TRIAL_PAIRS = 4000
 
 
@@ -33,7 +33,7 @@ class CrossPolytope:
         The recall is that for a pair at exactly the ``cosine``; closer pairs are missed far less.
         It is measured on random pairs, since the rotations make all pairs at one angle alike.
         """
-        buckets = max(vectors, 1) * _BUCKETS_PER_VECTOR
+        buckets = vectors * _BUCKETS_PER_VECTOR
         single = cls(math.ceil(math.log(buckets, 2 * _width(dimensions))), tables=1, seed=seed)
         pairs = _pairs_at(cosine, _width(dimensions), np.random.default_rng(seed))
         first, second = map(single.codes, pairs)

@@ -1,13 +1,14 @@
 """Near-duplicate vectors by cross-polytope hashing, with every candidate pair verified.
 
 Equal vectors are folded into one first. Buckets are counted on codes alone, and a vector moves only
-to buckets in which it has company. A large bucket is cut into shards that are compared two at a
-time, in tiles. A pair counts only in the lowest bucket that it shares, so tasks report counts and
-one link for each vector, never the pairs. The pairs within a crowd of near copies are verified all
-at once, and only their pairs with outsiders reach the tiles.
+to buckets in which it has company, once for each different company. A large bucket is cut into
+shards that are compared two at a time, in tiles. A pair counts only in the lowest bucket that it
+shares, so tasks report counts and one link for each vector, never the pairs. The pairs within a
+crowd of near copies are verified all at once, and only their pairs with outsiders reach the tiles.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -49,15 +50,16 @@ def with_near_duplicates(
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
     rows = carry(vectors, ["n_links", "component_id", "kept"], content=_content())
     usable = rows.where(_is_usable(F.col("row.embedding")) & F.col("row.label").isNotNull())
-    count, dimensions = usable.agg(F.count("*"), F.max(F.size("row.embedding"))).first()
-    family = CrossPolytope.tuned(count, dimensions or 1, threshold, recall, seed)
+    comparable = usable.groupBy("row.label", F.size("row.embedding").alias("dimensions")).count()
+    count, dimensions = comparable.agg(F.max("count"), F.max("dimensions")).first()
+    family = CrossPolytope.tuned(count or 1, dimensions or 1, threshold, recall, seed)
 
     with temporary_folder(vectors.sparkSession) as folder:
         nodes = materialize(_hashed_nodes(usable, family), folder)
-        buckets = materialize(_entries(nodes).groupBy(_BUCKET).count().where("count > 1"), folder)
+        buckets = materialize(_shared_buckets(nodes), folder, drop_shuffle_files=True)
         crowded = _in_largest_bucket(nodes, buckets.where(F.col("count") > shard_size // 4))
         crowds = materialize(find_crowds(crowded, _BUCKET, threshold, folder), folder)
-        tiles = _tiles(nodes, buckets, crowds, shard_size, folder)
+        tiles = _tiles(nodes, _seats(nodes, buckets, crowds, shard_size, folder))
         found = materialize(_verified(tiles, threshold), folder).union(crowds)
         links = found.select(F.col("node").alias("a"), F.col("leader").alias("b"))
         members = nodes.select("node", "content", "copies", "first_id")
@@ -117,16 +119,30 @@ def _entries(nodes: DataFrame, *more: str) -> DataFrame:
     return nodes.select("node", *more, "label", "dimensions", F.explode("codes").alias("code"))
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The buckets with a ``count`` above one. Of those with the same nodes, the lowest will do."""
+    members = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("members")
+    return (
+        _entries(nodes)
+        .groupBy(_BUCKET)
+        .agg(F.count("*").alias("count"), members)
+        .where(F.col("count") > 1)
+        .groupBy("label", "dimensions", "count", "members")
+        .agg(F.min("code").alias("code"))
+        .drop("members")
+    )
+
+
 def _in_largest_bucket(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
     """The nodes that are in any of the buckets, with the ``code`` of their largest."""
     largest = F.max(F.struct("count", "code"))["code"].alias("code")
     return nodes.join(_entries(nodes).join(buckets, _BUCKET).groupBy("node").agg(largest), "node")
 
 
-def _tiles(
+def _seats(
     nodes: DataFrame, buckets: DataFrame, crowds: DataFrame, shard_size: int, folder: str
 ) -> DataFrame:
-    """Each vector once for every tile, a pair of shards of one bucket, that it is part of.
+    """Each node's buckets by rising code, with its shard in each and how many shards that meets.
 
     A bucket's largest crowd is its core. Its shards come last, and are paired with the others only.
     """
@@ -146,18 +162,30 @@ def _tiles(
         F.ceil((F.col("count") - inside) / shard_size).alias("outer"),
     )
     inner, outer, is_core = F.col("inner"), F.col("outer"), F.col("crowd") == F.col("core_crowd")
-    partners = F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + inner) - 1)
-    marked = nodes.join(crowds, "node", "left").withColumn("crowd", F.coalesce("crowd", "node"))
+    shard = shard_of("node") + F.when(is_core, outer).otherwise(0)
+    others = F.when(is_core, outer).otherwise(outer + inner)
+    seat = F.struct("code", shard.alias("shard"), others.alias("others"))
     return (
-        _entries(marked, "crowd")
+        _entries(nodes)
         .join(materialize(layouts.where(outer > 0), folder), _BUCKET)
+        .join(crowds, "node", "left")
         .withColumn("shards", F.when(is_core, inner).otherwise(outer))
-        .withColumn("shard", shard_of("node") + F.when(is_core, outer).otherwise(0))
-        .join(nodes.select("node", "copies", "embedding", "codes"), "node")
-        .withColumn("other", F.explode(partners))
+        .groupBy("node")
+        .agg(F.first("crowd").alias("crowd"), F.sort_array(F.collect_list(seat)).alias("seats"))
+    )
+
+
+def _tiles(nodes: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each vector once for every tile, a pair of shards of one bucket, that it is part of."""
+    crowd = F.coalesce("crowd", "node").alias("crowd")
+    return (
+        nodes.join(seats, "node")
+        .select("*", F.posexplode("seats").alias("place", "seat"))
+        .select("*", "seat.*", F.slice("seats.code", 1, F.col("place")).alias("lower_codes"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
         .withColumn("low_shard", F.least("shard", "other"))
         .withColumn("high_shard", F.greatest("shard", "other"))
-        .select(*_TILE, "shard", "node", "crowd", "copies", "embedding", "codes")
+        .select(*_TILE, "shard", "node", crowd, "copies", "embedding", "lower_codes")
     )
 
 
@@ -166,17 +194,9 @@ def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, _TILE):
-            borders = group_borders(batch, _TILE)
-            codes = flat_lists(batch["codes"])[0].reshape(len(batch), -1)
-            # Where a whole tile shares a lower bucket, all its pairs count there.
-            lowest, highest = (f.reduceat(codes, borders[:-1]) for f in (np.minimum, np.maximum))
-            own = batch["code"].to_numpy()[borders[:-1], None]
-            is_settled = ((lowest == highest) & (highest < own)).any(axis=1)
-
             partners, leaders = np.zeros(len(batch), np.int64), np.arange(len(batch))
-            for tile in np.flatnonzero(~is_settled):
-                rows = slice(borders[tile], borders[tile + 1])
-                partners[rows], leaders[rows] = _verify_tile(batch[rows], codes[rows], threshold)
+            for rows in starmap(slice, pairwise(group_borders(batch, _TILE).tolist())):
+                partners[rows], leaders[rows] = _verify_tile(batch[rows], threshold)
                 leaders[rows] += rows.start
             nodes = batch["node"]
             found = {"node": nodes, "partners": partners, "leader": nodes.take(leaders)}
@@ -186,9 +206,7 @@ def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
     return grouped.mapInArrow(verify, "node long, partners long, leader long")
 
 
-def _verify_tile(
-    tile: pa.RecordBatch, codes: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _verify_tile(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     vectors, shards = _matrix(tile["embedding"]), tile["shard"].to_numpy()
     left = np.flatnonzero(shards == tile["low_shard"][0].as_py())
     right = np.flatnonzero(shards == tile["high_shard"][0].as_py())
@@ -196,7 +214,7 @@ def _verify_tile(
     crowds = tile["crowd"].to_numpy()
     linked &= crowds[left, None] != crowds[right]
     if linked.any():
-        is_in = _lower_buckets(codes, tile["code"][0].as_py())
+        is_in = _memberships(tile["lower_codes"])
         linked &= is_in[left] @ is_in[right].T == 0
     copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     partners[left] += linked @ copies[right]
@@ -205,12 +223,12 @@ def _verify_tile(
     return partners, local_leaders(len(tile), left[rows], right[columns])
 
 
-def _lower_buckets(codes: np.ndarray, own: int) -> np.ndarray:
-    """A 0/1 matrix of which rows are in which of the lower buckets that several of them share."""
-    rows, places = np.nonzero(codes < own)
-    _, bucket, sizes = np.unique(codes[rows, places], return_inverse=True, return_counts=True)
-    is_shared = sizes[bucket] > 1
-    matrix = np.zeros((len(codes), np.count_nonzero(sizes > 1)), np.float32)
+def _memberships(code_lists: pa.Array) -> np.ndarray:
+    """A 0/1 matrix of which rows are in which of the buckets that several of them share."""
+    codes, counts = flat_lists(code_lists)
+    _, bucket, sizes = np.unique(codes, return_inverse=True, return_counts=True)
+    rows, is_shared = np.repeat(np.arange(len(counts)), counts), sizes[bucket] > 1
+    matrix = np.zeros((len(counts), np.count_nonzero(sizes > 1)), np.float32)
     matrix[rows[is_shared], np.cumsum(sizes > 1)[bucket[is_shared]] - 1] = 1
     return matrix
 

@@ -44,11 +44,25 @@ def test_a_hot_group_in_tiles_has_each_link_counted_once(spark, as_if_large):
     assert [row[-2:] for row in found] == [(low, low == own) for own, low in enumerate(lowest)]
 
 
-def test_a_third_of_all_rows_as_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    random, sent, verify = np.random.default_rng(3), [], embedding_dedup._verified
+@pytest.fixture
+def sent(monkeypatch):
+    """How many vectors each run has sent to be verified."""
+    counts, real = [], embedding_dedup._verified
     monkeypatch.setattr(
-        embedding_dedup, "_verified", lambda rows, at: sent.append(rows.count()) or verify(rows, at)
+        embedding_dedup, "_verified", lambda rows, at: counts.append(rows.count()) or real(rows, at)
     )
+    return counts
+
+
+def test_a_pair_that_shares_many_buckets_moves_only_once(spark, sent):
+    random = np.random.default_rng(4)
+    first = unit_vectors(random.normal(size=(200, 64)))
+    found = outcome(spark, np.vstack([first, turned(first, 0.999, random)]), np.zeros(400, int))
+    assert {row.n_links for row in found} == {1} and sent[0] < 1.5 * len(found)
+
+
+def test_a_third_of_all_rows_as_near_copies_is_not_compared_pair_by_pair(spark, sent):
+    random = np.random.default_rng(3)
     plain = unit_vectors(random.normal(size=(6000, 64)))
     crowd = turned(np.tile(plain[0], (3000, 1)), 0.997, random)
     found = outcome(spark, np.vstack([plain, crowd]), np.zeros(9000, int))
