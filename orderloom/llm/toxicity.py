@@ -27,7 +27,7 @@ _SHINGLE_WORDS = 5
 _EXAMPLE_WORDS = 1000
 # Multiples of a power of two add up exactly, in whatever order tasks deliver them.
 _WEIGHT_STEP = 2.0**-20
-_VERDICT = "score double, passages array<struct<start:int,end:int,log_odds:double,p_value:double>>"
+_PASSAGE = "struct<start:int,end:int,log_odds:double,p_value:double>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class ToxicityModel:
         most ``significance``. A text that is null or empty or has no marking word scores 0.
         """
 
-        def verdict(text: str) -> tuple[float, list[tuple]]:
+        def assess(text: str) -> tuple[float, list[tuple]]:
             segments, words = _scan(text, self.lexicon)
             chances = [self.law.p_value(segment.score, words) for segment in segments]
             found = [(*one, p) for one, p in zip(segments, chances) if p <= significance]
@@ -54,7 +54,7 @@ class ToxicityModel:
             passages = [(at[a].start(), at[b - 1].end(), *rest) for a, b, *rest in found]
             return 1.0 - math.prod(chances), passages
 
-        return _per_text(verdict, _VERDICT)(valid_text(text))
+        return _per_text(assess, f"score double, passages array<{_PASSAGE}>")(valid_text(text))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:

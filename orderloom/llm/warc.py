@@ -46,7 +46,7 @@ _NEIGHBOURHOOD_BITS = 20
 
 
 class WebArchive:
-    """An archive in a folder that the driver and all executors can reach."""
+    """An archive in a folder that every machine of the cluster can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark

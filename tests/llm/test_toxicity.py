@@ -66,7 +66,7 @@ def test_odd_rows_score_zero_and_stay(spark, model):
     docs = with_decoys(frame(spark, rows, "doc_id long, text string"), "score", "predicted")
     scored = with_toxicity(docs, model)
     assert sorted(round(row.score) for row in scored.collect()) == [0] * (len(rows) - 2) + [1, 1]
-    assert "Exchange" not in plan_of(scored) and plan_of(scored).count("verdict(") == 1
+    assert "Exchange" not in plan_of(scored) and plan_of(scored).count("assess(") == 1
     assert drop_toxic(docs, model).collect() == docs.collect()[:-2]
 
 
