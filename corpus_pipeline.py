@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns that they were given, whatever those are called, and no rows give no rows.
+Texts are read to their end however long they are. A null in a column that a stage doesn't name
+below is passed on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +18,28 @@ from orderloom.scratch import materialize, temporary_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's ``labels`` finds toxic. Null and empty texts stay."""
+    """Drop what a model of the folder's ``labels`` finds toxic. Null and empty texts stay.
+
+    Only the text decides, so repeated rows share their fate. A score just at the threshold goes.
+    """
     docs = in_small_batches(docs)
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each SimHash group, once. Texts without words are one group."""
+    """Keep the row with the lowest id of each SimHash group, once however often it is repeated.
+
+    Null and empty texts are one group. A null id comes last, and a digest of the text settles ties.
+    """
     docs = in_small_batches(docs)
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and recount ``n_chars``. All rows stay, and null stays null."""
+    """Replace personal data by tags, and recount ``n_chars``.
+
+    All rows stay, repeats included. A null or empty text stays so; null keeps its ``n_chars``.
+    """
     redacted = redact(docs, fit_span_classifier(docs))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
@@ -36,7 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: never, once or twice. Copies keep their id.
 
-    Null is a source of its own, and a null text has no words.
+    Null is a source of its own. A null or empty text has no words and comes only with whole passes
+    over its source. Repeated rows are separate documents, and a seed chooses among equal sizes.
     """
     return queries.mixed_documents(docs)
 
@@ -44,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sequences of token ids, with the documents in each and where they begin.
 
-    Each copy of a document is packed, with or without an id. A null text is the end token alone.
+    Each copy of a document is packed, with or without an id, and a long one in several pieces. A
+    null or empty text is the end token alone. A seed places pieces of equal length.
     """
     return queries.training_sequences(in_small_batches(docs))
 

@@ -37,7 +37,8 @@ def mix_sources(
     source without a positive weight gives nothing, and a null or negative size is 0. Documents of
     size 0 come only with whole passes over their source. Repeated rows are separate documents;
     among rows with the same id, source and size it is open which are taken. Otherwise the result
-    depends on the seed alone. An empty table stays empty.
+    depends on the seed alone. A very long document is never cut: it is taken if that brings its
+    source nearer to the target. An empty table stays empty.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     # A struct is never null, so the null source joins like the others.

@@ -31,7 +31,7 @@ def pack_documents(
     """Training sequences from ``doc_id`` and ``text``: the three steps below in one call.
 
     A full piece is a sequence already, so only the tokens of shorter pieces are ever shuffled. The
-    ``sequence_id`` is unique, and means nothing else.
+    ``sequence_id`` is unique, and means nothing else. No documents give no sequences.
     """
     pieces = materialize(cut_into_pieces(docs, vocabulary, end_id, capacity), compression="zstd")
     is_full = F.col("length") == capacity

@@ -32,7 +32,8 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64 bits, as a bigint, that over half of the XXH64 hashes of a text's shingles have set.
 
     A-Z are lower-cased, ASCII white space parts words, and repeated shingles count. A text with too
-    few words is one shingle. A null or empty text, or one without words, has the fingerprint 0.
+    few words is one shingle, and every shingle of a long one counts. A null or empty text, or one
+    without words, has the fingerprint 0.
     """
 
     @F.arrow_udf("long")

@@ -61,7 +61,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7)
     """Add ``score``, ``predicted`` (1 from the threshold up, else 0) and ``passages`` for ``text``.
 
     They replace columns of those names. Every row stays, repeats included; null and empty texts
-    score 0, and an empty table stays empty. Nothing is shuffled.
+    score 0, a long one is scanned to its end, and an empty table stays empty. Nothing is shuffled.
     """
     judged = docs.withColumn("score", model.judge("text"))
     score, passages = F.col("score.score"), F.col("score.passages")

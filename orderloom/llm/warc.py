@@ -68,7 +68,8 @@ class WebArchive:
         rows each get a record, and only one is the response. Null html is empty, and a null or
         empty URL is ``about:blank``. Other columns are ignored. No rows make an empty archive.
 
-        A file is closed once it has ``file_bytes``; an index block has ``block_lines`` captures.
+        A file is closed once it has ``file_bytes``, but no record is cut, however long it is. An
+        index block has ``block_lines`` captures.
         """
         if folders.exists(self._spark, self._index):
             raise FileExistsError(f"{self._index} exists already")
