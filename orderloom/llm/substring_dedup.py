@@ -150,16 +150,18 @@ def _shared_stretches(
                 }
             )
 
-    shared = in_shared_buckets(
-        passages.mapInArrow(locate, _LOCATED),
-        ["anchor"],
-        shard_bytes,
-        folder,
-        occurrences=1 + F.col("recurs").cast("int"),
-        size=F.col("windows") + (window - 1),
-    )
+    located = passages.select(*_PASSAGE, "bytes").mapInArrow(locate, _LOCATED)
     stretches = F.collect_set(F.struct("start", "windows", "anchor", "shards")).alias("stretches")
-    return materialize(shared.groupBy(*_PASSAGE).agg(stretches), folder, drop_shuffle_files=True)
+    with temporary_folder(passages.sparkSession) as scratch:
+        shared = in_shared_buckets(
+            materialize(located, scratch),
+            ["anchor"],
+            shard_bytes,
+            scratch,
+            occurrences=1 + F.col("recurs").cast("int"),
+            size=F.col("windows") + (window - 1),
+        )
+        return materialize(shared.groupBy(_PASSAGE).agg(stretches), folder, drop_shuffle_files=True)
 
 
 def _fetched(distinct: DataFrame, wanted: DataFrame, window: int) -> DataFrame:

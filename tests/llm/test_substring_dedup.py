@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm import windows
+from orderloom.llm import substring_dedup, windows
 from orderloom.llm.substring_dedup import remove_repeats, without_repeats
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, frame, prose, with_decoys
 
@@ -60,6 +60,21 @@ def test_hot_anchors_are_sharded_without_losing_a_repeat(spark, as_if_large, win
     assert found == list(plain_removal(texts, window))
 
 
+def test_the_work_for_a_common_passage_grows_only_with_its_documents(spark, monkeypatch):
+    located, shared = [], substring_dedup.in_shared_buckets
+
+    def counting(entries, *args, **named):
+        located[-1] += entries.count()
+        return shared(entries, *args, **named)
+
+    monkeypatch.setattr(substring_dedup, "in_shared_buckets", counting)
+    for count in (200, 800):
+        located.append(0)
+        texts = [f"{prose(n, 9)} {prose(0, 12)} {prose(-n - 9999, 9)}" for n in range(count)]
+        remove_repeats(documents(spark, texts), window=40, shard_bytes=4000)
+    assert located[1] < 5 * located[0]
+
+
 def test_rows_are_documents_whatever_their_ids_and_other_columns(spark):
     a, b, c = (prose(seed, 100) for seed in range(3))
     docs = frame(spark, [(1, a), (1, a), (1, b), (None, c)], "doc_id long, text string")
