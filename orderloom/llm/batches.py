@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from orderloom.session import with_settings
 
 
-def in_small_batches(rows: DataFrame, batch_bytes: int = 8 << 20) -> DataFrame:
+def in_small_batches(rows: DataFrame, batch_bytes: int = 2 << 20) -> DataFrame:
     """The rows in a copy of their session that hands Python no more than so many bytes at a time.
 
-    Spark's default is eight times as much, and a batch is held several times over outside the heap.
+    Spark's default is 32 times as much, and a batch is held several times over outside the heap.
     """
     return with_settings(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)})
 

@@ -21,8 +21,8 @@ from orderloom.scratch import materialize
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"]
 
-# More text at a time means more repeated words, which are encoded once, and more memory.
-_ENCODING_BYTES = 8 << 20
+# Encoding takes about twelve times the memory of its text.
+_ENCODING_BYTES = 2 << 20
 
 
 def pack_documents(

@@ -178,7 +178,8 @@ def _calibrate(examples: DataFrame, lexicons: list[Lexicon]) -> ExtremeValueLaw:
     scanned = examples.select(scan.alias("scan"), "toxic").select("scan.*", "toxic")
     # Scores and the logarithms of lengths are counted in tenths, so only a histogram is gathered.
     cell = [F.round("best", 1), F.exp(F.round(F.log("words"), 1)), "toxic"]
-    cells = sorted(scanned.where(F.col("best") > 0).groupBy(*cell).count().collect())
+    # As a filter in Spark, the condition would have every text scanned twice.
+    cells = sorted(row for row in scanned.groupBy(*cell).count().collect() if row[0] > 0)
     return ExtremeValueLaw.fitted(*np.array(cells, np.float64).reshape(-1, 4).T)
 
 

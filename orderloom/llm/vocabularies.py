@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -20,6 +21,7 @@ from orderloom.llm.batches import raw_bytes
 _SOLID_BYTES = frozenset([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _GAP, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 8 << 20
 
 
 class _Encoder:
@@ -68,6 +70,8 @@ class _TokenizersEncoder(_Encoder):
         )
         drops_white_space = self.encode(["a b"]) == self.encode([" a\n\nb "])
         self.stops_at_white_space = self._is_byte_level or (added_are_plain and drops_white_space)
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -81,7 +85,7 @@ class _TokenizersEncoder(_Encoder):
         cuts = self._cuts(data, borders)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         first_words = cuts.searchsorted(borders.astype(cuts.dtype))
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
@@ -94,6 +98,17 @@ class _TokenizersEncoder(_Encoder):
         is_cut[borders] = True
         return np.flatnonzero(is_cut).astype(np.int32)
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The first ones met, and so all common ones, are remembered."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self._known_words) + np.cumsum(is_new) - 1, places)
+        new = words.filter(is_new)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words in long strings, and deal the tokens back by the bytes that they cover."""
         data, borders = raw_bytes(words)

@@ -7,6 +7,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderloom.llm import vocabularies
 from orderloom.llm.batches import slices_by_size
 from orderloom.llm.token_counts import token_count, with_token_counts
 from orderloom.llm.vocabularies import Vocabulary
@@ -47,6 +48,13 @@ def test_encoding_distinct_words_once_gives_the_librarys_ids(byte_level, texts):
     assert encoder.encode_array(pa.array(texts, pa.string())).to_pylist() == [*map(encode, texts)]
 
 
+def test_words_beyond_the_encoders_memory_are_encoded_all_the_same(byte_level, monkeypatch):
+    monkeypatch.setattr(vocabularies, "_REMEMBERED_BYTES", 2000)
+    encoder, encode = Vocabulary.load("byte_bpe_50k.json").encoder(), byte_level[1]
+    for text in [prose(1, 20), prose(2, 2000), prose(1, 20), prose(2, 2000)]:
+        assert encoder.encode_array(pa.array([text])).to_pylist() == [encode(text)]
+
+
 def test_odd_rows_keep_their_place_and_nothing_is_shuffled(spark):
     rows = [(1, "één"), (1, "één"), (None, None), (2, "a b c d e f")]
     docs = with_decoys(frame(spark, rows, "doc_id long, text string"), "n_tokens", "over_limit")
