@@ -4,8 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from orderloom.llm import embedding_dedup, queries, simhash, substring_dedup
-from orderloom.llm.warc import WebArchive
+from orderloom.llm import embedding_dedup, queries, simhash, substring_dedup, warc
 from tests.builders import session_setting
 from tests.llm.helpers import by_id
 
@@ -48,6 +47,12 @@ def test_the_copies_get_their_shared_result_in_several_tasks(spark, splits_a_hot
     assert splits_a_hot_join(operator(corpus(spark, 3000)))
 
 
+def test_the_revisits_of_a_hot_payload_are_dealt_to_several_tasks(
+    spark, tmp_path, splits_a_hot_join
+):
+    assert splits_a_hot_join(warc._with_originals(corpus(spark, 3000), 100, str(tmp_path)))
+
+
 @pytest.mark.parametrize("operator", [queries.mixed_documents, queries.training_sequences])
 def test_seeded_choices_are_the_same_when_tasks_die(spark, operator):
     docs = corpus(spark, 200).select("doc_id", "text", "source")
@@ -56,7 +61,7 @@ def test_seeded_choices_are_the_same_when_tasks_die(spark, operator):
 
 
 def test_the_files_of_dead_tasks_add_nothing_to_an_archive(spark, tmp_path):
-    pages, archive = corpus(spark, 200), WebArchive(spark, str(tmp_path))
+    pages, archive = corpus(spark, 200), warc.WebArchive(spark, str(tmp_path))
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "10"):
         archive.write(dying_once(pages), file_bytes=2000)
     records = by_id(archive.with_revisited_payloads(archive.fetch(pages)), "page_id")
