@@ -49,11 +49,16 @@ def materialize(
     """
     spark = rows.sparkSession
     folder = folders.join(parent, uuid.uuid4().hex) if parent else fresh_folder(spark)
-    written = with_settings(rows, _DROP_SHUFFLE_FILES) if drop_shuffle_files else rows
+    written = dropping_shuffle_files(rows) if drop_shuffle_files else rows
     written.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def dropping_shuffle_files(rows: DataFrame) -> DataFrame:
+    """The same rows, set so that each action on them frees its shuffle files when it ends."""
+    return with_settings(rows, _DROP_SHUFFLE_FILES)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder below the shared one, removed when the block ends."""

@@ -1,23 +1,26 @@
 """Adding what the stored table knows about a customer to each arriving order.
 
 The table is summed up once at each start, into narrow facts that are filed by customer. A
-micro-batch then reads only the facts of its own customers and of their neighbours by id.
+micro-batch then reads only the facts of its own customers and of their neighbours by id. It looks
+them up with narrow rows too, so whole orders are shuffled only once, into the order of the source.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.messages import digest
 from orderloom.operators.orders import with_document, with_plain_infinities
 from orderloom.schemas import ORDER_SCHEMA, as_struct
-from orderloom.scratch import fresh_folder, materialize, temporary_folder
+from orderloom.scratch import dropping_shuffle_files, fresh_folder, materialize, temporary_folder
 from orderloom.sources.tables import Table
 from orderloom.sources.topics import Topic
 from orderloom.streaming.history import ticks_of
 from orderloom.streaming.settings import StreamSettings
 
 _SOURCE = ["source_partition", "source_offset"]
+# A folder may hold a position more than once, so the messages of a batch are numbered as well.
+_MESSAGE = [*_SOURCE, "number"]
 
 # Runs of 64 customer ids are dealt to the buckets in turn.
 _RUN_BITS, _BUCKETS, _BUCKETS_PER_FOLDER = 6, 4096, 64
@@ -43,11 +46,12 @@ def start_enrichment(
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with temporary_folder(history.spark) as folder:
-            fresh = materialize(batch, folder)
+            fresh = materialize(batch.withColumn("number", F.monotonically_increasing_id()), folder)
             buckets = ticks_of(fresh, _bucket())
             spans = {bucket // _BUCKETS_PER_FOLDER for bucket in buckets}
             nearby = facts.where(F.col("span").isin(spans) & F.col("bucket").isin(buckets))
-            destination.publish(_as_messages(_enriched(fresh, nearby)))
+            answers = materialize(_looked_up(fresh, nearby), folder, drop_shuffle_files=True)
+            destination.publish(dropping_shuffle_files(_as_messages(_enriched(fresh, answers))))
 
     return settings.for_each_batch(orders.dropna(subset="customer_id"), publish)
 
@@ -66,34 +70,46 @@ def _filed_by_customer(facts: DataFrame) -> DataFrame:
     spark, folder = facts.sparkSession, fresh_folder(facts.sparkSession)
     span = F.floor(_bucket() / _BUCKETS_PER_FOLDER)
     filed = facts.withColumns({"bucket": _bucket(), "span": span}).hint("rebalance", "span")
-    filed.sortWithinPartitions("span", "bucket").write.partitionBy("span").parquet(folder)
+    in_order = dropping_shuffle_files(filed).sortWithinPartitions("span", "bucket")
+    in_order.write.partitionBy("span").parquet(folder)
     return spark.read.schema(filed.schema).parquet(folder)
 
 
-def _enriched(orders: DataFrame, facts: DataFrame) -> DataFrame:
+def _looked_up(orders: DataFrame, facts: DataFrame) -> DataFrame:
+    """For each message, what the facts say about its order, as ``answer``."""
+
     def known(fact: str) -> DataFrame:
-        return facts.select("customer_id", fact).where(F.isnotnull(fact))
+        # Facts compress so well that Spark, going by their files, would broadcast millions of them.
+        return facts.select("customer_id", fact).where(F.isnotnull(fact)).hint("merge")
 
     product = F.explode("line_items.order_item_product_id").alias("product_id")
     novelties = (
-        orders.select(*_SOURCE, "customer_id", product)
+        orders.select(*_MESSAGE, "customer_id", product)
         .join(known("product_id"), ["customer_id", "product_id"], "left_anti")
-        .groupBy(_SOURCE)
-        .agg(F.sort_array(F.collect_set("product_id")).alias("new_products"))
+        .select(*_MESSAGE, "product_id")
     )
-    return (
-        orders.select("*", _address())
-        .join(known("past_orders"), "customer_id", "left")
+    is_known = F.when(F.isnotnull("address"), F.isnotnull("seen"))
+    customers = (
+        orders.select(*_MESSAGE, "customer_id", _address())
         .join(known("address").withColumn("seen", F.lit(True)), ["customer_id", "address"], "left")
-        .join(novelties, _SOURCE, "left")
-        .withColumns(
-            {
-                "past_orders": F.zeroifnull("past_orders"),
-                "new_products": F.coalesce("new_products", F.array()),
-                "known_address": F.when(F.isnotnull("address"), F.isnotnull("seen")),
-            }
-        )
+        .select(*_MESSAGE, "customer_id", is_known.alias("known_address"))
+        .join(known("past_orders"), "customer_id", "left")
     )
+    answer = F.struct(
+        F.zeroifnull(F.max("past_orders")).alias("past_orders"),
+        F.sort_array(F.collect_set("product_id")).alias("new_products"),
+        F.max("known_address").alias("known_address"),
+    )
+    found = customers.unionByName(novelties, allowMissingColumns=True)
+    return found.groupBy(_MESSAGE).agg(answer.alias("answer"))
+
+
+def _enriched(orders: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each order meets its answer in the sort by source position, which publishing needs anyway."""
+    both = orders.unionByName(answers, allowMissingColumns=True).repartitionByRange(*_SOURCE)
+    answer = F.first("answer", ignorenulls=True).over(Window.partitionBy(_MESSAGE))
+    answered = both.withColumn("answer", answer).dropna(subset="customer_id")
+    return answered.select(*orders.columns, "answer.*")
 
 
 def _as_messages(enriched: DataFrame) -> DataFrame:

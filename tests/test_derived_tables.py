@@ -120,6 +120,22 @@ def test_enriched_orders_keep_their_lines_and_a_restart_sends_none_twice(
     assert rows_of(orders.order_lines(enriched.read())) == rows_of(with_customer)
 
 
+def test_enriched_orders_leave_in_source_order_each_with_its_own_answer(
+    spark, log, work, table, settings, as_if_large
+):
+    table.create(lines_frame(spark, [line(n, product=n) for n in range(0, 60, 2)]))
+    offsets = [*range(60), 0, 1]
+    random.Random(1).shuffle(offsets)
+    for part in (offsets[:30], offsets[30:]):
+        log.send(*[message(order(n, items=[item(product=n)]), offset=n) for n in part])
+    enriched = work.empty_topic()
+    start_enrichment(log.topic, enriched, table, settings).awaitTermination()
+
+    sent = [json.loads(row.value) for row in enriched.read().orderBy("offset").collect()]
+    found = [(one["source_offset"], one["past_orders"], one["new_products"]) for one in sent]
+    assert found == [(n, 30, [n] if n % 2 else []) for n in sorted(offsets)]
+
+
 def test_the_inventory_shows_which_table_has_changed(spark, sample_dir):
     started = datetime.datetime.now().replace(microsecond=0)
     listed = {row[:2]: row for row in tables.catalog_inventory(spark, sample_dir).collect()}

@@ -1,14 +1,16 @@
 """Properties of Spark's plans that decide the cost on large data."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from orderloom.operators import log_health, orders, payloads, sales
 from orderloom.plans import ingest, tables
 from orderloom.plans.workspace import Dataset
+from orderloom.streaming import enrichment
 from orderloom.streaming.ingest import start_takeover
-from tests.builders import commit, frame, message, order, session_setting
+from tests.builders import commit, frame, line, lines_frame, message, order, session_setting
 
 
 @pytest.fixture
@@ -86,3 +88,23 @@ def test_a_takeover_skips_the_files_before_its_offsets(spark, log, table, settin
 
     assert "And(EqualTo(partition,0),GreaterThanOrEqual(offset,250))" in plan
     assert (query.lastProgress.numInputRows, table.read().count()) == (100, 50)
+
+
+def test_enriching_broadcasts_nothing_and_shuffles_whole_orders_once(
+    spark, log, table, settings, plan_of, monkeypatch
+):
+    table.create(lines_frame(spark, [line(n, n % 5, product=n) for n in range(50)]))
+    log.send(*[message(order(n, n % 7)) for n in range(50)])
+    stored, published, store = [], [], enrichment.materialize
+
+    def explain_and_store(rows, *args, **named):
+        stored.append(plan_of(rows))
+        return store(rows, *args, **named)
+
+    monkeypatch.setattr(enrichment, "materialize", explain_and_store)
+    destination = SimpleNamespace(publish=lambda rows: published.append(plan_of(rows)))
+    enrichment.start_enrichment(log.topic, destination, table, settings).awaitTermination()
+
+    plans = "".join(stored + published)
+    assert "Broadcast" not in plans and "SortMergeJoin" in plans
+    assert len(re.findall(r"Exchange\nInput .*line_items", plans)) == 1
