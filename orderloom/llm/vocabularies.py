@@ -95,6 +95,8 @@ class _TokenizersEncoder(_Encoder):
         is_cut = _word_starts(kinds)
         stops = np.flatnonzero(kinds[1:-1] >= _STOP) + 1
         is_cut[stops[(kinds[stops - 1] & _LETTER > 0) & (kinds[stops + 1] == _GAP)]] = True
+        # A text's last byte starts no word, whatever the next text begins with.
+        is_cut[borders[borders > 0] - 1] = False
         is_cut[borders] = True
         return np.flatnonzero(is_cut).astype(np.int32)
 

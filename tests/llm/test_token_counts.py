@@ -48,6 +48,12 @@ def test_encoding_distinct_words_once_gives_the_librarys_ids(byte_level, texts):
     assert encoder.encode_array(pa.array(texts, pa.string())).to_pylist() == [*map(encode, texts)]
 
 
+def test_white_space_that_ends_a_text_is_encoded_apart_from_the_next_text(byte_level):
+    encoder, encode = byte_level
+    texts = ["", "\n\n", "a", "the end.\n\n", "", "b", "\n", "c\n\n"]
+    assert encoder.encode_array(pa.array(texts)).to_pylist() == [*map(encode, texts)]
+
+
 def test_words_beyond_the_encoders_memory_are_encoded_all_the_same(byte_level, monkeypatch):
     monkeypatch.setattr(vocabularies, "_REMEMBERED_BYTES", 2000)
     encoder, encode = Vocabulary.load("byte_bpe_50k.json").encoder(), byte_level[1]
