@@ -57,51 +57,68 @@ def start_enrichment(
 
 
 def _customer_facts(lines: DataFrame) -> DataFrame:
-    """Each row has one of a customer's ``past_orders``, a ``product_id`` or an ``address``."""
-    lines = lines.dropna(subset="customer_id")
-    facts = lines.groupBy("customer_id").agg(F.count_distinct("order_id").alias("past_orders"))
-    for fact in ("product_id", _address()):
-        seen = lines.select("customer_id", fact).distinct()
-        facts = facts.unionByName(seen, allowMissingColumns=True)
-    return facts
+    """A row for each customer's ``product_id`` or ``address``, and one with their ``past_orders``.
+
+    Products can be as many as the lines, so they are kept out of the second shuffle of the count.
+    """
+    lines, nothing = lines.dropna(subset="customer_id"), F.lit(None)
+    order_or_address = F.stack(F.lit(2), "order_id", nothing, nothing, _address())
+    counts_and_addresses = (
+        lines.select("customer_id", order_or_address.alias("order_id", "address"))
+        .groupBy("customer_id", "address")
+        .agg(F.count_distinct("order_id").alias("past_orders"))
+    )
+    products = lines.select("customer_id", "product_id").dropna().distinct()
+    return counts_and_addresses.unionByName(products, allowMissingColumns=True)
 
 
 def _filed_by_customer(facts: DataFrame) -> DataFrame:
+    """Addresses get files of their own, so that each join reads only the facts that it matches."""
     spark, folder = facts.sparkSession, fresh_folder(facts.sparkSession)
     span = F.floor(_bucket() / _BUCKETS_PER_FOLDER)
-    filed = facts.withColumns({"bucket": _bucket(), "span": span}).hint("rebalance", "span")
-    in_order = dropping_shuffle_files(filed).sortWithinPartitions("span", "bucket")
-    in_order.write.partitionBy("span").parquet(folder)
+    places = {"bucket": _bucket(), "span": span, "is_address": F.isnotnull("address")}
+    filed = facts.withColumns(places).hint("rebalance", "span")
+    in_order = dropping_shuffle_files(filed).sortWithinPartitions("span", "is_address", "bucket")
+    in_order.write.partitionBy("span", "is_address").parquet(folder)
     return spark.read.schema(filed.schema).parquet(folder)
 
 
 def _looked_up(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """For each message, what the facts say about its order, as ``answer``."""
-
-    def known(fact: str) -> DataFrame:
-        # Facts compress so well that Spark, going by their files, would broadcast millions of them.
-        return facts.select("customer_id", fact).where(F.isnotnull(fact)).hint("merge")
-
-    product = F.explode("line_items.order_item_product_id").alias("product_id")
-    novelties = (
-        orders.select(*_MESSAGE, "customer_id", product)
-        .join(known("product_id"), ["customer_id", "product_id"], "left_anti")
-        .select(*_MESSAGE, "product_id")
-    )
-    is_known = F.when(F.isnotnull("address"), F.isnotnull("seen"))
-    customers = (
-        orders.select(*_MESSAGE, "customer_id", _address())
-        .join(known("address").withColumn("seen", F.lit(True)), ["customer_id", "address"], "left")
-        .select(*_MESSAGE, "customer_id", is_known.alias("known_address"))
-        .join(known("past_orders"), "customer_id", "left")
+    # Facts compress so well that Spark, going by their files, would broadcast millions of them.
+    addresses = facts.where(F.col("is_address")).hint("merge")
+    purchases = facts.where(~F.col("is_address")).hint("merge")
+    new_addresses = (
+        orders.select("number", "customer_id", _address())
+        .join(addresses, ["customer_id", "address"], "left_anti")
+        .select("number", F.lit(True).alias("new_address"))
     )
+    found = _past_and_new(orders, purchases).unionByName(new_addresses, allowMissingColumns=True)
     answer = F.struct(
         F.zeroifnull(F.max("past_orders")).alias("past_orders"),
         F.sort_array(F.collect_set("product_id")).alias("new_products"),
-        F.max("known_address").alias("known_address"),
+        (F.count("new_address") > 0).alias("new_address"),
+    )
+    position = (F.max(name).alias(name) for name in _SOURCE)
+    # The joins scatter a message's few rows, so combining them before the shuffle gains little.
+    return found.repartition("number").groupBy("number").agg(*position, answer.alias("answer"))
+
+
+def _past_and_new(orders: DataFrame, purchases: DataFrame) -> DataFrame:
+    """For each message, a row with its position and ``past_orders``, and one per new product.
+
+    One join finds both: a row without a product matches the customer's one fact without a product.
+    """
+    products = F.array_prepend(F.coalesce("line_items.order_item_product_id", F.array()), None)
+    asked = orders.select(*_MESSAGE, "customer_id", F.explode(products).alias("product_id"))
+    asked = asked.withColumns({at: F.when(F.isnull("product_id"), F.col(at)) for at in _SOURCE})
+    customer, product = asked["customer_id"], asked["product_id"]
+    matches = (customer == purchases["customer_id"]) & product.eqNullSafe(purchases["product_id"])
+    return (
+        asked.join(purchases, matches, "left")
+        .where(product.isNull() | purchases["customer_id"].isNull())
+        .select(*_MESSAGE, "past_orders", product)
     )
-    found = customers.unionByName(novelties, allowMissingColumns=True)
-    return found.groupBy(_MESSAGE).agg(answer.alias("answer"))
 
 
 def _enriched(orders: DataFrame, answers: DataFrame) -> DataFrame:
@@ -109,7 +126,8 @@ def _enriched(orders: DataFrame, answers: DataFrame) -> DataFrame:
     both = orders.unionByName(answers, allowMissingColumns=True).repartitionByRange(*_SOURCE)
     answer = F.first("answer", ignorenulls=True).over(Window.partitionBy(_MESSAGE))
     answered = both.withColumn("answer", answer).dropna(subset="customer_id")
-    return answered.select(*orders.columns, "answer.*")
+    known_address = F.when(_has_address(), ~F.col("answer.new_address")).alias("known_address")
+    return answered.select(*orders.columns, "answer.*", known_address)
 
 
 def _as_messages(enriched: DataFrame) -> DataFrame:
@@ -123,8 +141,11 @@ def _bucket() -> Column:
     return F.pmod(F.shiftright("customer_id", _RUN_BITS), F.lit(_BUCKETS))
 
 
+def _has_address() -> Column:
+    return F.isnotnull("city") & F.isnotnull("state") & F.isnotnull("pincode")
+
+
 def _address() -> Column:
     """A digest that stands for a complete address, whose text the facts then needn't hold."""
-    is_complete = F.isnotnull("city") & F.isnotnull("state") & F.isnotnull("pincode")
     spelled = F.concat_ws(" ", "pincode", F.octet_length("city"), "city", "state")
-    return F.when(is_complete, digest(spelled)).alias("address")
+    return F.when(_has_address(), digest(spelled)).alias("address")

@@ -40,7 +40,7 @@ def spoil(folder, pattern, days) -> None:
     by_day = sorted(local_path(folder).glob(pattern))
     assert len(by_day) == DAYS
     for day in days:
-        for file in by_day[day].glob("*.parquet"):
+        for file in by_day[day].rglob("*.parquet"):
             file.write_bytes(b"spoiled")
 
 

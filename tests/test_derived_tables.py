@@ -136,6 +136,35 @@ def test_enriched_orders_leave_in_source_order_each_with_its_own_answer(
     assert found == [(n, 30, [n] if n % 2 else []) for n in sorted(offsets)]
 
 
+def test_enriching_copes_with_missing_and_repeated_values(spark, log, work, table, settings):
+    history = [
+        *[line(1, 7, product=10)] * 2,
+        line(2, 7, product=None, city=None),
+        line(None, 7, product=0, city="", state=""),
+        line(None, 8, product=None, pincode=None),
+        line(3, None, product=11, city="Oak"),
+    ]
+    products = [item(product=n) for n in (12, None, 0, 10, 11, 12)]
+    answers = {
+        order(customer=7, items=[*products, None]): (2, [11, 12], True),
+        order(customer=7, items=[], city="Oak"): (2, [], False),
+        order(customer=7, items=None, city="", state=""): (2, [], True),
+        order(None, customer=7, city=None): (2, [], None),
+        order(customer=8, items=products): (0, [0, 10, 11, 12], False),
+        order(customer=9, items=[item(product=None)], pincode=None): (0, [], None),
+        order(customer=9): (0, [10], False),
+    }
+    table.create(lines_frame(spark, history))
+    log.send(*map(message, [order(customer=None), None, "", *list(answers) * 3]))
+    enriched = work.empty_topic()
+    start_enrichment(log.topic, enriched, table, settings).awaitTermination()
+
+    sent = [json.loads(row.value) for row in enriched.read().collect()]
+    sent.sort(key=lambda one: one["source_offset"])
+    found = [(one["past_orders"], one["new_products"], one.get("known_address")) for one in sent]
+    assert found == [*answers.values()] * 3
+
+
 def test_the_inventory_shows_which_table_has_changed(spark, sample_dir):
     started = datetime.datetime.now().replace(microsecond=0)
     listed = {row[:2]: row for row in tables.catalog_inventory(spark, sample_dir).collect()}

@@ -12,7 +12,10 @@ from orderloom.models import unusual_orders
 from orderloom.operators import baskets, masking
 from orderloom.operators.components import connected_components
 from orderloom.operators.ordering import CHUNK, with_chunks, with_total_before
+from orderloom.operators.orders import with_document
 from orderloom.plans import customers, monitoring, sales
+from orderloom.scratch import materialize
+from orderloom.streaming import enrichment
 from tests.builders import line, lines_frame, message, order, write_dataset
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.plan_definitions import DEFINITIONS
@@ -88,6 +91,14 @@ def test_a_key_with_a_third_of_the_lines_is_split_in_its_join(spark, splits_a_ho
     assert splits_a_hot_join(job(lines.drop("id")))
 
 
+def test_the_orders_of_a_hot_customer_are_split_in_their_lookup(spark, log, splits_a_hot_join):
+    log.send(*[message(order(n, n if n % 3 else 7)) for n in range(3000)])
+    position = ["partition AS source_partition", "offset AS source_offset", "offset AS number"]
+    arrived = with_document(log.topic.read()).selectExpr(*position, "document.*").repartition(4)
+    facts = enrichment._filed_by_customer(enrichment._customer_facts(lines_frame(spark, [line()])))
+    assert splits_a_hot_join(enrichment._looked_up(materialize(arrived), facts))
+
+
 def test_running_total_crosses_chunk_borders(spark):
     amounts = [n * n % 7 for n in range(200)]
     totals = with_total_before(spark.range(200), "before", F.expr("id * id % 7"), ["id"])

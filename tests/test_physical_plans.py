@@ -32,6 +32,10 @@ def parses_of_the_value(plan: str) -> int:
     return len(re.findall(r"cast\(value#\d+ as string\)", plan))
 
 
+def nodes(plan: str, name: str) -> int:
+    return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
+
+
 def test_flattening_is_one_pruned_scan_without_shuffle_or_python(spark, sample_dir, plan_of):
     plan = plan_of(ingest.flatten_orders(spark, sample_dir))
 
@@ -108,3 +112,29 @@ def test_enriching_broadcasts_nothing_and_shuffles_whole_orders_once(
     plans = "".join(stored + published)
     assert "Broadcast" not in plans and "SortMergeJoin" in plans
     assert len(re.findall(r"Exchange\nInput .*line_items", plans)) == 1
+
+
+def test_order_counts_and_addresses_come_from_one_scan_of_the_history(spark, sample_dir, plan_of):
+    plan = plan_of(enrichment._customer_facts(Dataset(spark, sample_dir).stored_lines()))
+
+    assert nodes(plan, "Scan parquet") == 2
+    assert re.search("ReadSchema: .*order_id.*city", plan)
+
+
+def test_a_lookup_reads_each_fact_once(spark, log, table, settings, plan_of, monkeypatch):
+    table.create(lines_frame(spark, [line()]))
+    log.send(message(order()))
+    plans, look_up = [], enrichment._looked_up
+
+    def look_up_and_explain(*frames):
+        plans.append(plan_of(answers := look_up(*frames)))
+        return answers
+
+    monkeypatch.setattr(enrichment, "_looked_up", look_up_and_explain)
+    destination = SimpleNamespace(publish=lambda rows: None)
+    enrichment.start_enrichment(log.topic, destination, table, settings).awaitTermination()
+
+    [plan] = plans
+    folders_read = re.findall(r"PartitionFilters: .*?, ((?:NOT )?is_address)#", plan)
+    assert sorted(folders_read) == ["NOT is_address", "is_address"]
+    assert (nodes(plan, "Scan parquet"), nodes(plan, "SortMergeJoin")) == (4, 2)
