Pair order versions in one pass in order_change_feed

Symptom: order_change_feed scanned its stored versions twice and shuffled them four times, 278 MB for 57 MB of input.
Evidence: To link an order across chunks, with_lag sent the first and last version of every order through a second scan and two more shuffles. That moved 627,158 of 657,664 rows to bridge the borders of 12 chunks.
Fix: Each chunk lends only its last row to the next, so one scan and one window find every previous version. An order with very many versions is still spread over tasks.
Effect: at 1 GB of input CPU 498 -> 392 s, shuffle 2.80 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.95 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 285 -> 185 MB; at 6 GB of input CPU 1819 -> 1384 s, shuffle 16.85 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 25.46 -> 23.74 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 705 -> 185 MB; with hot keys, at 1 GB of input CPU 423 -> 415 s, shuffle 2.80 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.95 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 285 -> 185 MB.

@@ -97,19 +97,19 @@ def with_place(rows: DataFrame, group: str, name: str, folder: str | None = None
 def with_lag(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous``: the ``value`` of the row before in its group, or null for the first.
 
-    ``order`` has no ties within a group, and ``value`` is never null. A hot group spans several
-    chunks, and only its first and last row in each are compared across them.
+    Rows that tie in ``order`` within a group are copies. A hot group spans several chunks, so each
+    chunk lends its last row to the next. Borders are drawn from the rows themselves, which leaves
+    no empty chunk between two others.
     """
-    chunked = materialize(with_chunks(rows, [group, *order]))
-    within_chunk = Window.partitionBy(group, CHUNK).orderBy(*order)
-    across_chunks = Window.partitionBy(group).orderBy(CHUNK)
-    inner_rows = chunked.select(*rows.columns, F.lag(value).over(within_chunk).alias("previous"))
-    first_rows = (
-        chunked.groupBy(group, CHUNK)
-        .agg(
-            F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_first"),
-            F.max_by(value, F.struct(*order)).alias("_last"),
-        )
-        .select("_first.*", F.lag("_last").over(across_chunks).alias("previous"))
+    keys = [group, *order]
+    last_first = materialize(with_chunks(rows, keys).sortWithinPartitions(*map(F.desc, keys)))
+    # Should a chunk fill several files, it also lends some earlier rows, which changes nothing.
+    chunk, starts_file = F.col(CHUNK), F.col("_metadata.row_index") == 0
+    readers = F.when(starts_file, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
+    within_chunk = Window.partitionBy(group, "_reader").orderBy(*order)
+    return (
+        last_first.withColumn("_reader", F.explode(readers))
+        .withColumn("previous", F.lag(value).over(within_chunk))
+        .where(F.col("_reader") == chunk)
+        .select(*rows.columns, "previous")
     )
-    return inner_rows.dropna(subset="previous").unionByName(first_rows)

@@ -63,6 +63,22 @@ def test_the_versions_of_a_hot_order_are_compared_across_tasks(spark, tmp_path,
     assert_matches_sql(sales.order_change_feed(spark, folder), folder, sales_sql.LINE_CHANGES)
 
 
+def test_copies_and_unreadable_versions_add_no_changes(spark, tmp_path, as_if_large):
+    versions = [
+        order(items=[item(1), item(None)]),
+        order(items=None),
+        order(None),
+        None,
+        order(items=[item(1), item(1, quantity=None)]),
+        order(items=[]),
+        order(items=[item(1)]),
+    ]
+    folder = write_dataset(tmp_path, order_messages=numbered(map(message, versions)) * 2)
+
+    changes = sales.order_change_feed(spark, folder).select("offset", "change")
+    assert rows_of(changes) == [(0, "insert"), (4, "update"), (5, "delete"), (6, "insert")]
+
+
 def test_repairing_keeps_every_line_and_a_second_repair_finds_nothing(spark):
     cities = ["Straße", "Straße", " STRASSE", None, "  ", "Oak"]
     lines = lines_frame(spark, [line(n, city=city) for n, city in enumerate(cities)])

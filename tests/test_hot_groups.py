@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from orderloom.models import unusual_orders
 from orderloom.operators import baskets, masking
 from orderloom.operators.components import connected_components
-from orderloom.operators.ordering import CHUNK, with_chunks, with_total_before
+from orderloom.operators.ordering import CHUNK, with_chunks, with_lag, with_total_before
 from orderloom.operators.orders import with_document
 from orderloom.plans import customers, monitoring, sales
 from orderloom.scratch import materialize
 from orderloom.streaming import enrichment
-from tests.builders import line, lines_frame, message, order, write_dataset
+from tests.builders import line, lines_frame, message, order, session_setting, write_dataset
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.plan_definitions import DEFINITIONS
 
@@ -105,6 +105,29 @@ def test_running_total_crosses_chunk_borders(spark):
     assert_same_rows(totals, list(enumerate(accumulate(amounts[:-1], initial=0))))
 
 
+@pytest.mark.parametrize("rows_per_file", ["0", "7"], ids=["whole chunks", "several files"])
+@pytest.mark.parametrize(("distinct", "copies"), [(0, 1), (5, 1), (4, 30), (200, 2)])
+def test_lag_crosses_chunk_borders_with_null_groups_and_copies(
+    spark, distinct, copies, rows_per_file
+):
+    numbers = spark.range(distinct * copies).selectExpr(f"id div {copies} AS n")
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", rows_per_file):
+        lagged = with_lag(numbers.selectExpr("nullif(n % 2, 0) AS g", "n"), "g", ["n"], "n")
+
+    expected = [
+        (parity or None, n, before)
+        for parity in (0, 1)
+        for before, n in pairwise([None, *sorted([*range(parity, distinct, 2)] * copies)])
+    ]
+    assert_same_rows(lagged, expected)
+
+
+def test_the_lag_of_a_hot_group_is_spread_over_tasks(spark):
+    lagged = with_lag(spark.range(8000).withColumn("g", F.lit(1)), "g", ["id"], "id")
+    sizes = lagged.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 4000
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(2).sample(range(-100, 200), 300)
     links = [*pairwise(chain), *[(1000, n) for n in range(900, 1000)], (5000, 5000)]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from orderloom.operators import log_health, orders, payloads, sales
+from orderloom.operators import change_feed, log_health, orders, payloads, sales
 from orderloom.plans import ingest, tables
 from orderloom.plans.workspace import Dataset
 from orderloom.streaming import enrichment
@@ -72,6 +72,11 @@ def test_best_sellers_are_cut_to_the_top_before_they_meet_by_state(spark, sample
     assert "row_number(), 10, Partial" in plan
 
 
+def test_the_change_feed_scans_and_shuffles_its_stored_versions_once(messages, plan_of):
+    plan = plan_of(change_feed.line_changes(messages))
+    assert [nodes(plan, name) for name in ("Scan parquet", "Exchange", "Window")] == [1, 1, 1]
+
+
 def test_a_range_of_offsets_reaches_the_scan(log, plan_of):
     log.send(message(order()))
     plan = plan_of(orders.order_lines(log.topic.read({0: 5, 3: 7}, {0: 9})))
